@@ -41,8 +41,9 @@ def split_cells(record: ColumnOrName) -> Column:
 
 def unquote(cell: Column) -> Column:
     """The content of a cell."""
-    content = F.replace(F.regexp_replace(cell, _OUTER_QUOTES, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), content).otherwise(cell)
+    inside = F.replace(F.regexp_extract(cell, _OUTER_QUOTES, 1), F.lit('""'), F.lit('"'))
+    stray_rest = F.regexp_replace(cell, _OUTER_QUOTES, "")
+    return F.when(cell.startswith('"'), F.concat(inside, stray_rest)).otherwise(cell)
 
 
 def cell_at(cells: ColumnOrName, index: Column | int) -> Column:

@@ -58,14 +58,23 @@ def parse_object(text: ColumnOrName, fields: Sequence[str]) -> Column:
     return let(pair, lambda both: F.when(F.get(both, 1)[_SEAL] == _seal(text), F.get(both, 0)))
 
 
-def parse_array(text: ColumnOrName) -> Column:
-    """The elements as variants, or null unless the text is one JSON array."""
+def array_elements(text: ColumnOrName) -> Column:
+    """The JSON text of each element, or null unless the text is one JSON array."""
 
     def unseal(both: Column) -> Column:
-        found = F.get(F.get(both, 1), 0).try_cast("string")
-        return F.when(found == _seal(text), F.get(both, 0))
+        is_whole = F.get(F.get(both, 1), 0).try_cast("string") == _seal(text)
+        return F.when(is_whole, F.transform(F.get(both, 0), lambda value: F.to_json(value)))
 
-    return let(F.from_json(_sealed(text, "[", "]"), "array<array<variant>>", _STRICT), unseal)
+    def as_written(element: Column, reread: Column) -> Column:
+        return F.when(element.startswith('"'), element).otherwise(F.coalesce(reread, element))
+
+    def keep_fractions(elements: Column) -> Column:
+        # A variant writes 1.0 as 1, which would count under another key. Such texts are reread.
+        restored = F.zip_with(elements, F.from_json(text, "array<string>"), as_written)
+        return F.when(F.rlike(text, F.lit(r"\.0+\b")), restored).otherwise(elements)
+
+    pair = F.from_json(_sealed(text, "[", "]"), "array<array<variant>>", _STRICT)
+    return let(let(pair, unseal), keep_fractions)
 
 
 def json_object(*fields: ColumnOrName) -> Column:

@@ -20,7 +20,7 @@ from streamtally.functions.csv_text import (
     split_records,
     unquote,
 )
-from streamtally.functions.json_text import allow_repeated_fields, is_json, parse_array
+from streamtally.functions.json_text import allow_repeated_fields, array_elements, is_json
 from streamtally.functions.numeric import parse_decimal
 from streamtally.functions.text import or_empty
 from streamtally.operators.messages import accepted, reject
@@ -32,8 +32,7 @@ def parse_json_files(files: DataFrame) -> DataFrame:
     A file that is not one JSON array is rejected whole, as ``invalid_json`` or ``not_array``.
     """
     allow_repeated_fields(files.sparkSession)
-    elements = F.transform(parse_array("file_text"), lambda element: F.to_json(element))
-    parsed = _reject_unreadable(files).withColumn("elements", once(elements))
+    parsed = _reject_unreadable(files).withColumn("elements", once(array_elements("file_text")))
     cause = F.when(is_json("file_text"), "not_array").otherwise("invalid_json")
     return reject(parsed, F.col("elements").isNull(), cause).drop("file_text")
 
