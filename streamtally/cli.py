@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
@@ -17,7 +18,7 @@ from streamtally.plans.catalog import all_plans
 from streamtally.session import get_session
 from streamtally.sources.topics import FolderTopic, KafkaTopic, WritableTopic
 from streamtally.streaming import counts, end_to_end, leaderboards, producers, relays, stalls
-from streamtally.streaming.jobs import ConsumerGroup, StreamJob
+from streamtally.streaming.jobs import ConsumerGroup, StreamJob, run_with_restarts
 
 WIRE_FORMATS = {wire.name: wire for wire in (JSON, CSV)}
 
@@ -36,6 +37,7 @@ _OPTIONS = {
     "output": {"required": True, "help": "the folder for progress and output tables"},
     "group": {"default": "default", "help": "the consumer group; a known one resumes"},
     "follow": {"action": "store_true", "help": "keep waiting for new messages"},
+    "restarts": {"type": int, "default": 3, "help": "how often to resume after a failure"},
     "window-size": {"type": int, "default": DEFAULT_RULE.size, "help": "readings per window"},
     "threshold": {"type": float, "default": DEFAULT_RULE.threshold, "help": "a stall's range"},
     "interval": {"type": float, "default": REPORT_INTERVAL_SECONDS, "help": "seconds per report"},
@@ -113,7 +115,7 @@ def choices_to_leaderboard(spark: SparkSession, args: Arguments) -> StreamJob:
 
 
 _FILE_PRODUCER = ("source", "topic", "brokers", "quarantine", "pace", "passes", "forever")
-_CONSUMER = ("topic", "brokers", "output", "group", "follow")
+_CONSUMER = ("topic", "brokers", "output", "group", "follow", "restarts")
 _COMMANDS: dict[Command, Sequence[str]] = {
     publish_posts: _FILE_PRODUCER,
     publish_readings: _FILE_PRODUCER,
@@ -157,15 +159,25 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("plan", choices=all_plans(), metavar="PLAN")
     run.add_argument("--data", required=True, help="the folder of stored tables")
     run.add_argument("--output", help="a new folder for the result (default: show its first rows)")
+    run.add_argument(
+        "--path",
+        action="append",
+        default=[],
+        metavar="NAME=PATH",
+        help="one of the plan's optional paths, such as table=/data/landed",
+    )
     run.set_defaults(action=_run_plan)
     return parser
 
 
 def _run_job(args: Arguments) -> None:
-    job = args.command(get_session(), args)
-    for name, table in job.tables.items():
-        print(f"{name}: {table.folder.path}")
-    job.wait()
+    def start() -> StreamJob:
+        job = args.command(get_session(), args)
+        for name, table in job.tables.items():
+            print(f"{name}: {table.folder.path}")
+        return job
+
+    run_with_restarts(start, getattr(args, "restarts", 0))
 
 
 def _list_plans(_: Arguments) -> None:
@@ -174,7 +186,11 @@ def _list_plans(_: Arguments) -> None:
 
 
 def _run_plan(args: Arguments) -> None:
-    result = all_plans()[args.plan](get_session(), args.data)
+    plan, paths = all_plans()[args.plan], dict(pair.partition("=")[::2] for pair in args.path)
+    optional = [name for name, p in inspect.signature(plan).parameters.items() if p.default is None]
+    if not set(paths) <= set(optional):
+        raise ValueError(f"The optional paths of {args.plan} are {optional}.")
+    result = plan(get_session(), args.data, **paths)
     if args.output:
         result.write.parquet(args.output)
     else:

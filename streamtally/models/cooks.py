@@ -19,8 +19,13 @@ MIN_POINTS = 15
 
 
 def repeatable_mean(temperature: str) -> Column:
-    """The mean, summed in decimals so that it does not depend on the order of the rows."""
-    return F.sum(F.col(temperature).cast("decimal(18,14)")).cast("double") / F.count(temperature)
+    """A mean that does not depend on the order of the rows, down to the last bit.
+
+    The upper and lower halves of the values are summed apart, which leaves each sum enough spare
+    bits to be exact over a hundred million plausible temperatures.
+    """
+    upper = F.col(temperature).cast("float").cast("double")
+    return (F.sum(upper) + F.sum(F.col(temperature) - upper)) / F.count(temperature)
 
 
 def minute_points(readings: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.functions.columns import ColumnOrName, as_column, digest
+from streamtally.functions.columns import ColumnOrName, digest
 from streamtally.functions.csv_text import csv_line
 from streamtally.functions.json_text import json_object
 from streamtally.functions.text import normalize_label, or_empty, parse_bool_token
@@ -75,56 +75,40 @@ def event_identity() -> list[Column]:
     return [F.col("run_id"), F.col("event_id"), lone_id]
 
 
-def build_envelope(
-    judged: DataFrame,
-    time: ColumnOrName,
-    event_id: ColumnOrName,
-    idle_phrases: Sequence[str] = IDLE_PHRASES,
-) -> DataFrame:
-    """Complete judged choices to the nine ``ATTEMPT_FIELDS``.
+def judge_choices(choices: DataFrame, sheet: DataFrame) -> DataFrame:
+    """Add each choice's verdict and its ``event_id``, which counts from 0 by ``choice_id``."""
+    return judge(assign_sequence(choices, ["choice_id"], "event_id"), sheet)
+
+
+def envelope(
+    time: ColumnOrName = "chosen_at", idle_phrases: Sequence[str] = IDLE_PHRASES
+) -> dict[str, Column]:
+    """The fields that complete a judged choice to the nine ``ATTEMPT_FIELDS``.
 
     A failure's phrase is picked by a hash of the event id, so a retry sends the same text.
     """
-    species = or_empty("species")
-    phrase = F.lit(list(idle_phrases))[F.pmod(F.hash(event_id), F.lit(len(idle_phrases)))]
-    evolving = F.concat(
-        F.lit("Your "),
-        species,
-        F.lit(" is evolving into "),
-        or_empty("chosen_evolution"),
-        F.lit("!"),
-    )
+    species, evolution = or_empty("species"), or_empty("chosen_evolution")
+    phrase = F.lit(list(idle_phrases))[F.pmod(F.hash("event_id"), F.lit(len(idle_phrases)))]
+    evolving = F.concat(F.lit("Your "), species, F.lit(" is evolving into "), evolution, F.lit("!"))
     idle = F.concat(species, F.lit(" "), phrase, F.lit("."))
-    return judged.withColumns(
-        {
-            "event": F.lit(ATTEMPT_EVENT),
-            "message": F.when(F.col("is_valid"), evolving).otherwise(idle),
-            "author": F.concat(species, F.lit(" Engine")),
-            "ts": iso_seconds(time),
-            "event_id": as_column(event_id),
-        }
-    )
-
-
-def choices_as_attempts(choices: DataFrame, sheet: DataFrame) -> DataFrame:
-    """Judge choices by a rule sheet and make them attempts, numbered from 0 by ``choice_id``."""
-    judged = judge(assign_sequence(choices, ["choice_id"], "event_id"), sheet)
-    return build_envelope(judged, "chosen_at", "event_id")
+    return {
+        "event": F.lit(ATTEMPT_EVENT),
+        "message": F.when(F.col("is_valid"), evolving).otherwise(idle),
+        "author": F.concat(species, F.lit(" Engine")),
+        "ts": iso_seconds(time),
+    }
 
 
-def attempt_as_json() -> Column:
-    """The row's attempt fields as one JSON object."""
-    return json_object(*ATTEMPT_FIELDS)
+def attempt_as_json(**given: Column) -> Column:
+    """An attempt as one JSON object. Fields that are not ``given`` are the row's own."""
+    return json_object(*(given.get(name, F.col(name)).alias(name) for name in ATTEMPT_FIELDS))
 
 
-def attempt_as_csv() -> Column:
-    """The row's attempt fields as one CSV line, the verdict written ``True`` or ``False``."""
-    verdict = F.col("is_valid")
-    as_text = {
-        "is_valid": F.when(verdict, "True").when(~verdict, "False"),
-        "event_id": F.col("event_id").cast("string"),
-    }
-    return csv_line(*(as_text.get(name, name) for name in ATTEMPT_FIELDS))
+def attempt_as_csv(**given: Column) -> Column:
+    """An attempt as one CSV line, the verdict written ``True`` or ``False``."""
+    fields = {name: given.get(name, F.col(name)) for name in ATTEMPT_FIELDS}
+    fields["is_valid"] = F.when(fields["is_valid"], "True").when(~fields["is_valid"], "False")
+    return csv_line(*(value.cast("string") for value in fields.values()))
 
 
 def typed_json_attempts(messages: DataFrame) -> DataFrame:
@@ -210,7 +194,7 @@ class WireFormat:
     """How attempts are written as text, and how outcomes are read from such text."""
 
     name: str
-    write: Callable[[], Column]
+    write: Callable[..., Column]
     read_outcomes: Callable[[DataFrame], DataFrame]
 
 

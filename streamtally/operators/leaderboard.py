@@ -111,7 +111,7 @@ def best_and_worst(tallies: DataFrame, key: str, within: Sequence[str] = ()) ->
 def scale_to_max(
     leaders: DataFrame, within: Sequence[str] = (), width: int = BAR_WIDTH
 ) -> DataFrame:
-    """Add ``bar_len`` to a ``top_k`` result: successes scaled so that the leader fills ``width``."""
+    """Add ``bar_len`` to a ``top_k`` result: successes, scaled so the leader's is ``width``."""
     greatest = F.max("successes").over(Window.partitionBy(*within))
     return leaders.withColumn("bar_len", scale_to("successes", greatest, width))
 

@@ -5,7 +5,7 @@ too long for that, and cuts them into slices along their order. Windows then run
 each slice is handed the little it needs from its neighbours:
 
 * a running aggregate gets the total of the slices before it, one row per slice;
-* a trailing window gets copies of the last few rows before the cut.
+* a trailing window gets copies of the rows just before the cut.
 
 Results are exact wherever the cuts fall. The cuts are literals in the plan, so a retried task
 puts every row in the same slice again. If no series is long, what remains is a plain window.
@@ -28,12 +28,12 @@ MIN_SLICE_ROWS = "spark.streamtally.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 32
-# Bounds the sample, the list of cuts and every table that has one row per slice.
-MAX_SLICES = 20_000
+# Bounds the sample, and with it the cuts and every table that has one row per slice.
+MAX_SAMPLE_ROWS = 640_000
 
 SLICE = "_slice"
 _IS_CUT = "_is_cut"
-_BORROWED = "_borrowed"
+_IS_LENT = "_is_lent"
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -73,13 +73,12 @@ class Running:
 class Series:
     """Rows that form one ordered series per key, with the long series cut into slices.
 
-    Add columns with ``with_running`` and ``with_trailing``, then call ``to_frame``. Both read
-    columns of the original rows, not columns that the other has added.
+    Add columns with ``with_running`` and ``with_trailing``, then call ``to_frame``. Running
+    aggregates read columns of the original rows, not columns that were added.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    lookback: int
     source: DataFrame
     rows: DataFrame
     is_cut: bool = False
@@ -101,19 +100,21 @@ class Series:
         drops repeated rows first.
         """
         keys, order = tuple(keys), tuple(order)
-        cuts = _find_cuts(rows.select(*keys, *order), keys, max(lookback, SAMPLES_PER_SLICE))
+        positions = rows.select(*keys, *order)
+        found = _find_cuts(positions, keys, lookback)
         rows = rows.distinct() if distinct else rows
-        if cuts is None:
-            whole = rows.withColumns({_IS_CUT: F.lit(False), SLICE: F.lit(0)})
-            return cls(keys, order, lookback, whole, whole)
-
-        schema = T.ArrayType(rows.select(*keys, *order).schema)
-        points = F.from_json(F.lit(cuts.points), schema, _EXACT_TIMES)
-        slice_no = _count_below(points, cuts.n_points, F.struct(*keys, *order))
-        sliced = rows.withColumn(_IS_CUT, _key_hash(keys).isin(cuts.key_hashes)).withColumn(
-            SLICE, F.when(F.col(_IS_CUT), slice_no).otherwise(0)
+        if found is None:
+            whole = rows.withColumn(SLICE, F.lit(0))
+            return cls(keys, order, whole, whole)
+
+        cut_type = T.StructType().add("last", positions.schema).add("lent", positions.schema)
+        cuts = F.from_json(F.lit(found.cuts), T.ArrayType(cut_type), _EXACT_TIMES)
+        position = F.struct(*keys, *order)
+        marked = rows.withColumn(_IS_CUT, _key_hash(keys).isin(found.key_hashes))
+        sliced = _with_slice(marked, cuts["last"], found.n_cuts, position).withColumn(
+            _IS_LENT, F.col(_IS_CUT) & (position >= F.get(cuts["lent"], SLICE))
         )
-        return cls(keys, order, lookback, sliced, sliced, True, cuts.has_long_tie)
+        return cls(keys, order, sliced, sliced, True, found.has_long_tie)
 
     @property
     def slice_keys(self) -> tuple[str, ...]:
@@ -130,18 +131,16 @@ class Series:
 
     def with_trailing(self, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> Series:
         """Add window expressions that read at most ``lookback`` earlier rows."""
-        rows = self.rows.withColumn(_BORROWED, F.lit(False))
-        if self.is_cut and self.lookback:
-            borrowed = (
-                self.cut_rows()
-                .withColumn("_from_end", F.row_number().over(self.window(backward=True)))
-                .where(F.col("_from_end") <= self.lookback)
-                .withColumns({SLICE: F.col(SLICE) + 1, _BORROWED: F.lit(True)})
-                .drop("_from_end")
-            )
-            rows = rows.unionByName(borrowed, allowMissingColumns=True)
-        rows = rows.withColumns(dict(columns(self.window())))
-        return replace(self, rows=rows.where(~F.col(_BORROWED)).drop(_BORROWED))
+        added = dict(columns(self.window()))
+        if not self.is_cut:
+            return replace(self, rows=self.rows.withColumns(added))
+        shifts = F.when(F.col(_IS_LENT), F.lit([0, 1])).otherwise(F.lit([0]))
+        rows = (
+            self.rows.withColumn("_shift", F.explode(shifts))
+            .withColumn(SLICE, F.col(SLICE) + F.col("_shift"))
+            .withColumns(added)
+        )
+        return replace(self, rows=rows.where(F.col("_shift") == 0).drop("_shift"))
 
     def with_running(self, columns: Mapping[str, Running]) -> Series:
         """Add running aggregates."""
@@ -153,7 +152,7 @@ class Series:
         }
         rows = self.rows.withColumns(within)
         if self.is_cut:
-            # At most two rows per cut, and there are at most MAX_SLICES cuts.
+            # At most two rows per cut, and MAX_SAMPLE_ROWS bounds the number of cuts.
             carried = F.broadcast(self._carried_into_slices(columns))
             merged = {
                 name: spec.merge(F.col(name), F.col("_carried")[name])
@@ -164,7 +163,7 @@ class Series:
 
     def to_frame(self) -> DataFrame:
         """The rows with the columns that were added."""
-        return self.rows.drop(SLICE, _IS_CUT)
+        return self.rows.drop(SLICE, _IS_CUT, _IS_LENT)
 
     def _carried_into_slices(self, columns: Mapping[str, Running]) -> DataFrame:
         totals = self.cut_rows().groupBy(*self.slice_keys).agg(
@@ -192,50 +191,51 @@ def _key_hash(keys: Sequence[ColumnOrName]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)
 
 
-def _find_cuts(positions: DataFrame, keys: Sequence[str], stride: int) -> Row | None:
-    """Choose where to cut, from a sorted sample of about ``stride`` rows per slice.
+def _find_cuts(positions: DataFrame, keys: Sequence[str], lookback: int) -> Row | None:
+    """Choose where to cut, from a sorted sample with one stretch of rows per slice.
 
-    A series is cut at the end of each stretch of ``stride`` sampled rows that it fills alone.
-    Every slice but a series' last therefore has at least that many rows.
+    A series is cut after the ``last`` row of each stretch that it fills alone. From the stretch's
+    ``lent`` row to its last there are ``lookback`` sampled rows, and so at least as many real ones.
     """
     spark = positions.sparkSession
     n_rows = positions.count()
+    stride = SAMPLES_PER_SLICE + 2 * lookback
     min_rows = max(stride, int(spark.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS))))
-    n_slices = min(n_rows // min_rows, SLICES_PER_TASK * parallelism(spark), MAX_SLICES)
+    n_slices = min(
+        n_rows // min_rows, SLICES_PER_TASK * parallelism(spark), MAX_SAMPLE_ROWS // stride
+    )
     if n_slices < 2:
         return None
 
+    def stretch(end: Column) -> Column:
+        rows_back = {"first": stride, "lent": max(lookback, 1), "last": 1}
+        return F.struct(*(F.get("sorted", end - n).alias(name) for name, n in rows_back.items()))
+
     sample = positions.sample(n_slices * stride / n_rows, seed=0).agg(
         F.sort_array(F.collect_list(F.struct(*positions.columns))).alias("sorted")
     )
-    ends = F.sequence(F.lit(stride - 1), F.lit(n_slices * stride - 1), F.lit(stride))
-    stretches = F.transform(
-        ends,
-        lambda end: F.struct(
-            F.get("sorted", end - stride + 1).alias("first"), F.get("sorted", end).alias("last")
-        ),
-    )
+    ends = F.sequence(F.lit(stride), F.lit(n_slices * stride), F.lit(stride))
     first, last = F.col("first"), F.col("last")
-    filled = sample.select(F.inline(stretches)).where(last.isNotNull())
+    filled = sample.select(F.inline(F.transform(ends, stretch))).where(last.isNotNull())
     for key in keys:
         filled = filled.where(first[key].eqNullSafe(last[key]))
-    points = F.sort_array(F.collect_set(last))
-    cuts = filled.agg(
-        F.to_json(points, _EXACT_TIMES).alias("points"),
-        F.size(points).alias("n_points"),
+    found = filled.agg(
+        F.to_json(F.sort_array(F.collect_list(F.struct(last, "lent"))), _EXACT_TIMES).alias("cuts"),
+        F.count("*").alias("n_cuts"),
         F.collect_set(_key_hash([last[key] for key in keys])).alias("key_hashes"),
         F.bool_or(first == last).alias("has_long_tie"),
     ).first()
-    return cuts if cuts.n_points else None
-
-
-def _count_below(points: Column, n_points: int, position: Column) -> Column:
-    """How many of the sorted ``points`` lie below ``position``, by binary search."""
-    steps = F.lit([2**power for power in reversed(range(n_points.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: F.when(
-            F.get(points, found + step - 1) < position, found + step
-        ).otherwise(found),
-    )
+    return found if found.n_cuts else None
+
+
+def _with_slice(rows: DataFrame, points: Column, n_points: int, position: Column) -> DataFrame:
+    """Number each cut row's slice by how many of the sorted ``points`` lie below its position.
+
+    This is a binary search with one projection per step, which Spark compiles into the scan.
+    """
+    found = F.col(SLICE)
+    rows = rows.withColumn(SLICE, F.lit(0))
+    for power in reversed(range(n_points.bit_length())):
+        is_beyond = F.col(_IS_CUT) & (F.get(points, found + (2**power - 1)) < position)
+        rows = rows.withColumn(SLICE, F.when(is_beyond, found + 2**power).otherwise(found))
+    return rows

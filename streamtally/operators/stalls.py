@@ -188,29 +188,29 @@ def sweep_rules(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], rules: Sequence[StallRule]
 ) -> DataFrame:
     """One row per rule with its full windows, alerts and alerted series, from one sorted pass."""
-    spreads = {f"spread_{index}": rule for index, rule in enumerate(rules)}
+
+    def spread_name(rule: StallRule) -> str:
+        return f"{rule.value}_over_{rule.size}"
+
+    windows = {spread_name(rule): rule for rule in rules}
     measured = (
         Series.of(rows, keys, order, lookback=max(rule.size for rule in rules) - 1)
-        .with_trailing(lambda window: {name: rule.spread(window) for name, rule in spreads.items()})
+        .with_trailing(lambda window: {name: rule.spread(window) for name, rule in windows.items()})
         .to_frame()
     )
+    alerts = [F.count_if(F.col(spread_name(rule)) <= rule.threshold) for rule in rules]
     per_series = measured.groupBy(*keys).agg(
-        *(
-            F.struct(
-                F.count(name).alias("full"), F.count_if(rule.allows(F.col(name))).alias("alerts")
-            ).alias(name)
-            for name, rule in spreads.items()
-        )
+        F.array(*alerts).alias("alerts"), *(F.count(name).alias(name) for name in windows)
     )
     results = [
         F.struct(
             F.lit(rule.size).alias("window_size"),
             F.lit(float(rule.threshold)).alias("threshold"),
-            sum_or_zero(f"{name}.full").alias("full_windows"),
-            sum_or_zero(f"{name}.alerts").alias("alerts"),
-            F.count_if(F.col(f"{name}.alerts") > 0).alias("series_alerted"),
+            sum_or_zero(spread_name(rule)).alias("full_windows"),
+            sum_or_zero(F.get("alerts", index)).alias("alerts"),
+            F.count_if(F.get("alerts", index) > 0).alias("series_alerted"),
         )
-        for name, rule in spreads.items()
+        for index, rule in enumerate(rules)
     ]
     return per_series.agg(F.array(*results).alias("results")).select(F.inline("results"))
 

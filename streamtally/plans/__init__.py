@@ -1,5 +1,6 @@
 """Ready-made jobs over a folder of stored tables.
 
-Each job takes ``(spark, data_dir)`` and returns a DataFrame. The ``*_sql`` modules state the
-same results in DuckDB SQL, as an independent check.
+Each job takes ``(spark, data_dir)`` and returns a DataFrame. What a job stores goes to the shared
+folder, unless it is given a path such as ``table``. The ``*_sql`` modules state the same results in
+DuckDB SQL, as an independent check.
 """

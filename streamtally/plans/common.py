@@ -22,6 +22,16 @@ def readings_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_readings(read_table(spark, data_dir, "readings"))
 
 
+def post_files_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored JSON files of posts."""
+    return read_table(spark, data_dir, "post_files", spread=True)
+
+
+def cook_files_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored CSV files of thermometers."""
+    return read_table(spark, data_dir, "cook_files", spread=True)
+
+
 def messages_in(spark: SparkSession, data_dir: str, topic: str, headers: str = "") -> DataFrame:
     """The messages of a recorded topic, with their text decoded."""
     return RecordedTopic(spark, data_dir, topic).read(headers)

@@ -57,8 +57,9 @@ def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.topic_health(reduce(DataFrame.union, messages))
 
 
-def redact_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def redact_text(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """A stored copy of the process logs that is free of user names and local paths."""
     redacted = redact_local_details("message", "user_name", "home_dir", "work_dir")
     logs = read_table(spark, data_dir, "process_logs")
-    return stage(logs.select("log_id", "log_level", redacted.alias("redacted")), "redacted-logs")
+    shareable = logs.select("log_id", "log_level", redacted.alias("redacted"))
+    return stage(shareable, "redacted-logs", table)

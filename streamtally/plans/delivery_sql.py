@@ -15,7 +15,8 @@ SELECT choice_id, chosen_at, row_number() OVER (ORDER BY chosen_at, choice_id) -
 FROM attempt_choices"""
 
 EVENT_ID_GAPS = """
-SELECT run_id, lag(event_id, 1, -1) OVER (PARTITION BY run_id ORDER BY event_id) + 1 AS first_missing,
+SELECT run_id,
+    lag(event_id, 1, -1) OVER (PARTITION BY run_id ORDER BY event_id) + 1 AS first_missing,
     event_id - 1 AS last_missing, event_id - first_missing AS n_missing
 FROM (SELECT DISTINCT run_id, event_id FROM attempts WHERE run_id IS NOT NULL AND event_id >= 0)
 QUALIFY n_missing > 0"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streamtally.operators.attempts import CSV, JSON, WireFormat
 from streamtally.operators.leaderboard import rank_all, with_success_rate
+from streamtally.plans.common import cook_files_in, post_files_in
 from streamtally.session import scratch_path
 from streamtally.sources.tables import read_table
 from streamtally.streaming.end_to_end import (
@@ -21,13 +22,13 @@ PASSES = 2
 
 def post_files_to_author_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per author after the post files have been replayed twice."""
-    files = read_table(spark, data_dir, "post_files")
+    files = post_files_in(spark, data_dir)
     return posts_to_author_counts(spark, files, scratch_path(spark, "posts"), PASSES).read("counts")
 
 
 def cook_files_to_stall_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stall alerts of each thermometer file replayed twice."""
-    files = read_table(spark, data_dir, "cook_files")
+    files = cook_files_in(spark, data_dir)
     job = cooks_to_stall_alerts(spark, files, scratch_path(spark, "cooks"), PASSES)
     return job.read("alerts").select("file_id", "smoker_id", "seq", "sent_at", "temperature")
 

@@ -15,32 +15,45 @@ from streamtally.operators.file_records import (
     parse_measurement_files,
 )
 from streamtally.operators.readings import READING_FIELDS, playback_time
+from streamtally.plans.common import cook_files_in, post_files_in
 from streamtally.session import scratch_path
 from streamtally.sources import files
-from streamtally.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
 
-def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time and temperature cells of all thermometer files, as text and in file order."""
-    rows, left_out = files.scan_csv(spark, read_table(spark, data_dir, "cook_files"), READING_FIELDS)
-    _report(left_out)
+def scan_csv(
+    spark: SparkSession, data_dir: str, source: str | None = None, report: str | None = None
+) -> DataFrame:
+    """The time and temperature cells of all thermometer files, as text and in file order.
+
+    The files are the stored ones, or those in the folder ``source``. Files that lack one of the
+    columns are listed in the table ``report``.
+    """
+    cook_files = source or cook_files_in(spark, data_dir)
+    rows, left_out = files.scan_csv(spark, cook_files, READING_FIELDS)
+    _report(left_out, report)
     return rows.select("file_id", "row_no", *READING_FIELDS).withColumnsRenamed(
         {"timestamp": "ts_text", "temperature": "temperature_text"}
     )
 
 
-def scan_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The elements of all post files, as JSON text and in file order."""
-    elements, left_out = files.scan_json_arrays(spark, read_table(spark, data_dir, "post_files"))
-    _report(left_out)
+def scan_json_array(
+    spark: SparkSession, data_dir: str, source: str | None = None, report: str | None = None
+) -> DataFrame:
+    """The elements of all post files, as JSON text and in file order.
+
+    The files are the stored ones, or those in the folder ``source``. Files that are no JSON array
+    are listed in the table ``report``.
+    """
+    elements, left_out = files.scan_json_arrays(spark, source or post_files_in(spark, data_dir))
+    _report(left_out, report)
     return elements.select("file_id", "pos", F.col("text").alias("element"))
 
 
 def project_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric temperatures of all thermometer files, stamped with their time of playback."""
-    parsed = parse_measurement_files(read_table(spark, data_dir, "cook_files"), "temperature")
+    parsed = parse_measurement_files(cook_files_in(spark, data_dir), "temperature")
     return measurements(parsed, "temperature").select(
         "file_id", "pos", iso_micros(playback_time("pos")).alias("timestamp"), "temperature"
     )
@@ -48,14 +61,14 @@ def project_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every source file: can it be sent, and how many of its records are unusable?"""
-    posts = check_json_files(read_table(spark, data_dir, "post_files"))
-    cooks = check_measurement_files(read_table(spark, data_dir, "cook_files"), "temperature")
+    posts = check_json_files(post_files_in(spark, data_dir))
+    cooks = check_measurement_files(cook_files_in(spark, data_dir), "temperature")
     return posts.select(F.lit("post_files").alias("source"), "*").union(
         cooks.select(F.lit("cook_files"), "*")
     )
 
 
-def _report(left_out: DataFrame) -> None:
-    path = scratch_path(left_out.sparkSession, "unreadable-files")
+def _report(left_out: DataFrame, path: str | None) -> None:
+    path = path or scratch_path(left_out.sparkSession, "unreadable-files")
     left_out.write.parquet(path)
     logger.info("The files that could not be read are listed in %s.", path)

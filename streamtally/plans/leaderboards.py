@@ -101,14 +101,14 @@ def leaderboard_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_success_rate(rank_all(tally(outcomes, ["label"]), "label"))
 
 
-def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """One report on all stored attempts, published as a table and as text, then read back."""
-    sink = ReportSink(Location(spark, scratch_path(spark, "report")))
+    sink = ReportSink(Location(spark, folder or scratch_path(spark, "report")))
     sink.publish(tally(outcomes_in(spark, data_dir), ["label"]), report_no=0)
     return sink.latest()
 
 
-def append_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_batches(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """A stored history of outcomes, grown by one batch per day of arrival."""
     outcomes = outcomes_in(spark, data_dir).select(
         F.col("arrived_at").cast("date").alias("day"),
@@ -116,20 +116,21 @@ def append_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("is_valid").eqNullSafe(True).alias("is_valid"),
         "ts",
     )
-    history = OutcomeHistory(Location(spark, scratch_path(spark, "history")))
+    history = OutcomeHistory(Location(spark, table or scratch_path(spark, "history")))
     for day, batch in daily_batches(outcomes, "day"):
         history.append(day, batch)
     return history.read()
 
 
-def upsert_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_leaderboard(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """A stored tally per author and evolution, kept current one day at a time.
 
     The last day is delivered twice, as after a retry, which changes nothing.
     """
     arrival_day = F.col("arrived_at").cast("date").alias("day")
     daily = tally(outcomes_in(spark, data_dir), ["author", "label", arrival_day])
-    stored = DailyTally(Location(spark, scratch_path(spark, "tally")), "author string, label string")
+    location = Location(spark, table or scratch_path(spark, "tally"))
+    stored = DailyTally(location, "author string, label string")
     batches = list(daily_batches(daily, "day"))
     for day, batch in batches + batches[-1:]:
         stored.merge(day, batch)

@@ -46,7 +46,8 @@ FROM {_RUN_LEADERS}"""
 FORMAT_BARS = f"""
 SELECT run_id, place, label, bar_len,
     printf('%s | %s%s | %d (%.1f%%)',
-        padded, repeat('█', bar_len), repeat(' ', 40 - bar_len), successes, success_rate_pct) AS line
+        padded, repeat('█', bar_len), repeat(' ', 40 - bar_len),
+        successes, success_rate_pct) AS line
 FROM {_RUN_LEADERS}"""
 
 VERDICT_SHARES = f"""
@@ -55,7 +56,8 @@ SELECT run_id, count(*) AS messages, count(is_valid) AS verdicts,
     {percent("count(*) FILTER (is_valid)", "verdicts")} AS success_pct
 FROM attempts GROUP BY run_id"""
 
-LABEL_SPELLINGS = f"SELECT chosen_evolution, label, count(*) AS attempts FROM {OUTCOMES} GROUP BY ALL"
+LABEL_SPELLINGS = f"""
+SELECT chosen_evolution, label, count(*) AS attempts FROM {OUTCOMES} GROUP BY ALL"""
 
 MERGE_MISSPELLED_LABELS = f"""
 WITH RECURSIVE labels AS (

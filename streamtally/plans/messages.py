@@ -43,10 +43,10 @@ def decode_text(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_json(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """The JSON attempts landed as a typed table, without the malformed messages."""
     attempts = accepted(typed_json_attempts(messages_in(spark, data_dir, "attempt_json_topic")))
-    return stage(attempts.select("msg_offset", *ATTEMPT_FIELDS), "landed-attempts")
+    return stage(attempts.select("msg_offset", *ATTEMPT_FIELDS), "landed-attempts", table)
 
 
 def drop_blank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def post_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.select("msg_offset", "author", field("author").value.isNull().alias("is_default"))
 
 
-def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_records(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Every thermometer message that the stall consumer cannot use, with its cause.
 
     One pass stores both kinds of message, in the partitions ``accepted`` and ``quarantine``.
@@ -91,7 +91,7 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     routed = without_accepted_payloads(messages).select(
         *kept, "reason", "reading_ts", "temperature", destination.alias("destination")
     )
-    stored = stage(routed, "checked-readings", partition_by="destination")
+    stored = stage(routed, "checked-readings", table, partition_by="destination")
     return rejected(stored.where(F.col("destination") == "quarantine"), kept)
 
 

@@ -38,7 +38,8 @@ SELECT msg_offset, {field_text("author", absent="'unknown'")} AS author,
 FROM {json_objects("post_topic")} WHERE {field_type("author")} NOT IN ('array', 'object')"""
 
 REJECTED_RECORDS = f"""
-SELECT msg_offset, smoker_id, payload, reason FROM {sql.CHECKED_READINGS} WHERE reason IS NOT NULL"""
+SELECT msg_offset, smoker_id, payload, reason
+FROM {sql.CHECKED_READINGS} WHERE reason IS NOT NULL"""
 
 ISO_TIMESTAMP = rf"""
 WITH parts AS (

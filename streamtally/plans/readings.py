@@ -43,7 +43,8 @@ def detect_stalls_single_series(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stall_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive stall alerts merged into episodes."""
-    episodes = stalls.stall_episodes(readings_in(spark, data_dir), _SMOKER, "reading_id", "taken_at")
+    readings = readings_in(spark, data_dir)
+    episodes = stalls.stall_episodes(readings, _SMOKER, "reading_id", "taken_at")
     return episodes.withColumnsRenamed(_READING_IDS | _IN_DEGREES)
 
 

@@ -6,17 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators import rules
-from streamtally.operators.attempts import ATTEMPT_FIELDS, choices_as_attempts
+from streamtally.operators.attempts import ATTEMPT_FIELDS, envelope, judge_choices
 from streamtally.operators.counts import latest_per_matching_key
 from streamtally.plans.common import outcomes_in
 from streamtally.session import stage
+from streamtally.sources.files import read_rule_sheet
 from streamtally.sources.tables import read_table
 
 
-def load_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the effective rules, and show for every line of the sheet which line it loses to."""
-    sheet = _sheet(spark, data_dir)
-    return rules.explain_sheet(sheet, stage(rules.effective_rules(sheet), "effective-rules"))
+def load_rules(
+    spark: SparkSession, data_dir: str, rule_file: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Store the effective rules, and show for every line of the sheet which line it loses to.
+
+    The sheet is the stored one, or the CSV file ``rule_file``.
+    """
+    sheet = read_rule_sheet(spark, rule_file or _sheet(spark, data_dir))
+    return rules.explain_sheet(sheet, stage(rules.effective_rules(sheet), "effective-rules", table))
 
 
 def lookup_rule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,12 +40,12 @@ def validate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored choice, judged and completed to a nine-field attempt."""
-    attempts = choices_as_attempts(_choices(spark, data_dir), _sheet(spark, data_dir))
-    return attempts.select("choice_id", *ATTEMPT_FIELDS)
+    judged = judge_choices(_choices(spark, data_dir), _sheet(spark, data_dir))
+    return judged.withColumns(envelope()).select("choice_id", *ATTEMPT_FIELDS)
 
 
 def action_pool(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct actions on offer, from the rules and the extras, and how often each is chosen."""
+    """The actions on offer, from the rules and the extras, and how often each is chosen."""
     pool = rules.action_pool(_sheet(spark, data_dir))
     return rules.with_times_chosen(pool, _choices(spark, data_dir))
 

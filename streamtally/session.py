@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+# Event data compresses so well that Spark would merge partitions holding seconds of work.
+KEEP_CORES_BUSY = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -22,7 +25,7 @@ def get_session(
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
+        .config(map={**KEEP_CORES_BUSY, **(settings or {})})
     )
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -64,8 +67,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/streamtally/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in this application's part of the shared folder."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/streamtally/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -74,13 +78,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, purpose: str = "staged", partition_by: str | None = None) -> DataFrame:
-    """Write ``rows`` as a Parquet table in the shared folder and read them back.
+def stage(
+    rows: DataFrame,
+    purpose: str = "staged",
+    path: str | None = None,
+    partition_by: str | None = None,
+) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, by default in the shared folder, and read them back.
 
     Meant for event-sized data: unlike a checkpoint, the table is columnar, so later passes
     read only the columns and partitions they need.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
+    path = path or scratch_path(spark, purpose)
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.functions.csv_text import quote
-from streamtally.functions.text import or_empty
 from streamtally.functions.times import in_utc
 from streamtally.operators.file_records import (
     csv_rows,
@@ -60,37 +58,38 @@ def scan_json_arrays(spark: SparkSession, source: FileSource) -> tuple[DataFrame
 
 
 def read_rule_sheet(spark: SparkSession, source: FileSource) -> DataFrame:
-    """The rule sheet in one headered CSV file; a sheet that is a table already is passed on.
+    """The rule sheet in a headered CSV file, or in a folder of such files taken in path order.
 
     ``line_no`` counts records, the header being the first. An empty cell is null and a quoted
-    empty one is empty text. A missing file or column fails at once.
+    empty one is empty text. A missing file or column fails at once. A sheet that is a table
+    already is passed on.
     """
     if isinstance(source, DataFrame):
         return source
-    location = Location(spark, source)
-    if location.is_folder() and len(location.names()) != 1:
-        raise ValueError(f"The rule sheet must be a single file, but {source} is not.")
-    parsed = parse_csv_files(_load(location).select("file_text"), RULE_COLUMNS)
-    verdict = parsed.select("reason").first()
-    problem = verdict.reason if verdict else "empty"
-    if problem:
-        raise ValueError(f"{source} is no rule sheet with the columns {RULE_COLUMNS}: {problem}.")
-    rows = csv_rows(parsed, RULE_COLUMNS, keep_quoted_empty=True)
-    return rows.select((F.col("row_no") + 1).alias("line_no"), *RULE_COLUMNS)
+    parsed = parse_csv_files(_load(Location(spark, source)), RULE_COLUMNS)
+    n_files, problem = parsed.agg(F.count("*"), F.max("reason")).first()
+    if problem or not n_files:
+        raise ValueError(
+            f"{source} is no rule sheet with the columns {RULE_COLUMNS}: {problem or 'empty'}."
+        )
+    lines = csv_rows(parsed, RULE_COLUMNS, keep_quoted_empty=True)
+    if n_files > 1:
+        lines = assign_sequence(lines, ["file_path", "row_no"], "line_no", start=2)
+    else:
+        lines = lines.withColumn("line_no", F.col("row_no") + 1)
+    return lines.select("line_no", *RULE_COLUMNS)
 
 
 def write_rule_sheet(sheet: DataFrame, path: str) -> None:
-    """Export a sheet for editing, as one CSV file in the new folder ``path``.
-
-    ``read_rule_sheet`` gives back the same lines in the same order.
-    """
-    # Spark's CSV writer rewrites line breaks inside cells, so the lines are put together here.
-    line = F.concat_ws(",", *(or_empty(quote(name)) for name in RULE_COLUMNS))
-    header = sheet.sparkSession.range(0, 1, numPartitions=1).select(
-        F.lit(None).alias("line_no"), F.lit(",".join(RULE_COLUMNS)).alias("line")
+    """Export a sheet as CSV to a new folder; ``read_rule_sheet`` gives back the same lines."""
+    sheet.orderBy("line_no").select(*RULE_COLUMNS).write.csv(
+        path,
+        header=True,
+        escape='"',
+        lineSep="\n",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
     )
-    lines = header.union(sheet.select("line_no", line))
-    lines.coalesce(1).sortWithinPartitions("line_no").select("line").write.text(path)
 
 
 def _load(source: Location, pattern: str = "*") -> DataFrame:

@@ -31,7 +31,7 @@ class OutcomeHistory:
         self._table = AppendTable(folder, self.SCHEMA, batch_column="batch_no")
 
     def append(self, day: datetime.date, outcomes: DataFrame) -> None:
-        """Add a batch and leave all earlier rows as they are. Other columns or types are refused."""
+        """Add a batch, leaving earlier rows as they are. Other columns or types are refused."""
         dated = outcomes.withColumn("batch_day", F.lit(day))
         self._table.append(dated, max(map(int, self._table.batches()), default=-1) + 1)
 

@@ -22,6 +22,10 @@ class Location:
     def __repr__(self) -> str:
         return f"Location({self.path!r})"
 
+    def uri(self) -> str:
+        """The full name, which is the same however the path was spelled."""
+        return self._files.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._hadoop_path)

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from streamtally.session import KEEP_CORES_BUSY, default_settings
 from streamtally.sources.locations import Location
 
 MAX_BATCH_BYTES = "spark.streamtally.maxBatchBytes"
@@ -48,7 +49,8 @@ def append_segment(rows: DataFrame, folder: Location, name: str | None = None) -
     segment = folder / _SEGMENTS / (name or uuid.uuid4().hex)
     if not segment.exists():
         draft = folder / _SEGMENTS / f"_draft-{uuid.uuid4().hex}"
-        rows.write.parquet(draft.path)
+        with default_settings(rows.sparkSession, KEEP_CORES_BUSY):
+            rows.write.parquet(draft.path)
         draft.move_to(segment)
     added = None
     for file_name in sorted(segment.names(), key=_place_in_write):

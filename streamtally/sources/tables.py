@@ -10,6 +10,9 @@ from streamtally.session import scratch_path
 from streamtally.sources.locations import Location
 from streamtally.sources.segments import append_segment, in_order, max_batch_bytes, stream_files
 
+MIN_SPREAD_BYTES = 256 * 1024
+MAX_SPREAD_BYTES_PER_CORE = 8 * 1024 * 1024
+
 MESSAGE_SCHEMA = "msg_offset bigint, arrived_at timestamp_ntz, payload binary"
 
 SCHEMAS = {
@@ -49,9 +52,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in ``SCHEMAS``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """One of the tables in ``SCHEMAS``. Pass ``spread`` if costly work per row follows."""
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spread_if_small(rows, Location(spark, path)) if spread else rows
 
 
 def stream_table(
@@ -60,6 +65,7 @@ def stream_table(
     name: str,
     columns: Sequence[str] = ("*",),
     order: Sequence[str] = (),
+    spread: bool = False,
 ) -> DataFrame:
     """The table as a stream of bounded batches.
 
@@ -67,9 +73,21 @@ def stream_table(
     promise no such thing, so a table that needs several batches is first copied in that order.
     """
     source = Location(spark, table_path(data_dir, name))
-    if not order or source.size() <= max_batch_bytes(spark):
-        return stream_files(source, SCHEMAS[name]).select(*columns)
-    rows = read_table(spark, data_dir, name).select(*columns)
-    ordered = Location(spark, scratch_path(spark, name))
-    append_segment(in_order(rows, order), ordered)
-    return stream_files(ordered, rows.schema)
+    if order and source.size() > max_batch_bytes(spark):
+        rows = read_table(spark, data_dir, name).select(*columns)
+        source = Location(spark, scratch_path(spark, name))
+        append_segment(in_order(rows, order), source)
+    stream = stream_files(source, SCHEMAS[name]).select(*columns)
+    return spread_if_small(stream, source) if spread else stream
+
+
+def spread_if_small(rows: DataFrame, source: Location) -> DataFrame:
+    """Deal out the rows of a small source to all cores, by their first column.
+
+    A Parquet row group is read by one task, so a few megabytes of compressed messages would be
+    parsed on one core. A source large enough to occupy all cores is never shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if MIN_SPREAD_BYTES < source.size() < cores * MAX_SPREAD_BYTES_PER_CORE:
+        return rows.repartition(cores, rows.columns[0])
+    return rows

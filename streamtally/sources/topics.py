@@ -104,7 +104,7 @@ class FolderTopic(WritableTopic):
 
     def log_id(self) -> str:
         """The folder's name, a hash of its path, and the current run."""
-        folder, run = self._run().path.rsplit("/", 1)
+        folder, run = self._run().uri().rsplit("/", 1)
         path_hash = hashlib.sha256(folder.encode()).hexdigest()[:8]
         return f"{folder.rpartition('/')[2]}-{path_hash}-{run}"
 
@@ -171,9 +171,10 @@ class RecordedTopic(Topic):
 
     def _messages(self, headers: str, streaming: bool) -> DataFrame:
         columns = [*MESSAGE_COLUMNS, *_parse_headers(headers).names]
+        table = self.spark, self.data_dir, self.name
         if streaming:
-            return stream_table(self.spark, self.data_dir, self.name, columns, self.order)
-        return read_table(self.spark, self.data_dir, self.name).select(*columns)
+            return stream_table(*table, columns, self.order, spread=True)
+        return read_table(*table, spread=True).select(*columns)
 
 
 class KafkaTopic(WritableTopic):

@@ -31,4 +31,5 @@ def count_rows(rows: DataFrame, group: ConsumerGroup, key: str) -> StreamJob:
 
 def _publish_counts(job: StreamJob, rows: DataFrame, key: str) -> StreamJob:
     counts = count_by_key(rows, key)
-    return job.on_batch(counts, job.keyed_table("counts", counts.schema, [key]).upsert, "update")
+    table = job.keyed_table("counts", counts.schema, [key])
+    return job.on_batch(counts, table.upsert, "update").start()

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime
+import logging
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -24,6 +27,7 @@ STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
@@ -31,6 +35,8 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 _POLL_SECONDS = 0.05
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ConsumerGroup:
@@ -62,6 +68,7 @@ class StreamJob:
         self.follow = follow
         self.queries: list[StreamingQuery] = []
         self.tables: dict[str, OutputTable] = {}
+        self._writers: list[DataStreamWriter] = []
 
     def read(self, table: str) -> DataFrame:
         """One of the job's output tables as it stands."""
@@ -102,34 +109,51 @@ class StreamJob:
         self.tables[name] = table = KeyedTable(self.home / name, schema, keys)
         return table
 
-    def store(self, name: str, rows: DataFrame) -> None:
-        """Start appending a stream to the table ``name``, exactly once."""
+    def store(self, name: str, rows: DataFrame) -> StreamJob:
+        """Add a query that appends a stream to the table ``name``, exactly once."""
         self.tables[name] = table = OutputTable(self.home / name, rows.schema)
-        self._start(name, rows.writeStream.format("parquet").option("path", table.folder.path))
+        return self._add(name, rows.writeStream.format("parquet").option("path", table.folder.path))
 
-    def quarantine(self, messages: DataFrame, headers: Sequence[str] = ()) -> None:
-        """Start storing the rejected ``messages``, unchanged and with their cause."""
-        self.store("quarantine", rejected(messages, [*MESSAGE_COLUMNS, *headers]))
+    def quarantine(self, messages: DataFrame, headers: Sequence[str] = ()) -> StreamJob:
+        """Add a query that stores the rejected ``messages``, unchanged and with their cause."""
+        return self.store("quarantine", rejected(messages, [*MESSAGE_COLUMNS, *headers]))
 
     def on_batch(
-        self,
-        rows: DataFrame,
-        handle: BatchHandler,
-        mode: str = "append",
-        interval: float = 0,
+        self, rows: DataFrame, handle: BatchHandler, mode: str = "append", interval: float = 0
     ) -> StreamJob:
-        """Start the job's main query. When following, batches begin every ``interval`` seconds."""
-        self._start("main", rows.writeStream.outputMode(mode).foreachBatch(handle), interval)
+        """Add the job's main query. When following, batches begin every ``interval`` seconds."""
+        return self._add("main", rows.writeStream.outputMode(mode).foreachBatch(handle), interval)
+
+    def start(self) -> StreamJob:
+        """Start all queries that were added, or none of them, and return at once."""
+        with default_settings(self.home.spark, STREAM_SETTINGS):
+            try:
+                while self._writers:
+                    self.queries.append(self._writers.pop(0).start())
+            except Exception:
+                self.stop()
+                raise
         return self
 
-    def _start(self, name: str, writer: DataStreamWriter, interval: float = 0) -> None:
+    def _add(self, name: str, writer: DataStreamWriter, interval: float = 0) -> StreamJob:
         if self.follow:
             writer = writer.trigger(processingTime=f"{round(interval * 1000)} milliseconds")
         else:
             writer = writer.trigger(availableNow=True)
-        writer = writer.option("checkpointLocation", f"{self.home.path}/checkpoints/{name}")
-        with default_settings(self.home.spark, STREAM_SETTINGS):
-            self.queries.append(writer.start())
+        progress = f"{self.home.path}/checkpoints/{name}"
+        self._writers.append(writer.option("checkpointLocation", progress))
+        return self
+
+
+def run_with_restarts(start: Callable[[], StreamJob], restarts: int, pause: float = 1) -> StreamJob:
+    """Run a consumer to its end, starting it again after a failure such as a lost connection."""
+    for _ in range(restarts):
+        try:
+            return start().wait()
+        except StreamingQueryException as failure:
+            logger.warning("Resuming in %s seconds after: %s", pause, failure)
+            time.sleep(pause)
+    return start().wait()
 
 
 def clock(spark: SparkSession) -> DataFrame:

@@ -61,7 +61,7 @@ def _publish_reports(
     idle = clock(job.home.spark).where(F.col("value") < 0).select()
     timed = outcomes.select("label", "is_valid").unionByName(idle, allowMissingColumns=True)
     job.tables.update(standings=sink.standings, reports=sink.reports)
-    return job.on_batch(tally(timed, ["label"]), sink.publish, "complete", interval)
+    return job.on_batch(tally(timed, ["label"]), sink.publish, "complete", interval).start()
 
 
 def rank_both_topics(json_topic: Topic, csv_topic: Topic, group: ConsumerGroup) -> StreamJob:
@@ -87,7 +87,7 @@ def rank_both_topics(json_topic: Topic, csv_topic: Topic, group: ConsumerGroup)
     def publish(current: DataFrame, batch_id: int) -> None:
         ranking.replace(rank_all(current, "label"), batch_id)
 
-    return job.on_batch(tallies, publish, "complete")
+    return job.on_batch(tallies, publish, "complete").start()
 
 
 def rank_sliding_windows(
@@ -123,7 +123,7 @@ def rank_sliding_windows(
         in_order = F.sort_array(F.collect_list(F.struct(*leaders.columns[1:])))
         windows.upsert(leaders.groupBy("window_start").agg(in_order.alias("leaders")), batch_id)
 
-    return job.on_batch(tallies, with_cached_batch(correct), "update")
+    return job.on_batch(tallies, with_cached_batch(correct), "update").start()
 
 
 def sliding_leaders(windows: DataFrame) -> DataFrame:
@@ -141,11 +141,9 @@ def tally_each_event_once(outcomes: DataFrame, group: ConsumerGroup) -> StreamJo
     job = group.open(outcomes.sparkSession, "deduplicated_leaderboard")
     board = job.keyed_table("leaderboard", f"{TALLY_SCHEMA}, success_rate_pct double", ["label"])
     # On a stream this is the batch's own time, which is saved and is the same on a retry.
-    deliveries = outcomes.select("attempt_id", "run_id", "event_id", "label", "is_valid").withColumn(
-        "batch_time", F.current_timestamp()
-    )
+    batch_time = F.current_timestamp().alias("batch_time")
     events = keep_first(
-        deliveries,
+        outcomes.select("attempt_id", "run_id", "event_id", "label", "is_valid", batch_time),
         event_identity(),
         F.struct("batch_time", "attempt_id"),
         last_seen=F.max("batch_time"),
@@ -156,4 +154,4 @@ def tally_each_event_once(outcomes: DataFrame, group: ConsumerGroup) -> StreamJo
         both = board.read().drop("success_rate_pct").union(tally(batch, ["label"]))
         board.replace(with_success_rate(add_tallies(both, ["label"])), batch_id)
 
-    return job.on_batch(new_events.select("label", "is_valid"), add, "update")
+    return job.on_batch(new_events.select("label", "is_valid"), add, "update").start()

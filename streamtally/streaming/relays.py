@@ -23,8 +23,8 @@ def archive_topic(topic: Topic, group: ConsumerGroup) -> StreamJob:
     starts = job.home / "starts"
     start_no = len(starts.names()) + 1
     (starts / str(start_no)).make_folder()
-    job.store("archive", topic.stream().select(*MESSAGE_COLUMNS, F.lit(start_no).alias("start_no")))
-    return job
+    messages = topic.stream().select(*MESSAGE_COLUMNS, F.lit(start_no).alias("start_no"))
+    return job.store("archive", messages).start()
 
 
 def bridge_csv_to_json(source: Topic, target: WritableTopic, group: ConsumerGroup) -> StreamJob:
@@ -36,11 +36,11 @@ def bridge_csv_to_json(source: Topic, target: WritableTopic, group: ConsumerGrou
     job = group.open(source.spark, "csv_to_json", source, target)
     messages = typed_csv_attempts(source.stream())
     job.quarantine(messages)
-    attempts = accepted(messages).select(F.col("msg_offset").alias("source_offset"), *ATTEMPT_FIELDS)
+    attempts = accepted(messages).select("msg_offset", *ATTEMPT_FIELDS)
     sender = f"{group.name}-{source.log_id()}"
 
     def forward(batch: DataFrame, batch_id: int) -> None:
-        origin = ["source_offset"]
-        target.send(batch, attempt_as_json(), origin, origin, segment=f"{sender}-{batch_id}")
+        headers = [F.col("msg_offset").alias("source_offset")]
+        target.send(batch, attempt_as_json(), headers, ["msg_offset"], f"{sender}-{batch_id}")
 
-    return job.on_batch(attempts, with_cached_batch(forward))
+    return job.on_batch(attempts, with_cached_batch(forward)).start()

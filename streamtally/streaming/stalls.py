@@ -68,7 +68,7 @@ def alert_on_stalls(
         quarantine.append(rejects_in(batch), batch_id)
         raise_alerts(readings_in(batch), batch_id)
 
-    return job.on_batch(messages, with_cached_batch(watch))
+    return job.on_batch(messages, with_cached_batch(watch)).start()
 
 
 def alert_on_rows(
@@ -80,22 +80,20 @@ def alert_on_rows(
 ) -> StreamJob:
     """Raise the same ``alerts`` over any stream whose batches come in ``row_id`` order."""
     job = group.open(readings.sparkSession, "stalled_rows")
-    return job.on_batch(readings, with_cached_batch(_alert_writer(job, readings, key, row_id, rule)))
+    watch = _alert_writer(job, readings, key, row_id, rule)
+    return job.on_batch(readings, with_cached_batch(watch)).start()
 
 
 def _alert_writer(
     job: StreamJob, readings: DataFrame, key: str, row_id: str, rule: StallRule
 ) -> BatchHandler:
-    carried = _CarriedRows(job, readings, [key], row_id, depth=rule.size)
     alerts = job.append_table("alerts", readings.withColumn("window_size", F.lit(0)).schema)
 
-    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        rows = carried.prepend_to(batch, batch_id)
-        stalls = detect_stalls(rows, [key], carried.order, rule)
+    def raise_alerts(rows: DataFrame, batch_id: int) -> None:
+        stalls = detect_stalls(rows, [key], [_BATCH, row_id], rule)
         alerts.append(_from_batch(stalls, batch_id), batch_id)
-        carried.save(rows, batch_id)
 
-    return raise_alerts
+    return _carry_over(job, readings, key, row_id, rule.size, raise_alerts)
 
 
 def notify_of_transitions(
@@ -111,16 +109,14 @@ def notify_of_transitions(
     share ``stall_no``, which counts a series' stalls from 1.
     """
     job = group.open(readings.sparkSession, "stall_transitions")
-    carried = _CarriedRows(job, readings, [key], row_id, depth=rule.size)
     shape = readings.withColumns({"transition": F.lit(""), "stall_no": F.lit(0).cast("long")})
     notices = job.append_table("notices", shape.schema)
     count_schema = shape.select(key, F.col("stall_no").alias("n_stalls")).schema
     counts = job.keyed_table("stall_counts", count_schema, [key])
     stalls_begun = Running.sum((F.col("transition") == "began").cast("long"))
 
-    def watch(batch: DataFrame, batch_id: int) -> None:
-        rows = carried.prepend_to(batch, batch_id)
-        transitions = stall_transitions(rows, [key], carried.order, rule)
+    def notify(rows: DataFrame, batch_id: int) -> None:
+        transitions = stall_transitions(rows, [key], [_BATCH, row_id], rule)
         with cached(_from_batch(transitions, batch_id)) as changes:
             counted = Series.of(changes, [key], [row_id]).with_running({"new": stalls_begun})
             numbered = (
@@ -131,9 +127,9 @@ def notify_of_transitions(
             notices.append(numbered, batch_id)
         newest = notices.read_batch(batch_id).groupBy(key).agg(F.max("stall_no"))
         counts.upsert(newest.toDF(key, "n_stalls"), batch_id)
-        carried.save(rows, batch_id)
 
-    return job.on_batch(readings, with_cached_batch(watch))
+    watch = _carry_over(job, readings, key, row_id, rule.size, notify)
+    return job.on_batch(readings, with_cached_batch(watch)).start()
 
 
 def track_status(
@@ -156,7 +152,8 @@ def track_status(
         values = F.col("tail")[rule.value]
         spread = F.when(F.size(values) >= rule.size, F.array_max(values) - F.array_min(values))
         newest = (F.element_at("tail", -1)[name].alias(name) for name in columns)
-        return tails.select(key, *newest, "n_readings", rule.allows(spread).alias("stalled"), "tail")
+        stalled = rule.allows(spread).alias("stalled")
+        return tails.select(key, *newest, "n_readings", stalled, "tail")
 
     shape = readings.select(
         key, F.array(F.struct(*columns)).alias("tail"), F.lit(0).cast("long").alias("n_readings")
@@ -171,7 +168,7 @@ def track_status(
         tails = _tails(rows, [key], order, rule.size)
         status.upsert(describe(join_on_keys(tails, totals, [key])), batch_id)
 
-    return job.on_batch(readings, with_cached_batch(update))
+    return job.on_batch(readings, with_cached_batch(update)).start()
 
 
 def track_sessions(
@@ -198,28 +195,32 @@ def track_sessions(
         .drop("session_window")
     )
     table = job.keyed_table("sessions", sessions.schema, [key, "started_at"])
-    return job.on_batch(sessions, table.replace, "complete")
+    return job.on_batch(sessions, table.replace, "complete").start()
+
 
+def _carry_over(
+    job: StreamJob, stream: DataFrame, key: str, row_id: str, depth: int, handle: BatchHandler
+) -> BatchHandler:
+    """Give ``handle`` each batch together with the last ``depth`` earlier rows of its series.
+
+    The rows are marked with the batch that brought them, and are in order by that and ``row_id``.
+    """
+    order = [_BATCH, row_id]
 
-class _CarriedRows:
-    """The last ``depth`` rows of each series, handed from one batch to the next."""
+    def marked(batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch.withColumn(_BATCH, F.lit(batch_id).cast("long"))
 
-    def __init__(
-        self, job: StreamJob, stream: DataFrame, keys: Sequence[str], row_id: str, depth: int
-    ) -> None:
-        self.keys, self.order, self.depth = keys, [_BATCH, row_id], depth
-        shape = stream.withColumn(_BATCH, F.lit(0).cast("long"))
-        tail = F.array(F.struct(*_tail_columns(shape, keys, self.order))).alias("tail")
-        self.table = job.keyed_table("carried", shape.select(*keys, tail).schema, keys)
+    shape = marked(stream, 0)
+    tail = F.array(F.struct(*_tail_columns(shape, [key], order))).alias("tail")
+    carried = job.keyed_table("carried", shape.select(key, tail).schema, [key])
 
-    def prepend_to(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch, preceded by the carried rows of the series that occur in it."""
-        earlier = self.table.read(matching=batch).select(*self.keys, F.inline("tail"))
-        return earlier.unionByName(batch.withColumn(_BATCH, F.lit(batch_id).cast("long")))
+    def handle_with_earlier_rows(batch: DataFrame, batch_id: int) -> None:
+        with cached(carried.read(matching=batch).select(key, F.inline("tail"))) as earlier:
+            rows = earlier.unionByName(marked(batch, batch_id))
+            handle(rows, batch_id)
+            carried.upsert(_tails(rows, [key], order, depth), batch_id)
 
-    def save(self, rows: DataFrame, batch_id: int) -> None:
-        """Carry the end of ``rows`` over to the next batch."""
-        self.table.upsert(_tails(rows, self.keys, self.order, self.depth), batch_id)
+    return handle_with_earlier_rows
 
 
 def _from_batch(rows: DataFrame, batch_id: int) -> DataFrame:

@@ -144,7 +144,8 @@ def csv_messages(db):
 
 def csv_columns(text, *names):
     """The named cells of each data record, or None if the file lacks one of the columns."""
-    header, *records = [row for row in csv.reader(io.StringIO(text or "", newline="")) if row] or [[]]
+    lines = csv.reader(io.StringIO(text or "", newline=""))
+    header, *records = [row for row in lines if row] or [[]]
     places = {name: at for at, name in enumerate(header)}
     if not set(names) <= set(places):
         return None

@@ -36,7 +36,8 @@ def decode_csv(db):
 
 
 def _json_attempts(db):
-    return [pair for pair in b.json_objects(db.attempt_json_topic) if pair[1].get("event") == b.EVENT]
+    objects = b.json_objects(db.attempt_json_topic)
+    return [(message, doc) for message, doc in objects if doc.get("event") == b.EVENT]
 
 
 def filter_event_type(db):

@@ -19,8 +19,8 @@ def json_attempt(values):
 
 def publish_post_files(db):
     for file_id, pos, text in files.scan_json_array(db):
-        doc = json.loads(text)
-        values = (doc.get(name) if isinstance(doc, dict) else None for name in ["author", "message"])
+        doc = json.loads(text) if text.startswith("{") else {}
+        values = doc.get("author"), doc.get("message")
         yield file_id, pos, text, *(value if isinstance(value, str) else None for value in values)
 
 

@@ -34,7 +34,8 @@ def stall_episodes(db):
         for stalled, run in groupby(b.flagged(rows), lambda pair: pair[1]):
             ids, times, heat = zip(*((r.reading_id, r.taken_at, r.temperature) for r, _ in run))
             if stalled:
-                yield smoker, ids[0], ids[-1], len(ids), min(times), max(times), min(heat), max(heat)
+                extremes = min(times), max(times), min(heat), max(heat)
+                yield smoker, ids[0], ids[-1], len(ids), *extremes
 
 
 def stall_parameter_sweep(db):

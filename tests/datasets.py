@@ -33,17 +33,21 @@ SUMMER_TIME_GAP = datetime(2025, 3, 9, 2, 15)
 EVOLUTIONS = [
     *["Fox"] * 8,
     *[" red FOX ", "red fox", "fox\u3000", "Box", "Bot", "Boat", "Foxx", "x", "Straße", "STRASSE"],
-    *["ßeta", "ǆem", "ΟΔΟΣ", "ıs", "is", "İs", "🦊", "🦊🦊", "\uffeb", "a,b", 'say "hi"', "two\nlines"],
-    *["a much too long label", "None", "", " \t", None],
+    *["ßeta", "ǆem", "ΟΔΟΣ", "ıs", "is", "İs", "🦊", "🦊🦊", "\uffeb", "a,b", 'say "hi"'],
+    *["two\nlines", "a much too long label", "None", "", " \t", None],
 ]
 ACTIONS = ["Dig", "dig ", "DIG", "Maß", "MASS", "nap, long", "back\\slash", "x" * 3000, "", None]
-AUTHORS = [*["Ann"] * 5, "ann", " Ann\u00a0", "Bø", "Weiß", "WEISS", "unknown", "null", "", " ", None]
+AUTHORS = [
+    *["Ann"] * 5,
+    *["ann", " Ann\u00a0", "Bø", "Weiß", "WEISS", "unknown", "null", "", " ", None],
+]
 MESSAGES = ["hello", 'a "b", c', "cr\rlf\r\n", "é雲🌋" * 40, "\\N", "\x00", " padded ", "", None]
 
 JSON_VALUES = [
-    *['"Fox"', '" red FOX "', '"\\u00dfeta"', '"\\ud83e\\udd8a"', '""', '"false"', '" YES "', '"12"'],
-    *['"0"', '"[]"', '"null"', "true", "false", "null", "0", "0.0", "-0.0", "0e0", "1", "1.0", "-7"],
-    *["2.5", "9223372036854775807", "9223372036854775808", "[]", "{}", "[ false ]"],
+    *['"Fox"', '" red FOX "', '"\\u00dfeta"', '"\\ud83e\\udd8a"', '""', '"false"', '" YES "'],
+    *['"12"', '"0"', '"[]"', '"null"', "true", "false", "null", "0", "0.0", "-0.0", "0e0"],
+    *["1", "1.0", "-7", "2.5", "9223372036854775807", "9223372036854775808", "[]", "{}"],
+    "[ false ]",
     '{"z": 1, "a": [2, "é"]}',
 ]
 TIMES = [
@@ -53,7 +57,8 @@ TIMES = [
     *["2025-03-04T05:06:07.1234567", "2025-03-04T05:06:07\\n", "2025-03-04T05:06:07+24:00"],
 ]
 DAMAGED = [
-    *[None, b"", b" \t\r\n", "\u2003".encode(), b"\xff\xfe", b"\xc0\xaf", b"\xed\xa0\x80", b"\xe9\x9b"],
+    *[None, b"", b" \t\r\n", "\u2003".encode()],
+    *[b"\xff\xfe", b"\xc0\xaf", b"\xed\xa0\x80", b"\xe9\x9b"],
     *[b"{}", b"{bad", b"{'author': 'Ann'}", b'{"author": "Ann"} junk', b'{"author": "Ann"}]'],
     *[b'{"author": "Ann"},{}', b'{"author": "Ann",}', b'[{"author": "Ann"}]', b"3", b"null", b'""'],
     *[b'{"timestamp": "t", "temperature": NaN}', b'{"timestamp": "t", "temperature": 1e999}'],
@@ -74,14 +79,16 @@ CSV_LINES = [
 POST_FILES = [
     *[None, "", " ", "[]", "{}", "null", '"[]"', "[1,]", "[{}],", "[{}]]", '[{"author": "cut'],
     '[{"author": "Ann", "author": "Bø", "message": null, "extra": {"n": 1.50}}, 3, null, "s", []]',
-    "[\n" + ",\n".join(f'{{"author": {value}, "message": {value}}}' for value in JSON_VALUES) + "]\n",
+    "[\n" + ",\n".join(f'{{"author": {v}, "message": {v}}}' for v in JSON_VALUES) + "]\n",
 ]
 COOK_FILES = [
     *[None, "", "\n", "timestamp,temperature", "timestamp,temp_f\nt,1\n", "Temperature\n1\n"],
     "temperature\n" + "142.0\n142.2\n" * 4,
     "timestamp,temperature\r\nt,70.2\r\n\r\nt,70.4\r\nt,70.2",
-    '\n"temperature",timestamp,temperature\n1,t,150\n2,"a\r\n\r\n""b""",150.1\n3,"",\n4\n5,t,150,x\n',
-    'timestamp,temperature\nt,ERR\nt,NaN\nt,inf\nt,1.2F\nt,1.2d\nt,"1,2"\nt,1.5e+02\n, +.5 \nt,5.\n',
+    '\n"temperature",timestamp,temperature\n1,t,150\n'
+    '2,"a\r\n\r\n""b""",150.1\n3,"",\n4\n5,t,150,x\n',
+    'timestamp,temperature\nt,ERR\nt,NaN\nt,inf\nt,1.2F\nt,1.2d\n'
+    't,"1,2"\nt,1.5e+02\n, +.5 \nt,5.\n',
     'timestamp,temperature\nt,1e999\nt,0x1p3\nt,1_0\nt,-\n""\n,\n \nt,"-40"\nt,"unclosed\n1',
 ]
 

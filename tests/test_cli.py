@@ -24,15 +24,16 @@ def run(capsys):
 
 def test_readings_travel_from_a_file_to_alerts(spark, run, tmp_path):
     (tmp_path / "cook.csv").write_text("temperature\n1\n2\n2.5\n9\n")
-    topic = tmp_path / "topic"
+    topic, output = tmp_path / "topic", tmp_path / "out"
     run("publish-readings", source=tmp_path / "cook.csv", topic=topic, quarantine=tmp_path / "q")
-    folders = run("stall-alerts", topic=topic, output=tmp_path / "out", window_size=2, threshold=0.5)
+    folders = run("stall-alerts", topic=topic, output=output, window_size=2, threshold=0.5)
     assert [row.temperature for row in spark.read.parquet(folders["alerts"]).collect()] == [2.5]
 
 
 def test_posts_travel_from_a_file_to_counts(spark, run, tmp_path):
-    (tmp_path / "posts.json").write_text('[{"author": "Ann"}]')
-    folders = run("posts-to-counts", source=tmp_path / "posts.json", output=tmp_path / "o", passes=3)
+    source = tmp_path / "posts.json"
+    source.write_text('[{"author": "Ann"}]')
+    folders = run("posts-to-counts", source=source, output=tmp_path / "out", passes=3)
     assert spark.read.parquet(folders["counts"]).first()[:2] == ("Ann", 3)
 
 
@@ -55,6 +56,18 @@ def test_plans_are_listed_and_run(spark, run, capsys, awkward_data, tmp_path):
     assert spark.read.parquet(str(tmp_path / "top")).count() == 5
 
 
+def test_a_plan_takes_its_optional_paths(spark, run, empty_data, tmp_path):
+    (tmp_path / "rules.csv").write_text("evolution,correct_action\na,x\nA,y\na,z\n")
+    paths = f"--path rule_file={tmp_path}/rules.csv --path table={tmp_path}/effective"
+    run(f"run load_rules {paths}", data=empty_data, output=tmp_path / "lines")
+    lines = spark.read.parquet(f"{tmp_path}/lines").orderBy("line_no").collect()
+    assert [line.status for line in lines] == ["overridden", "effective", "repeated"]
+    (effective,) = spark.read.parquet(f"{tmp_path}/effective").collect()
+    assert effective[:3] == (3, "A", "y")
+    with pytest.raises(SystemExit, match="rule_file"):
+        run("run load_rules --path sheet=x", data=empty_data)
+
+
 def test_mistakes_end_with_a_message(run, tmp_path):
     with pytest.raises(SystemExit, match="blank"):
         run("count-authors", topic=" ", output=tmp_path)

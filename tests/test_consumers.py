@@ -1,7 +1,6 @@
 """Consumers that are stopped, crash, wait for messages and meet damaged ones."""
 
 import json
-from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -16,7 +15,7 @@ from streamtally.sources.outputs import KeyedTable
 from streamtally.sources.topics import FolderTopic, RecordedTopic
 from streamtally.streaming import end_to_end
 from streamtally.streaming.counts import count_messages
-from streamtally.streaming.jobs import ConsumerGroup
+from streamtally.streaming.jobs import ConsumerGroup, run_with_restarts
 from streamtally.streaming.leaderboards import report_leaderboard
 from streamtally.streaming.relays import bridge_csv_to_json
 from streamtally.streaming.reports import ReportSink
@@ -87,6 +86,13 @@ def test_each_group_keeps_its_own_progress(topic, group):
     assert_rows(newcomer.read("counts"), counts)
 
 
+def test_a_consumer_is_restarted_after_a_passing_failure(topic, group, fail_once):
+    send_json(topic, {"author": "Ann"})
+    fail_once(KeyedTable, "upsert")
+    job = run_with_restarts(lambda: count_messages(topic, group), restarts=1, pause=0)
+    assert_rows(job.read("counts"), [("Ann", 1)])
+
+
 def test_a_fresh_topic_is_counted_from_zero(topic, group):
     for author in ("Ann", "Bo"):
         topic.start_afresh()
@@ -171,4 +177,4 @@ def test_an_end_to_end_job_resumes_in_its_folder(spark, tmp_path, fail_once):
         run()
     alerts = [*range(183, 240), *range(423, 480)]
     for _ in range(2):
-        assert Counter(seq for (seq,) in rows_of(run().read("alerts").select("seq"))) == Counter(alerts)
+        assert_rows(run().read("alerts").select("seq"), zip(alerts))

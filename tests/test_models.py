@@ -110,10 +110,14 @@ def test_clusters_do_not_depend_on_partitioning(spark, stored):
 
 @pytest.mark.parametrize(
     ("values", "numbers"),
-    [([7, 7, 7], [0, 0, 0]), ([9, 1, 9, 2], [0, 1, 0, 2]), ([5, 5, 5, 1, 2, 900], [0, 0, 0, 1, 2, 3])],
+    [
+        ([7, 7, 7], [0, 0, 0]),
+        ([9, 1, 9, 2], [0, 1, 0, 2]),
+        ([5, 5, 5, 1, 2, 900], [0, 0, 0, 1, 2, 3]),
+    ],
 )
 def test_there_are_no_more_clusters_than_distinct_rows(spark, values, numbers):
-    rows = frame(spark, [(at, value, 0.1) for at, value in enumerate(values)], "id int, x int, y double")
+    rows = frame(spark, enumerate(values), "id int, x int").withColumn("y", F.lit(0.1))
     assert_rows(cluster(rows, "id", ["x", "y"], 4).select("id", "cluster_no"), enumerate(numbers))
 
 
@@ -168,7 +172,7 @@ def test_success_predictions_beat_the_base_rate(spark, stored):
 
 def test_later_verdicts_do_not_change_predictions(spark, awkward_data, tmp_path):
     flipped = [
-        row._replace(message="other", is_valid=not row.is_valid) if row.arrived_at >= CUTOFF else row
+        row if row.arrived_at < CUTOFF else row._replace(message="other", is_valid=not row.is_valid)
         for row in datasets.load(awkward_data).attempts
     ]
     before, after = (

@@ -37,7 +37,11 @@ def test_a_history_keeps_duplicates_and_ignores_empty_batches(spark, folder):
 
 @pytest.mark.parametrize(
     "schema",
-    ["label string, is_valid boolean", f"{OUTCOMES}, extra int", OUTCOMES.replace("boolean", "int")],
+    [
+        "label string, is_valid boolean",
+        "label string, is_valid boolean, ts timestamp_ntz, extra int",
+        "label string, is_valid int, ts timestamp_ntz",
+    ],
 )
 def test_a_history_refuses_other_columns_or_types(spark, folder, schema):
     with pytest.raises(ValueError, match="columns"):

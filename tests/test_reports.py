@@ -6,13 +6,15 @@ import pytest
 
 from streamtally.operators.leaderboard import best_and_worst, report, tally
 from streamtally.streaming.reports import render_report
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 from tests.frames import frame
 
 
 class Game(NamedTuple):
     labels: str
     successes: set[int]
+    # After so many attempts: both percentages, and the top five as key successes/attempts rate.
+    reports: list[tuple[int, float, float, str]]
 
 
 LONG_GAME = Game(
@@ -20,43 +22,50 @@ LONG_GAME = Game(
     "GGVUEFSJVJJEJULFSSLLUEGJJFJLLFUSVLGLLJUFLSSGEUSVGL"
     "SVVFGSJLJEUVGVSUSUJSVUEUVVVLSFUFGJJVUUULVSUEFL",
     {21, 36, 52, 53, 55, 57, 61, 73, 78, 83, 107, 136},
+    [
+        (21, 0.0, 100.0, "G 0/8 0.0, F 0/4 0.0, V 0/2 0.0, L 0/2 0.0, S 0/2 0.0"),
+        (36, 2.8, 97.2, "L 1/5 20.0, G 0/11 0.0, S 0/5 0.0, F 0/5 0.0, E 0/4 0.0"),
+        (51, 3.9, 96.1, "G 1/14 7.1, L 1/7 14.3, F 0/9 0.0, S 0/7 0.0, U 0/6 0.0"),
+        (66, 10.6, 89.4, "G 1/15 6.7, F 1/11 9.1, L 1/8 12.5, U 1/8 12.5, E 1/6 16.7"),
+        (81, 11.1, 88.9, "L 2/12 16.7, J 2/8 25.0, G 1/16 6.2, F 1/13 7.7, U 1/10 10.0"),
+        (96, 10.4, 89.6, "L 3/16 18.8, J 2/9 22.2, G 1/18 5.6, F 1/14 7.1, U 1/12 8.3"),
+        (110, 10.0, 90.0, "L 4/18 22.2, J 2/11 18.2, G 1/20 5.0, F 1/15 6.7, U 1/12 8.3"),
+        (126, 8.7, 91.3, "L 4/18 22.2, J 2/12 16.7, G 1/21 4.8, U 1/17 5.9, F 1/15 6.7"),
+        (141, 8.5, 91.5, "L 4/20 20.0, U 2/21 9.5, J 2/14 14.3, G 1/22 4.5, V 1/17 5.9"),
+    ],
 )
 SHORT_GAME = Game(
     "JVFVSVVVUVGGFSLVSSSFEEFEFGVJFFFELJVVGUJJLSELJSJFUF"
     "SUJGGSELVFSGJFJGEEGJJELLVGSFFJVUJJSJEEELJLFU",
     {5, 7, 17, 43},
+    [
+        (22, 13.6, 86.4, "V 2/7 28.6, S 1/5 20.0, F 0/3 0.0, E 0/2 0.0, G 0/2 0.0"),
+        (37, 8.1, 91.9, "V 2/10 20.0, S 1/5 20.0, F 0/8 0.0, E 0/4 0.0, G 0/4 0.0"),
+        (52, 7.7, 92.3, "V 2/10 20.0, S 1/8 12.5, L 1/4 25.0, F 0/10 0.0, J 0/7 0.0"),
+        (67, 6.0, 94.0, "V 2/11 18.2, S 1/10 10.0, L 1/5 20.0, F 0/12 0.0, J 0/10 0.0"),
+        (82, 4.9, 95.1, "V 2/13 15.4, S 1/11 9.1, L 1/7 14.3, F 0/14 0.0, J 0/13 0.0"),
+    ],
 )
 
-# After so many attempts: both percentages, and the top five as successes/attempts@rate.
-REPORTS = [
-    (LONG_GAME, 21, 0.0, 100.0, "0/8@0.0 0/4@0.0 0/2@0.0 0/2@0.0 0/2@0.0"),
-    (LONG_GAME, 36, 2.8, 97.2, "1/5@20.0 0/11@0.0 0/5@0.0 0/5@0.0 0/4@0.0"),
-    (LONG_GAME, 51, 3.9, 96.1, "1/14@7.1 1/7@14.3 0/9@0.0 0/7@0.0 0/6@0.0"),
-    (LONG_GAME, 66, 10.6, 89.4, "1/15@6.7 1/11@9.1 1/8@12.5 1/8@12.5 1/6@16.7"),
-    (LONG_GAME, 81, 11.1, 88.9, "2/12@16.7 2/8@25.0 1/16@6.2 1/13@7.7 1/10@10.0"),
-    (LONG_GAME, 96, 10.4, 89.6, "3/16@18.8 2/9@22.2 1/18@5.6 1/14@7.1 1/12@8.3"),
-    (LONG_GAME, 110, 10.0, 90.0, "4/18@22.2 2/11@18.2 1/20@5.0 1/15@6.7 1/12@8.3"),
-    (LONG_GAME, 126, 8.7, 91.3, "4/18@22.2 2/12@16.7 1/21@4.8 1/17@5.9 1/15@6.7"),
-    (LONG_GAME, 141, 8.5, 91.5, "4/20@20.0 2/21@9.5 2/14@14.3 1/22@4.5 1/17@5.9"),
-    (SHORT_GAME, 22, 13.6, 86.4, "2/7@28.6 1/5@20.0 0/3@0.0 0/2@0.0 0/2@0.0"),
-    (SHORT_GAME, 37, 8.1, 91.9, "2/10@20.0 1/5@20.0 0/8@0.0 0/4@0.0 0/4@0.0"),
-    (SHORT_GAME, 52, 7.7, 92.3, "2/10@20.0 1/8@12.5 1/4@25.0 0/10@0.0 0/7@0.0"),
-    (SHORT_GAME, 67, 6.0, 94.0, "2/11@18.2 1/10@10.0 1/5@20.0 0/12@0.0 0/10@0.0"),
-    (SHORT_GAME, 82, 4.9, 95.1, "2/13@15.4 1/11@9.1 1/7@14.3 0/14@0.0 0/13@0.0"),
-]
-
 
 def tallies(spark, outcomes):
     return tally(frame(spark, outcomes, "label string, is_valid boolean"), ["label"])
 
 
-@pytest.mark.parametrize(("game", "total", "success_pct", "fail_pct", "leaders"), REPORTS)
-def test_known_reports(spark, game, total, success_pct, fail_pct, leaders):
+@pytest.mark.parametrize(
+    ("game", "known"), [(game, known) for game in (LONG_GAME, SHORT_GAME) for known in game.reports]
+)
+def test_known_reports_up_to_the_order_of_ties(spark, game, known):
+    total, leaders = known[0], [leader.split() for leader in known[3].split(", ")]
     outcomes = [(label, at in game.successes) for at, label in enumerate(game.labels[:total])]
-    overall, *others = report(tallies(spark, outcomes), "label").orderBy("place").collect()
-    assert (overall.attempts, overall.success_pct, overall.fail_pct) == (total, success_pct, fail_pct)
-    top = [f"{r.successes}/{r.attempts}@{r.success_pct}" for r in others if r.section == "top"]
-    assert top == leaders.split()
+    counts = tallies(spark, outcomes)
+    overall, *others = report(counts, "label").orderBy("place").collect()
+    assert (overall.attempts, overall.success_pct, overall.fail_pct) == known[:3]
+    top = [row for row in others if row.section == "top"]
+    shown = [[f"{row.successes}/{row.attempts}", str(row.success_pct)] for row in top]
+    assert shown == [leader[1:] for leader in leaders]
+    scores = {label: f"{successes}/{attempts}" for label, attempts, successes in rows_of(counts)}
+    assert all(scores[label] == score for label, score, _ in leaders)
 
 
 def test_report_text(spark):

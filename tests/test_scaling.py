@@ -7,7 +7,16 @@ import pytest
 
 from streamtally import session
 from streamtally.models import success
-from streamtally.plans import delivery, files, leaderboards, messages, models, posts, readings, rules
+from streamtally.plans import (
+    delivery,
+    files,
+    leaderboards,
+    messages,
+    models,
+    posts,
+    readings,
+    rules,
+)
 from tests import datasets
 from tests.brute_force import models as expected_models
 from tests.brute_force import rules as expected_rules

@@ -21,7 +21,7 @@ def skewed(spark):
     """A third of the rows under the null key, a third under "hot", the rest spread thinly."""
     key = F.when(F.col("id") % 3 == 1, "hot").when(F.col("id") % 3 == 2, F.hex(F.col("id") % 200))
     value = F.when(F.col("id") % 11 != 0, F.hash("id") % 100)
-    return spark.range(N_ROWS).select(key.alias("key"), F.xxhash64("id").alias("at"), value.alias("v"))
+    return spark.range(N_ROWS).select(key, F.xxhash64("id"), value).toDF("key", "at", "v")
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -74,7 +74,9 @@ def test_a_flood_of_copies_is_numbered_in_several_tasks(spark, monkeypatch):
     assert per_task.agg(F.max("count")).first()[0] < N_ROWS / 4
 
 
-@pytest.mark.parametrize("ticks", [range(0), range(2, 5), range(5, 9), range(13, 40), range(80_000)])
+@pytest.mark.parametrize(
+    "ticks", [range(0), range(2, 5), range(5, 9), range(13, 40), range(80_000)]
+)
 def test_replay_sends_row_tick_modulo_n(spark, ticks):
     played = sequences.replay(spark.range(7), "id", 7, ticks).select("tick", "pass_no", "id")
     assert_rows(played, [(tick, *divmod(tick, 7)) for tick in ticks])
@@ -104,7 +106,7 @@ def test_time_windows_equal_range_frames_even_with_many_ties(skewed):
     measures = [F.count("*"), F.min("time"), F.min("v"), F.max("v")]
     expected = rows.select("at", *(measure.over(window) for measure in measures))
     found = range_over_time(rows, ["key"], "at", "time", "v", length=50)
-    assert_rows(found.select("at", "n_readings", "earliest", "lowest", "highest"), rows_of(expected))
+    assert_rows(found.drop("key", "v", "time", "spread"), rows_of(expected))
 
 
 @pytest.mark.parametrize(

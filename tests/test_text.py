@@ -12,7 +12,7 @@ CHARACTERS = [
     char
     for char in map(chr, range(sys.maxunicode + 1))
     if unicodedata.category(char) != "Cn"
-    and (char < "㄀" or len({char, char.upper(), char.lower(), char.casefold()}) > 1)
+    and (char < "\u3100" or len({char, char.upper(), char.lower(), char.casefold()}) > 1)
 ]
 
 
@@ -40,7 +40,7 @@ def test_only_the_words_for_yes_are_true(spark):
 
 
 def test_blank_means_nothing_but_white_space(spark):
-    texts = [None, "", " \t　", " . ", "​"]
+    texts = [None, "", " \t\u3000", " . ", "\u200b"]
     assert evaluate(spark, text.is_blank, texts) == [True, True, True, False, False]
 
 

@@ -41,7 +41,8 @@ def test_a_stream_gets_bounded_batches_in_order(spark, topic, tmp_path, configur
     send_numbers(topic, 0, 1800)
     batches = []
     job = ConsumerGroup("g", str(tmp_path)).open(spark, "order", topic)
-    job.on_batch(topic.stream(), lambda rows, _: batches.append(rows_of(rows.select("text")))).wait()
+    job.on_batch(topic.stream().select("text"), lambda rows, _: batches.append(rows_of(rows)))
+    job.start().wait()
     assert max(map(len, batches)) <= 200
     assert [int(text) for batch in batches for (text,) in batch] == list(range(1800))
 
@@ -98,7 +99,7 @@ def test_keys_and_headers_survive_the_layout_of_kafka_records(spark):
     assert_rows(records.select("key"), [(str(2**60 + 1).encode(),), (None,)])
     assert_rows(topic.to_records(rows, "text").select(F.size("headers")), [(0,), (0,)])
 
-    delivered = records.withColumns({"offset": F.lit(4), "timestamp": F.timestamp_seconds(F.lit(0))})
+    delivered = records.selectExpr("*", "4 AS offset", "timestamp_seconds(0) AS timestamp")
     stamp = 4, datetime(1970, 1, 1)
     expected = [(*stamp, "é".encode(), 2**60 + 1, sent_at), (*stamp, None, None, None)]
     assert_rows(topic.from_records(delivered, headers), expected)

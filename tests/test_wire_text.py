@@ -56,7 +56,8 @@ def test_a_huge_quoted_field_needs_no_stack(spark):
 def test_every_short_json_text_is_judged_as_python_judges_it(spark):
     def judge(text):
         is_object = json_text.parse_object(text, ["a"]).isNotNull()
-        return F.array(json_text.is_json(text), is_object, json_text.array_elements(text).isNotNull())
+        is_array = json_text.array_elements(text).isNotNull()
+        return F.array(json_text.is_json(text), is_object, is_array)
 
     json_text.allow_repeated_fields(spark)
     texts = all_texts(["{", "}", "[", "]", ",", '"a":', "1", '""', " "], 4)
