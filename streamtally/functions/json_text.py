@@ -1,25 +1,20 @@
 """Strict JSON parsing that tells absent from null and ``"12"`` from ``12``.
 
-Values are parsed as variants, so that they keep their JSON type. Spark's parsers stop after the
-first value and ignore what follows it. To reject ``{"a": 1} junk``, each text is parsed as the
+Texts are parsed as variants, so that values keep their JSON type. Spark's parser stops after the
+first value and ignores what follows it. To reject ``{"a": 1} junk``, each text is parsed as the
 first element of an array whose second element is a seal, the text's own hash: the seal arrives
 in second place only if the text was exactly one value.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
-from streamtally.functions.columns import ColumnOrName, let
-from streamtally.functions.numeric import is_finite
-
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SEAL = "_seal"
+from streamtally.functions.columns import ColumnOrName
 
 # JSON types by the first letters of the variant types that hold them.
 _JSON_TYPES = (
@@ -36,58 +31,60 @@ def allow_repeated_fields(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _seal(text: ColumnOrName) -> Column:
-    return F.xxhash64(text).cast("string")
-
+def json_object(*fields: ColumnOrName) -> Column:
+    """One JSON object on one line, with null fields written out."""
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
-def _sealed(text: ColumnOrName, opening: str = "", closing: str = "") -> Column:
-    return F.concat(F.lit("["), text, F.lit(f",{opening}"), _seal(text), F.lit(f"{closing}]"))
 
+def parse_sealed(text: ColumnOrName) -> Column:
+    """Parse a text, to be read through a ``JsonDocument``."""
+    seal = F.xxhash64(text).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
 
-def is_json(text: ColumnOrName) -> Column:
-    """True if the text is exactly one standard JSON value of any type. Never null."""
-    found = F.try_variant_get(F.try_parse_json(_sealed(text)), "$[1]", "string")
-    return found.eqNullSafe(_seal(text))
 
+@dataclass(frozen=True)
+class JsonDocument:
+    """A ``text`` together with its ``parsed`` form from ``parse_sealed``."""
 
-def parse_object(text: ColumnOrName, fields: Sequence[str]) -> Column:
-    """A struct of the named top-level fields, or null unless the text is one JSON object."""
-    members = [T.StructField(name, T.VariantType()) for name in fields]
-    schema = T.ArrayType(T.StructType([*members, T.StructField(_SEAL, T.StringType())]))
-    pair = F.from_json(_sealed(text, f'{{"{_SEAL}":', "}"), schema, _STRICT)
-    return let(pair, lambda both: F.when(F.get(both, 1)[_SEAL] == _seal(text), F.get(both, 0)))
+    text: Column
+    parsed: Column
 
+    def is_valid(self) -> Column:
+        """True if the text is exactly one standard JSON value of any type. Never null."""
+        return F.try_variant_get(self.parsed, "$[1]", "long").eqNullSafe(F.xxhash64(self.text))
 
-def array_elements(text: ColumnOrName) -> Column:
-    """The JSON text of each element, or null unless the text is one JSON array."""
+    def is_object(self) -> Column:
+        """Whether a valid document is an object."""
+        return self._opens_with("{")
 
-    def unseal(both: Column) -> Column:
-        is_whole = F.get(F.get(both, 1), 0).try_cast("string") == _seal(text)
-        return F.when(is_whole, F.transform(F.get(both, 0), lambda value: F.to_json(value)))
+    def is_array(self) -> Column:
+        """Whether a valid document is an array."""
+        return self._opens_with("[")
 
-    def as_written(element: Column, reread: Column) -> Column:
-        return F.when(element.startswith('"'), element).otherwise(F.coalesce(reread, element))
+    def field(self, name: str) -> JsonField:
+        """The top-level field of exactly this name."""
+        value = F.try_variant_get(self.parsed, f'$[0]["{name}"]', "variant")
+        return JsonField(name, value, self.text)
 
-    def keep_fractions(elements: Column) -> Column:
-        # A variant writes 1.0 as 1, which would count under another key. Such texts are reread.
-        restored = F.zip_with(elements, F.from_json(text, "array<string>"), as_written)
-        return F.when(F.rlike(text, F.lit(r"\.0+\b")), restored).otherwise(elements)
+    def elements(self) -> Column:
+        """The JSON text of each element of an array."""
 
-    pair = F.from_json(_sealed(text, "[", "]"), "array<array<variant>>", _STRICT)
-    return let(let(pair, unseal), keep_fractions)
+        def as_written(element: Column, reread: Column) -> Column:
+            return F.when(element.startswith('"'), element).otherwise(F.coalesce(reread, element))
 
+        values = F.try_variant_get(self.parsed, "$[0]", "array<variant>")
+        elements = F.transform(values, lambda value: F.to_json(value))
+        # A variant writes 1.0 as 1, which would count under another key. Such texts are reread.
+        restored = F.zip_with(elements, F.from_json(self.text, "array<string>"), as_written)
+        return F.when(self.text.rlike(r"\.0+\b"), restored).otherwise(elements)
 
-def json_object(*fields: ColumnOrName) -> Column:
-    """One JSON object on one line, with null fields written out."""
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    def _opens_with(self, bracket: str) -> Column:
+        return self.text.startswith(bracket) | self.text.rlike(rf"\A\s+\{bracket}")
 
 
 @dataclass(frozen=True)
 class JsonField:
-    """Typed views of one field of a ``parse_object`` result.
-
-    ``value`` is the field's variant and ``document`` the text it was parsed from.
-    """
+    """Typed views of one field. ``value`` is its variant, null only if the field is absent."""
 
     name: str
     value: Column
@@ -100,16 +97,16 @@ class JsonField:
 
     def is_missing(self) -> Column:
         """True if the field is absent or null. ``0`` and ``""`` are not missing."""
-        return self.value.isNull() | F.is_variant_null(self.value)
+        return F.coalesce(self._holds("VOID"), F.lit(True))
 
     def text(self, absent: str | None = None, null: str | None = None) -> Column:
         """A string's content, any other value's compact JSON, or the given stand-ins."""
         # A variant forgets the order of fields and the zeros in 1.0, so those values are reread.
-        as_written = F.from_json(self.document, T.StructType().add(self.name, "string"))[self.name]
+        as_written = F.from_json(self.document, StructType().add(self.name, "string"))[self.name]
         return (
             F.when(self._holds("STRING", "BIGINT", "BOOLEAN"), self.value.cast("string"))
             .when(self.value.isNull(), F.lit(absent))
-            .when(F.is_variant_null(self.value), F.lit(null))
+            .when(self._holds("VOID"), F.lit(null))
             .otherwise(as_written)
         )
 
@@ -127,8 +124,8 @@ class JsonField:
 
     def number(self) -> Column:
         """The value as a double if it is a finite JSON number, else null."""
-        number = self.value.try_cast("double")
-        return F.when((self.json_type() == "number") & is_finite(number), number)
+        # Strings and overflowed numbers are written in quotes, which the cast refuses.
+        return F.to_json(self.value).try_cast("double")
 
     def truthy(self) -> Column:
         """False if the value is absent, null, false, zero or empty. Even ``"false"`` is true."""

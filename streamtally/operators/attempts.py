@@ -115,7 +115,7 @@ def typed_json_attempts(messages: DataFrame) -> DataFrame:
     """Add the nine fields of JSON texts; a verdict or id of the wrong JSON type gives null."""
     typed = {name: field(name).text() for name in ATTEMPT_FIELDS}
     typed.update(is_valid=field("is_valid").boolean(), event_id=field("event_id").integer())
-    return parse_json(messages, ATTEMPT_FIELDS).withColumns(typed)
+    return parse_json(messages).withColumns(typed)
 
 
 def typed_csv_attempts(messages: DataFrame) -> DataFrame:
@@ -132,9 +132,8 @@ def typed_csv_attempts(messages: DataFrame) -> DataFrame:
 
 def json_outcomes(messages: DataFrame) -> DataFrame:
     """Add ``label``, ``is_valid`` and ``ts_text`` to JSON texts. JSON null reads as "None"."""
-    parsed = parse_json(messages, ["event", "chosen_evolution", "is_valid", "ts"])
     return (
-        require_event(parsed, ATTEMPT_EVENT)
+        require_event(parse_json(messages), ATTEMPT_EVENT)
         .withColumn("label", field("chosen_evolution").text(absent="", null="None"))
         .withColumns(
             {
@@ -171,7 +170,7 @@ def audit_flags(messages: DataFrame) -> DataFrame:
     """Count JSON attempts by their flag's type and by how each wire format would read it."""
     flag = field("is_valid")
     as_token = F.coalesce(flag.number() == 1, parse_bool_token(flag.text()))
-    attempts = accepted(require_event(parse_json(messages, ["event", "is_valid"]), ATTEMPT_EVENT))
+    attempts = accepted(require_event(parse_json(messages), ATTEMPT_EVENT))
     return attempts.groupBy(
         flag.json_type().alias("json_type"),
         flag.truthy().alias("json_truthy"),

@@ -27,7 +27,7 @@ def with_counting_key(messages: DataFrame, key: str, default: str = "unknown") -
 
     An array or object there rejects the message as ``unusable_key``.
     """
-    parsed = parse_json(messages, [key]).withColumn(key, field(key).text(absent=default))
+    parsed = parse_json(messages).withColumn(key, field(key).text(absent=default))
     return reject(parsed, field(key).json_type().isin("array", "object"), "unusable_key")
 
 

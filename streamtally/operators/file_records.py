@@ -20,10 +20,9 @@ from streamtally.functions.csv_text import (
     split_records,
     unquote,
 )
-from streamtally.functions.json_text import allow_repeated_fields, array_elements, is_json
 from streamtally.functions.numeric import parse_decimal
 from streamtally.functions.text import or_empty
-from streamtally.operators.messages import accepted, reject
+from streamtally.operators.messages import accepted, document, parse_json_value, reject
 
 
 def parse_json_files(files: DataFrame) -> DataFrame:
@@ -31,10 +30,12 @@ def parse_json_files(files: DataFrame) -> DataFrame:
 
     A file that is not one JSON array is rejected whole, as ``invalid_json`` or ``not_array``.
     """
-    allow_repeated_fields(files.sparkSession)
-    parsed = _reject_unreadable(files).withColumn("elements", once(array_elements("file_text")))
-    cause = F.when(is_json("file_text"), "not_array").otherwise("invalid_json")
-    return reject(parsed, F.col("elements").isNull(), cause).drop("file_text")
+    parsed = parse_json_value(_reject_unreadable(files).withColumnRenamed("file_text", "text"))
+    return (
+        reject(parsed, ~document().is_array(), "not_array")
+        .withColumn("elements", once(document().elements()))
+        .drop("text", "json")
+    )
 
 
 def json_elements(parsed: DataFrame) -> DataFrame:

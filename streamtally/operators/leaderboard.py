@@ -82,7 +82,12 @@ def unpack_standing(packed: Column, key: str) -> list[Column]:
 
 def rank_all(tallies: DataFrame, key: str) -> DataFrame:
     """Give every key its ``place``, without sorting all keys in one task."""
-    sortable = checkpoint(tallies).withColumn("_standing", standing(key))
+    return rank_stored(checkpoint(tallies), key)
+
+
+def rank_stored(tallies: DataFrame, key: str) -> DataFrame:
+    """``rank_all`` for a tally that is stored or cached, and so is cheap to read several times."""
+    sortable = tallies.withColumn("_standing", standing(key))
     ranked = assign_sequence(sortable, ["_standing"], "place", start=1)
     return ranked.select("place", *tallies.columns)
 

@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 from streamtally.functions.codecs import Codec, decode_utf8
 from streamtally.functions.columns import once
 from streamtally.functions.csv_text import cell_at, drop_line_ending, split_cells
-from streamtally.functions.json_text import JsonField, allow_repeated_fields, is_json, parse_object
+from streamtally.functions.json_text import (
+    JsonDocument,
+    JsonField,
+    allow_repeated_fields,
+    parse_sealed,
+)
 from streamtally.functions.text import is_blank
 
 
@@ -29,7 +34,7 @@ def decode_text(messages: DataFrame, deserializer: Codec = decode_utf8) -> DataF
     return messages.withColumn("text", deserializer(F.col("payload"))).withColumn("reason", reason)
 
 
-def reject(messages: DataFrame, condition: Column, reason: Column | str) -> DataFrame:
+def reject(messages: DataFrame, condition: Column, reason: str) -> DataFrame:
     """Give ``reason`` to the messages that meet ``condition`` and had none so far."""
     return messages.withColumn("reason", F.coalesce("reason", F.when(condition, reason)))
 
@@ -54,17 +59,26 @@ def reject_blank(messages: DataFrame) -> DataFrame:
     return reject(messages, is_blank("text"), "blank")
 
 
-def parse_json(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Parse ``text`` once for use by ``field``; reject ``invalid_json`` and ``not_object``."""
+def parse_json_value(messages: DataFrame) -> DataFrame:
+    """Parse ``text`` once, for use by ``document``; reject ``invalid_json``."""
     allow_repeated_fields(messages.sparkSession)
-    parsed = messages.withColumn("json", once(parse_object("text", fields)))
-    cause = F.when(is_json("text"), "not_object").otherwise("invalid_json")
-    return reject(parsed, F.col("json").isNull(), cause)
+    parsed = messages.withColumn("json", once(parse_sealed("text")))
+    return reject(parsed, ~document().is_valid(), "invalid_json")
+
+
+def parse_json(messages: DataFrame) -> DataFrame:
+    """Parse ``text`` once, for use by ``field``; reject ``invalid_json`` and ``not_object``."""
+    return reject(parse_json_value(messages), ~document().is_object(), "not_object")
+
+
+def document() -> JsonDocument:
+    """The JSON of a parsed message."""
+    return JsonDocument(F.col("text"), F.col("json"))
 
 
 def field(name: str) -> JsonField:
-    """One of the fields that ``parse_json`` was asked for."""
-    return JsonField(name, F.col("json")[name], F.col("text"))
+    """A top-level field of a parsed message. Of a repeated field the last value counts."""
+    return document().field(name)
 
 
 def require_fields(messages: DataFrame, fields: Sequence[str]) -> DataFrame:

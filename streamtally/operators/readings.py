@@ -34,7 +34,7 @@ def parse_readings(messages: DataFrame) -> DataFrame:
     Both fields are required. A temperature that is no finite JSON number rejects the message as
     ``bad_temperature``, so that it never spoils a window.
     """
-    readings = require_fields(parse_json(messages, READING_FIELDS), READING_FIELDS).withColumns(
+    readings = require_fields(parse_json(messages), READING_FIELDS).withColumns(
         {"reading_ts": field("timestamp").text(), "temperature": field("temperature").number()}
     )
     return reject(readings, F.col("temperature").isNull(), "bad_temperature")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators.attempts import CSV, JSON, WireFormat
-from streamtally.operators.leaderboard import rank_all, with_success_rate
+from streamtally.operators.leaderboard import rank_stored, with_success_rate
 from streamtally.plans.common import cook_files_in, post_files_in
 from streamtally.session import scratch_path
 from streamtally.sources.tables import read_table
@@ -53,4 +53,4 @@ def _play_choices(spark: SparkSession, data_dir: str, wire: WireFormat) -> Repor
 
 
 def _ranking(sink: ReportSink) -> DataFrame:
-    return with_success_rate(rank_all(sink.standings.read(), "label"))
+    return with_success_rate(rank_stored(sink.standings.read(), "label"))

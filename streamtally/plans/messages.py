@@ -62,13 +62,13 @@ def decode_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts of the JSON topic that are attempts rather than heartbeats or other events."""
-    messages = parse_json(messages_in(spark, data_dir, "attempt_json_topic"), ["event"])
+    messages = parse_json(messages_in(spark, data_dir, "attempt_json_topic"))
     return accepted(require_event(messages, ATTEMPT_EVENT)).select("msg_offset", "text")
 
 
 def complete_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thermometer messages that have both fields, with the JSON type of each."""
-    messages = parse_json(messages_in(spark, data_dir, "reading_topic"), READING_FIELDS)
+    messages = parse_json(messages_in(spark, data_dir, "reading_topic"))
     return accepted(require_fields(messages, READING_FIELDS)).select(
         "msg_offset", *(field(name).json_type().alias(f"{name}_type") for name in READING_FIELDS)
     )
@@ -97,7 +97,7 @@ def rejected_records(spark: SparkSession, data_dir: str, table: str | None = Non
 
 def iso_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times of the JSON attempts in UTC, and in both ISO styles that producers write."""
-    messages = accepted(parse_json(messages_in(spark, data_dir, "attempt_json_topic"), ["ts"]))
+    messages = accepted(parse_json(messages_in(spark, data_dir, "attempt_json_topic")))
     times = messages.select("msg_offset", parse_iso_time(field("ts").string()).alias("event_time"))
     return times.withColumns(
         {"iso_seconds": iso_seconds("event_time"), "iso_micros": iso_micros("event_time")}
@@ -123,7 +123,7 @@ def csv_flag_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_flag_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each JSON message's success flag, and how the flag is read."""
-    messages = parse_json(messages_in(spark, data_dir, "attempt_json_topic"), ["is_valid"])
+    messages = parse_json(messages_in(spark, data_dir, "attempt_json_topic"))
     flag = field("is_valid")
     return accepted(messages).select(
         "msg_offset", flag.json_type().alias("json_type"), flag.truthy().alias("succeeds")

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from streamtally.operators.messages import rejected
-from streamtally.session import default_settings
+from streamtally.session import default_settings, is_local
 from streamtally.sources.locations import Location
 from streamtally.sources.outputs import AppendTable, KeyedTable, OutputTable
 from streamtally.sources.topics import MESSAGE_COLUMNS, Topic
@@ -126,7 +126,11 @@ class StreamJob:
 
     def start(self) -> StreamJob:
         """Start all queries that were added, or none of them, and return at once."""
-        with default_settings(self.home.spark, STREAM_SETTINGS):
+        spark, settings = self.home.spark, dict(STREAM_SETTINGS)
+        if is_local(spark):
+            # Spark's default would have one machine open 200 state stores for every batch.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with default_settings(spark, settings):
             try:
                 while self._writers:
                     self.queries.append(self._writers.pop(0).start())

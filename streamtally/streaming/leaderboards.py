@@ -14,7 +14,7 @@ from streamtally.operators.attempts import CSV, JSON, WireFormat, event_identity
 from streamtally.operators.dedup import keep_first
 from streamtally.operators.leaderboard import (
     add_tallies,
-    rank_all,
+    rank_stored,
     tally,
     top_k,
     with_success_rate,
@@ -85,9 +85,9 @@ def rank_both_topics(json_topic: Topic, csv_topic: Topic, group: ConsumerGroup)
     )
 
     def publish(current: DataFrame, batch_id: int) -> None:
-        ranking.replace(rank_all(current, "label"), batch_id)
+        ranking.replace(rank_stored(current, "label"), batch_id)
 
-    return job.on_batch(tallies, publish, "complete").start()
+    return job.on_batch(tallies, with_cached_batch(publish), "complete").start()
 
 
 def rank_sliding_windows(

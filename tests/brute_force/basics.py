@@ -133,8 +133,10 @@ def json_type(doc, name):
 
 
 def csv_fields(text):
-    cells = next(csv.reader([text.rstrip("\r\n")]))
-    return (cells + [None] * 9)[:9]
+    """The nine cells of a message. A line break does not end it, even outside quotes."""
+    breaks, stand_ins = "\r\n", "\ue000\ue001"
+    (cells,) = csv.reader([text.rstrip(breaks).translate(str.maketrans(breaks, stand_ins))])
+    return ([cell.translate(str.maketrans(stand_ins, breaks)) for cell in cells] + [None] * 9)[:9]
 
 
 def csv_messages(db):

@@ -62,7 +62,7 @@ DAMAGED = [
     *[b"{}", b"{bad", b"{'author': 'Ann'}", b'{"author": "Ann"} junk', b'{"author": "Ann"}]'],
     *[b'{"author": "Ann"},{}', b'{"author": "Ann",}', b'[{"author": "Ann"}]', b"3", b"null", b'""'],
     *[b'{"timestamp": "t", "temperature": NaN}', b'{"timestamp": "t", "temperature": 1e999}'],
-    *[b'{"Author": "Ann"}', b'{"is_valid": {"a": 1, "a": 2}}', b'{"_seal": [1], "author": 1}'],
+    *[b'{"Author": "Ann"}', b'{"is_valid": {"a": 1, "a": 2}}', b' \n{"author": 1} '],
 ]
 CSV_LINES = [
     "event,species,chosen_evolution,chosen_action,is_valid,message,author,ts,event_id\r",
@@ -74,7 +74,7 @@ CSV_LINES = [
     "evolution_attempt,s,back\\,a, T ,m,w,t,1234567890123456789",
     "heartbeat,s,Fox,a,y,m,w,t,-1",
     "evolution_attempt,s,Fox,a,2,m,w,t,١٢",
-    f'evolution_attempt,s,Fox,a,True,"{"a,""b" * 5000}",w,t,1',
+    'evolution_attempt,s,Fox,a,True,"' + 'a,""b' * 5000 + '",w,t,1',
 ]
 POST_FILES = [
     *[None, "", " ", "[]", "{}", "null", '"[]"', "[1,]", "[{}],", "[{}]]", '[{"author": "cut'],

@@ -65,7 +65,7 @@ def test_decoding_needs_neither_a_shuffle_nor_python(explain, job):
 
 @pytest.mark.parametrize("job", [messages.filter_event_type, messages.post_authors])
 def test_filters_do_not_repeat_the_json_parse(explain, job):
-    assert explain(job).count("from_json(ArrayType") == 1
+    assert explain(job).count("parseJson(") == 1
 
 
 @pytest.mark.parametrize(

@@ -25,6 +25,10 @@ def all_texts(symbols, longest):
     ]
 
 
+def document(text):
+    return json_text.JsonDocument(text, json_text.parse_sealed(text))
+
+
 def read_record(record):
     return F.transform(csv_text.split_cells(record), lambda cell: csv_text.unquote(cell))
 
@@ -55,9 +59,9 @@ def test_a_huge_quoted_field_needs_no_stack(spark):
 
 def test_every_short_json_text_is_judged_as_python_judges_it(spark):
     def judge(text):
-        is_object = json_text.parse_object(text, ["a"]).isNotNull()
-        is_array = json_text.array_elements(text).isNotNull()
-        return F.array(json_text.is_json(text), is_object, is_array)
+        parsed = document(text)
+        is_valid = parsed.is_valid()
+        return F.array(is_valid, is_valid & parsed.is_object(), is_valid & parsed.is_array())
 
     json_text.allow_repeated_fields(spark)
     texts = all_texts(["{", "}", "[", "]", ",", '"a":', "1", '""', " "], 4)
@@ -70,9 +74,8 @@ def test_every_short_json_text_is_judged_as_python_judges_it(spark):
 @BATCHES
 @given(st.lists(st.none() | TEXT, min_size=20, max_size=40))
 def test_json_strings_survive_writing_and_reading(spark, texts):
-    def read(document):
-        value = json_text.parse_object(document, ["value"])["value"]
-        return json_text.JsonField("value", value, document).text(absent="absent")
+    def read(text):
+        return document(text).field("value").text(absent="absent")
 
     written = evaluate(spark, json_text.json_object, texts)
     assert [json.loads(document) for document in written] == [{"value": text} for text in texts]
@@ -80,6 +83,15 @@ def test_json_strings_survive_writing_and_reading(spark, texts):
     assert evaluate(spark, read, [json.dumps({"value": text}) for text in texts]) == texts
 
 
+def test_fields_are_found_in_wide_objects_with_repeats(spark):
+    names = [f"{first}{at}" for at in range(200) for first in ("a", "z", "\uffeb", "🦊")]
+    others = ", ".join(f'"{name}": "{"x" * 100}"' for name in names * 2)
+    texts = [f'{{"value": [1, 2], {others}, "value": "last", {others}}}', f" {{{others}}}"]
+    json_text.allow_repeated_fields(spark)
+    found = evaluate(spark, lambda text: document(text).field("value").text(absent="-"), texts)
+    assert found == ["last", "-"]
+
+
 def test_utf8_is_decoded_as_strictly_as_python_does(spark):
     edges = [0x00, 0x7F, 0x80, 0x8F, 0x90, 0xA0, 0xBF, 0xC0, 0xC2, 0xE0, 0xED, 0xF0, 0xF4, 0xF5]
     payloads = [bytes(run) for n in range(5) for run in itertools.product(edges, repeat=n)]
