@@ -10,6 +10,7 @@ from streamtally.functions.numeric import floor_div, sum_or_zero
 from streamtally.functions.times import HOUR, MILLISECOND, SECOND, floor_time, micros_between
 from streamtally.operators.messages import accepted, decode_text, reject_blank
 from streamtally.operators.series import Running, Series
+from streamtally.session import stage
 
 # Estimated quantiles are off by at most one part in this many of the messages.
 QUANTILE_ACCURACY = 10_000
@@ -20,7 +21,7 @@ def sequence_gaps(events: DataFrame, key: str, number: str) -> DataFrame:
     numbered = events.where(F.col(key).isNotNull() & (F.col(number) >= 0)).select(key, number)
     previous = F.coalesce("_previous", F.lit(-1))
     return (
-        Series.of(numbered, [key], [number], distinct=True)
+        _series_with_copies(numbered, key, number)
         .with_running({"_previous": Running.max(number, exclusive=True)})
         .to_frame()
         .where(F.col(number) - 1 > previous)
@@ -40,10 +41,11 @@ def late_arrivals(events: DataFrame, key: str, arrival_id: str, time: str) -> Da
     )
     newest = f"newest_{time}"
     return (
-        Series.of(timed, [key], [arrival_id], distinct=True)
+        _series_with_copies(timed, key, arrival_id)
         .with_running({newest: Running.max(time)})
         .to_frame()
         .where(F.col(time) < F.col(newest))
+        .distinct()
         .withColumn("behind_seconds", floor_div(micros_between(time, newest), SECOND))
     )
 
@@ -93,3 +95,9 @@ def topic_health(messages: DataFrame) -> DataFrame:
         .withColumn("repeats", F.col("sound") - F.coalesce("originals", F.lit(0)))
         .drop("sound", "originals")
     )
+
+
+def _series_with_copies(rows: DataFrame, key: str, order: str) -> Series:
+    """Copies do not change a running maximum, so they are removed only if they flood a slice."""
+    series = Series.of(rows, [key], [order])
+    return Series.of(stage(rows.distinct()), [key], [order]) if series.has_long_tie else series

@@ -49,9 +49,10 @@ def rejected(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     return messages.where(F.col("reason").isNotNull()).select(*columns, "reason")
 
 
-def without_accepted_payloads(messages: DataFrame) -> DataFrame:
-    """Keep the payload only where it is evidence, to make stored or cached messages small."""
-    return messages.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+def without_raw_forms(messages: DataFrame) -> DataFrame:
+    """Make decoded messages small enough to keep: only rejected ones retain their payload."""
+    evidence = F.when(F.col("reason").isNotNull(), F.col("payload"))
+    return messages.withColumn("payload", evidence).drop("text", "json")
 
 
 def reject_blank(messages: DataFrame) -> DataFrame:

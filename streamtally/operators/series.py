@@ -1,14 +1,13 @@
 """Ordered windows that stay parallel when one series holds much or all of the data.
 
-A plain window sends a whole series to one task. Here a bounded sample finds the series that are
-too long for that, and cuts them into slices along their order. Windows then run per slice, and
-each slice is handed the little it needs from its neighbours:
+A plain window sends a whole series to one task. Here the series that are too long for that are
+cut into slices along their order. Windows then run per slice, and each slice is handed the little
+it needs from its neighbours:
 
 * a running aggregate gets the total of the slices before it, one row per slice;
 * a trailing window gets copies of the rows just before the cut.
 
-Results are exact wherever the cuts fall. The cuts are literals in the plan, so a retried task
-puts every row in the same slice again. If no series is long, what remains is a plain window.
+Results are exact wherever the cuts fall. If no series is long, what remains is a plain window.
 """
 
 from __future__ import annotations
@@ -16,28 +15,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from streamtally.functions.columns import ColumnOrName
 from streamtally.operators.joins import join_on_keys
-from streamtally.session import parallelism
-
-MIN_SLICE_ROWS = "spark.streamtally.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
-SLICES_PER_TASK = 4
-SAMPLES_PER_SLICE = 32
-# Bounds the sample, and with it the cuts and every table that has one row per slice.
-MAX_SAMPLE_ROWS = 640_000
-
-SLICE = "_slice"
-_IS_CUT = "_is_cut"
-_IS_LENT = "_is_lent"
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
+from streamtally.operators.slicing import IS_CUT, IS_LENT, SLICE, find_cuts
 
 
 @dataclass(frozen=True)
@@ -86,35 +69,22 @@ class Series:
 
     @classmethod
     def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        lookback: int = 0,
-        distinct: bool = False,
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int = 0
     ) -> Series:
         """Slice ``rows``; this counts and samples their key and order columns at once.
 
-        ``order`` ascends, nulls first, and must be unique within a key. No ``keys`` means one
-        series. ``lookback`` is how many earlier rows a trailing window may read. ``distinct``
-        drops repeated rows first.
+        ``order`` ascends, nulls first. Rows that tie in it stay in one slice, in no set order. No
+        ``keys`` means one series. ``lookback`` is how many earlier rows a trailing window may read.
         """
         keys, order = tuple(keys), tuple(order)
-        positions = rows.select(*keys, *order)
-        found = _find_cuts(positions, keys, lookback)
-        rows = rows.distinct() if distinct else rows
-        if found is None:
+        cuts = find_cuts(rows, keys, order, lookback)
+        if cuts is None:
             whole = rows.withColumn(SLICE, F.lit(0))
             return cls(keys, order, whole, whole)
-
-        cut_type = T.StructType().add("last", positions.schema).add("lent", positions.schema)
-        cuts = F.from_json(F.lit(found.cuts), T.ArrayType(cut_type), _EXACT_TIMES)
-        position = F.struct(*keys, *order)
-        marked = rows.withColumn(_IS_CUT, _key_hash(keys).isin(found.key_hashes))
-        sliced = _with_slice(marked, cuts["last"], found.n_cuts, position).withColumn(
-            _IS_LENT, F.col(_IS_CUT) & (position >= F.get(cuts["lent"], SLICE))
-        )
-        return cls(keys, order, sliced, sliced, True, found.has_long_tie)
+        if lookback and cuts.has_long_tie:
+            raise ValueError(f"A trailing window needs a unique order, but rows tie in {order}.")
+        sliced = cuts.apply(rows)
+        return cls(keys, order, sliced, sliced, True, cuts.has_long_tie)
 
     @property
     def slice_keys(self) -> tuple[str, ...]:
@@ -127,14 +97,14 @@ class Series:
 
     def cut_rows(self) -> DataFrame:
         """The original rows of those series that were cut."""
-        return self.source.where(F.col(_IS_CUT))
+        return self.source.where(F.col(IS_CUT))
 
     def with_trailing(self, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> Series:
         """Add window expressions that read at most ``lookback`` earlier rows."""
         added = dict(columns(self.window()))
         if not self.is_cut:
             return replace(self, rows=self.rows.withColumns(added))
-        shifts = F.when(F.col(_IS_LENT), F.lit([0, 1])).otherwise(F.lit([0]))
+        shifts = F.when(F.col(IS_LENT), F.lit([0, 1])).otherwise(F.lit([0]))
         rows = (
             self.rows.withColumn("_shift", F.explode(shifts))
             .withColumn(SLICE, F.col(SLICE) + F.col("_shift"))
@@ -152,7 +122,7 @@ class Series:
         }
         rows = self.rows.withColumns(within)
         if self.is_cut:
-            # At most two rows per cut, and MAX_SAMPLE_ROWS bounds the number of cuts.
+            # At most two rows per cut, and the size of the sample bounds the number of cuts.
             carried = F.broadcast(self._carried_into_slices(columns))
             merged = {
                 name: spec.merge(F.col(name), F.col("_carried")[name])
@@ -163,7 +133,7 @@ class Series:
 
     def to_frame(self) -> DataFrame:
         """The rows with the columns that were added."""
-        return self.rows.drop(SLICE, _IS_CUT, _IS_LENT)
+        return self.rows.drop(SLICE, IS_CUT, IS_LENT)
 
     def _carried_into_slices(self, columns: Mapping[str, Running]) -> DataFrame:
         totals = self.cut_rows().groupBy(*self.slice_keys).agg(
@@ -185,57 +155,3 @@ def _ordered(keys: Sequence[str], order: Sequence[str], backward: bool) -> Windo
 
 def _so_far(window: WindowSpec, exclusive: bool) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
-
-
-def _key_hash(keys: Sequence[ColumnOrName]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0)
-
-
-def _find_cuts(positions: DataFrame, keys: Sequence[str], lookback: int) -> Row | None:
-    """Choose where to cut, from a sorted sample with one stretch of rows per slice.
-
-    A series is cut after the ``last`` row of each stretch that it fills alone. From the stretch's
-    ``lent`` row to its last there are ``lookback`` sampled rows, and so at least as many real ones.
-    """
-    spark = positions.sparkSession
-    n_rows = positions.count()
-    stride = SAMPLES_PER_SLICE + 2 * lookback
-    min_rows = max(stride, int(spark.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS))))
-    n_slices = min(
-        n_rows // min_rows, SLICES_PER_TASK * parallelism(spark), MAX_SAMPLE_ROWS // stride
-    )
-    if n_slices < 2:
-        return None
-
-    def stretch(end: Column) -> Column:
-        rows_back = {"first": stride, "lent": max(lookback, 1), "last": 1}
-        return F.struct(*(F.get("sorted", end - n).alias(name) for name, n in rows_back.items()))
-
-    sample = positions.sample(n_slices * stride / n_rows, seed=0).agg(
-        F.sort_array(F.collect_list(F.struct(*positions.columns))).alias("sorted")
-    )
-    ends = F.sequence(F.lit(stride), F.lit(n_slices * stride), F.lit(stride))
-    first, last = F.col("first"), F.col("last")
-    filled = sample.select(F.inline(F.transform(ends, stretch))).where(last.isNotNull())
-    for key in keys:
-        filled = filled.where(first[key].eqNullSafe(last[key]))
-    found = filled.agg(
-        F.to_json(F.sort_array(F.collect_list(F.struct(last, "lent"))), _EXACT_TIMES).alias("cuts"),
-        F.count("*").alias("n_cuts"),
-        F.collect_set(_key_hash([last[key] for key in keys])).alias("key_hashes"),
-        F.bool_or(first == last).alias("has_long_tie"),
-    ).first()
-    return found if found.n_cuts else None
-
-
-def _with_slice(rows: DataFrame, points: Column, n_points: int, position: Column) -> DataFrame:
-    """Number each cut row's slice by how many of the sorted ``points`` lie below its position.
-
-    This is a binary search with one projection per step, which Spark compiles into the scan.
-    """
-    found = F.col(SLICE)
-    rows = rows.withColumn(SLICE, F.lit(0))
-    for power in reversed(range(n_points.bit_length())):
-        is_beyond = F.col(_IS_CUT) & (F.get(points, found + (2**power - 1)) < position)
-        rows = rows.withColumn(SLICE, F.when(is_beyond, found + 2**power).otherwise(found))
-    return rows

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.operators.joins import join_on_keys
-from streamtally.operators.series import SLICE, Series
+from streamtally.operators.series import Series
+from streamtally.operators.slicing import SLICE
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,7 +35,7 @@ def smooth(
     if span < 1:
         raise ValueError(f"The span must be at least 1, not {span}.")
     weight = 2 / (span + 1)
-    series = Series.of(rows, keys, order)
+    series = Series.of(rows, keys, order, lookback=1)
     if series.is_cut:
         # One row per slice, and the number of slices is bounded.
         starts = F.broadcast(_starting_values(series, value, weight))

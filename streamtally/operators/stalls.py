@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from streamtally.functions.numeric import safe_percent, sum_or_zero
-from streamtally.operators.series import SLICE, Running, Series
+from streamtally.operators.series import Running, Series
+from streamtally.operators.slicing import SLICE
 
 
 @dataclass(frozen=True)

@@ -21,7 +21,7 @@ _READING_COLUMNS = ["reading_id", "smoker_id", "taken_at", "temperature"]
 
 def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thermometer topic read from its earliest offset into a table."""
-    topic = RecordedTopic(spark, data_dir, "reading_topic", ordered=False)
+    topic = RecordedTopic(spark, data_dir, "reading_topic", ordered=False, spread=False)
     return archive_topic(topic, scratch_group(spark)).wait().read("archive").drop("start_no")
 
 
@@ -159,7 +159,7 @@ def stream_smoker_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cook_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each thermometer's messages, split wherever it fell silent for more than 30 minutes."""
-    topic = RecordedTopic(spark, data_dir, "reading_topic", ordered=False)
+    topic = RecordedTopic(spark, data_dir, "reading_topic", ordered=False, spread=False)
     return stalls.track_sessions(topic, scratch_group(spark)).wait().read("sessions")
 
 

@@ -25,7 +25,7 @@ from streamtally.operators.messages import (
     rejected,
     require_event,
     require_fields,
-    without_accepted_payloads,
+    without_raw_forms,
 )
 from streamtally.operators.readings import READING_FIELDS, parse_readings
 from streamtally.plans.common import messages_in
@@ -88,7 +88,7 @@ def rejected_records(spark: SparkSession, data_dir: str, table: str | None = Non
     messages = parse_readings(messages_in(spark, data_dir, "reading_topic", "smoker_id bigint"))
     destination = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine")
     kept = ["msg_offset", "smoker_id", "payload"]
-    routed = without_accepted_payloads(messages).select(
+    routed = without_raw_forms(messages).select(
         *kept, "reason", "reading_ts", "temperature", destination.alias("destination")
     )
     stored = stage(routed, "checked-readings", table, partition_by="destination")

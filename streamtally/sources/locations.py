@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -50,6 +51,10 @@ class Location:
         self._files.mkdirs(self._hadoop_path)
         return self
 
+    def draft(self) -> Location:
+        """An unused, hidden name in this folder, for something that is still being written."""
+        return self / f"_draft-{uuid.uuid4().hex}"
+
     def move_to(self, target: Location) -> None:
         """Rename to ``target``, which must not exist."""
         if target.exists() or not self._files.rename(self._hadoop_path, target._hadoop_path):

@@ -7,7 +7,6 @@ needs a file system with atomic renames. Each table has one writer at a time.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -38,7 +37,7 @@ class OutputTable:
         return stored.select(*self.schema.names)
 
     def _commit(self, rows: DataFrame, name: str, note: str = "") -> None:
-        draft = self.folder / f"_draft-{uuid.uuid4().hex}"
+        draft = self.folder.draft()
         rows.write.parquet(draft.path)
         if note:
             (draft / _NOTE).write_text(note)

@@ -48,7 +48,7 @@ def append_segment(rows: DataFrame, folder: Location, name: str | None = None) -
     """
     segment = folder / _SEGMENTS / (name or uuid.uuid4().hex)
     if not segment.exists():
-        draft = folder / _SEGMENTS / f"_draft-{uuid.uuid4().hex}"
+        draft = (folder / _SEGMENTS).draft()
         with default_settings(rows.sparkSession, KEEP_CORES_BUSY):
             rows.write.parquet(draft.path)
         draft.move_to(segment)

@@ -161,20 +161,29 @@ class FolderTopic(WritableTopic):
 class RecordedTopic(Topic):
     """A topic whose messages were recorded in a stored table.
 
-    Pass ``ordered=False`` for a consumer to which order means nothing; that spares a sort.
+    A consumer to which order means nothing can spare a sort with ``ordered=False``, and one that
+    parses nothing can spare a small table's shuffle with ``spread=False``.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, name: str, ordered: bool = True) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        name: str,
+        ordered: bool = True,
+        spread: bool = True,
+    ) -> None:
         super().__init__(spark, name)
         self.data_dir = data_dir
         self.order = ["msg_offset"] if ordered else []
+        self.spread = spread
 
     def _messages(self, headers: str, streaming: bool) -> DataFrame:
         columns = [*MESSAGE_COLUMNS, *_parse_headers(headers).names]
         table = self.spark, self.data_dir, self.name
         if streaming:
-            return stream_table(*table, columns, self.order, spread=True)
-        return read_table(*table, spread=True).select(*columns)
+            return stream_table(*table, columns, self.order, self.spread)
+        return read_table(*table, self.spread).select(*columns)
 
 
 class KafkaTopic(WritableTopic):

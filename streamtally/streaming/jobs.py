@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from streamtally.operators.messages import rejected
+from streamtally.operators.messages import accepted, rejected, without_raw_forms
 from streamtally.session import default_settings, is_local
 from streamtally.sources.locations import Location
 from streamtally.sources.outputs import AppendTable, KeyedTable, OutputTable
@@ -124,6 +124,22 @@ class StreamJob:
         """Add the job's main query. When following, batches begin every ``interval`` seconds."""
         return self._add("main", rows.writeStream.outputMode(mode).foreachBatch(handle), interval)
 
+    def on_accepted(
+        self, messages: DataFrame, handle: BatchHandler, headers: Sequence[str] = ()
+    ) -> StreamJob:
+        """Add a main query that quarantines the rejects of each batch and handles the rest.
+
+        Unlike a separate ``quarantine`` query, this reads and parses the topic only once.
+        """
+        evidence = [*MESSAGE_COLUMNS, *headers]
+        quarantine = self.append_table("quarantine", rejected(messages, evidence).schema)
+
+        def route(batch: DataFrame, batch_id: int) -> None:
+            quarantine.append(rejected(batch, evidence), batch_id)
+            handle(accepted(batch), batch_id)
+
+        return self.on_batch(without_raw_forms(messages), with_cached_batch(route))
+
     def start(self) -> StreamJob:
         """Start all queries that were added, or none of them, and return at once."""
         spark, settings = self.home.spark, dict(STREAM_SETTINGS)

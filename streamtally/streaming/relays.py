@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.operators.attempts import ATTEMPT_FIELDS, attempt_as_json, typed_csv_attempts
-from streamtally.operators.messages import accepted
+from streamtally.operators.attempts import attempt_as_json, typed_csv_attempts
 from streamtally.sources.topics import MESSAGE_COLUMNS, Topic, WritableTopic
-from streamtally.streaming.jobs import ConsumerGroup, StreamJob, with_cached_batch
+from streamtally.streaming.jobs import ConsumerGroup, StreamJob
 
 # The header that tells where a bridged message came from.
 BRIDGE_HEADERS = "source_offset bigint"
@@ -34,13 +33,10 @@ def bridge_csv_to_json(source: Topic, target: WritableTopic, group: ConsumerGrou
     that are no attempt go to ``quarantine``.
     """
     job = group.open(source.spark, "csv_to_json", source, target)
-    messages = typed_csv_attempts(source.stream())
-    job.quarantine(messages)
-    attempts = accepted(messages).select("msg_offset", *ATTEMPT_FIELDS)
     sender = f"{group.name}-{source.log_id()}"
 
     def forward(batch: DataFrame, batch_id: int) -> None:
         headers = [F.col("msg_offset").alias("source_offset")]
         target.send(batch, attempt_as_json(), headers, ["msg_offset"], f"{sender}-{batch_id}")
 
-    return job.on_batch(attempts, with_cached_batch(forward)).start()
+    return job.on_accepted(typed_csv_attempts(source.stream()), forward).start()

@@ -54,7 +54,9 @@ class ReportSink:
         text_file = self._texts / f"report-{report_no:012d}.txt"
         if not text_file.exists():
             text = render_report(self.reports.read_batch(report_no), self.k, self.width)
-            text_file.write_text(text)
+            draft = self._texts.draft()
+            draft.write_text(text)
+            draft.move_to(text_file)
             logger.info("Report %d\n%s", report_no, text)
 
     def latest(self) -> DataFrame:

@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamtally.operators.joins import join_on_keys
-from streamtally.operators.messages import accepted, rejected, without_accepted_payloads
 from streamtally.operators.ranking import first_places
 from streamtally.operators.readings import parse_readings
 from streamtally.operators.series import Running, Series
 from streamtally.operators.stalls import DEFAULT_RULE, StallRule, detect_stalls, stall_transitions
-from streamtally.sources.topics import MESSAGE_COLUMNS, Topic
+from streamtally.sources.topics import Topic
 from streamtally.streaming.jobs import (
     BatchHandler,
     ConsumerGroup,
@@ -53,22 +52,14 @@ def alert_on_stalls(
     rule = StallRule(size, threshold)
     job = group.open(topic.spark, "stall_alerts", topic)
     kept = StructType.fromDDL(headers).names
-    messages = without_accepted_payloads(parse_readings(topic.stream(headers))).drop("text", "json")
+    columns = ["msg_offset", *kept, "reading_ts", "temperature"]
+    messages = parse_readings(topic.stream(headers))
+    raise_alerts = _alert_writer(job, messages.select(*columns), key, "msg_offset", rule)
 
-    def readings_in(batch: DataFrame) -> DataFrame:
-        return accepted(batch).select("msg_offset", *kept, "reading_ts", "temperature")
+    def watch(readings: DataFrame, batch_id: int) -> None:
+        raise_alerts(readings.select(*columns), batch_id)
 
-    def rejects_in(batch: DataFrame) -> DataFrame:
-        return rejected(batch, [*MESSAGE_COLUMNS, *kept])
-
-    raise_alerts = _alert_writer(job, readings_in(messages), key, "msg_offset", rule)
-    quarantine = job.append_table("quarantine", rejects_in(messages).schema)
-
-    def watch(batch: DataFrame, batch_id: int) -> None:
-        quarantine.append(rejects_in(batch), batch_id)
-        raise_alerts(readings_in(batch), batch_id)
-
-    return job.on_batch(messages, with_cached_batch(watch)).start()
+    return job.on_accepted(messages, watch, kept).start()
 
 
 def alert_on_rows(

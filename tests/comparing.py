@@ -4,6 +4,7 @@ import json
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from streamtally.operators.attempts import IDLE_PHRASES
@@ -16,8 +17,9 @@ _INEXACT_COLUMNS = {"smoothed", "adjusted_rate"}
 
 
 def rows_of(frame):
-    """A DataFrame's rows as plain tuples."""
-    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
+    """The rows of a DataFrame or an Arrow table as plain tuples."""
+    table = frame if isinstance(frame, pa.Table) else frame.toArrow()
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def assert_rows(frame, expected):
@@ -26,7 +28,7 @@ def assert_rows(frame, expected):
     JSON is compared by value, any idle phrase equals any other, and a last column that is a long
     floating-point sum may differ in its last digits.
     """
-    names = frame.columns
+    names = frame.schema.names
     actual, expected = (
         [tuple(_comparable(*cell) for cell in zip(names, row, strict=True)) for row in rows]
         for rows in (rows_of(frame), expected)

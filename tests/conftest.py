@@ -1,12 +1,12 @@
+import contextlib
 import itertools
 
 import pytest
 
-from streamtally.operators.series import MIN_SLICE_ROWS
 from streamtally.session import get_session
-from streamtally.sources.segments import MAX_BATCH_BYTES
 from streamtally.sources.topics import FolderTopic
 from tests import datasets
+from tests.settings import TINY_BATCHES, TINY_SLICES, changed
 
 
 @pytest.fixture(scope="session")
@@ -24,33 +24,21 @@ def spark():
 
 @pytest.fixture
 def configure(spark):
-    """Change session settings for the length of one test."""
-    before = {}
-
-    def change(name, value):
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, str(value))
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    """Change a session setting for the length of one test."""
+    with contextlib.ExitStack() as stack:
+        yield lambda name, value: stack.enter_context(changed(spark, {name: value}))
 
 
 @pytest.fixture
-def tiny_slices(configure):
-    """Cut every series of more than a few dozen rows, as long ones are cut at scale."""
-    configure(MIN_SLICE_ROWS, 1)
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+def tiny_slices(spark):
+    with changed(spark, TINY_SLICES):
+        yield
 
 
 @pytest.fixture
-def tiny_batches(configure):
-    """Write small files and stream them one per batch."""
-    configure(MAX_BATCH_BYTES, 1)
-    configure("spark.sql.files.maxRecordsPerFile", 200)
+def tiny_batches(spark):
+    with changed(spark, TINY_BATCHES):
+        yield
 
 
 @pytest.fixture
