@@ -5,6 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import signal
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -16,6 +18,8 @@ from streamtally.operators.snapshots import REPORT_INTERVAL_SECONDS
 from streamtally.operators.stalls import DEFAULT_RULE, StallRule
 from streamtally.plans.catalog import all_plans
 from streamtally.session import get_session
+from streamtally.sources.locations import Location
+from streamtally.sources.outputs import read_output
 from streamtally.sources.topics import FolderTopic, KafkaTopic, WritableTopic
 from streamtally.streaming import counts, end_to_end, leaderboards, producers, relays, stalls
 from streamtally.streaming.jobs import ConsumerGroup, StreamJob, run_with_restarts
@@ -140,8 +144,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.action(args)
     except (ValueError, FileNotFoundError) as error:
         raise SystemExit(f"streamtally: {error}") from error
-    except KeyboardInterrupt:
-        raise SystemExit("Stopped. A consumer resumes when it is started again.") from None
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -154,6 +156,11 @@ def _parser() -> argparse.ArgumentParser:
         for option in options:
             subparser.add_argument(f"--{option}", **_OPTIONS[option])
 
+    show = commands.add_parser("show", help="Show the current rows of a job's output table.")
+    show.add_argument("table", help="the table's folder, as the job printed it")
+    show.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    show.set_defaults(action=_show_table)
+
     commands.add_parser("plans", help="List the ready-made plans.").set_defaults(action=_list_plans)
     run = commands.add_parser("run", help="Run a plan over a folder of stored tables.")
     run.add_argument("plan", choices=all_plans(), metavar="PLAN")
@@ -170,14 +177,32 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _session() -> SparkSession:
+    spark = get_session()
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
 def _run_job(args: Arguments) -> None:
+    spark, interrupted = _session(), threading.Event()
+    on_interrupt = signal.getsignal(signal.SIGINT)
+
     def start() -> StreamJob:
-        job = args.command(get_session(), args)
+        job = args.command(spark, args)
+        # PySpark's own handler would break into the call that is waiting for the job.
+        signal.signal(signal.SIGINT, lambda *_: interrupted.set())
         for name, table in job.tables.items():
             print(f"{name}: {table.folder.path}")
         return job
 
-    run_with_restarts(start, getattr(args, "restarts", 0))
+    try:
+        run_with_restarts(start, getattr(args, "restarts", 0), until=interrupted.is_set)
+    finally:
+        signal.signal(signal.SIGINT, on_interrupt)
+
+
+def _show_table(args: Arguments) -> None:
+    read_output(Location(_session(), args.table)).show(args.rows, truncate=60)
 
 
 def _list_plans(_: Arguments) -> None:
@@ -190,7 +215,7 @@ def _run_plan(args: Arguments) -> None:
     optional = [name for name, p in inspect.signature(plan).parameters.items() if p.default is None]
     if not set(paths) <= set(optional):
         raise ValueError(f"The optional paths of {args.plan} are {optional}.")
-    result = plan(get_session(), args.data, **paths)
+    result = plan(_session(), args.data, **paths)
     if args.output:
         result.write.parquet(args.output)
     else:

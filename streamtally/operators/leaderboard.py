@@ -156,8 +156,9 @@ def report(
     )
     leaders = top_k(tallies.select(key, "attempts", "successes"), key, k)
     top = scale_to_max(leaders, width=width).withColumn("section", F.lit("top"))
-    rows = summary.select(F.inline(sections)).where(F.col("attempts").isNotNull())
-    return _with_failures(rows).unionByName(_with_failures(top), allowMissingColumns=True)
+    ends = summary.select(F.inline(sections)).where(F.col("attempts").isNotNull())
+    rows = _with_failures(ends.unionByName(top, allowMissingColumns=True))
+    return rows.select(*(name for name in rows.columns if name != "bar_len"), "bar_len")
 
 
 def _with_failures(tallies: DataFrame) -> DataFrame:

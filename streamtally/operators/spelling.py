@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from streamtally.functions.columns import digest
 from streamtally.operators.components import lowest_connected
 from streamtally.operators.sequences import assign_sequence
-from streamtally.session import checkpoint
+from streamtally.session import checkpoint, parallelism
+
+BLOCK_LENGTH = 512
 
 
 def merge_misspellings(tallies: DataFrame, key: str) -> DataFrame:
@@ -36,20 +38,38 @@ def _links(nodes: DataFrame, key: str) -> DataFrame:
     two. Texts are one edit apart if and only if they share such a pattern. All texts of a pattern
     are linked to each other, so linking each to the lowest of them is enough.
     """
-    hole = F.col("hole")
-    before = F.shiftright(hole, 1)
-    rest = F.concat(F.left(key, before), F.substr(key, before + hole % 2 + 1))
-    patterns = nodes.withColumn("hole", F.explode(F.sequence(F.lit(0), 2 * F.length(key)))).select(
-        "node", before.alias("before"), digest(rest).alias("rest")
-    )
+    patterns = _patterns(nodes.repartition(parallelism(nodes.sparkSession), "node"), key)
     shared = (
-        patterns.groupBy("before", "rest")
+        patterns.groupBy("hole", "rest")
         .agg(F.min("node").alias("low"), F.count("*").alias("texts"))
         .where(F.col("texts") > 1)
     )
     # Spark underestimates exploded rows and might broadcast them without the hint.
     return (
-        patterns.join(shared.hint("merge"), ["before", "rest"])
+        patterns.join(shared.hint("merge"), ["hole", "rest"])
         .where(F.col("node") != F.col("low"))
         .select(F.col("node").alias("high"), "low")
     )
+
+
+def _patterns(nodes: DataFrame, key: str) -> DataFrame:
+    """Each pattern as the place of its ``hole`` and a digest of the ``rest`` of the text.
+
+    Holes are taken block by block. What lies outside a block is digested once for all its holes,
+    so a long text is not read again for every one of them.
+    """
+    start, width, at = F.col("start"), F.col("width"), F.col("at")
+    starts = F.sequence(F.lit(0), F.length(key), F.lit(BLOCK_LENGTH))
+    outside = F.concat(F.left(key, start), F.substr(key, start + BLOCK_LENGTH + width + 1))
+    blocks = (
+        nodes.withColumn("start", F.explode(starts))
+        .withColumn("width", F.explode(F.lit([0, 1])))
+        .withColumn("block", F.substr(key, start + 1, BLOCK_LENGTH + width))
+        .withColumn("outside", F.when(outside == "", "-").otherwise(F.sha2(outside, 256)))
+        .withColumn("last", F.least(F.length("block") - width, F.lit(BLOCK_LENGTH - 1)))
+        .where(F.col("last") >= 0)
+    )
+    rest = F.concat("outside", F.left("block", at), F.substr("block", at + width + 1))
+    return blocks.withColumn("at", F.explode(F.sequence(F.lit(0), "last"))).select(
+        "node", (start + at).alias("hole"), digest(rest).alias("rest")
+    )

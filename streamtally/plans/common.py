@@ -42,6 +42,11 @@ def scratch_topic(spark: SparkSession) -> FolderTopic:
     return FolderTopic(spark, scratch_path(spark, "topic"))
 
 
+def scratch_copy(spark: SparkSession) -> str:
+    """A new place in the shared folder for a table that has to be sorted before it is streamed."""
+    return scratch_path(spark, "sorted")
+
+
 def scratch_group(spark: SparkSession, follow: bool = False) -> ConsumerGroup:
     """A new consumer group that keeps its progress and outputs in the shared folder."""
     return ConsumerGroup("plan", scratch_path(spark, "consumer"), follow)

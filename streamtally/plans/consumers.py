@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from streamtally.operators.attempts import CSV, JSON, stored_outcomes, typed_json_attempts
 from streamtally.operators.readings import usable_readings
 from streamtally.operators.snapshots import REPORT_INTERVAL_SECONDS
-from streamtally.plans.common import scratch_group, scratch_topic
+from streamtally.plans.common import scratch_copy, scratch_group, scratch_topic
 from streamtally.sources.tables import read_table, stream_table
 from streamtally.sources.topics import RecordedTopic
 from streamtally.streaming import counts, leaderboards, stalls
@@ -42,7 +42,8 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_transcode_csv_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV topic bridged into a JSON topic with typed fields."""
-    source, target = RecordedTopic(spark, data_dir, "attempt_csv_topic"), scratch_topic(spark)
+    source = RecordedTopic(spark, data_dir, "attempt_csv_topic", sorted_copy=scratch_copy(spark))
+    target = scratch_topic(spark)
     bridge_csv_to_json(source, target, scratch_group(spark)).wait()
     return typed_json_attempts(target.read(BRIDGE_HEADERS)).select(
         F.col("source_offset").alias("msg_offset"),
@@ -122,14 +123,16 @@ def stream_sliding_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """A leaderboard that counts each event once, however often it was delivered."""
     columns = ["attempt_id", "run_id", "event_id", "event", "chosen_evolution", "is_valid"]
-    attempts = stream_table(spark, data_dir, "attempts", columns, order=["attempt_id"])
+    attempts = stream_table(
+        spark, data_dir, "attempts", columns, ["attempt_id"], scratch_copy(spark)
+    )
     job = leaderboards.tally_each_event_once(stored_outcomes(attempts), scratch_group(spark))
     return job.wait().read("leaderboard")
 
 
 def consume_stall_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert whenever a thermometer's last five messages lie within 0.2 degrees."""
-    topic = RecordedTopic(spark, data_dir, "reading_topic")
+    topic = RecordedTopic(spark, data_dir, "reading_topic", sorted_copy=scratch_copy(spark))
     return stalls.alert_on_stalls(topic, scratch_group(spark)).wait().read("alerts")
 
 
@@ -164,5 +167,7 @@ def stream_cook_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _readings_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    readings = stream_table(spark, data_dir, "readings", _READING_COLUMNS, order=["reading_id"])
+    readings = stream_table(
+        spark, data_dir, "readings", _READING_COLUMNS, ["reading_id"], scratch_copy(spark)
+    )
     return usable_readings(readings)

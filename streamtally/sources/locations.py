@@ -65,13 +65,15 @@ class Location:
         time.sleep(0.001)
         self._files.setTimes(self._hadoop_path, time.time_ns() // 1_000_000, -1)
 
-    def write_text(self, text: str) -> None:
-        """Write a new UTF-8 file. An existing one is an error."""
-        stream = self._files.create(self._hadoop_path, False)
+    def add_text(self, name: str, text: str) -> None:
+        """Put a new UTF-8 file into this folder. It appears whole or not at all."""
+        draft = self.draft()
+        stream = self._files.create(draft._hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        draft.move_to(self / name)
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

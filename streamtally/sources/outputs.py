@@ -22,6 +22,7 @@ from streamtally.sources.locations import Location
 CHANGES_PER_FULL_VERSION = 16
 
 _NOTE = "_note.txt"
+_KEYS = "_keys.txt"
 
 
 class OutputTable:
@@ -40,7 +41,7 @@ class OutputTable:
         draft = self.folder.draft()
         rows.write.parquet(draft.path)
         if note:
-            (draft / _NOTE).write_text(note)
+            draft.add_text(_NOTE, note)
         draft.move_to(self.folder / name)
 
 
@@ -108,6 +109,8 @@ class KeyedTable(OutputTable):
         super().__init__(folder, schema)
         self.keys = list(keys)
         self._written_here: list[_Version] = []
+        if not (folder / _KEYS).exists():
+            folder.add_text(_KEYS, "\n".join(keys))
 
     def version(self) -> int:
         """The number of the newest version, or -1 if there is none."""
@@ -175,6 +178,17 @@ class KeyedTable(OutputTable):
             (self.folder / self._written_here.pop(0).name).remove()
 
 
+def read_output(folder: Location) -> DataFrame:
+    """The current rows of any output table that has taken at least one batch."""
+    if not folder.names():
+        raise FileNotFoundError(f"There are no rows at {folder.path}.")
+    stored = folder.spark.read.parquet(folder.path)
+    if not (folder / _KEYS).exists():
+        return stored
+    keys = (folder / _KEYS).read_text().splitlines()
+    return KeyedTable(folder, stored.drop("version").schema, keys).read()
+
+
 def _discard(rows: DataFrame) -> None:
     """Compute a repeated batch all the same: a stream saves its state only as rows are read."""
     rows.write.format("noop").mode("append").save()

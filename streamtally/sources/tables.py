@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamtally.session import scratch_path
 from streamtally.sources.locations import Location
 from streamtally.sources.segments import append_segment, in_order, max_batch_bytes, stream_files
 
@@ -65,18 +64,22 @@ def stream_table(
     name: str,
     columns: Sequence[str] = ("*",),
     order: Sequence[str] = (),
+    sorted_copy: str | None = None,
     spread: bool = False,
 ) -> DataFrame:
     """The table as a stream of bounded batches.
 
     With ``order``, no batch holds a row that sorts before a row of an earlier batch. Stored files
-    promise no such thing, so a table that needs several batches is first copied in that order.
+    promise no such thing, so a table that needs several batches is sorted into the folder
+    ``sorted_copy``. That happens once, and a consumer that resumes finds the same files again.
     """
     source = Location(spark, table_path(data_dir, name))
     if order and source.size() > max_batch_bytes(spark):
+        if not sorted_copy:
+            raise ValueError(f"{name} is too large to stream in order without a sorted_copy.")
         rows = read_table(spark, data_dir, name).select(*columns)
-        source = Location(spark, scratch_path(spark, name))
-        append_segment(in_order(rows, order), source)
+        source = Location(spark, sorted_copy)
+        append_segment(in_order(rows, order), source, name)
     stream = stream_files(source, SCHEMAS[name]).select(*columns)
     return spread_if_small(stream, source) if spread else stream
 

@@ -161,8 +161,9 @@ class FolderTopic(WritableTopic):
 class RecordedTopic(Topic):
     """A topic whose messages were recorded in a stored table.
 
-    A consumer to which order means nothing can spare a sort with ``ordered=False``, and one that
-    parses nothing can spare a small table's shuffle with ``spread=False``.
+    Streaming a large recording in offset order takes a folder for a ``sorted_copy``. A consumer to
+    which order means nothing can spare that with ``ordered=False``, and one that parses nothing
+    can spare a small table's shuffle with ``spread=False``.
     """
 
     def __init__(
@@ -171,18 +172,20 @@ class RecordedTopic(Topic):
         data_dir: str,
         name: str,
         ordered: bool = True,
+        sorted_copy: str | None = None,
         spread: bool = True,
     ) -> None:
         super().__init__(spark, name)
         self.data_dir = data_dir
         self.order = ["msg_offset"] if ordered else []
+        self.sorted_copy = sorted_copy
         self.spread = spread
 
     def _messages(self, headers: str, streaming: bool) -> DataFrame:
         columns = [*MESSAGE_COLUMNS, *_parse_headers(headers).names]
         table = self.spark, self.data_dir, self.name
         if streaming:
-            return stream_table(*table, columns, self.order, self.spread)
+            return stream_table(*table, columns, self.order, self.sorted_copy, self.spread)
         return read_table(*table, self.spread).select(*columns)
 
 

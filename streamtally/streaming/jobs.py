@@ -165,15 +165,20 @@ class StreamJob:
         return self
 
 
-def run_with_restarts(start: Callable[[], StreamJob], restarts: int, pause: float = 1) -> StreamJob:
-    """Run a consumer to its end, starting it again after a failure such as a lost connection."""
+def run_with_restarts(
+    start: Callable[[], StreamJob],
+    restarts: int,
+    pause: float = 1,
+    until: Callable[[], bool] = lambda: False,
+) -> StreamJob:
+    """Start a consumer and wait for it, resuming after a failure such as a lost connection."""
     for _ in range(restarts):
         try:
-            return start().wait()
+            return start().wait(until)
         except StreamingQueryException as failure:
             logger.warning("Resuming in %s seconds after: %s", pause, failure)
             time.sleep(pause)
-    return start().wait()
+    return start().wait(until)
 
 
 def clock(spark: SparkSession) -> DataFrame:

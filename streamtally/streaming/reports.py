@@ -51,12 +51,10 @@ class ReportSink:
         """Store the tally, then derive all sections from that copy so that they agree."""
         self.standings.replace(tallies, report_no)
         self.reports.append(self._from_standings().withColumn("report_at", utc_now()), report_no)
-        text_file = self._texts / f"report-{report_no:012d}.txt"
-        if not text_file.exists():
+        name = f"report-{report_no:012d}.txt"
+        if not (self._texts / name).exists():
             text = render_report(self.reports.read_batch(report_no), self.k, self.width)
-            draft = self._texts.draft()
-            draft.write_text(text)
-            draft.move_to(text_file)
+            self._texts.add_text(name, text)
             logger.info("Report %d\n%s", report_no, text)
 
     def latest(self) -> DataFrame:

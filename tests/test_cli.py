@@ -30,11 +30,12 @@ def test_readings_travel_from_a_file_to_alerts(spark, run, tmp_path):
     assert [row.temperature for row in spark.read.parquet(folders["alerts"]).collect()] == [2.5]
 
 
-def test_posts_travel_from_a_file_to_counts(spark, run, tmp_path):
+def test_posts_travel_from_a_file_to_counts(run, tmp_path, capsys):
     source = tmp_path / "posts.json"
     source.write_text('[{"author": "Ann"}]')
     folders = run("posts-to-counts", source=source, output=tmp_path / "out", passes=3)
-    assert spark.read.parquet(folders["counts"]).first()[:2] == ("Ann", 3)
+    main(["show", folders["counts"]])
+    assert "|Ann|3|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_attempts_travel_over_the_bridge_to_a_report(run, tmp_path, caplog):

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from streamtally.operators.attempts import CSV, JSON
 from streamtally.plans import common, consumers
-from streamtally.sources import tables
 from streamtally.sources.locations import Location
 from streamtally.sources.outputs import KeyedTable
 from streamtally.sources.topics import FolderTopic, RecordedTopic
@@ -36,10 +35,7 @@ def group(tmp_path):
 @pytest.fixture
 def same_folders(monkeypatch, tmp_path):
     """Let a plan that is run twice find its group, topics and ordered input again."""
-    append = tables.append_segment
-    for module in (common, tables):
-        monkeypatch.setattr(module, "scratch_path", lambda _, purpose: str(tmp_path / purpose))
-    monkeypatch.setattr(tables, "append_segment", lambda rows, folder: append(rows, folder, "once"))
+    monkeypatch.setattr(common, "scratch_path", lambda _, purpose: str(tmp_path / purpose))
 
 
 def send_json(topic, *documents):

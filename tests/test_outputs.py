@@ -5,7 +5,7 @@ import pytest
 from streamtally.sources import outputs
 from streamtally.sources.history import DailyTally, OutcomeHistory
 from streamtally.sources.locations import Location
-from streamtally.sources.outputs import AppendTable, KeyedTable
+from streamtally.sources.outputs import AppendTable, KeyedTable, read_output
 from tests.comparing import assert_rows
 from tests.frames import frame
 
@@ -58,6 +58,7 @@ def test_upserts_stay_right_through_compaction(spark, folder, monkeypatch):
     table.upsert(frame(spark, [("a", -1)], PAIRS), 7)
     wanted = frame(spark, [("a",), ("a",), (None,), ("new",)], "key string")
     assert_rows(table.read(matching=wanted), [("a", 7), (None, 4)])
+    assert_rows(read_output(folder), expected.items())
 
 
 def test_a_keyed_table_deletes_only_old_versions_that_it_wrote_itself(spark, folder):

@@ -1,7 +1,13 @@
 import random
 
+import pytest
+
+from streamtally.operators import spelling
 from streamtally.operators.components import lowest_connected
 from streamtally.operators.spelling import merge_misspellings
+from streamtally.plans.leaderboards import merge_misspelled_labels
+from tests import datasets
+from tests.brute_force import leaderboards as brute_force
 from tests.comparing import assert_rows
 from tests.frames import frame
 
@@ -14,8 +20,25 @@ def test_long_shuffled_chains_are_one_component_each(spark):
     assert_rows(lowest_connected(frame(spark, edges, "high bigint, low bigint")), expected)
 
 
+@pytest.mark.parametrize("block_length", [1, 3])
+def test_edits_are_found_wherever_they_lie_among_the_blocks(
+    spark, tmp_path, monkeypatch, block_length
+):
+    monkeypatch.setattr(spelling, "BLOCK_LENGTH", block_length)
+    draw = random.Random(0)
+    words = ["".join(draw.choices("123", k=draw.randint(5, 8))) for _ in range(250)]
+    attempts = [
+        (at, datasets.START, 1, "evolution_attempt", None, word, *[None] * 6)
+        for at, word in enumerate(words)
+    ]
+    folder = datasets.write_tables(tmp_path, attempts=attempts)
+    expected = list(brute_force.merge_misspelled_labels(datasets.load(folder)))
+    assert 20 < len({row[2] for row in expected}) < 200
+    assert_rows(merge_misspelled_labels(spark, folder), expected)
+
+
 def test_one_edit_links_labels_but_a_swap_does_not(spark):
-    long = "z" * 700
+    long = "zy" * 20_000
     labels = [("abcd", 9), ("abdc", 5), ("abdcx", 5), ("", 1), ("🦊", 2), (long, 1), (long + "y", 3)]
     tallies = frame(spark, [(*row, 0) for row in labels], "k string, attempts long, successes long")
     families = ["abcd", "abdc", "abdc", "🦊", "🦊", long + "y", long + "y"]
