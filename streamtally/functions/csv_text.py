@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from streamtally.functions.columns import ColumnOrName, as_column
 from streamtally.functions.text import or_empty
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 # The closing quote is optional: an unclosed quote runs to the end of the text.
-_QUOTED = rf'(?:"{_INSIDE_QUOTES}"?+)?+'
+_QUOTED = r'(?:"(?:[^"]++|"")*+"?+)?+'
 _CELL_IN_FILE = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"({_CELL_IN_FILE}(?:,{_CELL_IN_FILE})*+)(?:\r?\n|\z)"
 _CELL_IN_RECORD = rf",({_QUOTED}[^,]*+)"
-_OUTER_QUOTES = rf'\A"({_INSIDE_QUOTES})"?+'
+# A run of text inside quotes, then either a doubled quote, or the closing one and any stray rest.
+_QUOTED_RUN = r'(?s)(?:\A"|\G)([^"]*+)(?:"(")|"?+(.*+))'
 
 
 def split_records(text: ColumnOrName) -> Column:
@@ -41,9 +41,8 @@ def split_cells(record: ColumnOrName) -> Column:
 
 def unquote(cell: Column) -> Column:
     """The content of a cell."""
-    inside = F.replace(F.regexp_extract(cell, _OUTER_QUOTES, 1), F.lit('""'), F.lit('"'))
-    stray_rest = F.regexp_replace(cell, _OUTER_QUOTES, "")
-    return F.when(cell.startswith('"'), F.concat(inside, stray_rest)).otherwise(cell)
+    content = F.regexp_replace(cell, _QUOTED_RUN, "$1$2$3")
+    return F.when(cell.startswith('"'), content).otherwise(cell)
 
 
 def cell_at(cells: ColumnOrName, index: Column | int) -> Column:

@@ -101,13 +101,11 @@ class JsonField:
 
     def text(self, absent: str | None = None, null: str | None = None) -> Column:
         """A string's content, any other value's compact JSON, or the given stand-ins."""
-        # A variant forgets the order of fields and the zeros in 1.0, so those values are reread.
-        as_written = F.from_json(self.document, StructType().add(self.name, "string"))[self.name]
         return (
             F.when(self._holds("STRING", "BIGINT", "BOOLEAN"), self.value.cast("string"))
             .when(self.value.isNull(), F.lit(absent))
             .when(self._holds("VOID"), F.lit(null))
-            .otherwise(as_written)
+            .otherwise(self._as_written())
         )
 
     def string(self) -> Column:
@@ -131,5 +129,13 @@ class JsonField:
         """False if the value is absent, null, false, zero or empty. Even ``"false"`` is true."""
         return F.coalesce(~F.to_json(self.value).isin(*_FALSY), F.lit(False))
 
+    def _as_written(self) -> Column:
+        """Reread the value, since a variant forgets the order of fields and the zero in 1.0."""
+        reread = F.from_json(self.document, StructType().add(self.name, "string"))[self.name]
+        # Rereading gives very large and very small decimals an exponent that they did not have.
+        is_decimal = F.schema_of_variant(self.value).startswith("DECIMAL")
+        plain = F.regexp_replace(F.to_json(self.value), r"^-?\d+$", "$0.0")
+        return F.when(is_decimal & reread.contains("E"), plain).otherwise(reread)
+
     def _holds(self, *variant_types: str) -> Column:
         return F.schema_of_variant(self.value).isin(*variant_types)

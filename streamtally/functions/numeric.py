@@ -8,10 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from streamtally.functions.columns import ColumnOrName, as_column, let
-from streamtally.functions.text import WHITE_SPACE
 
-_PADDING = f"[{WHITE_SPACE}]*+"
-_DECIMAL = rf"\A{_PADDING}([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?){_PADDING}\z"
+_DECIMAL = r"\A *+([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?) *+\z"
 
 
 def floor_div(dividend: ColumnOrName, divisor: Column | int) -> Column:
@@ -52,7 +50,7 @@ def is_finite(number: ColumnOrName) -> Column:
 def parse_decimal(text: ColumnOrName) -> Column:
     """A finite decimal number as a double, else null.
 
-    A sign, an exponent and outer white space are allowed. A plain cast would also accept
+    A sign, an exponent and outer spaces are allowed. A plain cast would also accept
     ``150.2F``, ``0x1p3``, ``NaN`` and ``inf``.
     """
     number = F.regexp_extract(text, _DECIMAL, 1).try_cast("double")

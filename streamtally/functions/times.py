@@ -53,6 +53,11 @@ def in_utc(instant: ColumnOrName) -> Column:
     return from_micros(F.unix_micros(instant))
 
 
+def as_instant(time: ColumnOrName) -> Column:
+    """A UTC time as a zoned ``timestamp``, which is what watermarks need."""
+    return F.timestamp_micros(to_micros(time))
+
+
 def utc_now() -> Column:
     """The time at which the query or micro-batch started."""
     return in_utc(F.current_timestamp())

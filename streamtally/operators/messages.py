@@ -57,7 +57,7 @@ def without_raw_forms(messages: DataFrame) -> DataFrame:
 
 def reject_blank(messages: DataFrame) -> DataFrame:
     """Reject as ``blank`` the texts that hold only white space. The others are not trimmed."""
-    return reject(messages, is_blank("text"), "blank")
+    return reject(messages.withColumn("text", once(F.col("text"))), is_blank("text"), "blank")
 
 
 def parse_json_value(messages: DataFrame) -> DataFrame:

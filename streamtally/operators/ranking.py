@@ -19,7 +19,8 @@ def first_places(
     """The first ``k`` rows of each group, or of the whole table, with their ``place`` from 1.
 
     Spark cuts each task's rows down to ``k`` per group before the shuffle, so a large group
-    costs no more than a small one.
+    costs no more than a small one. It does so for ``k`` up to its setting
+    ``spark.sql.optimizer.windowGroupLimitThreshold``, which is 1,000 by default.
     """
     if not within:
         rows = rows.orderBy(*order).limit(k)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,15 @@ from streamtally.operators.attempts import CSV, JSON, stored_outcomes, typed_jso
 from streamtally.operators.readings import usable_readings
 from streamtally.operators.snapshots import REPORT_INTERVAL_SECONDS
 from streamtally.plans.common import scratch_copy, scratch_group, scratch_topic
+from streamtally.sources.locations import Location
+from streamtally.sources.segments import max_batch_bytes
 from streamtally.sources.tables import read_table, stream_table
 from streamtally.sources.topics import RecordedTopic
 from streamtally.streaming import counts, leaderboards, stalls
 from streamtally.streaming.producers import Producer
 from streamtally.streaming.relays import BRIDGE_HEADERS, archive_topic, bridge_csv_to_json
 from streamtally.streaming.reports import ReportSink
+from streamtally.streaming.sessions import track_sessions
 
 _READING_COLUMNS = ["reading_id", "smoker_id", "taken_at", "temperature"]
 
@@ -93,16 +98,21 @@ def timed_leaderboard_reports(
     """All reports of a live consumer that publishes every ``interval`` seconds of real time.
 
     Meanwhile the recorded CSV attempts are sent at a pace that spreads them over one interval.
-    The series ends with the first report that is due after the last of them.
+    The last report covers them all.
     """
     recording, topic = read_table(spark, data_dir, "attempt_csv_topic"), scratch_topic(spark)
     producer = Producer(topic, pace=max(1.0, recording.count() / interval))
-    job = leaderboards.report_leaderboard(topic, scratch_group(spark, follow=True), CSV, interval)
+    group = scratch_group(spark, follow=True)
+    job = leaderboards.report_leaderboard(topic, group, CSV, interval)
     try:
         producer.send(recording, ["msg_offset"], F.col("payload").cast("string")).wait()
-        return job.catch_up().read("reports")
+        job.stop_after_next_trigger()
     finally:
         job.stop()
+    if Location(spark, topic.name).size() > max_batch_bytes(spark):
+        # Batches are bounded, so the last one may have left a backlog.
+        leaderboards.report_leaderboard(topic, replace(group, follow=False), CSV).wait()
+    return job.read("reports")
 
 
 def stream_combined_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +173,7 @@ def stream_smoker_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cook_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each thermometer's messages, split wherever it fell silent for more than 30 minutes."""
     topic = RecordedTopic(spark, data_dir, "reading_topic", ordered=False, spread=False)
-    return stalls.track_sessions(topic, scratch_group(spark)).wait().read("sessions")
+    return track_sessions(topic, scratch_group(spark)).wait().read("sessions")
 
 
 def _readings_in_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,11 +30,13 @@ from streamtally.operators.messages import (
 from streamtally.operators.readings import READING_FIELDS, parse_readings
 from streamtally.plans.common import messages_in
 from streamtally.session import stage
+from streamtally.sources.topics import RecordedTopic
 
 
 def decode_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's bytes as strict UTF-8, with a flag for what cannot be decoded."""
-    return messages_in(spark, data_dir, "post_topic").select(
+    messages = RecordedTopic(spark, data_dir, "post_topic", spread=False).read()
+    return messages.select(
         "msg_offset",
         F.when(F.col("payload").isNotNull(), F.col("text").isNotNull()).alias("is_utf8"),
         F.col("text").alias("decoded"),

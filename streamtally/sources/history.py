@@ -33,7 +33,9 @@ class OutcomeHistory:
     def append(self, day: datetime.date, outcomes: DataFrame) -> None:
         """Add a batch, leaving earlier rows as they are. Other columns or types are refused."""
         dated = outcomes.withColumn("batch_day", F.lit(day))
-        self._table.append(dated, max(map(int, self._table.batches()), default=-1) + 1)
+        self._table.check(dated)
+        if not dated.isEmpty():
+            self._table.append(dated, max(map(int, self._table.batches()), default=-1) + 1)
 
     def read(self) -> DataFrame:
         """The whole history."""

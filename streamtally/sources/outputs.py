@@ -57,11 +57,11 @@ class AppendTable(OutputTable):
         super().__init__(folder, schema)
         self.batch_column = batch_column
         for name in self.folder.names()[:1]:
-            self._check(folder.spark.read.parquet((folder / name).path), "stored history")
+            self.check(folder.spark.read.parquet((folder / name).path), "stored history")
 
     def append(self, rows: DataFrame, batch: object) -> None:
         """Add ``rows`` as the given batch, unless that is stored already."""
-        self._check(rows, "batch")
+        self.check(rows)
         name = f"{self.batch_column}={batch}"
         if (self.folder / name).exists():
             _discard(rows)
@@ -78,7 +78,8 @@ class AppendTable(OutputTable):
         """The stored batches."""
         return [name.partition("=")[2] for name in self.folder.names()]
 
-    def _check(self, rows: DataFrame, what: str) -> None:
+    def check(self, rows: DataFrame, what: str = "batch") -> None:
+        """Refuse rows whose columns or types differ from the table's."""
         expected = {
             field.name: field.dataType.simpleString()
             for field in self.schema

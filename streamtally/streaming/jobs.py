@@ -84,8 +84,8 @@ class StreamJob:
             self.stop()
         return self
 
-    def catch_up(self) -> StreamJob:
-        """Stop a following job once it has processed everything that has arrived by now."""
+    def stop_after_next_trigger(self) -> StreamJob:
+        """Let each query of a following job run one more batch, then stop."""
         now = datetime.datetime.now(datetime.UTC)
 
         def has_looked_since(query: StreamingQuery) -> bool:

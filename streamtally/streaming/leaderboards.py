@@ -1,7 +1,7 @@
 """Consumers that keep leaderboards current.
 
 All of them count in Spark's state store, after combining within each task, so a popular label
-costs no more than a rare one. None uses a watermark: a late attempt counts like any other.
+costs no more than a rare one. A late attempt counts like any other.
 """
 
 from __future__ import annotations
@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamtally.functions.columns import once
 from streamtally.functions.report_text import BAR_WIDTH
+from streamtally.functions.times import as_instant, in_utc
 from streamtally.operators.attempts import CSV, JSON, WireFormat, event_identity
 from streamtally.operators.dedup import keep_first
 from streamtally.operators.leaderboard import (
@@ -97,19 +99,26 @@ def rank_sliding_windows(
     length: str = "1 hour",
     slide: str = "15 minutes",
     k: int = DEFAULT_PLACES,
+    max_lateness: str | None = None,
 ) -> StreamJob:
     """Keep the top ``k`` labels of every sliding window of event time in the table ``windows``.
 
     A batch rewrites only the windows that it touches, however old they are. Counts only grow, so
     a window's new leaders are among its old leaders and the labels that just changed.
+
+    A job that runs without end should promise a ``max_lateness`` such as ``"2 days"``. Older
+    windows then stay as published, and their counts are forgotten.
     """
     job = group.open(outcomes.sparkSession, "sliding_leaderboard")
     leader = f"struct<place bigint, {TALLY_SCHEMA}, success_rate_pct double>"
     windows = job.keyed_table(
         "windows", f"window_start timestamp_ntz, leaders array<{leader}>", ["window_start"]
     )
-    tallies = tally(outcomes, [F.window(time, length, slide), "label"]).select(
-        F.col("window.start").alias("window_start"), "label", "attempts", "successes"
+    timed = outcomes.withColumn("instant", once(as_instant(time)))
+    if max_lateness:
+        timed = timed.withWatermark("instant", max_lateness)
+    tallies = tally(timed, [F.window("instant", length, slide), "label"]).select(
+        in_utc("window.start").alias("window_start"), "label", "attempts", "successes"
     )
 
     def correct(changed: DataFrame, batch_id: int) -> None:

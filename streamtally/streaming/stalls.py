@@ -31,8 +31,6 @@ from streamtally.streaming.jobs import (
     with_cached_batch,
 )
 
-SESSION_GAP = "30 minutes"
-
 _BATCH = "from_batch"
 
 
@@ -162,33 +160,6 @@ def track_status(
     return job.on_batch(readings, with_cached_batch(update)).start()
 
 
-def track_sessions(
-    topic: Topic,
-    group: ConsumerGroup,
-    gap: str = SESSION_GAP,
-    key: str = "smoker_id",
-    headers: str = "smoker_id bigint",
-) -> StreamJob:
-    """Keep in ``sessions`` each key's stretches of messages without a silence longer than ``gap``.
-
-    Any message is a sign of life. No session is ever closed for good, because a late message may
-    still join two of them.
-    """
-    job = group.open(topic.spark, "cook_sessions", topic)
-    sessions = (
-        topic.stream(headers)
-        .groupBy(key, F.session_window("arrived_at", gap))
-        .agg(
-            F.min("arrived_at").alias("started_at"),
-            F.max("arrived_at").alias("ended_at"),
-            F.count("*").alias("messages"),
-        )
-        .drop("session_window")
-    )
-    table = job.keyed_table("sessions", sessions.schema, [key, "started_at"])
-    return job.on_batch(sessions, table.replace, "complete").start()
-
-
 def _carry_over(
     job: StreamJob, stream: DataFrame, key: str, row_id: str, depth: int, handle: BatchHandler
 ) -> BatchHandler:

@@ -1,6 +1,7 @@
 """Consumers that are stopped, crash, wait for messages and meet damaged ones."""
 
 import json
+from datetime import timedelta
 from itertools import pairwise
 
 import pytest
@@ -11,13 +12,20 @@ from streamtally.operators.attempts import CSV, JSON
 from streamtally.plans import common, consumers
 from streamtally.sources.locations import Location
 from streamtally.sources.outputs import KeyedTable
+from streamtally.sources.segments import MAX_BATCH_BYTES
+from streamtally.sources.tables import SCHEMAS
 from streamtally.sources.topics import FolderTopic, RecordedTopic
 from streamtally.streaming import end_to_end
 from streamtally.streaming.counts import count_messages
 from streamtally.streaming.jobs import ConsumerGroup, run_with_restarts
-from streamtally.streaming.leaderboards import report_leaderboard
+from streamtally.streaming.leaderboards import (
+    rank_sliding_windows,
+    report_leaderboard,
+    sliding_leaders,
+)
 from streamtally.streaming.relays import bridge_csv_to_json
 from streamtally.streaming.reports import ReportSink
+from streamtally.streaming.sessions import track_sessions
 from streamtally.streaming.stalls import alert_on_stalls
 from tests import datasets
 from tests.brute_force import basics
@@ -106,6 +114,37 @@ def test_a_window_survives_a_stop_and_skips_rejected_messages(topic, group):
     assert_rows(job.read("quarantine").select("reason"), [("bad_temperature",)])
 
 
+def at_minute(minute):
+    return datasets.SUMMER_TIME_GAP + timedelta(minutes=minute)
+
+
+def arrive_at(topic, *minutes):
+    rows = [(offset, at_minute(minute), None, None) for offset, minute in enumerate(minutes)]
+    topic.restore(frame(topic.spark, rows, SCHEMAS["reading_topic"]))
+
+
+@pytest.mark.parametrize(
+    ("max_lateness", "sessions"),
+    [(None, [(0, 90, 4), (500, 500, 1)]), ("1 hour", [(0, 30, 2), (90, 90, 1)])],
+)
+def test_a_late_message_joins_sessions_unless_they_are_closed(topic, group, max_lateness, sessions):
+    for minutes in [(0, 30, 90, 500), (60,)]:
+        arrive_at(topic, *minutes)
+        job = track_sessions(topic, group, max_lateness=max_lateness).wait()
+    rows = [(None, at_minute(first), at_minute(last), n) for first, last, n in sessions]
+    assert_rows(job.read("sessions"), rows)
+
+
+@pytest.mark.parametrize(("max_lateness", "counted"), [(None, 2), ("1 hour", 1)])
+def test_a_late_attempt_corrects_its_window_unless_closed(topic, group, max_lateness, counted):
+    outcomes = topic.stream().selectExpr("arrived_at AS ts", "'Fox' AS label", "true AS is_valid")
+    for minutes in [(0, 600), (5,)]:
+        arrive_at(topic, *minutes)
+        job = rank_sliding_windows(outcomes, group, length="15 minutes", max_lateness=max_lateness)
+        windows = sliding_leaders(job.wait().read("windows")).select("window_start", "attempts")
+    assert_rows(windows, [(at_minute(0), counted), (at_minute(600), 1)])
+
+
 def test_impossible_settings_are_refused(topic, group):
     with pytest.raises(ValueError, match="window size"):
         alert_on_stalls(topic, group, size=0)
@@ -149,7 +188,9 @@ def test_a_following_consumer_reports_while_nothing_arrives(topic, group):
     assert not any(query.isActive for query in job.queries)
 
 
-def test_timed_reports_grow_to_the_final_report(spark, awkward_data):
+@pytest.mark.parametrize("batch_bytes", [1, 2**30])
+def test_timed_reports_grow_to_the_final_report(spark, awkward_data, configure, batch_bytes):
+    configure(MAX_BATCH_BYTES, batch_bytes)
     reports = consumers.timed_leaderboard_reports(spark, awkward_data, interval=3)
     overall = reports.where(F.col("section") == "overall").orderBy("report_no").collect()
     assert [row.report_no for row in overall] == list(range(len(overall)))

@@ -33,6 +33,7 @@ def test_a_history_keeps_duplicates_and_ignores_empty_batches(spark, folder):
     for day, rows in [(MONDAY, [row, row]), (TUESDAY, []), (MONDAY, [row])]:
         history.append(day, frame(spark, rows, OUTCOMES))
     assert_rows(OutcomeHistory(folder).read(), [(MONDAY, *row)] * 3)
+    assert len(folder.names()) == 2
 
 
 @pytest.mark.parametrize(

@@ -34,6 +34,14 @@ def test_labels_capitalize_only_the_first_character(spark):
     assert evaluate(spark, text.normalize_label, texts) == labels
 
 
+def test_labels_equal_pythons_for_every_initial(spark):
+    texts = [f"{char}Xy{char}" for char in CHARACTERS]
+    labels = zip(texts, evaluate(spark, text.normalize_label, texts))
+    # Spark may know capitals that are newer than Python's Unicode tables.
+    known = [pair for pair in labels if unicodedata.category(pair[1][0]) != "Cn"]
+    assert [pair for pair in known if pair[1] != basics.label(pair[0])] == []
+
+
 def test_only_the_words_for_yes_are_true(spark):
     yes, no = ["True", "1", "t", " YES ", "y"], ["False", "0", "no", "2", "1.0", "", None]
     assert evaluate(spark, text.parse_bool_token, yes + no) == [True] * 5 + [False] * 7

@@ -83,6 +83,14 @@ def test_json_strings_survive_writing_and_reading(spark, texts):
     assert evaluate(spark, read, [json.dumps({"value": text}) for text in texts]) == texts
 
 
+def test_numbers_keep_their_text_and_their_value(spark):
+    numbers = ["7", "1.0", "-0.0", "0.0005", "1740970515.5", "-20000000.0", "1" * 25, "0.1"]
+    texts = [f'{{"value": {number}}}' for number in numbers]
+    assert evaluate(spark, lambda text: document(text).field("value").text(), texts) == numbers
+    values = evaluate(spark, lambda text: document(text).field("value").number(), texts)
+    assert values == [float(number) for number in numbers]
+
+
 def test_fields_are_found_in_wide_objects_with_repeats(spark):
     names = [f"{first}{at}" for at in range(200) for first in ("a", "z", "\uffeb", "🦊")]
     others = ", ".join(f'"{name}": "{"x" * 100}"' for name in names * 2)
