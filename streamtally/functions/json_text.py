@@ -14,7 +14,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from streamtally.functions.columns import ColumnOrName
+from streamtally.functions.columns import ColumnOrName, let
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # JSON types by the first letters of the variant types that hold them.
 _JSON_TYPES = (
@@ -38,8 +40,33 @@ def json_object(*fields: ColumnOrName) -> Column:
 
 def parse_sealed(text: ColumnOrName) -> Column:
     """Parse a text, to be read through a ``JsonDocument``."""
-    seal = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]")))
+
+
+def array_elements(text: ColumnOrName) -> Column:
+    """The JSON text of each element, or null unless the text is one JSON array.
+
+    Each element is a variant of its own, so Spark's limit on a variant's size spares the array.
+    """
+
+    def unseal(pair: Column) -> Column:
+        is_whole = F.get(F.get(pair, 1), 0).try_cast("string") == _seal(text)
+        return F.when(is_whole, F.transform(F.get(pair, 0), lambda value: F.to_json(value)))
+
+    def as_written(element: Column, reread: Column) -> Column:
+        return F.when(element.startswith('"'), element).otherwise(F.coalesce(reread, element))
+
+    def keep_fractions(elements: Column) -> Column:
+        # A variant writes 1.0 as 1, which would count under another key. Such texts are reread.
+        restored = F.zip_with(elements, F.from_json(text, "array<string>"), as_written)
+        return F.when(F.rlike(text, F.lit(r"\.0+\b")), restored).otherwise(elements)
+
+    sealed = F.concat(F.lit("["), text, F.lit(",["), _seal(text), F.lit("]]"))
+    return let(let(F.from_json(sealed, "array<array<variant>>", _STRICT), unseal), keep_fractions)
+
+
+def _seal(text: ColumnOrName) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
 @dataclass(frozen=True)
@@ -55,32 +82,13 @@ class JsonDocument:
 
     def is_object(self) -> Column:
         """Whether a valid document is an object."""
-        return self._opens_with("{")
-
-    def is_array(self) -> Column:
-        """Whether a valid document is an array."""
-        return self._opens_with("[")
+        return self.text.startswith("{") | self.text.rlike(r"\A\s+\{")
 
     def field(self, name: str) -> JsonField:
         """The top-level field of exactly this name."""
         value = F.try_variant_get(self.parsed, f'$[0]["{name}"]', "variant")
         return JsonField(name, value, self.text)
 
-    def elements(self) -> Column:
-        """The JSON text of each element of an array."""
-
-        def as_written(element: Column, reread: Column) -> Column:
-            return F.when(element.startswith('"'), element).otherwise(F.coalesce(reread, element))
-
-        values = F.try_variant_get(self.parsed, "$[0]", "array<variant>")
-        elements = F.transform(values, lambda value: F.to_json(value))
-        # A variant writes 1.0 as 1, which would count under another key. Such texts are reread.
-        restored = F.zip_with(elements, F.from_json(self.text, "array<string>"), as_written)
-        return F.when(self.text.rlike(r"\.0+\b"), restored).otherwise(elements)
-
-    def _opens_with(self, bracket: str) -> Column:
-        return self.text.startswith(bracket) | self.text.rlike(rf"\A\s+\{bracket}")
-
 
 @dataclass(frozen=True)
 class JsonField:

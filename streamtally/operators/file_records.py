@@ -20,9 +20,15 @@ from streamtally.functions.csv_text import (
     split_records,
     unquote,
 )
+from streamtally.functions.json_text import (
+    JsonDocument,
+    allow_repeated_fields,
+    array_elements,
+    parse_sealed,
+)
 from streamtally.functions.numeric import parse_decimal
 from streamtally.functions.text import or_empty
-from streamtally.operators.messages import accepted, document, parse_json_value, reject
+from streamtally.operators.messages import accepted, reject
 
 
 def parse_json_files(files: DataFrame) -> DataFrame:
@@ -30,12 +36,12 @@ def parse_json_files(files: DataFrame) -> DataFrame:
 
     A file that is not one JSON array is rejected whole, as ``invalid_json`` or ``not_array``.
     """
-    parsed = parse_json_value(_reject_unreadable(files).withColumnRenamed("file_text", "text"))
-    return (
-        reject(parsed, ~document().is_array(), "not_array")
-        .withColumn("elements", once(document().elements()))
-        .drop("text", "json")
-    )
+    allow_repeated_fields(files.sparkSession)
+    text, is_unparsed = F.col("file_text"), F.col("elements").isNull()
+    is_json = JsonDocument(text, parse_sealed(text)).is_valid()
+    parsed = _reject_unreadable(files).withColumn("elements", once(array_elements(text)))
+    checked = reject(parsed, is_unparsed & is_json, "not_array")
+    return reject(checked, is_unparsed, "invalid_json").drop("file_text")
 
 
 def json_elements(parsed: DataFrame) -> DataFrame:

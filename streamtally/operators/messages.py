@@ -60,28 +60,23 @@ def reject_blank(messages: DataFrame) -> DataFrame:
     return reject(messages.withColumn("text", once(F.col("text"))), is_blank("text"), "blank")
 
 
-def parse_json_value(messages: DataFrame) -> DataFrame:
-    """Parse ``text`` once, for use by ``document``; reject ``invalid_json``."""
+def parse_json(messages: DataFrame) -> DataFrame:
+    """Parse ``text`` once, for use by ``field``; reject ``invalid_json`` and ``not_object``."""
     allow_repeated_fields(messages.sparkSession)
     parsed = messages.withColumn("json", once(parse_sealed("text")))
-    return reject(parsed, ~document().is_valid(), "invalid_json")
+    checked = reject(parsed, ~_document().is_valid(), "invalid_json")
+    return reject(checked, ~_document().is_object(), "not_object")
 
 
-def parse_json(messages: DataFrame) -> DataFrame:
-    """Parse ``text`` once, for use by ``field``; reject ``invalid_json`` and ``not_object``."""
-    return reject(parse_json_value(messages), ~document().is_object(), "not_object")
+def field(name: str) -> JsonField:
+    """A top-level field of a parsed message. Of a repeated field the last value counts."""
+    return _document().field(name)
 
 
-def document() -> JsonDocument:
-    """The JSON of a parsed message."""
+def _document() -> JsonDocument:
     return JsonDocument(F.col("text"), F.col("json"))
 
 
-def field(name: str) -> JsonField:
-    """A top-level field of a parsed message. Of a repeated field the last value counts."""
-    return document().field(name)
-
-
 def require_fields(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Reject as ``missing_field`` the JSON messages in which one of these is absent or null."""
     missing = reduce(or_, (field(name).is_missing() for name in fields))

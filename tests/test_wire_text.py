@@ -60,8 +60,8 @@ def test_a_huge_quoted_field_needs_no_stack(spark):
 def test_every_short_json_text_is_judged_as_python_judges_it(spark):
     def judge(text):
         parsed = document(text)
-        is_valid = parsed.is_valid()
-        return F.array(is_valid, is_valid & parsed.is_object(), is_valid & parsed.is_array())
+        is_valid, is_array = parsed.is_valid(), json_text.array_elements(text).isNotNull()
+        return F.array(is_valid, is_valid & parsed.is_object(), is_array)
 
     json_text.allow_repeated_fields(spark)
     texts = all_texts(["{", "}", "[", "]", ",", '"a":', "1", '""', " "], 4)
