@@ -24,7 +24,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def segment_phases(points: DataFrame) -> DataFrame:
-    """Per cook with enough points: where its second and third phase start, and the fit's error."""
+    """Per cook with enough points: where its second and third phase start, and the fit's error.
+
+    A curve has one point per minute, so its size follows the cook's duration, not its readings.
+    """
     curves = (
         points.repartition(parallelism(points.sparkSession), "cook_id")
         .groupBy("cook_id")

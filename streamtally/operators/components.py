@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamtally.operators.joins import join_on_keys
 from streamtally.session import stage
 
 
@@ -20,7 +21,7 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
     """
     edges = stage(edges.distinct(), "edges")
     while not _are_stars(edges):
-        edges = stage(_small_star(_large_star(edges)), "edges")
+        edges = stage(small_star(large_star(edges)), "edges")
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
@@ -28,18 +29,18 @@ def _lowest_neighbours(edges: DataFrame, side: str) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low")).toDF(side, "lowest")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest neighbour."""
-    return edges.join(_lowest_neighbours(edges, "low"), "low", "left").select(
+    return join_on_keys(edges, _lowest_neighbours(edges, "low"), ["low"], "left").select(
         "high", F.coalesce("lowest", "low").alias("low")
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def small_star(edges: DataFrame) -> DataFrame:
     """Hand each node and its lower neighbours over to the lowest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return (
-        edges.join(_lowest_neighbours(edges, "high"), "high")
+        join_on_keys(edges, _lowest_neighbours(edges, "high"), ["high"])
         .select(moved.alias("high"), F.col("lowest").alias("low"))
         .distinct()
     )

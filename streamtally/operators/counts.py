@@ -72,6 +72,7 @@ def approx_distinct_by_day(rows: DataFrame, key: str, day: str) -> DataFrame:
         F.count("*").alias("messages"),
         F.theta_sketch_agg(F.xxhash64(key), THETA_SKETCH_BITS).alias("sketch"),
     )
+    # The window sees one sketch of fixed size per day.
     to_date = F.theta_union_agg("sketch", THETA_SKETCH_BITS).over(Window.orderBy(day))
     return daily.select(
         day,

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 def join_on_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on equally named ``keys``, matching null with null. The left side's keys are kept."""
+    """Join on equally named ``keys``, matching null with null. The left side's keys are kept.
+
+    Also use this to join an aggregate back to its rows. A plain join would reuse the aggregate's
+    partitioning, and adaptive execution splits a dominant key only if both sides were just
+    shuffled, as they are for this comparison.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

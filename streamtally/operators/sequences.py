@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.numeric import floor_div
 from streamtally.operators.series import Running, Series
+from streamtally.operators.slicing import find_cuts
 from streamtally.session import parallelism, stage
 
 # The most rows that one input row is expanded into within one task.
@@ -45,6 +46,14 @@ def running_count(
     return assign_sequence(rows, order, name, keys, start=1)
 
 
+def sort_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort rows that may have copies. A plain sort would put all copies of a row in one task."""
+    cuts = find_cuts(rows, [], order, lookback=0)
+    if cuts and cuts.has_long_tie:
+        return assign_sequence(rows, order, "_place").orderBy("_place").drop("_place")
+    return rows.orderBy(*order)
+
+
 def expand_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
     """Repeat each row for every number from ``first`` to ``last``, spread over all tasks."""
     chunk = F.col("_chunk")

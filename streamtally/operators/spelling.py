@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.columns import digest
 from streamtally.operators.components import lowest_connected
+from streamtally.operators.joins import join_on_keys
 from streamtally.operators.sequences import assign_sequence
 from streamtally.session import checkpoint, parallelism
 
@@ -23,12 +24,17 @@ def merge_misspellings(tallies: DataFrame, key: str) -> DataFrame:
     nodes = checkpoint(assign_sequence(by_use, ["_rarity", key], "node"))
     roots = lowest_connected(_links(nodes, key))
     members = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return with_family_totals(members, key).drop("root", "node", "_rarity")
+
+
+def with_family_totals(members: DataFrame, key: str) -> DataFrame:
+    """Add the name and the totals of the family of all rows that share a ``root``."""
     families = members.groupBy("root").agg(
         F.min_by(key, "node").alias("family"),
         F.sum("attempts").alias("family_attempts"),
         F.sum("successes").alias("family_successes"),
     )
-    return members.join(families, "root").select(*tallies.columns, *families.columns[1:])
+    return join_on_keys(members, families, ["root"])
 
 
 def _links(nodes: DataFrame, key: str) -> DataFrame:
@@ -56,7 +62,8 @@ def _patterns(nodes: DataFrame, key: str) -> DataFrame:
     """Each pattern as the place of its ``hole`` and a digest of the ``rest`` of the text.
 
     Holes are taken block by block. What lies outside a block is digested once for all its holes,
-    so a long text is not read again for every one of them.
+    so a long text is not read again for every one of them. A hole's ``width`` is how many code
+    points it takes the place of.
     """
     start, width, at = F.col("start"), F.col("width"), F.col("at")
     starts = F.sequence(F.lit(0), F.length(key), F.lit(BLOCK_LENGTH))

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streamtally.operators.sequences import sort_evenly
 from streamtally.sources.locations import Location
-from streamtally.sources.segments import append_segment, in_order, max_batch_bytes, stream_files
+from streamtally.sources.segments import append_segment, max_batch_bytes, stream_files
 
 MIN_SPREAD_BYTES = 256 * 1024
 MAX_SPREAD_BYTES_PER_CORE = 8 * 1024 * 1024
@@ -79,7 +80,7 @@ def stream_table(
             raise ValueError(f"{name} is too large to stream in order without a sorted_copy.")
         rows = read_table(spark, data_dir, name).select(*columns)
         source = Location(spark, sorted_copy)
-        append_segment(in_order(rows, order), source, name)
+        append_segment(sort_evenly(rows, order), source, name)
     stream = stream_files(source, SCHEMAS[name]).select(*columns)
     return spread_if_small(stream, source) if spread else stream
 

@@ -87,7 +87,7 @@ class WritableTopic(Topic):
         order: Sequence[str] = (),
         segment: str | None = None,
     ) -> None:
-        """Append one message per record, sorted by ``order`` if that is given.
+        """Append one message per record, sorted by the unique ``order`` or else as they come.
 
         Name the ``segment`` to make a repeated call harmless, where the topic supports that.
         """

@@ -4,9 +4,12 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from streamtally import session
 from streamtally.models import success
+from streamtally.operators import components, spelling
+from streamtally.operators.rules import judge
 from streamtally.plans import (
     delivery,
     files,
@@ -113,6 +116,31 @@ def test_nothing_is_broadcast_beyond_its_size_limit(
     assert_rows(rates, expected_models.adjusted_success_rates(db))
 
 
+def judge_by_a_large_sheet(edges):
+    sheet = edges.selectExpr("high AS line_no", "hex(high) AS evolution", "'a' AS correct_action")
+    return judge(edges.selectExpr("hex(low) AS key", "hex(high) AS action"), sheet, "key", "action")
+
+
+def total_a_large_family(edges):
+    members = edges.selectExpr("low AS root", "high AS node", "1 AS attempts", "0 AS successes")
+    return spelling.with_family_totals(members, "node")
+
+
+@pytest.mark.parametrize(
+    "join", [judge_by_a_large_sheet, components.large_star, total_a_large_family]
+)
+def test_shuffle_joins_split_a_dominant_key(spark, configure, capsys, join):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    low = F.when(F.col("id") % 10 == 0, F.col("id") - 1).otherwise(0)
+    edges = spark.range(1, 30_000, numPartitions=8).select("id", low).toDF("high", "low")
+    joined = join(session.stage(edges))
+    joined.collect()
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     folder = spark.conf.get(session.SHARED_FOLDER, None) or session.shared_folder(spark)
     paths = session.stage(spark.range(3)).inputFiles()

@@ -1,5 +1,7 @@
 """Sliced series must give exactly what one plain window per key gives."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -74,6 +76,14 @@ def test_a_flood_of_copies_is_numbered_in_several_tasks(spark, monkeypatch):
     assert per_task.agg(F.max("count")).first()[0] < N_ROWS / 4
 
 
+def test_a_flood_of_copies_is_sorted_in_several_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(N_ROWS).select(F.greatest(N_ROWS - F.col("id"), F.lit(3000)).alias("at"))
+    placed = rows_of(sequences.sort_evenly(rows, ["at"]).select("at", F.spark_partition_id()))
+    assert [at for at, _ in placed] == [max(n + 1, 3000) for n in range(N_ROWS)]
+    assert max(Counter(task for _, task in placed).values()) < N_ROWS / 4
+
+
 @pytest.mark.parametrize(
     "ticks", [range(0), range(2, 5), range(5, 9), range(13, 40), range(80_000)]
 )
