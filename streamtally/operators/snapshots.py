@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.numeric import floor_div
@@ -25,7 +25,6 @@ from streamtally.operators.leaderboard import (
     with_success_rate,
 )
 from streamtally.operators.ranking import DEFAULT_PLACES
-from streamtally.operators.series import Running, Series
 from streamtally.session import checkpoint, parallelism
 
 REPORT_INTERVAL_SECONDS = 15
@@ -64,13 +63,10 @@ def leaderboard_snapshots(
 
 def _steps(changes: DataFrame, key: str, k: int) -> DataFrame:
     """Per busy tick: its own totals, and the best cumulative standings of its changed keys."""
-    so_far = {"_attempts": Running.sum("attempts"), "_successes": Running.sum("successes")}
-    cumulative = (
-        Series.of(changes, [key], ["tick"])
-        .with_running(so_far)
-        .to_frame()
-        .select("tick", key, *so_far)
-        .toDF("tick", key, "attempts", "successes")
+    # The window sees one row per interval of a key, however many events the key has.
+    so_far = Window.partitionBy(key).orderBy("tick")
+    cumulative = changes.withColumns(
+        {name: F.sum(name).over(so_far) for name in ("attempts", "successes")}
     )
     leaders = top_k(cumulative, key, k, within=["tick"]).select("tick", standing(key).alias("best"))
     parts = changes.drop(key).unionByName(leaders, allowMissingColumns=True)

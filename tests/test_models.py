@@ -42,6 +42,38 @@ def strange_cooks(tmp_path_factory):
     return datasets.write_tables(tmp_path_factory.mktemp("cooks"), readings=rows)
 
 
+@pytest.fixture(scope="module")
+def invented(tmp_path_factory):
+    """A week of cooks and attempts that follow simple rules, with faults, nulls and repeats."""
+    draw = random.Random(0)
+    readings, attempts = [], []
+    for cook in range(45):
+        start, pace = CUTOFF + timedelta(hours=3 * (cook - 32), minutes=-30), draw.uniform(1, 2.5)
+        plateau = draw.uniform(150, 170)
+        for minute in range(int(220 / pace)):
+            ramp = 50 + pace * minute
+            value = max(min(ramp, plateau), plateau + (ramp - plateau - 50) / 2)
+            for _ in range(draw.choice([0, 1, 1, 1, 1, 1, 2])):
+                sent = draw.choice([round(value, 1)] * 40 + [None, math.nan, -40.0, 999.9])
+                taken_at = start + timedelta(minutes=minute, seconds=draw.randrange(60))
+                readings.append((len(readings), None, cook, taken_at, sent))
+    names, actions = ["Fox", "Straße", "雲", ""], ["Dig", "Maß", "Swim", "Nap"]
+    for at in range(1500):
+        name, action = draw.randrange(4), draw.randrange(4)
+        spelling = draw.choice([names[name] or None, f" {names[name].upper()}"] * 9 + [f"new {at}"])
+        verdict = draw.choice([name == action] * 30 + [None, True, False])
+        arrived_at = CUTOFF + timedelta(minutes=at - 1000)
+        chosen = None, spelling, actions[action], verdict
+        attempts.append((at, arrived_at, 1, basics.EVENT, *chosen, None, None, None, at))
+    folder = tmp_path_factory.mktemp("invented")
+    return datasets.write_tables(folder, readings=readings, attempts=attempts + attempts[::7])
+
+
+@pytest.fixture(params=["stored", "invented"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 def curves_in(data_dir):
     """Per cook, the mean temperature of each minute, in time order."""
     used = [
@@ -83,8 +115,9 @@ def test_phases_are_nearly_the_best_of_all_splits(spark, request, source):
         assert reported <= 1.01 * min(error(*split) for split in splits) + 0.002
 
 
-def test_cooks_lie_nearest_to_their_own_cluster(spark):
-    folder = datasets.stored_data("sf0.1")
+@pytest.mark.parametrize("source", ["sf0.1", "invented"])
+def test_cooks_lie_nearest_to_their_own_cluster(spark, invented, source):
+    folder = invented if source == "invented" else datasets.stored_data(source)
     curves = {cook: curve for cook, curve in curves_in(folder).items() if len(curve) >= 15}
     cooks, *features, numbers = zip(*sorted(rows_of(models.cluster_cooks(spark, folder))))
     assert list(cooks) == sorted(curves)
@@ -121,11 +154,11 @@ def test_there_are_no_more_clusters_than_distinct_rows(spark, values, numbers):
     assert_rows(cluster(rows, "id", ["x", "y"], 4).select("id", "cluster_no"), enumerate(numbers))
 
 
-def test_forecasts_beat_predicting_no_change(spark, stored):
-    result = models.forecast_temperature(spark, stored)
+def test_forecasts_beat_predicting_no_change(spark, folder):
+    result = models.forecast_temperature(spark, folder)
     expected = [
         (cook, at, value, curve.get(at + timedelta(minutes=20)))
-        for cook, curve in sorted(curves_in(stored).items())
+        for cook, curve in sorted(curves_in(folder).items())
         for at, value in curve.items()
         if min(curve) >= CUTOFF
     ]
@@ -155,11 +188,11 @@ def test_without_training_cooks_the_forecast_is_no_change(spark, strange_cooks):
     assert rows and all(row[2] == row[4] for row in rows)
 
 
-def test_success_predictions_beat_the_base_rate(spark, stored):
-    attempts = {row.attempt_id: row for row in basics.attempts(datasets.load(stored))}
+def test_success_predictions_beat_the_base_rate(spark, folder):
+    attempts = {row.attempt_id: row for row in basics.attempts(datasets.load(folder))}
     early = [r.is_valid for r in attempts.values() if r.arrived_at < CUTOFF]
     base_rate = fmean(verdict for verdict in early if verdict is not None)
-    result = models.predict_attempt_success(spark, stored)
+    result = models.predict_attempt_success(spark, folder)
     later = [(r.attempt_id, r.is_valid) for r in attempts.values() if r.arrived_at >= CUTOFF]
     assert_rows(result.drop("p_success"), later)
 
