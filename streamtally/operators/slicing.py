@@ -6,6 +6,7 @@ them. The cuts become literals in the plan, so a retried task puts every row in
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -81,10 +82,12 @@ def find_cuts(
     with them all rows in between, so there are always enough.
     """
     spark, positions = rows.sparkSession, rows.select(*keys, *order)
-    n_rows, n_tasks = positions.count(), parallelism(spark)
+    n_rows = positions.count()
+    max_uncut = max(1, int(spark.conf.get(MAX_UNCUT_ROWS, str(DEFAULT_MAX_UNCUT_ROWS))))
+    n_tasks = min(parallelism(spark), math.ceil(n_rows / max_uncut))
     stride = SAMPLES_PER_SLICE + 4 * lookback
     n_slices = min(SLICES_PER_TASK * n_tasks, min(n_rows, MAX_SAMPLE_ROWS) // stride)
-    if n_slices < 2 or n_rows <= int(spark.conf.get(MAX_UNCUT_ROWS, str(DEFAULT_MAX_UNCUT_ROWS))):
+    if n_rows <= max_uncut or n_slices < 2:
         return None
 
     def stretch(end: Column) -> Column:

@@ -33,6 +33,7 @@ STREAM_SETTINGS = {
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _POLL_SECONDS = 0.05
 
 logger = logging.getLogger(__name__)
@@ -190,8 +191,10 @@ def clock(spark: SparkSession) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand within the block. Lost blocks are recomputed from their source."""
+    with default_settings(rows.sparkSession, _COALESCE_CACHED):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 
