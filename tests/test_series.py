@@ -67,6 +67,11 @@ def test_trailing_windows(skewed, lookback):
     assert_rows(series.with_trailing(columns).to_frame(), rows_of(expected))
 
 
+def test_a_trailing_window_refuses_an_order_full_of_ties(skewed):
+    with pytest.raises(ValueError, match="unique order"):
+        Series.of(skewed, [], ["key"], lookback=4)
+
+
 def test_a_flood_of_copies_is_numbered_in_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(sequences, "EXPANSION_CHUNK", 100)
     rows = spark.range(N_ROWS).select(F.greatest("id", F.lit(N_ROWS // 2)).alias("at"))

@@ -58,6 +58,12 @@ def test_an_interrupted_send_is_completed_and_not_doubled(topic, fail_once):
     assert numbers_in(topic) == list(range(500))
 
 
+@pytest.mark.usefixtures("tiny_batches")
+def test_a_large_recording_is_never_streamed_out_of_order(spark, awkward_data):
+    with pytest.raises(ValueError, match="sorted_copy"):
+        RecordedTopic(spark, awkward_data, "reading_topic").stream()
+
+
 def test_starting_afresh_hides_earlier_messages_but_deletes_nothing(topic, tmp_path):
     waiting_for = topic.log_id()
     topic.start_afresh()
