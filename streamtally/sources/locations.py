@@ -66,11 +66,15 @@ class Location:
         self._files.setTimes(self._hadoop_path, time.time_ns() // 1_000_000, -1)
 
     def add_text(self, name: str, text: str) -> None:
-        """Put a new UTF-8 file into this folder. It appears whole or not at all."""
+        """Put a new UTF-8 file into this folder."""
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
+        """Put a new file into this folder. It appears whole or not at all."""
         draft = self.draft()
         stream = self._files.create(draft._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self / name)
