@@ -15,6 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if the name holds dots or backticks."""
+    return F.col("`{}`".format(name.replace("`", "``")))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, evaluating ``value`` once however often ``body`` mentions it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streamtally.functions.columns import named
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 # Event data compresses so well that Spark would merge partitions holding seconds of work.
@@ -97,4 +99,4 @@ def stage(
     spark = rows.sparkSession
     path = path or scratch_path(spark, purpose)
     rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(path).select(*map(named, rows.columns))
