@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.functions.columns import ColumnOrName, named
+from streamtally.functions.columns import ColumnOrName, named, once
 from streamtally.functions.numeric import floor_div
 from streamtally.operators.series import Running, Series
 
@@ -31,7 +31,9 @@ def pack(rows: DataFrame, **working: Column) -> DataFrame:
 def unpack(packed: DataFrame, *added: str) -> DataFrame:
     """Undo ``pack``, and keep the ``added`` working columns too."""
     kept = names_except(packed.schema["row"].dataType.names, added)
-    return packed.select(*(F.col("row")[name].alias(name) for name in kept), *added)
+    # Picking some of the fields above two generators trips Spark's pruning of nested columns.
+    whole = packed.withColumn("row", once(F.col("row")))
+    return whole.select(*(F.col("row")[name].alias(name) for name in kept), *added)
 
 
 def uniform(*values: ColumnOrName) -> Column:
