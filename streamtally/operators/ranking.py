@@ -12,6 +12,8 @@ from streamtally.operators.joins import join_on_keys
 
 DEFAULT_PLACES = 5
 
+_LARGEST_EARLY_CUT = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def first_places(
     rows: DataFrame, order: Sequence[Column], k: int, within: Sequence[str] = ()
@@ -19,9 +21,11 @@ def first_places(
     """The first ``k`` rows of each group, or of the whole table, with their ``place`` from 1.
 
     Spark cuts each task's rows down to ``k`` per group before the shuffle, so a large group
-    costs no more than a small one. It does so for ``k`` up to its setting
-    ``spark.sql.optimizer.windowGroupLimitThreshold``, which is 1,000 by default.
+    costs no more than a small one. The session's limit on such a ``k`` is raised if need be.
     """
+    settings = rows.sparkSession.conf
+    if k >= int(settings.get(_LARGEST_EARLY_CUT)):
+        settings.set(_LARGEST_EARLY_CUT, k + 1)
     if not within:
         rows = rows.orderBy(*order).limit(k)
     place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))

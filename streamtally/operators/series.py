@@ -81,8 +81,6 @@ class Series:
         if cuts is None:
             whole = rows.withColumn(SLICE, F.lit(0))
             return cls(keys, order, whole, whole)
-        if lookback and cuts.has_long_tie:
-            raise ValueError(f"A trailing window needs a unique order, but rows tie in {order}.")
         sliced = cuts.apply(rows)
         return cls(keys, order, sliced, sliced, True, cuts.has_long_tie)
 
@@ -131,9 +129,14 @@ class Series:
             rows = join_on_keys(rows, carried, self.slice_keys, "left").withColumns(merged)
         return replace(self, rows=rows.drop("_carried"))
 
-    def to_frame(self) -> DataFrame:
-        """The rows with the columns that were added."""
-        return self.rows.drop(SLICE, IS_CUT, IS_LENT)
+    def with_lookup(self, add_columns: Callable[[DataFrame], DataFrame]) -> Series:
+        """Add columns by a function that keeps every row. Only the final pass runs it."""
+        return replace(self, rows=add_columns(self.rows))
+
+    def to_frame(self, slice_column: str | None = None) -> DataFrame:
+        """The rows with the columns that were added, and with their slice's number if asked for."""
+        rows = self.rows.withColumnRenamed(SLICE, slice_column or SLICE)
+        return rows.drop(SLICE, IS_CUT, IS_LENT)
 
     def _carried_into_slices(self, columns: Mapping[str, Running]) -> DataFrame:
         totals = self.cut_rows().groupBy(*self.slice_keys).agg(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from streamtally.operators import sequences, stalls
 from streamtally.operators.series import Running, Series
+from streamtally.operators.slicing import MAX_UNCUT_ROWS
 from streamtally.operators.smoothing import smooth
 from streamtally.operators.time_windows import range_over_time
 from tests.comparing import assert_rows, rows_of
@@ -67,9 +68,14 @@ def test_trailing_windows(skewed, lookback):
     assert_rows(series.with_trailing(columns).to_frame(), rows_of(expected))
 
 
-def test_a_trailing_window_refuses_an_order_full_of_ties(skewed):
-    with pytest.raises(ValueError, match="unique order"):
-        Series.of(skewed, [], ["key"], lookback=4)
+@pytest.mark.parametrize("max_uncut_rows", [N_ROWS, N_ROWS - 1, 1])
+def test_long_ties_give_the_same_trailing_windows_at_every_size(spark, configure, max_uncut_rows):
+    configure(MAX_UNCUT_ROWS, max_uncut_rows)
+    at = F.when(F.col("id") % 1000 < 997, F.floor(F.col("id") / 1000) * 1000).otherwise(F.col("id"))
+    rows = spark.range(N_ROWS).select(F.when(F.col("id") < 4000, at).otherwise(F.col("id")).alias("at"))
+    values = sorted(value for (value,) in rows_of(rows))
+    found = stalls.rolling_range(rows, [], ["at"], "at", 5).select("at", "n_readings", "lowest")
+    assert_rows(found, [(v, min(n + 1, 5), values[max(n - 4, 0)]) for n, v in enumerate(values)])
 
 
 def test_a_flood_of_copies_is_numbered_in_several_tasks(spark, monkeypatch):
