@@ -4,6 +4,9 @@ Texts are parsed as variants, so that values keep their JSON type. Spark's parse
 first value and ignores what follows it. To reject ``{"a": 1} junk``, each text is parsed as the
 first element of an array whose second element is a seal, the text's own hash: the seal arrives
 in second place only if the text was exactly one value.
+
+Spark's parsers also round and respell numbers. Wherever a value is wanted as text, the numbers are
+therefore wrapped into strings beforehand, and unwrapped afterwards.
 """
 
 from __future__ import annotations
@@ -18,6 +21,9 @@ from streamtally.functions.columns import ColumnOrName, let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_CONTENT = r'(?:[^"\\]++|\\(?s:.))*+'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+
 # JSON types by the first letters of the variant types that hold them.
 _JSON_TYPES = (
     "map('VOI', 'null', 'BOO', 'boolean', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',"
@@ -44,25 +50,27 @@ def parse_sealed(text: ColumnOrName) -> Column:
 
 
 def array_elements(text: ColumnOrName) -> Column:
-    """The JSON text of each element, or null unless the text is one JSON array.
+    """The JSON text of each element, numbers as written, or null unless the text is one array.
 
     Each element is a variant of its own, so Spark's limit on a variant's size spares the array.
     """
 
     def unseal(pair: Column) -> Column:
         is_whole = F.get(F.get(pair, 1), 0).try_cast("string") == _seal(text)
-        return F.when(is_whole, F.transform(F.get(pair, 0), lambda value: F.to_json(value)))
+        elements = F.transform(F.get(pair, 0), lambda value: _unwrap_numbers(F.to_json(value)))
+        return F.when(is_whole, elements)
+
+    sealed = F.concat(F.lit("["), _wrap_numbers(text), F.lit(",["), _seal(text), F.lit("]]"))
+    return let(F.from_json(sealed, "array<array<variant>>", _STRICT), unseal)
+
 
-    def as_written(element: Column, reread: Column) -> Column:
-        return F.when(element.startswith('"'), element).otherwise(F.coalesce(reread, element))
+def _wrap_numbers(text: ColumnOrName) -> Column:
+    """Turn ``1e2`` into ``"1e2|"``, and ``"a"`` into ``"|a"``. Invalid JSON stays invalid."""
+    return F.regexp_replace(text, rf'"({_CONTENT})"?|({_NUMBER})(?!\s*+:)', '"$2|$1"')
 
-    def keep_fractions(elements: Column) -> Column:
-        # A variant writes 1.0 as 1, which would count under another key. Such texts are reread.
-        restored = F.zip_with(elements, F.from_json(text, "array<string>"), as_written)
-        return F.when(F.rlike(text, F.lit(r"\.0+\b")), restored).otherwise(elements)
 
-    sealed = F.concat(F.lit("["), text, F.lit(",["), _seal(text), F.lit("]]"))
-    return let(let(F.from_json(sealed, "array<array<variant>>", _STRICT), unseal), keep_fractions)
+def _unwrap_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, rf'(")\|({_CONTENT}")|"([^"|]++)\|"', "$1$2$3")
 
 
 def _seal(text: ColumnOrName) -> Column:
@@ -110,7 +118,7 @@ class JsonField:
     def text(self, absent: str | None = None, null: str | None = None) -> Column:
         """A string's content, any other value's compact JSON, or the given stand-ins."""
         return (
-            F.when(self._holds("STRING", "BIGINT", "BOOLEAN"), self.value.cast("string"))
+            F.when(self._holds("STRING", "BOOLEAN"), self.value.cast("string"))
             .when(self.value.isNull(), F.lit(absent))
             .when(self._holds("VOID"), F.lit(null))
             .otherwise(self._as_written())
@@ -138,12 +146,10 @@ class JsonField:
         return F.coalesce(~F.to_json(self.value).isin(*_FALSY), F.lit(False))
 
     def _as_written(self) -> Column:
-        """Reread the value, since a variant forgets the order of fields and the zero in 1.0."""
-        reread = F.from_json(self.document, StructType().add(self.name, "string"))[self.name]
-        # Rereading gives very large and very small decimals an exponent that they did not have.
-        is_decimal = F.schema_of_variant(self.value).startswith("DECIMAL")
-        plain = F.regexp_replace(F.to_json(self.value), r"^-?\d+$", "$0.0")
-        return F.when(is_decimal & reread.contains("E"), plain).otherwise(reread)
+        """Reread the value, since a variant forgets the order of fields and how numbers read."""
+        name = f"|{self.name}"
+        reread = F.from_json(_wrap_numbers(self.document), StructType().add(name, "string"))[name]
+        return F.rtrim(_unwrap_numbers(reread), F.lit("|"))
 
     def _holds(self, *variant_types: str) -> Column:
         return F.schema_of_variant(self.value).isin(*variant_types)

@@ -106,12 +106,19 @@ def text_of(payload):
         return None
 
 
+class Spelled(float):
+    """A JSON number that remembers how it was written."""
+
+    def __init__(self, text):
+        self.text = text
+
+
 def json_value(text):
     def refuse(constant):
         raise ValueError(constant)
 
     try:
-        return json.loads(text, parse_constant=refuse)
+        return json.loads(text, parse_constant=refuse, parse_float=Spelled)
     except (TypeError, ValueError):
         return INVALID
 
@@ -121,10 +128,16 @@ def json_objects(topic):
     return [(message, value) for message, value in parsed if isinstance(value, dict)]
 
 
+def as_json(value):
+    if isinstance(value, list):
+        return f"[{','.join(map(as_json, value))}]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{as_json(k)}:{as_json(v)}" for k, v in value.items()) + "}"
+    return value.text if isinstance(value, Spelled) else json.dumps(value, ensure_ascii=False)
+
+
 def as_text(value):
-    if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return value if value is None or isinstance(value, str) else as_json(value)
 
 
 def json_type(doc, name):

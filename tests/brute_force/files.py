@@ -1,4 +1,3 @@
-import json
 from datetime import timedelta
 
 from tests.brute_force import basics as b
@@ -12,7 +11,7 @@ def scan_csv(db):
 
 def scan_json_array(db):
     for file in db.post_files:
-        yield from ((file.file_id, at, json.dumps(e)) for at, e in enumerate(b.elements(file)))
+        yield from ((file.file_id, at, b.as_json(e)) for at, e in enumerate(b.elements(file)))
 
 
 def project_readings(db):

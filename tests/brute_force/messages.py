@@ -67,7 +67,7 @@ def reading_fault(message):
     value = doc.get("temperature")
     if value is None or doc.get("timestamp") is None:
         return "missing_field"
-    return None if type(value) in (int, float) and math.isfinite(value) else "bad_temperature"
+    return None if type(value) in (int, b.Spelled) and math.isfinite(value) else "bad_temperature"
 
 
 def rejected_records(db):

@@ -3,6 +3,8 @@
 import json
 import re
 from collections import Counter
+from decimal import Decimal
+from fractions import Fraction
 
 import pyarrow as pa
 import pytest
@@ -25,7 +27,7 @@ def rows_of(frame):
 def assert_rows(frame, expected):
     """The frame holds exactly these rows.
 
-    JSON is compared by value, any idle phrase equals any other, and a last column that is a long
+    JSON is compared by exact value, any idle phrase equals any other, and a last column that is a long
     floating-point sum may differ in its last digits.
     """
     names = frame.schema.names
@@ -52,11 +54,7 @@ def _comparable(name, value):
     if name not in _JSON_COLUMNS:
         return value
     try:
-        return json.dumps(json.loads(value, parse_float=_number), sort_keys=True)
+        exact = json.loads(value, parse_float=Decimal, parse_int=Decimal)
     except ValueError:
         return value
-
-
-def _number(text):
-    value = float(text)
-    return int(value) if value.is_integer() else value
+    return json.dumps(exact, sort_keys=True, default=lambda number: f"<{Fraction(number)}>")

@@ -47,8 +47,9 @@ JSON_VALUES = [
     *['"Fox"', '" red FOX "', '"\\u00dfeta"', '"\\ud83e\\udd8a"', '""', '"false"', '" YES "'],
     *['"12"', '"0"', '"[]"', '"null"', "true", "false", "null", "0", "0.0", "-0.0", "0e0"],
     *["1", "1.0", "-7", "2.5", "9223372036854775807", "9223372036854775808", "[]", "{}"],
+    *["1e999", "1" * 45, "0.12345678901234567891", "1.50", "1E+2", '"v1.0"', '"|1|"'],
     "[ false ]",
-    '{"z": 1, "a": [2, "é"]}',
+    '{"z": 1, "a": [2.50, "é"]}',
 ]
 TIMES = [
     *["2025-03-09T02:30:00+00:00", "2025-03-09 02:30:00", "2025-03-04T05:06:07.08Z"],
@@ -95,6 +96,8 @@ COOK_FILES = [
 
 def stored_data(scale):
     """The folder of one of the stored data sets."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

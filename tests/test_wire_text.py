@@ -85,12 +85,24 @@ def test_json_strings_survive_writing_and_reading(spark, texts):
 
 def test_numbers_keep_their_text_and_their_value(spark):
     numbers = ["7", "1.0", "-0.0", "0.0005", "1740970515.5", "-20000000.0", "1" * 25, "0.1"]
+    numbers += ["-0", "1.50", "1e2", "1" * 45, "0.12345678901234567891"]
     texts = [f'{{"value": {number}}}' for number in numbers]
     assert evaluate(spark, lambda text: document(text).field("value").text(), texts) == numbers
     values = evaluate(spark, lambda text: document(text).field("value").number(), texts)
     assert values == [float(number) for number in numbers]
 
 
+def test_wrapping_numbers_neither_mends_nor_alters_an_array(spark):
+    texts = [f"[{inner}]" for inner in all_texts(['"', "\\", "0", "1", "-", ".", "e", ",", "|"], 5)]
+    texts += ["[{1: 2}]", "[{1 : 2}]", '[{"1": [1e999, "2|"]}]']
+    values = map(basics.json_value, texts)
+    expected = [None if v is basics.INVALID else list(map(basics.as_json, v)) for v in values]
+    found = evaluate(spark, json_text.array_elements, texts)
+    # Python reads -0 as 0.
+    found = [row and ["0" if element == "-0" else element for element in row] for row in found]
+    assert [case for case in zip(texts, found, expected) if case[1] != case[2]] == []
+
+
 def test_fields_are_found_in_wide_objects_with_repeats(spark):
     names = [f"{first}{at}" for at in range(200) for first in ("a", "z", "\uffeb", "🦊")]
     others = ", ".join(f'"{name}": "{"x" * 100}"' for name in names * 2)
