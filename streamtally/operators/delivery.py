@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from streamtally.functions.columns import digest
 from streamtally.functions.numeric import floor_div, sum_or_zero
 from streamtally.functions.times import HOUR, MILLISECOND, SECOND, floor_time, micros_between
-from streamtally.operators.messages import accepted, decode_text, reject_blank
+from streamtally.operators.messages import decode_text, reject_blank
 from streamtally.operators.series import Running, Series
 from streamtally.session import stage
 
@@ -71,30 +71,29 @@ def topic_health(messages: DataFrame) -> DataFrame:
     A sound payload is a repeat unless it is the topic's first with those bytes. Payloads meet as
     digests, so their bytes are never shuffled.
     """
-    checked = reject_blank(decode_text(messages)).withColumn(
-        "arrival_day", F.col("arrived_at").cast("date")
+    reason, day = F.col("reason"), F.col("arrived_at").cast("date")
+    checked = reject_blank(decode_text(messages)).withColumns(
+        {"day": day, "digest": F.when(reason.isNull(), digest("payload"))}
     )
-    reason = F.col("reason")
-    daily = checked.groupBy("topic", "arrival_day").agg(
-        F.count("*").alias("messages"),
-        sum_or_zero(F.octet_length("payload")).alias("total_bytes"),
-        F.count_if(reason == "null_payload").alias("null_payloads"),
-        F.count_if(reason == "invalid_utf8").alias("invalid_utf8"),
-        F.count_if(reason == "blank").alias("blank_payloads"),
-        F.count_if(reason.isNull()).alias("sound"),
-    )
-    originals = (
-        accepted(checked)
-        .groupBy("topic", digest("payload"))
-        .agg(F.min_by("arrival_day", "msg_offset").alias("arrival_day"))
-        .groupBy("topic", "arrival_day")
-        .agg(F.count("*").alias("originals"))
+    measures = {
+        "messages": F.count("*"),
+        "total_bytes": F.sum(F.octet_length("payload")),
+        "null_payloads": F.count_if(reason == "null_payload"),
+        "invalid_utf8": F.count_if(reason == "invalid_utf8"),
+        "blank_payloads": F.count_if(reason == "blank"),
+        "sound": F.count_if(reason.isNull()),
+    }
+    # One scan yields both a row per day, with its measures, and a row per distinct sound payload.
+    both = checked.groupingSets([["topic", "day"], ["topic", "digest"]], "topic", "day", "digest").agg(
+        (F.grouping("day") == 0).alias("is_day"),
+        F.min_by(day, "msg_offset").alias("arrival_day"),
+        *(measure.alias(name) for name, measure in measures.items()),
     )
-    return (
-        daily.join(originals, ["topic", "arrival_day"], "left")
-        .withColumn("repeats", F.col("sound") - F.coalesce("originals", F.lit(0)))
-        .drop("sound", "originals")
+    daily = both.groupBy("topic", "arrival_day").agg(
+        *(sum_or_zero(F.when(F.col("is_day"), F.col(name))).alias(name) for name in measures),
+        F.count("digest").alias("originals"),
     )
+    return daily.withColumn("repeats", F.col("sound") - F.col("originals")).drop("sound", "originals")
 
 
 def _series_with_copies(rows: DataFrame, key: str, order: str) -> Series:

@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamtally.functions.columns import let
 from streamtally.functions.numeric import floor_div
 from streamtally.functions.times import SECOND, from_micros, to_micros
 from streamtally.operators.leaderboard import (
@@ -29,6 +30,9 @@ from streamtally.session import checkpoint, parallelism
 
 REPORT_INTERVAL_SECONDS = 15
 
+# Spark copies a fold's result at every step, so lists are grown only this many states at a time.
+_RUN_LENGTH = 12
+
 
 def leaderboard_snapshots(
     outcomes: DataFrame,
@@ -83,7 +87,7 @@ def _accumulate(steps: DataFrame, ticks: range, k: int) -> DataFrame:
 
     own_totals = blocks.select(
         (F.col("block") + block_size).alias("tick"),
-        F.element_at(_scan(F.col("steps"), k), -1)["state"].alias("state"),
+        _fold(F.col("steps")["state"], k).alias("state"),
     )
     inherited = _hold(own_totals.agg(in_order), F.lit(ticks.stop), block_size, k).select(
         F.col("tick").alias("block"), F.array(F.struct("tick", "state")).alias("inherited")
@@ -101,26 +105,49 @@ def _accumulate(steps: DataFrame, ticks: range, k: int) -> DataFrame:
 def _hold(lists: DataFrame, stop: Column, stride: int, k: int) -> DataFrame:
     """Merge each list of ``steps`` and hold every state until the next step, or until ``stop``."""
 
-    def span(step: Column, at: Column) -> Column:
-        until = F.coalesce(F.get("merged", at + 1)["tick"], F.col("stop"))
-        return step.withField("until", until)
+    def span(state: Column, at: Column) -> Column:
+        tick, until = F.get("steps", at)["tick"], F.coalesce(F.get("steps", at + 1)["tick"], stop)
+        return F.struct(tick.alias("tick"), until.alias("until"), state.alias("state"))
 
-    scanned = lists.select(_scan(F.col("steps"), k).alias("merged"), stop.alias("stop"))
-    spans = scanned.select(F.inline(F.transform("merged", span)))
+    spans = lists.select(F.inline(F.transform(_scan(F.col("steps")["state"], k), span)))
     held = F.sequence("tick", F.col("until") - 1, F.lit(stride))
     return spans.where(F.col("tick") < F.col("until")).select(
         F.explode(held).alias("tick"), "state"
     )
 
 
-def _scan(steps: Column, k: int) -> Column:
-    """Replace the state of each step by the merge of all states up to it."""
+def _fold(states: Column, k: int) -> Column:
+    """The merge of all states."""
+    rest = F.slice(states, 2, F.size(states))
+    return F.aggregate(rest, states[0], lambda merged, state: _merge(merged, state, k))
+
+
+def _scan(states: Column, k: int) -> Column:
+    """Replace each state by the merge of all states up to it."""
+
+    def cut(states: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(states), F.lit(_RUN_LENGTH))
+        return F.transform(starts, lambda start: _scan_run(F.slice(states, start, _RUN_LENGTH), k))
+
+    def join(runs: Column, totals: Column) -> Column:
+        def carry_into(run: Column, at: Column) -> Column:
+            carried = F.transform(run, lambda state: _merge(totals[at - 1], state, k))
+            return F.when(at == 0, run).otherwise(carried)
+
+        return F.flatten(F.transform(runs, carry_into))
+
+    def chain(runs: Column) -> Column:
+        totals = _scan_run(F.transform(runs, lambda run: F.element_at(run, -1)), k)
+        return let(totals, lambda totals: join(runs, totals))
+
+    return let(let(states, cut), chain)
+
 
-    def extend(done: Column, step: Column) -> Column:
-        merged = _merge(F.element_at(done, -1)["state"], step["state"], k)
-        return F.concat(done, F.array(F.struct(step["tick"].alias("tick"), merged.alias("state"))))
+def _scan_run(states: Column, k: int) -> Column:
+    def extend(done: Column, state: Column) -> Column:
+        return F.concat(done, F.array(_merge(F.element_at(done, -1), state, k)))
 
-    return F.aggregate(F.slice(steps, 2, F.size(steps)), F.slice(steps, 1, 1), extend)
+    return F.aggregate(F.slice(states, 2, F.size(states)), F.slice(states, 1, 1), extend)
 
 
 def _merge(earlier: Column, later: Column, k: int) -> Column:
