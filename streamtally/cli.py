@@ -38,6 +38,7 @@ _OPTIONS = {
     "pace": {"type": float, "help": "messages per second (default: all at once)"},
     "passes": {"type": int, "default": 1, "help": "how often to play the source (default: 1)"},
     "forever": {"action": "store_true", "help": "replay without end; needs --pace"},
+    "log": {"help": "a folder for a record of every message sent"},
     "output": {"required": True, "help": "the folder for progress and output tables"},
     "group": {"default": "default", "help": "the consumer group; a known one resumes"},
     "follow": {"action": "store_true", "help": "keep waiting for new messages"},
@@ -56,19 +57,24 @@ Command = Callable[[SparkSession, Arguments], StreamJob]
 def publish_posts(spark: SparkSession, args: Arguments) -> StreamJob:
     """Send the elements of JSON array files to a topic."""
     topic, passes = _topic(spark, args), None if args.forever else args.passes
-    return producers.publish_posts(args.source, topic, args.quarantine, args.pace, passes)
+    return producers.publish_posts(
+        args.source, topic, args.quarantine, args.pace, passes, log=args.log
+    )
 
 
 def publish_readings(spark: SparkSession, args: Arguments) -> StreamJob:
     """Send the temperatures of thermometer CSV files to a topic."""
     topic, passes = _topic(spark, args, key="smoker_id"), None if args.forever else args.passes
-    return producers.publish_readings(args.source, topic, args.quarantine, args.pace, passes)
+    return producers.publish_readings(
+        args.source, topic, args.quarantine, args.pace, passes, log=args.log
+    )
 
 
 def publish_attempts(spark: SparkSession, args: Arguments) -> StreamJob:
     """Judge choices by the rule sheet and send them to a topic."""
     choices, wire = spark.read.parquet(args.choices), WIRE_FORMATS[args.format]
-    return producers.publish_attempts(choices, args.rules, _topic(spark, args), wire, args.pace)
+    topic = _topic(spark, args)
+    return producers.publish_attempts(choices, args.rules, topic, wire, args.pace, log=args.log)
 
 
 def count_authors(spark: SparkSession, args: Arguments) -> StreamJob:
@@ -118,12 +124,12 @@ def choices_to_leaderboard(spark: SparkSession, args: Arguments) -> StreamJob:
     return end_to_end.choices_to_leaderboard(choices, args.rules, args.output, wire)
 
 
-_FILE_PRODUCER = ("source", "topic", "brokers", "quarantine", "pace", "passes", "forever")
+_FILE_PRODUCER = ("source", "topic", "brokers", "quarantine", "pace", "passes", "forever", "log")
 _CONSUMER = ("topic", "brokers", "output", "group", "follow", "restarts")
 _COMMANDS: dict[Command, Sequence[str]] = {
     publish_posts: _FILE_PRODUCER,
     publish_readings: _FILE_PRODUCER,
-    publish_attempts: ("choices", "rules", "format", "topic", "brokers", "pace"),
+    publish_attempts: ("choices", "rules", "format", "topic", "brokers", "pace", "log"),
     count_authors: _CONSUMER,
     stall_alerts: (*_CONSUMER, "window-size", "threshold"),
     leaderboard: (*_CONSUMER, "format", "interval", "top", "bar-width"),

@@ -1,4 +1,4 @@
-"""The text lines of a leaderboard report."""
+"""The text lines of leaderboard reports and stall alerts."""
 
 from __future__ import annotations
 
@@ -9,11 +9,12 @@ from streamtally.functions.columns import ColumnOrName, as_column
 from streamtally.functions.numeric import safe_percent
 from streamtally.functions.text import pad_right
 
-# The layouts of the report's lines, the widths of their padded parts and the bar's glyph.
+# The layouts of the lines, the widths of their padded parts and the bar's glyph.
 RANKING_LINE = "- %s  attempts=%-4d  successes=%-4d  rate=%5.1f%%"
 BAR_LINE = "%s | %s | %d (%.1f%%)"
 TOTALS_LINE = "total=%d  success=%d (%.1f%%)  fail=%d (%.1f%%)"
 STANDING_LINE = "%s  (successes=%d, attempts=%d, rate=%.1f%%)"
+STALL_LINE = "STALL DETECTED at %s: Temp stable at %s°F over last %d readings."
 LABEL_WIDTH = 9
 BAR_WIDTH = 40
 BAR_GLYPH = "█"
@@ -49,3 +50,8 @@ def standing_line(label: ColumnOrName, attempts: ColumnOrName, successes: Column
     """The most or least successful label with its counts."""
     rate = safe_percent(successes, attempts)
     return F.format_string(STANDING_LINE, label, successes, attempts, rate)
+
+
+def stall_line(time: ColumnOrName, temperature: ColumnOrName, window_size: ColumnOrName) -> Column:
+    """A stall alert as a sentence."""
+    return F.format_string(STALL_LINE, time, temperature, window_size)

@@ -28,7 +28,7 @@ from streamtally.operators.messages import (
     require_event,
 )
 from streamtally.operators.rules import judge
-from streamtally.operators.sequences import assign_sequence
+from streamtally.operators.series import Running, Series
 
 # The event type of an attempt, and its fields in wire order.
 ATTEMPT_EVENT = "evolution_attempt"
@@ -76,8 +76,13 @@ def event_identity() -> list[Column]:
 
 
 def judge_choices(choices: DataFrame, sheet: DataFrame) -> DataFrame:
-    """Add each choice's verdict and its ``event_id``, which counts from 0 by ``choice_id``."""
-    return judge(assign_sequence(choices, ["choice_id"], "event_id"), sheet)
+    """Add each choice's verdict and its ``event_id``, which counts from 0 by ``choice_id``.
+
+    The choices are shuffled once, and then lie in sorted stretches that ``part`` numbers in order.
+    """
+    judged = Series.of(choices, [], ["choice_id"]).with_lookup(lambda rows: judge(rows, sheet))
+    counted = judged.with_running({"event_id": Running.sum(F.lit(1))}).to_frame("part")
+    return counted.withColumn("event_id", F.col("event_id") - 1)
 
 
 def envelope(

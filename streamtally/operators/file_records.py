@@ -157,4 +157,6 @@ def _reject_unreadable(files: DataFrame) -> DataFrame:
     reason = F.when(or_empty("file_text") == "", "empty").when(
         ~F.is_valid_utf8("file_text"), "invalid_utf8"
     )
-    return files.withColumn("reason", reason)
+    if "unread" in files.columns:
+        reason = F.coalesce("unread", reason)
+    return files.withColumn("reason", reason).drop("unread")

@@ -24,12 +24,12 @@ def readings_in(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_files_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored JSON files of posts."""
-    return read_table(spark, data_dir, "post_files", spread=True)
+    return read_table(spark, data_dir, "post_files")
 
 
 def cook_files_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored CSV files of thermometers."""
-    return read_table(spark, data_dir, "cook_files", spread=True)
+    return read_table(spark, data_dir, "cook_files")
 
 
 def messages_in(spark: SparkSession, data_dir: str, topic: str, headers: str = "") -> DataFrame:

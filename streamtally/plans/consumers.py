@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.functions.report_text import stall_line
 from streamtally.operators.attempts import CSV, JSON, stored_outcomes, typed_json_attempts
 from streamtally.operators.readings import usable_readings
 from streamtally.operators.snapshots import REPORT_INTERVAL_SECONDS
 from streamtally.plans.common import scratch_copy, scratch_group, scratch_topic
-from streamtally.sources.locations import Location
-from streamtally.sources.segments import max_batch_bytes
 from streamtally.sources.tables import read_table, stream_table
 from streamtally.sources.topics import RecordedTopic
 from streamtally.streaming import counts, leaderboards, stalls
@@ -26,7 +23,7 @@ _READING_COLUMNS = ["reading_id", "smoker_id", "taken_at", "temperature"]
 
 def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thermometer topic read from its earliest offset into a table."""
-    topic = RecordedTopic(spark, data_dir, "reading_topic", ordered=False, spread=False)
+    topic = RecordedTopic(spark, data_dir, "reading_topic", ordered=False)
     return archive_topic(topic, scratch_group(spark)).wait().read("archive").drop("start_no")
 
 
@@ -93,25 +90,21 @@ def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timed_leaderboard_reports(
-    spark: SparkSession, data_dir: str, interval: float = REPORT_INTERVAL_SECONDS
+    spark: SparkSession, data_dir: str, interval: float = REPORT_INTERVAL_SECONDS, pace: float = 150
 ) -> DataFrame:
     """All reports of a live consumer that publishes every ``interval`` seconds of real time.
 
-    Meanwhile the recorded CSV attempts are sent at a pace that spreads them over one interval.
-    The last report covers them all.
+    Meanwhile every recorded CSV attempt is sent, ``pace`` of them per second. The consumer keeps
+    its interval until it has caught up, so the last report covers them all.
     """
     recording, topic = read_table(spark, data_dir, "attempt_csv_topic"), scratch_topic(spark)
-    producer = Producer(topic, pace=max(1.0, recording.count() / interval))
-    group = scratch_group(spark, follow=True)
-    job = leaderboards.report_leaderboard(topic, group, CSV, interval)
+    producer = Producer(topic, pace)
+    job = leaderboards.report_leaderboard(topic, scratch_group(spark, follow=True), CSV, interval)
     try:
         producer.send(recording, ["msg_offset"], F.col("payload").cast("string")).wait()
-        job.stop_after_next_trigger()
+        job.stop_when_caught_up()
     finally:
         job.stop()
-    if Location(spark, topic.name).size() > max_batch_bytes(spark):
-        # Batches are bounded, so the last one may have left a backlog.
-        leaderboards.report_leaderboard(topic, replace(group, follow=False), CSV).wait()
     return job.read("reports")
 
 
@@ -146,6 +139,12 @@ def consume_stall_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stalls.alert_on_stalls(topic, scratch_group(spark)).wait().read("alerts")
 
 
+def stall_alert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stall alert of the thermometer topic as a sentence, ready to be sent to the cook."""
+    line = stall_line("reading_ts", "temperature", "window_size").alias("line")
+    return consume_stall_alerts(spark, data_dir).select("msg_offset", "smoker_id", line)
+
+
 def stream_detect_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stall alerts of the stored readings read as a stream."""
     job = stalls.alert_on_rows(_readings_in_order(spark, data_dir), scratch_group(spark))
@@ -172,7 +171,7 @@ def stream_smoker_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cook_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each thermometer's messages, split wherever it fell silent for more than 30 minutes."""
-    topic = RecordedTopic(spark, data_dir, "reading_topic", ordered=False, spread=False)
+    topic = RecordedTopic(spark, data_dir, "reading_topic", ordered=False)
     return track_sessions(topic, scratch_group(spark)).wait().read("sessions")
 
 

@@ -56,6 +56,11 @@ CONSUME_STALL_ALERTS = f"""
 SELECT msg_offset, smoker_id, reading_ts, temperature, 5 AS window_size
 FROM {flagged(_ACCEPTED_READINGS, order="msg_offset")} WHERE stalled"""
 
+STALL_ALERT_LINES = f"""
+SELECT msg_offset, smoker_id, 'STALL DETECTED at ' || reading_ts || ': Temp stable at '
+    || temperature || '°F over last 5 readings.' AS line
+FROM ({CONSUME_STALL_ALERTS})"""
+
 STREAM_DETECT_STALLS = DETECT_STALLS
 
 STREAM_STALL_TRANSITIONS = f"""

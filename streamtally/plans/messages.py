@@ -35,7 +35,7 @@ from streamtally.sources.topics import RecordedTopic
 
 def decode_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's bytes as strict UTF-8, with a flag for what cannot be decoded."""
-    messages = RecordedTopic(spark, data_dir, "post_topic", spread=False).read()
+    messages = RecordedTopic(spark, data_dir, "post_topic").read()
     return messages.select(
         "msg_offset",
         F.when(F.col("payload").isNotNull(), F.col("text").isNotNull()).alias("is_utf8"),

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
+import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,20 +26,36 @@ from streamtally.sources.locations import Location
 # A table with one row per file, or the path of a file or folder.
 FileSource = DataFrame | str
 
+# The names of files and folders that Spark's readers pass over.
+_HIDDEN = re.compile(r"/(_[^/=]*|\.[^/]*)(/|$)")
+_LISTING = pa.schema({"file_id": pa.int64(), "file_path": pa.string(), "unread": pa.string()})
 
-def read_files(spark: SparkSession, source: FileSource, pattern: str = "*") -> DataFrame:
+
+def read_files(spark: SparkSession, source: FileSource, extension: str = "") -> DataFrame:
     """One row per file: ``file_id``, ``file_path``, ``modified_at`` and ``file_text``.
 
-    A table of files is returned as it is. A folder is searched at all depths for names that match
-    ``pattern``, and its files are numbered in path order. Files without bytes are not listed.
-    Files are read in parallel, each one whole: neither a JSON array nor CSV with quoted line
+    A table of files is returned as it is. Of a folder, every file at any depth gets a row. Those
+    that end in ``extension``, in any case, are numbered in path order. A file that is not read has
+    no text, and ``unread`` tells why: ``other_extension``, or a ``hidden_name`` that Spark will not
+    open. Files are read in parallel, each one whole: neither a JSON array nor CSV with quoted line
     breaks can be split.
     """
     if isinstance(source, DataFrame):
         return source
-    files = _load(Location(spark, source), pattern)
-    numbered = stage(assign_sequence(files.select("file_path"), ["file_path"], "file_id"), "files")
-    return files.join(numbered, "file_path").select("file_id", *files.columns)
+    location = Location(spark, source)
+    extension = extension.lower() if location.is_folder() else ""
+    contents = _load(location, "*" + "".join(f"[{c}{c.upper()}]" for c in extension))
+
+    listing, numbers, root = [], itertools.count(), location.uri()
+    for path in location.all_files():
+        if path.lower().endswith(extension):
+            is_hidden = _HIDDEN.search(path.removeprefix(root) or path[path.rindex("/") :])
+            listing.append((next(numbers), path, "hidden_name" if is_hidden else None))
+        else:
+            listing.append((None, path, "other_extension"))
+    rows = [dict(zip(_LISTING.names, entry, strict=True)) for entry in listing]
+    files = spark.createDataFrame(pa.Table.from_pylist(rows, _LISTING))
+    return files.join(contents, "file_path", "left").select("file_id", *contents.columns, "unread")
 
 
 def scan_csv(
@@ -47,13 +66,13 @@ def scan_csv(
     Columns are found by name in each file's own header. Records keep their file's columns and get
     ``row_no`` and the ``required`` cells; left-out files come with a ``reason``.
     """
-    parsed = parse_csv_files(read_files(spark, source, "*.csv"), required)
+    parsed = parse_csv_files(read_files(spark, source, ".csv"), required)
     return csv_rows(parsed, required), rejected(parsed, ["file_id", "file_path"])
 
 
 def scan_json_arrays(spark: SparkSession, source: FileSource) -> tuple[DataFrame, DataFrame]:
     """The elements of JSON array files as ``pos`` and ``text``, and the files that hold none."""
-    parsed = parse_json_files(read_files(spark, source, "*.json"))
+    parsed = parse_json_files(read_files(spark, source, ".json"))
     return json_elements(parsed), rejected(parsed, ["file_id", "file_path"])
 
 

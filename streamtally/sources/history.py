@@ -46,7 +46,8 @@ class DailyTally:
     """A stored tally into which each day is merged exactly once.
 
     ``keys`` is the schema of the key columns. The list of merged days is committed together with
-    the counts, so a merge that is stopped leaves the last whole state and can be run again.
+    the counts, so a merge that is stopped leaves the last whole state and can be run again. A
+    merge reads and writes only the keys of its day.
     """
 
     def __init__(self, folder: Location, keys: str) -> None:
@@ -66,12 +67,12 @@ class DailyTally:
         if day in merged:
             return False
         dated = tallies.withColumns({"first_day": F.lit(day), "last_day": F.lit(day)})
-        both = self.read().drop("success_rate_pct").unionByName(dated)
+        both = self._table.read(matching=tallies).drop("success_rate_pct").unionByName(dated)
         updated = add_tallies(
             both, self._table.keys, first_day=F.min("first_day"), last_day=F.max("last_day")
         )
         note = "\n".join(date.isoformat() for date in [*merged, day])
-        self._table.replace(with_success_rate(updated), self._table.version() + 1, note)
+        self._table.upsert(with_success_rate(updated), self._table.version() + 1, note)
         return True
 
     def read(self) -> DataFrame:

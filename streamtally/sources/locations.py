@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,7 +13,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._hadoop_path = self._hadoop("fs.Path")(self.path)
         self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -43,9 +42,18 @@ class Location:
         """The sorted names in this folder, without those that Spark treats as hidden."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path))
+        paths = self._paths_of(self._files.listStatus(self._hadoop_path))
+        names = (path.rpartition("/")[2] for path in paths)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def all_files(self) -> list[str]:
+        """The sorted full names of this file or of all files below this folder, hidden ones too."""
+        listing = self._files.listFiles(self._hadoop_path, True)
+        found = self._hadoop("util.functional.RemoteIterators").toList(listing).toArray()
+        entries = self.spark.sparkContext._gateway.new_array(self._hadoop("fs.FileStatus"), len(found))
+        self.spark._jvm.System.arraycopy(found, 0, entries, 0, len(found))
+        return sorted(self._paths_of(entries))
+
     def make_folder(self) -> Location:
         """Create this folder and its parents, if they are missing."""
         self._files.mkdirs(self._hadoop_path)
@@ -60,11 +68,6 @@ class Location:
         if target.exists() or not self._files.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Cannot move {self.path} to {target.path}.")
 
-    def touch(self) -> None:
-        """Set the modification time to now, later than that of anything touched before."""
-        time.sleep(0.001)
-        self._files.setTimes(self._hadoop_path, time.time_ns() // 1_000_000, -1)
-
     def add_text(self, name: str, text: str) -> None:
         """Put a new UTF-8 file into this folder."""
         self.add_bytes(name, text.encode())
@@ -88,5 +91,15 @@ class Location:
             stream.close()
 
     def remove(self) -> None:
-        """Delete this folder. Call it only on a folder that this process created."""
+        """Delete this file or folder. Call it only on one that this process created."""
         self._files.delete(self._hadoop_path, True)
+
+    def _hadoop(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
+
+    def _paths_of(self, entries) -> list[str]:
+        """Fetch a whole listing from the JVM at once."""
+        paths = self._hadoop("fs.FileUtil").stat2Paths(entries)
+        sequences = getattr(self.spark._jvm, "scala.collection.immutable.ArraySeq")
+        joined = sequences.unsafeWrapArray(paths).mkString("\0")
+        return joined.split("\0") if joined else []

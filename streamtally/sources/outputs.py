@@ -18,8 +18,11 @@ from streamtally.operators.dedup import keep_last
 from streamtally.operators.joins import join_on_keys
 from streamtally.sources.locations import Location
 
-# After this many versions of changes, a keyed table is written out in full again.
-CHANGES_PER_FULL_VERSION = 16
+# A keyed table merges its newest versions rather than have more than this many.
+MAX_LIVE_VERSIONS = 16
+# Its files are sorted by a hash of the key into this many buckets, in pages that a scan can skip.
+KEY_BUCKETS = 4096
+_SMALL_PAGES = {"parquet.page.row.count.limit": "512", "parquet.enable.dictionary": "false"}
 
 _NOTE = "_note.txt"
 _KEYS = "_keys.txt"
@@ -37,9 +40,9 @@ class OutputTable:
         stored = self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
         return stored.select(*self.schema.names)
 
-    def _commit(self, rows: DataFrame, name: str, note: str = "") -> None:
+    def _commit(self, rows: DataFrame, name: str, note: str = "", **options: str) -> None:
         draft = self.folder.draft()
-        rows.write.parquet(draft.path)
+        rows.write.options(**options).parquet(draft.path)
         if note:
             draft.add_text(_NOTE, note)
         draft.move_to(self.folder / name)
@@ -90,25 +93,34 @@ class AppendTable(OutputTable):
 
 
 class _Version(NamedTuple):
+    """The rows that changed from version ``since`` up to ``number``; since 0, the whole table."""
+
     number: int
-    kind: str
+    since: int
 
     @property
     def name(self) -> str:
-        return f"version={self.number:012d}-{self.kind}"
+        return f"version={self.number:012d}-since-{self.since}"
 
 
 class KeyedTable(OutputTable):
     """A table with one current row per key, kept as numbered versions.
 
-    A version holds either the ``full`` table or the ``changes`` since the version before, so that
-    a batch that touches few keys writes few rows. Version numbers must ascend; a write under a
-    number that is not new changes nothing.
+    A batch that touches few keys reads and writes few rows: versions hold only changes, and a
+    lookup by the ``lookup`` columns, all keys by default, skips the Parquet pages of other keys.
+    Version numbers must ascend; a write under a number that is not new changes nothing.
     """
 
-    def __init__(self, folder: Location, schema: StructType | str, keys: Sequence[str]) -> None:
+    def __init__(
+        self,
+        folder: Location,
+        schema: StructType | str,
+        keys: Sequence[str],
+        lookup: Sequence[str] = (),
+    ) -> None:
         super().__init__(folder, schema)
-        self.keys = list(keys)
+        self.keys, self.lookup = list(keys), list(lookup or keys)
+        self._bucket = F.pmod(F.xxhash64(*self.lookup), F.lit(KEY_BUCKETS)).cast("int")
         self._written_here: list[_Version] = []
         if not (folder / _KEYS).exists():
             folder.add_text(_KEYS, "\n".join(keys))
@@ -118,66 +130,75 @@ class KeyedTable(OutputTable):
         return max((version.number for version in self._live_versions()), default=-1)
 
     def note(self) -> str:
-        """The note that was stored with the newest full version."""
-        notes = [self.folder / version.name / _NOTE for version in self._live_versions()[:1]]
+        """The note that was stored with the newest version."""
+        notes = [self.folder / version.name / _NOTE for version in self._live_versions()[-1:]]
         return notes[0].read_text() if notes and notes[0].exists() else ""
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those whose key occurs in ``matching``."""
+        """The current rows: all of them, or those whose lookup columns occur in ``matching``."""
         versions = self._live_versions()
         if not versions:
             return super().read().limit(0)
-        reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        rows = reader.parquet(*(f"{self.folder.path}/{version.name}" for version in versions))
+        rows = self._scan(versions)
         if matching is not None:
-            rows = join_on_keys(rows, matching.select(*self.keys).distinct(), self.keys, "semi")
+            buckets = [str(bucket) for (bucket,) in matching.select(self._bucket).distinct().collect()]
+            rows = rows.where(f"_bucket IN ({', '.join(buckets) or 'NULL'})")
+            rows = join_on_keys(rows, matching.select(*self.lookup).distinct(), self.lookup, "semi")
         if len(versions) > 1:
             rows = keep_last(rows, self.keys, "version")
-        return rows.select(*self.schema.names)
+        return rows.where(~F.col("_removed")).select(*self.schema.names)
 
     def replace(self, rows: DataFrame, version: int, note: str = "") -> None:
         """Make ``rows`` the whole table. The ``note`` is committed together with them."""
-        previous = self._live_versions()
-        if previous and version <= previous[-1].number:
-            _discard(rows)
-            return
-        self._write(rows, _Version(version, "full"), note)
-        if previous:
-            self._retire(before=previous[0].number)
+        self._write(rows.withColumn("_removed", F.lit(False)), _Version(version, 0), note)
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Replace the rows of known keys and insert those of new ones."""
+    def upsert(
+        self, rows: DataFrame, version: int, note: str = "", removes: Column | bool = False
+    ) -> None:
+        """Replace the rows of known keys and insert new ones. A row that ``removes`` ends its key."""
+        previous, since = self._live_versions(), version
+        rows = rows.select(*self.schema.names, F.lit(removes).alias("_removed"))
+        if len(previous) >= MAX_LIVE_VERSIONS:
+            merged = self._worth_merging(previous)
+            old = self._scan(merged).select(*rows.columns, "version")
+            new = rows.withColumn("version", F.lit(f"{version:012d}"))
+            rows, since = keep_last(old.union(new), self.keys, "version"), merged[0].since
+            if merged == previous:
+                rows = rows.where(~F.col("_removed"))
+        self._write(rows, _Version(version, since), note)
+
+    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
+        schema = StructType([*self.schema]).add("_removed", "boolean").add("_bucket", "integer")
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*(f"{self.folder.path}/{version.name}" for version in versions))
+
+    def _worth_merging(self, versions: list[_Version]) -> list[_Version]:
+        """The newest versions. A large one is rewritten only once those after it outweigh it."""
+        sizes = [(self.folder / version.name).size() for version in versions]
+        outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        return versions[next(outweighed, -1) :]
+
+    def _write(self, rows: DataFrame, version: _Version, note: str) -> None:
         previous = self._live_versions()
-        if previous and version <= previous[-1].number:
+        if previous and version.number <= previous[-1].number:
             _discard(rows)
-        elif 0 < len(previous) <= CHANGES_PER_FULL_VERSION:
-            self._write(rows, _Version(version, "changes"))
-        elif previous:
-            old, new = self.read().withColumn("_age", F.lit(0)), rows.withColumn("_age", F.lit(1))
-            self.replace(keep_last(old.unionByName(new), self.keys, "_age"), version)
-        else:
-            self.replace(rows, version)
-
-    def _write(self, rows: DataFrame, version: _Version, note: str = "") -> None:
-        self._commit(rows.select(*self.schema.names), version.name, note)
+            return
+        stored = rows.select(*self.schema.names, "_removed", self._bucket.alias("_bucket"))
+        self._commit(stored.sortWithinPartitions("_bucket"), version.name, note, **_SMALL_PAGES)
+        # Readers may still be on the state just before. Versions of earlier runs are never deleted.
+        for superseded in set(self._written_here) - set(previous):
+            (self.folder / superseded.name).remove()
+            self._written_here.remove(superseded)
         self._written_here.append(version)
 
     def _live_versions(self) -> list[_Version]:
-        """The newest full version and the changes after it."""
+        """The versions that no later one covers."""
         live: list[_Version] = []
         for name in self.folder.names():
-            number, kind = name.partition("=")[2].split("-")
-            live = [*(live if kind == "changes" else []), _Version(int(number), kind)]
+            version = _Version(*map(int, name.partition("=")[2].split("-since-")))
+            live = [*(earlier for earlier in live if earlier.number < version.since), version]
         return live
 
-    def _retire(self, before: int) -> None:
-        """Delete superseded versions that this object wrote; those of earlier runs stay.
-
-        The state just before the current one is kept too, for readers that are still on it.
-        """
-        while self._written_here[0].number < before:
-            (self.folder / self._written_here.pop(0).name).remove()
-
 
 def read_output(folder: Location) -> DataFrame:
     """The current rows of any output table that has taken at least one batch."""
@@ -187,7 +208,7 @@ def read_output(folder: Location) -> DataFrame:
     if not (folder / _KEYS).exists():
         return stored
     keys = (folder / _KEYS).read_text().splitlines()
-    return KeyedTable(folder, stored.drop("version").schema, keys).read()
+    return KeyedTable(folder, stored.drop("version", "_removed", "_bucket").schema, keys).read()
 
 
 def _discard(rows: DataFrame) -> None:

@@ -1,15 +1,20 @@
 """Folders of Parquet files that a stream reads in a known order, in bounded batches.
 
 Spark's file source takes files by modification time, which is arbitrary among files written in
-parallel. A *segment* is therefore written out of sight, each file holding one sorted range, and
-its files are then stamped and moved into view one after the other.
+parallel. But where a folder has the file list that Spark's streaming file sink keeps, readers take
+the files and their times from that list. A *segment* is therefore written in parallel, each file
+holding one sorted range, and then committed by one new entry in such a list, which gives each
+file its place in the order as its time. Nothing depends on the times in the file system.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import re
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,8 +25,15 @@ from streamtally.sources.locations import Location
 MAX_BATCH_BYTES = "spark.streamtally.maxBatchBytes"
 DEFAULT_BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
-_SEGMENTS = "_segments"
-_PART_FILE = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.")
+# The file sink's list: its folder, its first line, and how often an entry repeats all earlier ones.
+_FILE_LIST = "_spark_metadata"
+_LIST_VERSION = "v1"
+_COMPACT_EVERY = 10
+
+# By default a stream ignores files that are a week older than the newest that it has seen.
+_ANY_AGE = "365000d"
+_NOTE = "_note.txt"
+_PLACE_IN_WRITE = re.compile(r"(?:=(\d+))?/part-(\d+)-[^/]*[-.]c(\d+)\.[^/]*$")
 
 
 def max_batch_bytes(spark: SparkSession) -> int:
@@ -35,33 +47,8 @@ def in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.orderBy(*order) if order else rows
 
 
-def has_segments(folder: Location) -> bool:
-    """Whether anything was ever appended to the folder."""
-    return (folder / _SEGMENTS).exists()
-
-
-def append_segment(rows: DataFrame, folder: Location, name: str | None = None) -> Location | None:
-    """Append ``rows`` in their present order and return the last file that was added.
-
-    Appending under a ``name`` used before adds nothing twice; it only finishes an append that was
-    interrupted.
-    """
-    segment = folder / _SEGMENTS / (name or uuid.uuid4().hex)
-    if not segment.exists():
-        draft = (folder / _SEGMENTS).draft()
-        with default_settings(rows.sparkSession, KEEP_CORES_BUSY):
-            rows.write.parquet(draft.path)
-        draft.move_to(segment)
-    added = None
-    for file_name in sorted(segment.names(), key=_place_in_write):
-        hidden, added = segment / file_name, folder / file_name
-        hidden.touch()
-        hidden.move_to(added)
-    return added
-
-
-def stream_files(source: Location, schema: StructType | str) -> DataFrame:
-    """Stream a Parquet file or folder from its oldest file on."""
+def stream_files(source: Location, schema: StructType | str, **options: object) -> DataFrame:
+    """Stream a Parquet file or folder from its oldest file on. No file is too old to be read."""
     spark, path = source.spark, source.path
     if not source.exists():
         raise FileNotFoundError(f"There is nothing to stream at {path}.")
@@ -69,9 +56,90 @@ def stream_files(source: Location, schema: StructType | str) -> DataFrame:
         # The file source refuses a file's name, but takes a pattern that matches only that file.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes(spark))
-    return reader.parquet(path)
+    options.update(maxBytesPerTrigger=max_batch_bytes(spark), maxFileAge=_ANY_AGE)
+    return spark.readStream.schema(schema).options(**options).parquet(path)
+
+
+def data_files(source: Location) -> dict[str, int]:
+    """The size of each file that Spark would read here, by its URI."""
+    listed = source.spark.read.load(source.path, "binaryFile", recursiveFileLookup=True)
+    return dict(listed.select("_metadata.file_path", "length").collect())
+
+
+class Segments:
+    """A folder of segments. It has one writer at a time."""
+
+    def __init__(self, folder: Location) -> None:
+        self.folder = folder
+        self._list = (folder / _FILE_LIST).make_folder()
+        compact = [name for name in self._list.names() if name.endswith(".compact")]
+        self._next_entry = max((int(name.partition(".")[0]) for name in compact), default=0)
+        self._files: list[dict] = []
+        self._compacted_here: list[Location] = []
+
+    def files(self) -> list[str]:
+        """The paths of the committed files, in order."""
+        while (entry := self._list / self._entry_name()).exists():
+            listed = list(map(json.loads, entry.read_text().splitlines()[1:]))
+            self._files = listed if self._is_compact() else self._files + listed
+            self._next_entry += 1
+        return [unquote(file["path"]) for file in self._files]
+
+    def notes(self) -> list[str]:
+        """The notes of the committed segments."""
+        segments = dict.fromkeys(path.rpartition("/")[0] for path in self.files())
+        notes = (Location(self.folder.spark, segment) / _NOTE for segment in segments)
+        return [note.read_text() for note in notes if note.exists()]
+
+    def append(
+        self, rows: DataFrame, name: str | None = None, part: str | None = None, note: str = ""
+    ) -> None:
+        """Append ``rows``, all or none. Appending under a ``name`` used before adds nothing.
+
+        The rows keep their present order. If they lie in sorted stretches that are scattered over
+        the partitions, name the column ``part`` that numbers those stretches.
+        """
+        tag = hashlib.sha256((name or uuid.uuid4().hex).encode()).hexdigest()[:32]
+        if any(f"/{tag}-" in path for path in self.files()):
+            return
+        segment = self.folder / f"{tag}-{uuid.uuid4().hex[:8]}"
+        with default_settings(rows.sparkSession, KEEP_CORES_BUSY):
+            rows.write.parquet(segment.path, partitionBy=part)
+        if note:
+            segment.add_text(_NOTE, note)
+        sizes = data_files(segment)
+        places = enumerate(sorted(sizes, key=_place_in_write), len(self._files) + 1)
+        self._commit([_listed_file(uri, sizes[uri], place) for place, uri in places])
+
+    def read(self, schema: StructType | str) -> DataFrame:
+        """The rows of all committed segments."""
+        reader = self.folder.spark.read.schema(schema)
+        return reader.parquet(self.folder.path, recursiveFileLookup=True)
+
+    def stream(self, schema: StructType | str) -> DataFrame:
+        """The same rows, and those committed later, in order."""
+        return stream_files(self.folder, schema, recursiveFileLookup=True)
+
+    def _commit(self, added: list[dict]) -> None:
+        listed = self._files + added if self._is_compact() else added
+        self._list.add_text(self._entry_name(), "\n".join([_LIST_VERSION, *map(json.dumps, listed)]))
+        if self._is_compact():
+            self._compacted_here.append(self._list / self._entry_name())
+            # Readers need only the newest compact entry, but may still be opening the one before.
+            if len(self._compacted_here) > 2:
+                self._compacted_here.pop(0).remove()
+
+    def _is_compact(self) -> bool:
+        return (self._next_entry + 1) % _COMPACT_EVERY == 0
+
+    def _entry_name(self) -> str:
+        return f"{self._next_entry}.compact" if self._is_compact() else str(self._next_entry)
+
+
+def _listed_file(uri: str, size: int, place: int) -> dict:
+    unused = {"isDir": False, "blockReplication": 1, "blockSize": size, "action": "add"}
+    return {"path": uri, "size": size, "modificationTime": place, **unused}
 
 
-def _place_in_write(file_name: str) -> tuple[int, ...]:
-    return tuple(map(int, _PART_FILE.match(file_name).groups()))
+def _place_in_write(uri: str) -> tuple[int, ...]:
+    return tuple(map(int, _PLACE_IN_WRITE.search(uri).groups(0)))

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.operators.sequences import sort_evenly
 from streamtally.sources.locations import Location
-from streamtally.sources.segments import append_segment, max_batch_bytes, stream_files
-
-MIN_SPREAD_BYTES = 256 * 1024
-MAX_SPREAD_BYTES_PER_CORE = 8 * 1024 * 1024
+from streamtally.sources.segments import Segments, data_files, stream_files
 
 MESSAGE_SCHEMA = "msg_offset bigint, arrived_at timestamp_ntz, payload binary"
 
@@ -52,11 +52,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """One of the tables in ``SCHEMAS``. Pass ``spread`` if costly work per row follows."""
-    path = table_path(data_dir, name)
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return spread_if_small(rows, Location(spark, path)) if spread else rows
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the tables in ``SCHEMAS``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(
@@ -66,32 +64,37 @@ def stream_table(
     columns: Sequence[str] = ("*",),
     order: Sequence[str] = (),
     sorted_copy: str | None = None,
-    spread: bool = False,
 ) -> DataFrame:
-    """The table as a stream of bounded batches.
+    """The table as a stream of bounded batches. A table grows by new files.
 
-    With ``order``, no batch holds a row that sorts before a row of an earlier batch. Stored files
-    promise no such thing, so a table that needs several batches is sorted into the folder
-    ``sorted_copy``. That happens once, and a consumer that resumes finds the same files again.
+    Stored files promise no order. With ``order``, each call therefore sorts the files that are new
+    since the call before into the folder ``sorted_copy``, and that is streamed: first what earlier
+    calls found, then the new rows.
     """
     source = Location(spark, table_path(data_dir, name))
-    if order and source.size() > max_batch_bytes(spark):
-        if not sorted_copy:
-            raise ValueError(f"{name} is too large to stream in order without a sorted_copy.")
-        rows = read_table(spark, data_dir, name).select(*columns)
-        source = Location(spark, sorted_copy)
-        append_segment(sort_evenly(rows, order), source, name)
-    stream = stream_files(source, SCHEMAS[name]).select(*columns)
-    return spread_if_small(stream, source) if spread else stream
-
-
-def spread_if_small(rows: DataFrame, source: Location) -> DataFrame:
-    """Deal out the rows of a small source to all cores, by their first column.
-
-    A Parquet row group is read by one task, so a few megabytes of compressed messages would be
-    parsed on one core. A source large enough to occupy all cores is never shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if MIN_SPREAD_BYTES < source.size() < cores * MAX_SPREAD_BYTES_PER_CORE:
-        return rows.repartition(cores, rows.columns[0])
-    return rows
+    if not order:
+        return stream_files(source, SCHEMAS[name]).select(*columns)
+    if not sorted_copy:
+        raise ValueError(f"Streaming {name} in order needs a folder for a sorted_copy.")
+
+    copy = Segments(Location(spark, sorted_copy))
+    if new_files := _files_not_copied(source, copy):
+        reader = spark.read.schema(SCHEMAS[name])
+        if source.is_folder():
+            reader = reader.option("basePath", source.path)
+        rows = reader.parquet(*map(_exact_pattern, new_files)).select(*columns)
+        copy.append(sort_evenly(rows, order), note=json.dumps(new_files))
+    return copy.stream(SCHEMAS[name]).select(*columns)
+
+
+def _files_not_copied(source: Location, copy: Segments) -> dict[str, int]:
+    sizes = data_files(source)
+    for note in copy.notes():
+        for uri, size in json.loads(note).items():
+            if sizes.pop(uri, size) != size:
+                raise ValueError(f"{uri} has changed since it was read. Add rows as new files.")
+    return sizes
+
+
+def _exact_pattern(uri: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))

@@ -3,12 +3,14 @@
 A message has ``msg_offset``, ``arrived_at`` and a binary ``payload``. It may carry *headers*,
 typed columns such as the id of the thermometer that sent it; readers name the ones they want as
 a schema, like ``"smoker_id bigint"``. Messages are read with their ``text`` decoded, ready for
-the operators in ``streamtally.operators.messages``.
+the operators in ``streamtally.operators.messages``. Those from Kafka also have ``msg_partition``,
+within which their offset counts.
 """
 
 from __future__ import annotations
 
 import hashlib
+import logging
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
@@ -22,12 +24,21 @@ from streamtally.functions.columns import ColumnOrName, as_column
 from streamtally.functions.times import in_utc, utc_now
 from streamtally.operators.messages import decode_text
 from streamtally.sources.locations import Location
-from streamtally.sources.segments import append_segment, has_segments, in_order, stream_files
+from streamtally.sources.segments import Segments, in_order
 from streamtally.sources.tables import MESSAGE_SCHEMA, read_table, stream_table
 
 MESSAGE_COLUMNS = ("msg_offset", "arrived_at", "payload")
 DEFAULT_BROKERS = "localhost:9092"
 DEFAULT_BATCH_MESSAGES_PER_CORE = 1_000_000
+# The Kafka header that tells which producer run sent a message.
+RUN_HEADER = "producer_run"
+
+logger = logging.getLogger(__name__)
+
+
+def partition_columns(messages: DataFrame) -> list[str]:
+    """What it takes besides ``msg_offset`` to identify one of these messages."""
+    return [name for name in messages.columns if name == "msg_partition"]
 
 
 class Topic(ABC):
@@ -37,7 +48,7 @@ class Topic(ABC):
         if not (name or "").strip():
             raise ValueError("A topic needs a name that is not blank.")
         self.spark = spark
-        self.name = name
+        self.name = name.strip()
         self.deserializer = deserializer
 
     def read(self, headers: str = "") -> DataFrame:
@@ -92,6 +103,20 @@ class WritableTopic(Topic):
         Name the ``segment`` to make a repeated call harmless, where the topic supports that.
         """
 
+    def send_numbered(
+        self,
+        records: DataFrame,
+        text: ColumnOrName,
+        position: str,
+        part: str,
+        segment: str | None = None,
+    ) -> None:
+        """``send`` without sorting, for records that ``position`` already numbers from 0.
+
+        They must lie in sorted stretches, each within one partition, which ``part`` numbers.
+        """
+        self.send(records, text, segment=segment)
+
 
 class FolderTopic(WritableTopic):
     """A topic kept as Parquet files; its name is the folder's path.
@@ -100,19 +125,18 @@ class FolderTopic(WritableTopic):
     folder, and readers follow the newest run.
     """
 
-    _newest_file: Location | None = None
+    _segments: Segments | None = None
 
     def log_id(self) -> str:
         """The folder's name, a hash of its path, and the current run."""
-        folder, run = self._run().uri().rsplit("/", 1)
+        folder, run = self._run().folder.uri().rsplit("/", 1)
         path_hash = hashlib.sha256(folder.encode()).hexdigest()[:8]
         return f"{folder.rpartition('/')[2]}-{path_hash}-{run}"
 
     def start_afresh(self) -> None:
         """Open a new run, unless the current one is unused and may have a consumer waiting."""
-        if has_segments(self._run()):
+        if self._run().files():
             self._run(ahead=1)
-        self._newest_file = None
 
     def send(
         self,
@@ -123,35 +147,54 @@ class FolderTopic(WritableTopic):
         segment: str | None = None,
     ) -> None:
         """Append the messages, exactly once if the segment is named."""
-        messages = in_order(records, order).select(
-            (F.monotonically_increasing_id() + self._next_offset()).alias("msg_offset"),
+        ordered, position = in_order(records, order), F.monotonically_increasing_id()
+        self._run().append(self._as_messages(ordered, position, text, headers), segment)
+
+    def send_numbered(
+        self,
+        records: DataFrame,
+        text: ColumnOrName,
+        position: str,
+        part: str,
+        segment: str | None = None,
+    ) -> None:
+        """Write each stretch as it lies, and list the files in the order of the stretches."""
+        messages = self._as_messages(records, F.col(position), text, [part])
+        self._run().append(messages.sortWithinPartitions(part, "msg_offset"), segment, part)
+
+    def restore(self, messages: DataFrame) -> None:
+        """Append recorded messages as they are, with their own offsets and times."""
+        self._run().append(in_order(messages, ["msg_offset"]))
+
+    def _as_messages(
+        self,
+        records: DataFrame,
+        position: Column,
+        text: ColumnOrName,
+        headers: Sequence[ColumnOrName],
+    ) -> DataFrame:
+        return records.select(
+            (position + self._next_offset()).alias("msg_offset"),
             utc_now().alias("arrived_at"),
             self.serializer(as_column(text)).alias("payload"),
             *headers,
         )
-        self._newest_file = append_segment(messages, self._run(), segment)
-
-    def restore(self, messages: DataFrame) -> None:
-        """Append recorded messages as they are, with their own offsets and times."""
-        self._newest_file = append_segment(in_order(messages, ["msg_offset"]), self._run())
 
     def _messages(self, headers: str, streaming: bool) -> DataFrame:
         schema = f"{MESSAGE_SCHEMA}, {headers}" if headers else MESSAGE_SCHEMA
-        if streaming:
-            return stream_files(self._run(), schema)
-        return self.spark.read.schema(schema).parquet(self._run().path)
+        return self._run().stream(schema) if streaming else self._run().read(schema)
 
-    def _run(self, ahead: int = 0) -> Location:
+    def _run(self, ahead: int = 0) -> Segments:
         folder = Location(self.spark, self.name)
         runs = [int(name[4:]) for name in folder.names() if name.startswith("run-")]
-        return (folder / f"run-{max(runs, default=1) + ahead}").make_folder()
+        run = folder / f"run-{max(runs, default=1) + ahead}"
+        if self._segments is None or self._segments.folder.path != run.path:
+            self._segments = Segments(run)
+        return self._segments
 
     def _next_offset(self) -> int:
-        run = self._run()
-        if not has_segments(run):
-            return 0
-        for source in filter(None, [self._newest_file, run]):
-            offsets = self.spark.read.schema(MESSAGE_SCHEMA).parquet(source.path)
+        for path in reversed(self._run().files()):
+            offsets = self.spark.read.schema(MESSAGE_SCHEMA).parquet(path)
             highest = offsets.agg(F.max("msg_offset")).first()[0]
             if highest is not None:
                 return highest + 1
@@ -161,9 +204,8 @@ class FolderTopic(WritableTopic):
 class RecordedTopic(Topic):
     """A topic whose messages were recorded in a stored table.
 
-    Streaming a large recording in offset order takes a folder for a ``sorted_copy``. A consumer to
-    which order means nothing can spare that with ``ordered=False``, and one that parses nothing
-    can spare a small table's shuffle with ``spread=False``.
+    Streaming a recording in offset order takes a folder for a ``sorted_copy``. A consumer to which
+    order means nothing can spare that with ``ordered=False``.
     """
 
     def __init__(
@@ -173,20 +215,18 @@ class RecordedTopic(Topic):
         name: str,
         ordered: bool = True,
         sorted_copy: str | None = None,
-        spread: bool = True,
     ) -> None:
         super().__init__(spark, name)
         self.data_dir = data_dir
         self.order = ["msg_offset"] if ordered else []
         self.sorted_copy = sorted_copy
-        self.spread = spread
 
     def _messages(self, headers: str, streaming: bool) -> DataFrame:
         columns = [*MESSAGE_COLUMNS, *_parse_headers(headers).names]
         table = self.spark, self.data_dir, self.name
         if streaming:
-            return stream_table(*table, columns, self.order, self.sorted_copy, self.spread)
-        return read_table(*table, self.spread).select(*columns)
+            return stream_table(*table, columns, self.order, self.sorted_copy)
+        return read_table(*table).select(*columns)
 
 
 class KafkaTopic(WritableTopic):
@@ -209,13 +249,24 @@ class KafkaTopic(WritableTopic):
         super().__init__(spark, name, serializer, deserializer)
         self.key = key
         self.options = {"kafka.bootstrap.servers": brokers, **(options or {})}
+        self._run_id: str | None = None
 
     def run_id(self) -> str:
-        """A new name each time, since Kafka cannot tell one producer run from the next."""
-        return f"{self.name}-{uuid.uuid4().hex}"
+        """The run that this object began; without one, a new name each time."""
+        return self._run_id or uuid.uuid4().hex
 
     def start_afresh(self) -> None:
-        """Do nothing: only the broker's administrator may empty a Kafka topic."""
+        """Begin a run, and name it in the header ``RUN_HEADER`` of the messages that follow.
+
+        Earlier messages stay, since only the broker's administrator may empty a Kafka topic.
+        """
+        self._run_id = uuid.uuid4().hex
+        logger.warning(
+            "The Kafka topic %s keeps its earlier messages. New ones have the header %s=%s.",
+            self.name,
+            RUN_HEADER,
+            self._run_id,
+        )
 
     def send(
         self,
@@ -255,6 +306,8 @@ class KafkaTopic(WritableTopic):
             records = in_order(records, order)
         messages = records.select(self.serializer(as_column(text)).alias("value"), *headers)
         values = {name: encode_utf8(F.col(name).cast("string")) for name in messages.columns[1:]}
+        if self._run_id:
+            values[RUN_HEADER] = encode_utf8(F.lit(self._run_id))
         key = values.pop(self.key, F.lit(None).cast("binary"))
         pairs = F.array(*(F.struct(F.lit(name), value) for name, value in values.items()))
         return messages.select(
@@ -271,6 +324,7 @@ class KafkaTopic(WritableTopic):
             return F.col("key") if name == self.key else F.try_element_at(named, F.lit(-1))["value"]
 
         return records.select(
+            F.col("partition").alias("msg_partition"),
             F.col("offset").alias("msg_offset"),
             in_utc("timestamp").alias("arrived_at"),
             F.col("value").alias("payload"),

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from streamtally.operators.counts import count_by_key, with_counting_key
-from streamtally.operators.messages import accepted
 from streamtally.sources.topics import Topic
-from streamtally.streaming.jobs import ConsumerGroup, StreamJob
+from streamtally.streaming.jobs import ConsumerGroup, StreamJob, announce
 
 
 def count_messages(
@@ -15,21 +15,24 @@ def count_messages(
 ) -> StreamJob:
     """Count a topic's JSON messages by the field ``key``, under ``default`` if it is absent.
 
-    After each batch, the counts that changed are upserted into the table ``counts``. Messages
-    that cannot be counted go to ``quarantine``.
+    After each batch, the counts that changed are upserted into the table ``counts`` and logged.
+    Messages that cannot be counted go to ``quarantine``.
     """
     job = group.open(topic.spark, f"{key}_counts", topic)
     messages = with_counting_key(topic.stream(), key, default)
-    job.quarantine(messages)
-    return _publish_counts(job, accepted(messages), key)
+    table = job.keyed_table("counts", count_by_key(messages, key).schema, [key])
+    line = F.format_string(f"Messages with {key} %s: %d", key, "messages")
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        both = table.read(matching=batch).union(batch.select(key, F.lit(1)))
+        table.upsert(both.groupBy(key).agg(F.sum("messages").alias("messages")), batch_id)
+        announce(lambda: table.read(matching=batch), line, [F.desc("messages"), key])
 
-def count_rows(rows: DataFrame, group: ConsumerGroup, key: str) -> StreamJob:
-    """Keep ``counts`` per value of the column ``key`` over any stream of rows."""
-    return _publish_counts(group.open(rows.sparkSession, f"rows_per_{key}"), rows, key)
+    return job.on_accepted(messages, add, [key]).start()
 
 
-def _publish_counts(job: StreamJob, rows: DataFrame, key: str) -> StreamJob:
-    counts = count_by_key(rows, key)
+def count_rows(rows: DataFrame, group: ConsumerGroup, key: str) -> StreamJob:
+    """Keep ``counts`` per value of the column ``key`` over any stream of rows."""
+    job, counts = group.open(rows.sparkSession, f"rows_per_{key}"), count_by_key(rows, key)
     table = job.keyed_table("counts", counts.schema, [key])
     return job.on_batch(counts, table.upsert, "update").start()

@@ -10,7 +10,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -18,7 +19,7 @@ from streamtally.operators.messages import accepted, rejected, without_raw_forms
 from streamtally.session import default_settings, is_local
 from streamtally.sources.locations import Location
 from streamtally.sources.outputs import AppendTable, KeyedTable, OutputTable
-from streamtally.sources.topics import MESSAGE_COLUMNS, Topic
+from streamtally.sources.topics import MESSAGE_COLUMNS, Topic, partition_columns
 
 # State grows with the number of keys, so it is kept on disk rather than on the heap. Sessions
 # are merged before the shuffle, so that a busy key reaches its task as a few rows.
@@ -29,16 +30,25 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.streaming.noDataProgressEventInterval": "1s",
 }
 
+MAX_LOGGED_LINES = 20
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 _COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_CLOCK = "RatePerMicroBatch"
 _POLL_SECONDS = 0.05
+_TOPIC_POLL_SECONDS = 1
 
 logger = logging.getLogger(__name__)
 
 
+class TopicRestarted(RuntimeError):
+    """A following job has read its topic to the end, and a producer has since begun a new run."""
+
+
 @dataclass(frozen=True)
 class ConsumerGroup:
     """Who is consuming. A new group starts at the earliest offset; a known one resumes.
@@ -52,48 +62,52 @@ class ConsumerGroup:
     follow: bool = False
 
     def __post_init__(self) -> None:
-        if not self.name.strip():
+        object.__setattr__(self, "name", self.name.strip())
+        if not self.name:
             raise ValueError("A consumer group needs a name that is not blank.")
 
     def open(self, spark: SparkSession, job: str, *topics: Topic) -> StreamJob:
         """Set up a job. A topic that was started afresh gives it a fresh home as well."""
-        path = "/".join([self.folder, self.name, job, *(topic.log_id() for topic in topics)])
-        return StreamJob(Location(spark, path), self.follow)
+        logs = [(topic, topic.log_id()) for topic in topics]
+        path = "/".join([self.folder, self.name, job, *(log_id for _, log_id in logs)])
+        return StreamJob(Location(spark, path), self.follow, logs)
 
 
 class StreamJob:
     """The streaming queries of one job, and the tables that they write."""
 
-    def __init__(self, home: Location, follow: bool) -> None:
+    def __init__(self, home: Location, follow: bool, logs: Sequence[tuple[Topic, str]] = ()) -> None:
         self.home = home
         self.follow = follow
         self.queries: list[StreamingQuery] = []
         self.tables: dict[str, OutputTable] = {}
         self._writers: list[DataStreamWriter] = []
+        self._logs, self._logs_checked = logs, time.monotonic()
 
     def read(self, table: str) -> DataFrame:
         """One of the job's output tables as it stands."""
         return self.tables[table].read()
 
     def wait(self, until: Callable[[], bool] = lambda: False) -> StreamJob:
-        """Block until the job ends or ``until`` holds, then stop it. Raise if a query fails."""
+        """Block until the job ends or ``until`` holds, then stop it. Raise if a query fails.
+
+        If a producer starts the topic afresh, a following job finishes the old run and raises
+        ``TopicRestarted``; ``run_with_restarts`` then goes on with the new run.
+        """
         try:
-            running = self.queries
-            while running and not until():
-                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            self._poll(lambda: until() or self._is_superseded())
+            if self.follow and self._has_new_run() and not until():
+                has_caught_up = self._catching_up()
+                self._poll(lambda: until() or has_caught_up())
+                if not until():
+                    raise TopicRestarted(f"The topic of {self.home.path} was started afresh.")
         finally:
             self.stop()
         return self
 
-    def stop_after_next_trigger(self) -> StreamJob:
-        """Let each query of a following job run one more batch, then stop."""
-        now = datetime.datetime.now(datetime.UTC)
-
-        def has_looked_since(query: StreamingQuery) -> bool:
-            progress = query.lastProgress
-            return bool(progress) and datetime.datetime.fromisoformat(progress.timestamp) > now
-
-        return self.wait(lambda: all(map(has_looked_since, self.queries)))
+    def stop_when_caught_up(self) -> StreamJob:
+        """Let a following job keep its rhythm until it finds nothing new to read, then stop it."""
+        return self.wait(self._catching_up())
 
     def stop(self) -> None:
         """Stop at once. A batch that is cut short is redone at the next start."""
@@ -105,9 +119,11 @@ class StreamJob:
         self.tables[name] = table = AppendTable(self.home / name, schema)
         return table
 
-    def keyed_table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> KeyedTable:
+    def keyed_table(
+        self, name: str, schema: StructType | str, keys: Sequence[str], lookup: Sequence[str] = ()
+    ) -> KeyedTable:
         """Declare an output table with one current row per key."""
-        self.tables[name] = table = KeyedTable(self.home / name, schema, keys)
+        self.tables[name] = table = KeyedTable(self.home / name, schema, keys, lookup)
         return table
 
     def store(self, name: str, rows: DataFrame) -> StreamJob:
@@ -115,10 +131,6 @@ class StreamJob:
         self.tables[name] = table = OutputTable(self.home / name, rows.schema)
         return self._add(name, rows.writeStream.format("parquet").option("path", table.folder.path))
 
-    def quarantine(self, messages: DataFrame, headers: Sequence[str] = ()) -> StreamJob:
-        """Add a query that stores the rejected ``messages``, unchanged and with their cause."""
-        return self.store("quarantine", rejected(messages, [*MESSAGE_COLUMNS, *headers]))
-
     def on_batch(
         self, rows: DataFrame, handle: BatchHandler, mode: str = "append", interval: float = 0
     ) -> StreamJob:
@@ -126,20 +138,29 @@ class StreamJob:
         return self._add("main", rows.writeStream.outputMode(mode).foreachBatch(handle), interval)
 
     def on_accepted(
-        self, messages: DataFrame, handle: BatchHandler, headers: Sequence[str] = ()
+        self,
+        messages: DataFrame,
+        handle: BatchHandler,
+        columns: Sequence[str],
+        headers: Sequence[str] = (),
+        interval: float | None = None,
     ) -> StreamJob:
-        """Add a main query that quarantines the rejects of each batch and handles the rest.
+        """Add a main query that parses each batch once, and handles the accepted ``columns``.
 
-        Unlike a separate ``quarantine`` query, this reads and parses the topic only once.
+        Rejected messages go to ``quarantine`` unchanged, with their ``headers`` and cause. With an
+        ``interval``, there is a batch that often even if nothing arrives.
         """
-        evidence = [*MESSAGE_COLUMNS, *headers]
+        evidence = [*partition_columns(messages), *MESSAGE_COLUMNS, *headers]
         quarantine = self.append_table("quarantine", rejected(messages, evidence).schema)
 
         def route(batch: DataFrame, batch_id: int) -> None:
             quarantine.append(rejected(batch, evidence), batch_id)
-            handle(accepted(batch), batch_id)
+            handle(accepted(batch).select(*columns), batch_id)
 
-        return self.on_batch(without_raw_forms(messages), with_cached_batch(route))
+        kept = without_raw_forms(messages).select(*dict.fromkeys([*evidence, "reason", *columns]))
+        if interval is not None:
+            kept = never_idle(kept)
+        return self.on_batch(kept, with_cached_batch(route), interval=interval or 0)
 
     def start(self) -> StreamJob:
         """Start all queries that were added, or none of them, and return at once."""
@@ -156,6 +177,32 @@ class StreamJob:
                 raise
         return self
 
+    def _poll(self, until: Callable[[], bool]) -> None:
+        running = self.queries
+        while running and not until():
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+
+    def _has_new_run(self) -> bool:
+        self._logs_checked = time.monotonic()
+        return any(topic.log_id() != log_id for topic, log_id in self._logs)
+
+    def _is_superseded(self) -> bool:
+        is_due = time.monotonic() > self._logs_checked + _TOPIC_POLL_SECONDS
+        return self.follow and is_due and self._has_new_run()
+
+    def _catching_up(self) -> Callable[[], bool]:
+        """A test of whether every query has looked for messages after this call, and found none."""
+        now = datetime.datetime.now(datetime.UTC)
+
+        def found_nothing(query: StreamingQuery) -> bool:
+            progress = query.lastProgress
+            if not progress or datetime.datetime.fromisoformat(progress.timestamp) <= now:
+                return False
+            topics = (source for source in progress.sources if _CLOCK not in source.description)
+            return all(source.startOffset == source.endOffset for source in topics)
+
+        return lambda: all(map(found_nothing, self.queries))
+
     def _add(self, name: str, writer: DataStreamWriter, interval: float = 0) -> StreamJob:
         if self.follow:
             writer = writer.trigger(processingTime=f"{round(interval * 1000)} milliseconds")
@@ -172,14 +219,36 @@ def run_with_restarts(
     pause: float = 1,
     until: Callable[[], bool] = lambda: False,
 ) -> StreamJob:
-    """Start a consumer and wait for it, resuming after a failure such as a lost connection."""
-    for _ in range(restarts):
+    """Start a consumer and wait for it, resuming after a failure such as a lost connection.
+
+    A following consumer also moves on to each new producer run, which does not count as a restart.
+    """
+    while True:
         try:
             return start().wait(until)
+        except TopicRestarted as notice:
+            logger.info("%s Following the new run.", notice)
         except StreamingQueryException as failure:
+            if (restarts := restarts - 1) < 0:
+                raise
             logger.warning("Resuming in %s seconds after: %s", pause, failure)
             time.sleep(pause)
-    return start().wait(until)
+
+
+def announce(rows: Callable[[], DataFrame], line: Column, order: Sequence[Column | str]) -> None:
+    """Log a line for each of a batch's first results, if anyone listens. Its table has them all."""
+    if logger.isEnabledFor(logging.INFO):
+        first = rows().orderBy(*order).limit(MAX_LOGGED_LINES + 1).select(line).collect()
+        for (text,) in first[:MAX_LOGGED_LINES]:
+            logger.info("%s", text)
+        if len(first) > MAX_LOGGED_LINES:
+            logger.info("The output table holds the rest of this batch.")
+
+
+def never_idle(rows: DataFrame) -> DataFrame:
+    """The same stream, but with a batch at every trigger. The clock adds no rows."""
+    idle = clock(rows.sparkSession).where(F.col("value") < 0).select()
+    return rows.unionByName(idle, allowMissingColumns=True)
 
 
 def clock(spark: SparkSession) -> DataFrame:

@@ -1,7 +1,8 @@
 """Consumers that keep leaderboards current.
 
-All of them count in Spark's state store, after combining within each task, so a popular label
-costs no more than a rare one. A late attempt counts like any other.
+All of them combine counts within each task, so a popular label costs no more than a rare one. A
+late attempt counts like any other. Jobs over typed rows count in Spark's state store. Jobs over a
+topic add each batch to their stored result instead, so that one parse also feeds the quarantine.
 """
 
 from __future__ import annotations
@@ -21,11 +22,16 @@ from streamtally.operators.leaderboard import (
     top_k,
     with_success_rate,
 )
-from streamtally.operators.messages import accepted
 from streamtally.operators.ranking import DEFAULT_PLACES
 from streamtally.operators.snapshots import REPORT_INTERVAL_SECONDS
-from streamtally.sources.topics import MESSAGE_COLUMNS, Topic
-from streamtally.streaming.jobs import ConsumerGroup, StreamJob, clock, with_cached_batch
+from streamtally.sources.topics import Topic
+from streamtally.streaming.jobs import (
+    ConsumerGroup,
+    StreamJob,
+    cached,
+    never_idle,
+    with_cached_batch,
+)
 from streamtally.streaming.reports import TALLY_SCHEMA, ReportSink
 
 
@@ -43,9 +49,14 @@ def report_leaderboard(
     Otherwise there is one per batch. Unreadable messages go to ``quarantine``.
     """
     job = group.open(topic.spark, f"{wire.name}_leaderboard", topic)
+    sink = _report_sink(job, k, width)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        both = sink.standings.read().union(tally(batch, ["label"]))
+        sink.publish(add_tallies(both, ["label"]), batch_id)
+
     messages = wire.read_outcomes(topic.stream())
-    job.quarantine(messages)
-    return _publish_reports(job, accepted(messages), ReportSink(job.home, k, width), interval)
+    return job.on_accepted(messages, publish, ["label", "is_valid"], interval=interval).start()
 
 
 def report_outcomes(
@@ -53,43 +64,37 @@ def report_outcomes(
 ) -> StreamJob:
     """Publish the same reports on any stream of ``label`` and ``is_valid``."""
     job = group.open(outcomes.sparkSession, "leaderboard")
-    return _publish_reports(job, outcomes, ReportSink(job.home), interval)
+    tallies = tally(never_idle(outcomes.select("label", "is_valid")), ["label"])
+    return job.on_batch(tallies, _report_sink(job).publish, "complete", interval).start()
 
 
-def _publish_reports(
-    job: StreamJob, outcomes: DataFrame, sink: ReportSink, interval: float
-) -> StreamJob:
-    # The clock adds no outcomes. It only makes Spark run a batch when nothing has arrived.
-    idle = clock(job.home.spark).where(F.col("value") < 0).select()
-    timed = outcomes.select("label", "is_valid").unionByName(idle, allowMissingColumns=True)
+def _report_sink(job: StreamJob, k: int = DEFAULT_PLACES, width: int = BAR_WIDTH) -> ReportSink:
+    sink = ReportSink(job.home, k, width)
     job.tables.update(standings=sink.standings, reports=sink.reports)
-    return job.on_batch(tally(timed, ["label"]), sink.publish, "complete", interval).start()
+    return sink
 
 
 def rank_both_topics(json_topic: Topic, csv_topic: Topic, group: ConsumerGroup) -> StreamJob:
     """Keep one full ``ranking`` over a JSON and a CSV topic, each read by its own rules."""
     job = group.open(json_topic.spark, "combined_leaderboard", json_topic, csv_topic)
     from_json, from_csv = (
-        wire.read_outcomes(topic.stream()).select(
-            *MESSAGE_COLUMNS, F.lit(wire.name).alias("source"), "reason", "label", "is_valid"
-        )
+        wire.read_outcomes(topic.stream()).withColumn("source", F.lit(wire.name))
         for wire, topic in [(JSON, json_topic), (CSV, csv_topic)]
     )
-    messages = from_json.union(from_csv)
-    job.quarantine(messages, ["source"])
-    tallies = tally(
-        accepted(messages), ["label"], csv_attempts=F.count_if(F.col("source") == CSV.name)
-    )
     ranking = job.keyed_table(
         "ranking",
         "place bigint, label string, attempts bigint, csv_attempts bigint, successes bigint",
         ["label"],
     )
 
-    def publish(current: DataFrame, batch_id: int) -> None:
-        ranking.replace(rank_stored(current, "label"), batch_id)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        new = tally(batch, ["label"], csv_attempts=F.count_if(F.col("source") == CSV.name))
+        both = ranking.read().drop("place").unionByName(new)
+        with cached(add_tallies(both, ["label"], csv_attempts=F.sum("csv_attempts"))) as current:
+            ranking.replace(rank_stored(current, "label"), batch_id)
 
-    return job.on_batch(tallies, with_cached_batch(publish), "complete").start()
+    messages = from_json.drop("json").unionByName(from_csv, allowMissingColumns=True)
+    return job.on_accepted(messages, publish, ["source", "label", "is_valid"], ["source"]).start()
 
 
 def rank_sliding_windows(

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.operators.attempts import attempt_as_json, typed_csv_attempts
-from streamtally.sources.topics import MESSAGE_COLUMNS, Topic, WritableTopic
+from streamtally.operators.attempts import ATTEMPT_FIELDS, attempt_as_json, typed_csv_attempts
+from streamtally.sources.topics import MESSAGE_COLUMNS, Topic, WritableTopic, partition_columns
 from streamtally.streaming.jobs import ConsumerGroup, StreamJob
 
 # The header that tells where a bridged message came from.
@@ -22,8 +22,9 @@ def archive_topic(topic: Topic, group: ConsumerGroup) -> StreamJob:
     starts = job.home / "starts"
     start_no = len(starts.names()) + 1
     (starts / str(start_no)).make_folder()
-    messages = topic.stream().select(*MESSAGE_COLUMNS, F.lit(start_no).alias("start_no"))
-    return job.store("archive", messages).start()
+    messages = topic.stream().withColumn("start_no", F.lit(start_no))
+    stored = messages.select(*partition_columns(messages), *MESSAGE_COLUMNS, "start_no")
+    return job.store("archive", stored).start()
 
 
 def bridge_csv_to_json(source: Topic, target: WritableTopic, group: ConsumerGroup) -> StreamJob:
@@ -34,9 +35,11 @@ def bridge_csv_to_json(source: Topic, target: WritableTopic, group: ConsumerGrou
     """
     job = group.open(source.spark, "csv_to_json", source, target)
     sender = f"{group.name}-{source.log_id()}"
+    messages = typed_csv_attempts(source.stream())
+    origin = [*partition_columns(messages), "msg_offset"]
+    headers = [F.col(name).alias(name.replace("msg", "source")) for name in origin]
 
     def forward(batch: DataFrame, batch_id: int) -> None:
-        headers = [F.col("msg_offset").alias("source_offset")]
-        target.send(batch, attempt_as_json(), headers, ["msg_offset"], f"{sender}-{batch_id}")
+        target.send(batch, attempt_as_json(), headers, origin, f"{sender}-{batch_id}")
 
-    return job.on_accepted(typed_csv_attempts(source.stream()), forward).start()
+    return job.on_accepted(messages, forward, [*origin, *ATTEMPT_FIELDS]).start()

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.functions.times import as_instant
+from streamtally.functions.times import SECOND, as_instant, micros_between
 from streamtally.sources.topics import Topic
-from streamtally.streaming.jobs import ConsumerGroup, StreamJob
+from streamtally.streaming.jobs import ConsumerGroup, StreamJob, cached
 
 SESSION_GAP = "30 minutes"
 
@@ -22,25 +23,48 @@ def track_sessions(
     """Keep in ``sessions`` each key's stretches of messages without a silence longer than ``gap``.
 
     Any message is a sign of life. By default no session is ever closed, because a late message may
-    still join two of them; the table is rewritten after each batch, open sessions included.
+    still join two of them; a batch rewrites just the sessions that it touches, open ones included.
 
     A job that runs without end should promise a ``max_lateness`` such as ``"2 days"``. A session
     is then appended and forgotten once nothing that late can touch it; later messages are ignored.
     """
     job = group.open(topic.spark, "sessions", topic)
     messages = topic.stream(headers).withColumn("instant", as_instant("arrived_at"))
-    if max_lateness:
-        messages = messages.withWatermark("instant", max_lateness)
-    sessions = (
-        messages.groupBy(key, F.session_window("instant", gap))
-        .agg(
-            F.min("arrived_at").alias("started_at"),
-            F.max("arrived_at").alias("ended_at"),
-            F.count("*").alias("messages"),
-        )
-        .drop("session_window")
+    extent = (
+        F.min("arrived_at").alias("started_at"),
+        F.max("arrived_at").alias("ended_at"),
+        F.count("*").alias("messages"),
     )
     if max_lateness:
-        return job.store("sessions", sessions).start()
-    table = job.keyed_table("sessions", sessions.schema, [key, "started_at"])
-    return job.on_batch(sessions, table.replace, "complete").start()
+        timely = messages.withWatermark("instant", max_lateness)
+        closed = timely.groupBy(key, F.session_window("instant", gap)).agg(*extent)
+        return job.store("sessions", closed.drop("session_window")).start()
+
+    schema = messages.groupBy(key).agg(*extent).schema
+    table = job.keyed_table("sessions", schema, [key, "started_at"], lookup=[key])
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        # No silence fits into one gap's length, so each such stretch shrinks to a row on the spot.
+        pieces = batch.groupBy(key, F.window("instant", gap)).agg(*extent).drop("window")
+        with cached(pieces):
+            changes = _merge_sessions(table.read(matching=pieces), pieces, key, gap)
+            table.upsert(changes, batch_id, removes=F.col("is_absorbed"))
+
+    return job.on_batch(messages.select(key, "arrived_at", "instant"), update).start()
+
+
+def _merge_sessions(stored: DataFrame, pieces: DataFrame, key: str, gap: str) -> DataFrame:
+    """The sessions that hold one of the new ``pieces``, and the stored ones that they absorb."""
+    both = stored.withColumn("old_start", F.col("started_at")).unionByName(pieces, True)
+    length = micros_between("started_at", "ended_at").cast("decimal(20)") / SECOND
+    reach = F.make_interval(secs=length) + F.lit(gap).cast("interval")
+    merged = both.groupBy(key, F.session_window(as_instant("started_at"), reach)).agg(
+        F.min("started_at").alias("start"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("messages").alias("messages"),
+        F.collect_list("old_start").alias("old_starts"),
+        F.bool_or(F.isnull("old_start")).alias("is_touched"),
+    )
+    starts = F.explode(F.array_union(F.array("start"), "old_starts"))
+    changes = merged.where("is_touched").withColumn("started_at", starts)
+    return changes.withColumn("is_absorbed", F.col("started_at") != F.col("start"))

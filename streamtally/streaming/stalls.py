@@ -17,16 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from streamtally.functions.report_text import stall_line
 from streamtally.operators.joins import join_on_keys
 from streamtally.operators.ranking import first_places
 from streamtally.operators.readings import parse_readings
 from streamtally.operators.series import Running, Series
 from streamtally.operators.stalls import DEFAULT_RULE, StallRule, detect_stalls, stall_transitions
-from streamtally.sources.topics import Topic
+from streamtally.sources.topics import Topic, partition_columns
 from streamtally.streaming.jobs import (
     BatchHandler,
     ConsumerGroup,
     StreamJob,
+    announce,
     cached,
     with_cached_batch,
 )
@@ -45,19 +47,22 @@ def alert_on_stalls(
     """Append to ``alerts`` each JSON reading that ends ``size`` readings within ``threshold``.
 
     Every value of the header ``key``, null too, is one series in offset order. Alerts keep the
-    ``headers``. Messages that are no usable reading go to ``quarantine`` and enter no window.
+    ``headers``, and are logged as text. Messages that are no usable reading go to ``quarantine``
+    and enter no window.
     """
     rule = StallRule(size, threshold)
     job = group.open(topic.spark, "stall_alerts", topic)
     kept = StructType.fromDDL(headers).names
-    columns = ["msg_offset", *kept, "reading_ts", "temperature"]
     messages = parse_readings(topic.stream(headers))
+    columns = [*partition_columns(messages), "msg_offset", *kept, "reading_ts", "temperature"]
     raise_alerts = _alert_writer(job, messages.select(*columns), key, "msg_offset", rule)
+    line = stall_line("reading_ts", "temperature", "window_size")
 
     def watch(readings: DataFrame, batch_id: int) -> None:
-        raise_alerts(readings.select(*columns), batch_id)
+        raise_alerts(readings, batch_id)
+        announce(lambda: job.tables["alerts"].read_batch(batch_id), line, ["msg_offset"])
 
-    return job.on_accepted(messages, watch, kept).start()
+    return job.on_accepted(messages, watch, columns, kept).start()
 
 
 def alert_on_rows(

@@ -70,6 +70,12 @@ def consume_stall_alerts(db):
         yield from (row for row, stalled in zip(rows, flags) if stalled)
 
 
+def stall_alert_lines(db):
+    for offset, smoker, time, value, size in consume_stall_alerts(db):
+        state = f"Temp stable at {float(value)}°F over last {size} readings."
+        yield offset, smoker, f"STALL DETECTED at {time}: {state}"
+
+
 def stream_stall_transitions(db):
     for smoker, rows in b.smokers(db).items():
         stall_no, before = 0, False

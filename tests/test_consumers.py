@@ -1,6 +1,8 @@
 """Consumers that are stopped, crash, wait for messages and meet damaged ones."""
 
 import json
+import logging
+import time
 from datetime import timedelta
 from itertools import pairwise
 
@@ -10,14 +12,14 @@ from pyspark.sql import functions as F
 
 from streamtally.operators.attempts import CSV, JSON
 from streamtally.plans import common, consumers
-from streamtally.sources.locations import Location
+from streamtally.plans import end_to_end as end_to_end_plans
 from streamtally.sources.outputs import KeyedTable
-from streamtally.sources.segments import MAX_BATCH_BYTES
+from streamtally.sources.segments import MAX_BATCH_BYTES, Segments
 from streamtally.sources.tables import SCHEMAS
 from streamtally.sources.topics import FolderTopic, RecordedTopic
 from streamtally.streaming import end_to_end
 from streamtally.streaming.counts import count_messages
-from streamtally.streaming.jobs import ConsumerGroup, run_with_restarts
+from streamtally.streaming.jobs import ConsumerGroup, TopicRestarted, run_with_restarts
 from streamtally.streaming.leaderboards import (
     rank_sliding_windows,
     report_leaderboard,
@@ -30,6 +32,7 @@ from streamtally.streaming.stalls import alert_on_stalls
 from tests import datasets
 from tests.brute_force import basics
 from tests.brute_force import consumers as expected
+from tests.brute_force import end_to_end as expected_end_to_end
 from tests.brute_force import messages as expected_messages
 from tests.comparing import assert_rows, rows_of
 from tests.frames import frame
@@ -57,9 +60,10 @@ def send_json(topic, *documents):
     [
         ("consume_author_counts", KeyedTable, "upsert"),
         ("consume_csv_leaderboard", KeyedTable, "replace"),
+        ("consume_json_leaderboard", KeyedTable, "replace"),
         ("consume_stall_alerts", KeyedTable, "upsert"),
         ("stream_combined_leaderboard", KeyedTable, "replace"),
-        ("stream_cook_sessions", KeyedTable, "replace"),
+        ("stream_cook_sessions", KeyedTable, "upsert"),
         ("stream_dedup_leaderboard", KeyedTable, "replace"),
         ("stream_sliding_leaderboard", KeyedTable, "upsert"),
         ("stream_smoker_status", KeyedTable, "upsert"),
@@ -78,14 +82,37 @@ def test_crashes_before_and_after_a_write_change_nothing(
     assert_rows(run(spark, awkward_data), getattr(expected, plan)(datasets.load(awkward_data)))
 
 
+@pytest.mark.parametrize(
+    ("plan", "write"),
+    [
+        ("choices_to_csv_leaderboard", "replace"),
+        ("choices_to_json_leaderboard", "replace"),
+        ("cook_files_to_stall_alerts", "upsert"),
+        ("post_files_to_author_counts", "upsert"),
+    ],
+)
+def test_crashes_of_producer_and_consumer_change_nothing(
+    spark, awkward_data, monkeypatch, tmp_path, fail_once, plan, write
+):
+    monkeypatch.setattr(end_to_end_plans, "scratch_path", lambda *_: str(tmp_path))
+    run = getattr(end_to_end_plans, plan)
+    for owner, name in [(Segments, "append"), (KeyedTable, write)]:
+        fail_once(owner, name, afterwards=True)
+        with pytest.raises((OSError, StreamingQueryException), match="made-up failure"):
+            run(spark, awkward_data)
+    rows = getattr(expected_end_to_end, plan)(datasets.load(awkward_data))
+    assert_rows(run(spark, awkward_data), rows)
+
+
 def test_each_group_keeps_its_own_progress(topic, group):
     send_json(topic, {"author": "Ann"}, {})
     count_messages(topic, group).wait()
     send_json(topic, {"author": "Ann"}, {"author": None})
     counts = [("Ann", 2), ("unknown", 1), (None, 1)]
-    resumed = count_messages(topic, group).wait()
+    padded = FolderTopic(topic.spark, f" {topic.name}\t"), ConsumerGroup(" first ", group.folder)
+    resumed = count_messages(*padded).wait()
     assert_rows(resumed.read("counts"), counts)
-    assert sum(batch.numInputRows for batch in resumed.queries[-1].recentProgress) == 2
+    assert sum(batch.numInputRows for query in resumed.queries for batch in query.recentProgress) == 2
     newcomer = count_messages(topic, ConsumerGroup("second", group.folder)).wait()
     assert_rows(newcomer.read("counts"), counts)
 
@@ -104,6 +131,43 @@ def test_a_fresh_topic_is_counted_from_zero(topic, group):
         assert_rows(count_messages(topic, group).wait().read("counts"), [(author, 1)])
 
 
+def test_a_following_consumer_finishes_a_run_and_moves_on_to_the_next(topic, group):
+    jobs, deadline = [], time.monotonic() + 90
+
+    def start():
+        jobs.append(count_messages(topic, ConsumerGroup("live", group.folder, follow=True)))
+        if len(jobs) == 1:
+            send_json(topic, {"author": "Ann"})
+            topic.start_afresh()
+            send_json(topic, {"author": "Bo"})
+        return jobs[-1]
+
+    def has_counted_again():
+        assert time.monotonic() < deadline
+        return len(jobs) > 1 and jobs[-1].tables["counts"].version() >= 0
+
+    run_with_restarts(start, restarts=0, until=has_counted_again)
+    assert [rows_of(job.read("counts")) for job in jobs] == [[("Ann", 1)], [("Bo", 1)]]
+
+
+def test_a_job_that_is_only_waited_for_fails_loudly_on_a_new_run(topic, group):
+    send_json(topic, {"author": "Ann"})
+    job = count_messages(topic, ConsumerGroup("live", group.folder, follow=True))
+    topic.start_afresh()
+    deadline = time.monotonic() + 90
+    with pytest.raises(TopicRestarted):
+        job.wait(until=lambda: time.monotonic() > deadline)
+
+
+def test_alerts_and_changed_counts_are_logged(topic, group, caplog):
+    send_json(topic, {"timestamp": "noon", "temperature": 150, "author": "Ann"})
+    with caplog.at_level(logging.INFO, "streamtally"):
+        alert_on_stalls(topic, group, size=1).wait()
+        count_messages(topic, group).wait()
+    assert "STALL DETECTED at noon: Temp stable at 150.0°F over last 1 readings." in caplog.messages
+    assert "Messages with author Ann: 1" in caplog.messages
+
+
 def test_a_window_survives_a_stop_and_skips_rejected_messages(topic, group):
     steady = [{"timestamp": str(at), "temperature": 0} for at in range(4)]
     send_json(topic, *steady[:2], {"timestamp": "no number", "temperature": "0"})
@@ -191,11 +255,14 @@ def test_a_following_consumer_reports_while_nothing_arrives(topic, group):
 @pytest.mark.parametrize("batch_bytes", [1, 2**30])
 def test_timed_reports_grow_to_the_final_report(spark, awkward_data, configure, batch_bytes):
     configure(MAX_BATCH_BYTES, batch_bytes)
-    reports = consumers.timed_leaderboard_reports(spark, awkward_data, interval=3)
+    reports = consumers.timed_leaderboard_reports(spark, awkward_data, interval=5, pace=80)
     overall = reports.where(F.col("section") == "overall").orderBy("report_no").collect()
     assert [row.report_no for row in overall] == list(range(len(overall)))
     assert overall[0].attempts < overall[-1].attempts
     assert all(a.attempts <= b.attempts and a.report_at < b.report_at for a, b in pairwise(overall))
+    # Triggers fall on multiples of the interval, so reports cannot come faster than one per tick.
+    assert len(overall) <= (overall[-1].report_at - overall[0].report_at).total_seconds() / 5 + 3
+    assert overall[-1].attempts == overall[-2].attempts
     last = reports.where(F.col("report_no") == len(overall) - 1).drop("report_no", "report_at")
     assert_rows(last, basics.report(expected.topic_outcomes(datasets.load(awkward_data), "csv")))
 
@@ -209,7 +276,7 @@ def test_an_end_to_end_job_resumes_in_its_folder(spark, tmp_path, fail_once):
     def run():
         return end_to_end.cooks_to_stall_alerts(spark, str(source), str(tmp_path / "job"), passes=2)
 
-    fail_once(Location, "touch")
+    fail_once(Segments, "_commit")
     with pytest.raises(OSError):
         run()
     alerts = [*range(183, 240), *range(423, 480)]

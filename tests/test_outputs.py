@@ -50,7 +50,7 @@ def test_a_history_refuses_other_columns_or_types(spark, folder, schema):
 
 
 def test_upserts_stay_right_through_compaction(spark, folder, monkeypatch):
-    monkeypatch.setattr(outputs, "CHANGES_PER_FULL_VERSION", 2)
+    monkeypatch.setattr(outputs, "MAX_LIVE_VERSIONS", 3)
     table, expected = KeyedTable(folder, PAIRS, ["key"]), {}
     for version, key in enumerate(["a", None, "b", "a", None, "c", "b", "a"]):
         table.upsert(frame(spark, [(key, version)], PAIRS), version)
@@ -62,13 +62,22 @@ def test_upserts_stay_right_through_compaction(spark, folder, monkeypatch):
     assert_rows(read_output(folder), expected.items())
 
 
+def test_removed_keys_stay_gone_through_compaction(spark, folder, monkeypatch):
+    monkeypatch.setattr(outputs, "MAX_LIVE_VERSIONS", 2)
+    table = KeyedTable(folder, "id bigint", ["id"])
+    table.upsert(spark.range(5000), 0)
+    for version in (1, 2, 3):
+        table.upsert(spark.range(version - 1, version), version, removes=True)
+        assert_rows(read_output(folder), zip(range(version, 5000)))
+
+
 def test_a_keyed_table_deletes_only_old_versions_that_it_wrote_itself(spark, folder):
     rows = frame(spark, [("a", 1)], PAIRS)
     KeyedTable(folder, PAIRS, ["key"]).replace(rows, 0)
     table = KeyedTable(folder, PAIRS, ["key"])
     for version in (1, 2, 3, 4):
         table.replace(rows, version)
-    assert folder.names() == [f"version={number:012d}-full" for number in (0, 3, 4)]
+    assert folder.names() == [f"version={number:012d}-since-0" for number in (0, 3, 4)]
 
 
 def test_a_stopped_merge_leaves_the_last_whole_tally(spark, folder, fail_once):

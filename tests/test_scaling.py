@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from streamtally import session
 from streamtally.models import success
 from streamtally.operators import components, spelling
+from streamtally.operators.ranking import first_places
 from streamtally.operators.rules import judge
 from streamtally.plans import (
     delivery,
@@ -30,8 +31,8 @@ from tests.comparing import assert_rows
 def explain(spark, capsys, configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
 
-    def physical_plan(plan):
-        plan(spark, datasets.stored_data("sf0.001")).explain()
+    def physical_plan(plan, scale="sf0.001"):
+        plan(spark, datasets.stored_data(scale)).explain()
         return capsys.readouterr().out
 
     return physical_plan
@@ -61,7 +62,7 @@ def test_a_rollup_reads_three_columns_and_shuffles_partial_counts(explain):
     ],
 )
 def test_decoding_needs_neither_a_shuffle_nor_python(explain, job):
-    plan = explain(job)
+    plan = explain(job, "sf0.1")
     assert not shuffles(plan)
     assert not re.search("Python|Pandas|Arrow", plan)
 
@@ -99,6 +100,17 @@ def test_stall_detection_filters_in_the_scan_and_shuffles_once(explain):
     assert shuffles(plan) == ["hashpartitioning"]
 
 
+def test_a_large_k_is_cut_before_the_shuffle_too(explain):
+    def job(spark, _):
+        return first_places(spark.range(9).withColumn("key", F.hash("id")), [F.asc("id")], 1500, ["key"])
+
+    assert re.search(r"WindowGroupLimit .* 1500, Partial", explain(job))
+
+
+def test_topic_health_scans_each_topic_once(explain):
+    assert explain(delivery.topic_health).count("FileScan") == 4
+
+
 def test_a_small_rule_sheet_is_broadcast(explain):
     assert "BroadcastHashJoin" in explain(rules.validate_rules)
 

@@ -1,3 +1,4 @@
+import os
 import zlib
 from datetime import datetime
 
@@ -5,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamtally.sources.locations import Location
-from streamtally.sources.topics import FolderTopic, KafkaTopic, RecordedTopic
+from streamtally.sources.segments import Segments
+from streamtally.sources.topics import RUN_HEADER, FolderTopic, KafkaTopic, RecordedTopic
 from streamtally.streaming.jobs import ConsumerGroup
 from tests.comparing import assert_rows, rows_of
 from tests.frames import frame
@@ -39,6 +41,8 @@ def test_offsets_ascend_across_sends_and_senders(spark, topic):
 def test_a_stream_gets_bounded_batches_in_order(spark, topic, tmp_path, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     send_numbers(topic, 0, 1800)
+    for age, path in enumerate(sorted(tmp_path.rglob("*.parquet"))):
+        os.utime(path, (1000 - age,) * 2)
     batches = []
     job = ConsumerGroup("g", str(tmp_path)).open(spark, "order", topic)
     job.on_batch(topic.stream().select("text"), lambda rows, _: batches.append(rows_of(rows)))
@@ -48,18 +52,29 @@ def test_a_stream_gets_bounded_batches_in_order(spark, topic, tmp_path, configur
 
 
 @pytest.mark.usefixtures("tiny_batches")
-def test_an_interrupted_send_is_completed_and_not_doubled(topic, fail_once):
-    fail_once(Location, "touch", on_call=2)
+def test_a_send_is_committed_in_one_step_and_never_doubled(topic, fail_once):
+    fail_once(Location, "move_to")
     with pytest.raises(OSError):
         send_numbers(topic, 0, 500, segment="first")
-    assert numbers_in(topic) == list(range(200))
+    assert numbers_in(topic) == []
+    fail_once(Location, "move_to", on_call=2)
     for _ in range(2):
         send_numbers(topic, 0, 500, segment="first")
     assert numbers_in(topic) == list(range(500))
 
 
-@pytest.mark.usefixtures("tiny_batches")
-def test_a_large_recording_is_never_streamed_out_of_order(spark, awkward_data):
+def test_a_long_list_of_segments_stays_whole(spark, tmp_path):
+    folder = Location(spark, f"{tmp_path}/many segments")
+    writer = Segments(folder)
+    for number in range(32):
+        writer.append(spark.range(number, number + 1, numPartitions=1), str(number))
+    newcomer = Segments(folder)
+    for name in ("3", "32"):
+        newcomer.append(spark.range(32, 33), name)
+    assert_rows(newcomer.read("id bigint"), zip(range(33)))
+
+
+def test_a_recording_is_never_streamed_out_of_order(spark, awkward_data):
     with pytest.raises(ValueError, match="sorted_copy"):
         RecordedTopic(spark, awkward_data, "reading_topic").stream()
 
@@ -97,6 +112,10 @@ def test_kafka_is_read_from_the_start_in_bounded_batches(spark):
     }
 
 
+def as_delivered(records):
+    return records.selectExpr("*", "3 AS partition", "4 AS offset", "timestamp_seconds(0) AS timestamp")
+
+
 def test_keys_and_headers_survive_the_layout_of_kafka_records(spark):
     sent_at, headers = datetime(2025, 3, 9, 2, 30, 0, 5), "smoker bigint, sent_at timestamp_ntz"
     rows = frame(spark, [("é", 2**60 + 1, sent_at), (None, None, None)], f"text string, {headers}")
@@ -105,7 +124,16 @@ def test_keys_and_headers_survive_the_layout_of_kafka_records(spark):
     assert_rows(records.select("key"), [(str(2**60 + 1).encode(),), (None,)])
     assert_rows(topic.to_records(rows, "text").select(F.size("headers")), [(0,), (0,)])
 
-    delivered = records.selectExpr("*", "4 AS offset", "timestamp_seconds(0) AS timestamp")
-    stamp = 4, datetime(1970, 1, 1)
+    delivered = as_delivered(records)
+    stamp = 3, 4, datetime(1970, 1, 1)
     expected = [(*stamp, "é".encode(), 2**60 + 1, sent_at), (*stamp, None, None, None)]
     assert_rows(topic.from_records(delivered, headers), expected)
+
+
+def test_a_new_run_on_kafka_warns_and_marks_its_messages(spark, caplog):
+    topic = KafkaTopic(spark, "posts")
+    topic.start_afresh()
+    assert "keeps its earlier messages" in caplog.text
+    delivered = as_delivered(topic.to_records(spark.range(1), F.lit("text")))
+    runs = topic.from_records(delivered, f"{RUN_HEADER} string").select(RUN_HEADER)
+    assert_rows(runs, [(topic.run_id(),)])
