@@ -37,8 +37,9 @@ def ship_library(spark: SparkSession) -> None:
         return
     package, content = Path(__file__).parents[1], io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        for source in sorted(package.rglob("*.py")):
+            undated = zipfile.ZipInfo(source.relative_to(package.parent).as_posix())
+            archive.writestr(undated, source.read_bytes())
     folder = Location(spark, scratch_path(spark, "library"))
     folder.add_bytes(_ARCHIVE, content.getvalue())
     spark.sparkContext.addPyFile((folder / _ARCHIVE).uri())
