@@ -87,7 +87,7 @@ class LanguageIdentifier:
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         schema = "lang_pred string, score double, cross_entropy double, rejected boolean"
-        return with_computed(docs, lambda texts: shared.value._judge(texts), schema, _readable(text))
+        return with_computed(docs, lambda part: shared.value._judge(part), schema, _readable(text))
 
     def _judge(self, texts: pa.Array) -> tuple:
         grams, names = Grams(texts, self.settings.order), list(self.models) or [UNDETERMINED]
@@ -135,7 +135,8 @@ def _calibrate(
             moments[:, own] = grams.mean(bits)[own], grams.mean(bits**2)[own]
         return grams.lengths, moments[0], np.maximum(moments[1] - moments[0] ** 2, 0)
 
-    schema, length, bits = "length long, bits double, variance double", F.col("length"), F.col("bits")
+    schema = "length long, bits double, variance double"
+    length, bits = F.col("length"), F.col("bits")
     measured = with_computed(unseen, measure, schema, F.col("text"), F.col("lang"))
     measured = stage(measured.where(bits > 0).drop("text"), "calibration")
     mean = F.round(F.sum(bits * length) / F.sum(length), 4)

@@ -11,7 +11,6 @@ query, and those are merged. Nothing is broadcast or collected.
 
 from __future__ import annotations
 
-import functools
 import itertools
 import math
 from collections.abc import Iterator
@@ -169,10 +168,10 @@ def _one_per_id(rows: DataFrame, vec_id: str, terms: str) -> DataFrame:
 
 
 def _search_shard(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    search = functools.partial(_best, list(_index(vectors.sort_by("id"))), k)
-    found = []
+    parts, found = list(_index(vectors.sort_by("id"))), []
     for own_id, terms, weights in zip(*queries.select(["id", "terms", "weights"]), strict=True):
-        for other, score in search(own_id.as_py(), terms.values.to_numpy(), weights.values.to_numpy()):
+        query = own_id.as_py(), terms.values.to_numpy(), weights.values.to_numpy()
+        for other, score in _best(parts, k, *query):
             values = own_id.as_py(), other, score if abs(score) <= _MAX_LONG else None, float(score)
             found.append(dict(zip(_FOUND.names, values, strict=True)))
     return pa.Table.from_pylist(found, _FOUND)

@@ -128,7 +128,7 @@ def source_targets(units: DataFrame, weights: DataFrame, rule: MixRule) -> DataF
 
 
 def _round_dependently(entrants: DataFrame, largest: int, fan_in: int) -> DataFrame:
-    """Add each ``chance``, rounded to 0 or 1, to ``copies``. No source has over ``largest`` rows."""
+    """Add each ``chance``, rounded to 0 or 1, to ``copies``. ``largest`` bounds a source's rows."""
     settled, n_nodes = [], largest
     while n_nodes > 1:
         n_nodes = math.ceil(n_nodes / fan_in)

@@ -33,6 +33,7 @@ PERMITTED_HEADERS = (
 
 # Query parameters that track the visitor and do not select content.
 _TRACKING = r"(?i)^(utm_[^=]*|gclid|fbclid)(=|$)"
+_DEFAULT_PORT = "^(http:.*):80$|^(https:.*):443$"
 _URL = r"^([A-Za-z][A-Za-z0-9+.-]*://)(?:[^/?#]*@)?([^/?#]*)/?([^?#]*)\??([^#]*)"
 
 
@@ -43,7 +44,7 @@ def canonical_url(url: Column) -> Column:
     go, and the other parameters are sorted by name. The path stays as it is.
     """
     scheme, host, path, query = (F.regexp_extract(url, _URL, part) for part in range(1, 5))
-    origin = F.regexp_replace(F.lower(F.concat(scheme, host)), "^(http:.*):80$|^(https:.*):443$", "$1$2")
+    origin = F.regexp_replace(F.lower(F.concat(scheme, host)), _DEFAULT_PORT, "$1$2")
     kept = F.filter(F.split(query, "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING))
     named = F.transform(
         kept, lambda pair, at: F.struct(F.substring_index(pair, "=", 1), at, pair.alias("pair"))
@@ -59,7 +60,7 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HE
     original is the latest strictly earlier response with status 200 that is whole and undamaged;
     of several at the same time, the one with the greatest record id. The ``outcome`` is
 
-    * ``validated`` if their ETags match, weak or not, or else without two ETags their Last-Modified;
+    * ``validated`` if their ETags match, weak or not, or, lacking two ETags, their Last-Modified;
     * ``assumed`` if the capture carries no validator at all;
     * ``mismatch`` otherwise: the page changed in a capture that the archive lacks;
     * ``no_original`` if there is none, as always when the URL or the time is null.
@@ -93,10 +94,10 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HE
     series = Series.of(timeline, ["url"], ["captured_at", "is_full"])
     revisits = series.with_running({"latest": latest}).to_frame().where(~is_full)
 
-    originals = records.where(is_full).select(F.col("capture").alias("latest"), "headers", "payload")
+    originals = records.where(is_full).select("capture", "headers", "payload")
     if not timeline.where(is_full).groupBy("capture").count().where("count > 1").isEmpty():
         originals = originals.distinct()
-    joined = revisits.join(originals, "latest", "left")
+    joined = revisits.join(originals.withColumnRenamed("capture", "latest"), "latest", "left")
 
     fresh = F.coalesce("revisit.headers", F.array())
     stored = F.coalesce("headers", F.array())

@@ -85,10 +85,9 @@ def drop_near_duplicates(
     docs: DataFrame, rule: SimHashRule = SimHashRule(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Keep exactly one row of each group, unchanged: the one with the smallest id, null last."""
-    keys = ["doc_id", "text_hash"]
-    first = F.min(F.struct(F.isnull("doc_id"), *keys)).alias("first")
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first")
     firsts = _members(docs, rule, doc_id, text).groupBy("root").agg(first)
-    keepers = firsts.select(F.struct(*(F.col("first")[key].alias(key) for key in keys)).alias("key"))
+    keepers = firsts.select(F.struct("first.doc_id", "first.text_hash").alias("key"))
     key = F.struct(named(doc_id).alias("doc_id"), F.xxhash64(named(text)).alias("text_hash"))
     # Each task drops its own repeats before the shuffle, and the join reuses that shuffle.
     repeat = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.to_json("row"))))

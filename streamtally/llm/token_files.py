@@ -143,7 +143,8 @@ class TokenFile:
         firsts = np.flatnonzero(np.diff(self.doc_bounds[:-1] // IDS_AT_ONCE, prepend=-1))
         for first, end in itertools.pairwise([*firsts, len(self.doc_ids)]):
             bounds = self.doc_bounds[first : end + 1]
-            offsets, content = (4 * (bounds - bounds[0])).astype(np.int32), self.ids(*bounds[[0, -1]])
+            offsets = (4 * (bounds - bounds[0])).astype(np.int32)
+            content = self.ids(bounds[0], bounds[-1])
             buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
             yield pa.record_batch(
                 {

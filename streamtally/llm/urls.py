@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.columns import named
+from streamtally.functions.text import or_empty
 from streamtally.llm.frames import broadcast_if_small, pack, unpack
 from streamtally.operators.joins import join_on_keys
 from streamtally.session import stage
@@ -53,9 +54,7 @@ def host_and_path(url: Column) -> dict[str, Column]:
 
     Both are empty if there is none, or the URL is null.
     """
-    host, path = (
-        F.coalesce(F.regexp_extract(url, "://([^/?#]*)([^?#]*)", part), F.lit("")) for part in (1, 2)
-    )
+    host, path = (F.regexp_extract(or_empty(url), "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
     return {"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path}
 
 
@@ -183,7 +182,8 @@ def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     rules = rules.select("host", "path", "verdict").dropna()
     labels = F.size(F.split("host", r"\."))
     deepest = F.least(labels, F.lit(rules.agg(F.max(labels)).first()[0] or 1))
-    domains = hosts.select("host").distinct().withColumn("n", F.explode(F.sequence(F.lit(1), deepest)))
+    n_labels = F.explode(F.sequence(F.lit(1), deepest))
+    domains = hosts.select("host").distinct().withColumn("n", n_labels)
     domains = domains.withColumn("domain", F.expr("substring_index(host, '.', -n)"))
     rule = F.struct(
         F.length(F.concat("host", "path")).alias("length"),
@@ -191,4 +191,5 @@ def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
         *("verdict", "host", "path"),
     )
     by_domain = rules.select(F.col("host").alias("domain"), rule.alias("rule"))
-    return domains.join(by_domain, "domain").groupBy("host").agg(F.collect_set("rule").alias("rules"))
+    fitting = domains.join(by_domain, "domain")
+    return fitting.groupBy("host").agg(F.collect_set("rule").alias("rules"))

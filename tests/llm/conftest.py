@@ -1,12 +1,12 @@
-import os
-
 import pyarrow.parquet as pq
 import pytest
 
+from tests.datasets import stored_data
+
 
 @pytest.fixture(scope="session")
 def corpus_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return stored_data("sf0.01")
 
 
 @pytest.fixture(scope="session")

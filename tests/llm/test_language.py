@@ -73,7 +73,7 @@ def test_unseen_texts_are_named_and_foreign_ones_rejected(spark, identifier):
     known.append((f"{prose(1, 50, 'aa')} {prose(2, 200_000, 'cc')}", "cc"))
     foreign = [("привет мир " * 9, None), ("the quick brown fox jumps over the lazy dog", None)]
     for row in records(identifier.identify(frame(spark, known + foreign, LABELLED))):
-        assert row["lang_pred"] == row["lang"] or (row["lang_pred"] in SYLLABLES and not row["lang"])
+        assert row["lang_pred"] in ([row["lang"]] if row["lang"] else SYLLABLES)
         assert row["rejected"] == (row["lang"] is None) == (row["score"] < 0.5)
 
 
@@ -107,6 +107,6 @@ def test_held_out_accuracy_on_stored_documents(spark, corpus_dir, stored):
     found = records(document_languages(spark, corpus_dir))
     assert sorted(row["doc_id"] for row in found) == sorted(truth)
     held_out = [row for row in found if row["held_out"]]
-    assert {row["doc_id"] for row in held_out} == {n for n in truth if zlib.crc32(b"%d" % n) % 5 == 0}
+    assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0) for row in found)
     assert sum(row["lang_pred"] == truth[row["doc_id"]] for row in held_out) >= 0.98 * len(held_out)
     assert sum(row["rejected"] for row in held_out) <= 0.01 * len(held_out)

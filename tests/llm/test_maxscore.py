@@ -49,7 +49,7 @@ def postings_of(vectors):
 def test_pruning_keeps_exactly_the_rows_that_reach_the_score(vectors, query, needed):
     terms, values = (np.array(list(part), np.int64) for part in (query, query.values()))
     rows, scores = postings_of(vectors).reaching(terms, values, needed)
-    expected = {at: s for at, vector in enumerate(vectors) if (s := product(query, vector)) >= needed}
+    expected = {at: s for at, own in enumerate(vectors) if (s := product(query, own)) >= needed}
     assert dict(zip(rows.tolist(), scores.tolist(), strict=True)) == expected
 
 
@@ -64,9 +64,9 @@ def test_weak_terms_are_probed_only_for_competitive_rows(monkeypatch):
 def test_many_shards_and_blocks_merge_to_the_exact_result_with_ties(spark):
     draw = random.Random(5)
     vectors = {
-        n: {draw.randrange(30): draw.randint(-3, 3) for _ in range(n % 7)} if n % 3 else {1: 2, 2: 2}
-        for n in range(2500)
+        n: {draw.randrange(30): draw.randint(-3, 3) for _ in range(n % 7)} for n in range(2500)
     }
+    vectors |= {n: {1: 2, 2: 2} for n in range(0, 2500, 3)}
     rows = with_clashing_columns(frame(spark, vectors.items(), SPARSE), "id", "shard", "score")
     layout = SearchLayout(shard_rows=(900, 900), block_queries=20)
     found = top_k_search(rows, rows.where("vec_id % 50 = 0"), 7, layout)

@@ -26,7 +26,7 @@ def targets_by_resharing(sizes):
     weights, full = {name: 1 + at % 3 for at, name in enumerate(names)}, {}
     while True:
         level = (sum(sizes.values()) - sum(full.values())) / sum(weights.values())
-        over = {name: 3 * sizes[name] for name in weights if weights[name] * level > 3 * sizes[name]}
+        over = {name: 3 * sizes[name] for name, w in weights.items() if w * level > 3 * sizes[name]}
         if not over:
             return full | {name: weight * level for name, weight in weights.items()}
         full |= over

@@ -8,12 +8,13 @@ from tests.frames import frame
 from tests.llm.corpora import DOCUMENTS, prose, records, with_clashing_columns, write_folder
 
 ITEMS = "item_id long, text string"
+SOURCES = ("web", "web", "web", "books", None)
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     question, long = prose(1000, 25), prose(1001, 20_000)
     clean = [
-        (n, prose(n, 150, lang), lang if n % 9 else None, ("web", "web", "web", "books", None)[n % 5])
+        (n, prose(n, 150, lang), lang if n % 9 else None, SOURCES[n % 5])
         for n, lang in enumerate(["aa", "bb"] * 60)
     ]
     planted = [

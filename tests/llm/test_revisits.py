@@ -38,7 +38,7 @@ def parsed(spark, *archives):
 def test_spellings_of_one_address_agree(spark):
     cases = {
         "HTTP://User@Host.Test:80": "http://host.test/",
-        "https://host.test:443/A/b?z=1&utm_source=x&a=2&a=1#top": "https://host.test/A/b?a=2&a=1&z=1",
+        "https://h.test:443/A/b?z=1&utm_source=x&a=2&a=1#top": "https://h.test/A/b?a=2&a=1&z=1",
         "https://host.test:80/?gclid=1&": "https://host.test:80/",
         "dns:host.test": None,
         None: None,
@@ -51,7 +51,8 @@ def test_files_are_framed_by_length_and_damage_is_reported(spark, tmp_path):
     first = response("a", "http://h/", 1, ["X-Long: one", "\ttwo", "Link: <a:b>"], tricky)
     last = record("resource", "b", None, None, b"plain")
     (tmp_path / "one.warc.gz").write_bytes(gzip.compress(first) + gzip.compress(last) + b"\x1f\x8b")
-    (tmp_path / "two.warc").write_bytes(b"junk\nmore\n" + last + b"WARC/1.1\r\n\r\nx\n" + first[:-20])
+    damaged = b"junk\nmore\n" + last + b"WARC/1.1\r\n\r\nx\n" + first[:-20]
+    (tmp_path / "two.warc").write_bytes(damaged)
     found = read_warc(spark, str(tmp_path))
     assert tuples(found, "record_id", "damage") == [
         ("a", "cut short"),
@@ -64,12 +65,13 @@ def test_files_are_framed_by_length_and_damage_is_reported(spark, tmp_path):
     ]
     (whole,) = records(found.where("record_id = 'a' AND damage IS NULL"))
     assert (whole["status"], whole["target_uri"], whole["payload"]) == (200, "http://h/", tricky)
-    assert [[*pair.values()] for pair in whole["headers"]] == [["x-long", "one two"], ["link", "<a:b>"]]
+    assert [[*h.values()] for h in whole["headers"]] == [["x-long", "one two"], ["link", "<a:b>"]]
 
 
 def test_validators_decide_and_only_permitted_headers_merge(spark):
     url, body = "http://h/p", b"x" * 3_000_000
     stored = ['ETag: "1"', "Last-Modified: Monday", "Content-Length: 9", "Vary: a", "Vary: b"]
+    fresh = ['etag: W/"1"', "Content-Length: 0", "VARY: c"]
     archive = [
         response("old", url, 10, stored, b"loses the tie"),
         *[response("original", url, 10, stored, body)] * 2,
@@ -77,7 +79,7 @@ def test_validators_decide_and_only_permitted_headers_merge(spark):
         response("partial", url, 12, fields=["WARC-Truncated: length"]),
         response("undated", url, None),
         response("nowhere", None, 1),
-        *[revisit("weak", "HTTP://H:80/p#x", 20, ['etag: W/"1"', "Content-Length: 0", "VARY: c"])] * 2,
+        *[revisit("weak", "HTTP://H:80/p#x", 20, fresh)] * 2,
         revisit("other tag", url, 20, ['ETag: "2"', "Last-Modified: Monday"]),
         revisit("other date", url, 20, ["Last-Modified: Friday"]),
         response("plain 304", url, 20, ["Last-Modified: Monday"], status=304),

@@ -42,13 +42,15 @@ def assert_follows_rules(found, pages):
         ]
         learned = "block" if row["purity"] >= 0.8 else "allow"
         _, rule, verdict = max(fitting, default=(0, None, learned))
-        assert (row["host"], row["path"], row["rule"], row["verdict"]) == (host, path, rule, verdict)
+        assert (row["host"], row["path"]) == (host, path)
+        assert (row["rule"], row["verdict"]) == (rule, verdict)
 
 
 def test_rules_on_awkward_urls(spark, tmp_path):
     pages = dict(enumerate(AWKWARD_URLS))
     rows = [(*page, None) for page in pages.items()]
-    folder = write_folder(tmp_path, pages=frame(spark, rows, "page_id long, url string, html string"))
+    table = frame(spark, rows, "page_id long, url string, html string")
+    folder = write_folder(tmp_path, pages=table)
     assert_follows_rules(records(url_verdicts(spark, folder)), pages)
 
 
