@@ -84,7 +84,8 @@ def topic_health(messages: DataFrame) -> DataFrame:
         "sound": F.count_if(reason.isNull()),
     }
     # One scan yields both a row per day, with its measures, and a row per distinct sound payload.
-    both = checked.groupingSets([["topic", "day"], ["topic", "digest"]], "topic", "day", "digest").agg(
+    groups = [["topic", "day"], ["topic", "digest"]]
+    both = checked.groupingSets(groups, "topic", "day", "digest").agg(
         (F.grouping("day") == 0).alias("is_day"),
         F.min_by(day, "msg_offset").alias("arrival_day"),
         *(measure.alias(name) for name, measure in measures.items()),
@@ -93,7 +94,8 @@ def topic_health(messages: DataFrame) -> DataFrame:
         *(sum_or_zero(F.when(F.col("is_day"), F.col(name))).alias(name) for name in measures),
         F.count("digest").alias("originals"),
     )
-    return daily.withColumn("repeats", F.col("sound") - F.col("originals")).drop("sound", "originals")
+    repeats = F.col("sound") - F.col("originals")
+    return daily.withColumn("repeats", repeats).drop("sound", "originals")
 
 
 def _series_with_copies(rows: DataFrame, key: str, order: str) -> Series:

@@ -107,7 +107,7 @@ def find_cuts(
     for key in keys:
         filled = filled.where(first[key].eqNullSafe(last[key]))
     if lookback:
-        # Rows that tie with the start of the stretch may lie in an earlier slice, and cannot be lent.
+        # Rows that tie with the stretch's start may lie in an earlier slice, and cannot be lent.
         filled = filled.where(first < F.col("lent"))
     filled = filled.withColumn("key_hash", _key_hash([last[key] for key in keys]))
     if keys:

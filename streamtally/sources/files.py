@@ -20,12 +20,14 @@ from streamtally.operators.file_records import (
 from streamtally.operators.messages import rejected
 from streamtally.operators.rules import RULE_COLUMNS
 from streamtally.operators.sequences import assign_sequence
-from streamtally.session import stage
 from streamtally.sources.locations import Location
 
 # A table with one row per file, or the path of a file or folder.
 FileSource = DataFrame | str
 
+# The most that one Spark value can hold.
+MAX_FILE_BYTES = 2**31 - 1024
+
 # The names of files and folders that Spark's readers pass over.
 _HIDDEN = re.compile(r"/(_[^/=]*|\.[^/]*)(/|$)")
 _LISTING = pa.schema({"file_id": pa.int64(), "file_path": pa.string(), "unread": pa.string()})
@@ -36,9 +38,9 @@ def read_files(spark: SparkSession, source: FileSource, extension: str = "") ->
 
     A table of files is returned as it is. Of a folder, every file at any depth gets a row. Those
     that end in ``extension``, in any case, are numbered in path order. A file that is not read has
-    no text, and ``unread`` tells why: ``other_extension``, or a ``hidden_name`` that Spark will not
-    open. Files are read in parallel, each one whole: neither a JSON array nor CSV with quoted line
-    breaks can be split.
+    no text, and ``unread`` tells why: ``other_extension``, a ``hidden_name`` that Spark will not
+    open, or ``too_large``. Files are read in parallel, each one whole: neither a JSON array nor CSV
+    with quoted line breaks can be split.
     """
     if isinstance(source, DataFrame):
         return source
@@ -55,7 +57,12 @@ def read_files(spark: SparkSession, source: FileSource, extension: str = "") ->
             listing.append((None, path, "other_extension"))
     rows = [dict(zip(_LISTING.names, entry, strict=True)) for entry in listing]
     files = spark.createDataFrame(pa.Table.from_pylist(rows, _LISTING))
-    return files.join(contents, "file_path", "left").select("file_id", *contents.columns, "unread")
+    fits = F.col("length") <= MAX_FILE_BYTES
+    sized = files.join(contents.select("file_path", "length"), "file_path", "left")
+    unread = F.coalesce("unread", F.when(~fits, "too_large"))
+    left_out = sized.where(~fits.eqNullSafe(True)).withColumn("unread", unread)
+    every_file = files.join(contents.where(fits), "file_path").unionByName(left_out, True)
+    return every_file.select("file_id", "file_path", "modified_at", "file_text", "unread")
 
 
 def scan_csv(
@@ -124,4 +131,5 @@ def _load(source: Location, pattern: str = "*") -> DataFrame:
         F.col("path").alias("file_path"),
         in_utc("modificationTime").alias("modified_at"),
         F.col("content").cast("string").alias("file_text"),
+        "length",
     )

@@ -50,7 +50,8 @@ class Location:
         """The sorted full names of this file or of all files below this folder, hidden ones too."""
         listing = self._files.listFiles(self._hadoop_path, True)
         found = self._hadoop("util.functional.RemoteIterators").toList(listing).toArray()
-        entries = self.spark.sparkContext._gateway.new_array(self._hadoop("fs.FileStatus"), len(found))
+        gateway = self.spark.sparkContext._gateway
+        entries = gateway.new_array(self._hadoop("fs.FileStatus"), len(found))
         self.spark._jvm.System.arraycopy(found, 0, entries, 0, len(found))
         return sorted(self._paths_of(entries))
 

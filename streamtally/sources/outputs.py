@@ -141,7 +141,7 @@ class KeyedTable(OutputTable):
             return super().read().limit(0)
         rows = self._scan(versions)
         if matching is not None:
-            buckets = [str(bucket) for (bucket,) in matching.select(self._bucket).distinct().collect()]
+            buckets = [str(row[0]) for row in matching.select(self._bucket).distinct().collect()]
             rows = rows.where(f"_bucket IN ({', '.join(buckets) or 'NULL'})")
             rows = join_on_keys(rows, matching.select(*self.lookup).distinct(), self.lookup, "semi")
         if len(versions) > 1:
@@ -155,7 +155,7 @@ class KeyedTable(OutputTable):
     def upsert(
         self, rows: DataFrame, version: int, note: str = "", removes: Column | bool = False
     ) -> None:
-        """Replace the rows of known keys and insert new ones. A row that ``removes`` ends its key."""
+        """Replace the rows of known keys and add new ones. A row that ``removes`` ends its key."""
         previous, since = self._live_versions(), version
         rows = rows.select(*self.schema.names, F.lit(removes).alias("_removed"))
         if len(previous) >= MAX_LIVE_VERSIONS:

@@ -122,7 +122,8 @@ class Segments:
 
     def _commit(self, added: list[dict]) -> None:
         listed = self._files + added if self._is_compact() else added
-        self._list.add_text(self._entry_name(), "\n".join([_LIST_VERSION, *map(json.dumps, listed)]))
+        lines = [_LIST_VERSION, *map(json.dumps, listed)]
+        self._list.add_text(self._entry_name(), "\n".join(lines))
         if self._is_compact():
             self._compacted_here.append(self._list / self._entry_name())
             # Readers need only the newest compact entry, but may still be opening the one before.

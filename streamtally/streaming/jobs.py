@@ -76,7 +76,9 @@ class ConsumerGroup:
 class StreamJob:
     """The streaming queries of one job, and the tables that they write."""
 
-    def __init__(self, home: Location, follow: bool, logs: Sequence[tuple[Topic, str]] = ()) -> None:
+    def __init__(
+        self, home: Location, follow: bool, logs: Sequence[tuple[Topic, str]] = ()
+    ) -> None:
         self.home = home
         self.follow = follow
         self.queries: list[StreamingQuery] = []

@@ -27,8 +27,8 @@ def rows_of(frame):
 def assert_rows(frame, expected):
     """The frame holds exactly these rows.
 
-    JSON is compared by exact value, any idle phrase equals any other, and a last column that is a long
-    floating-point sum may differ in its last digits.
+    JSON is compared by exact value, any idle phrase equals any other, and a last column that is a
+    long floating-point sum may differ in its last digits.
     """
     names = frame.schema.names
     actual, expected = (

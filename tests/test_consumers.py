@@ -112,7 +112,7 @@ def test_each_group_keeps_its_own_progress(topic, group):
     padded = FolderTopic(topic.spark, f" {topic.name}\t"), ConsumerGroup(" first ", group.folder)
     resumed = count_messages(*padded).wait()
     assert_rows(resumed.read("counts"), counts)
-    assert sum(batch.numInputRows for query in resumed.queries for batch in query.recentProgress) == 2
+    assert sum(batch.numInputRows for q in resumed.queries for batch in q.recentProgress) == 2
     newcomer = count_messages(topic, ConsumerGroup("second", group.folder)).wait()
     assert_rows(newcomer.read("counts"), counts)
 
@@ -231,7 +231,8 @@ def test_every_message_is_either_used_or_quarantined(spark, awkward_data, topic,
         ),
     ]
     for name, start, used, offset_at in cases:
-        quarantine = start(RecordedTopic(spark, awkward_data, name)).wait().read("quarantine")
+        recording = RecordedTopic(spark, awkward_data, name, ordered=False)
+        quarantine = start(recording).wait().read("quarantine")
         offsets = {row[offset_at] for row in used}
         unused = [message for message in getattr(db, name) if message.msg_offset not in offsets]
         assert_rows(quarantine.where(F.col("reason") != "").drop("reason"), unused)

@@ -67,7 +67,7 @@ def test_a_resumed_consumer_gets_every_new_row(after_three_starts, awkward_data,
 
 def test_a_file_that_was_rewritten_is_noticed(spark, awkward_data, tmp_path):
     def start():
-        stream_table(spark, str(tmp_path), "posts", order=["post_id"], sorted_copy=f"{tmp_path}/copy")
+        stream_table(spark, str(tmp_path), "posts", ["*"], ["post_id"], f"{tmp_path}/copy")
 
     path = add_third(awkward_data, tmp_path, "posts", 0)
     start()

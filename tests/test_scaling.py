@@ -102,7 +102,8 @@ def test_stall_detection_filters_in_the_scan_and_shuffles_once(explain):
 
 def test_a_large_k_is_cut_before_the_shuffle_too(explain):
     def job(spark, _):
-        return first_places(spark.range(9).withColumn("key", F.hash("id")), [F.asc("id")], 1500, ["key"])
+        rows = spark.range(9).withColumn("key", F.hash("id"))
+        return first_places(rows, [F.asc("id")], 1500, ["key"])
 
     assert re.search(r"WindowGroupLimit .* 1500, Partial", explain(job))
 

@@ -72,8 +72,8 @@ def test_trailing_windows(skewed, lookback):
 def test_long_ties_give_the_same_trailing_windows_at_every_size(spark, configure, max_uncut_rows):
     configure(MAX_UNCUT_ROWS, max_uncut_rows)
     at = F.when(F.col("id") % 1000 < 997, F.floor(F.col("id") / 1000) * 1000).otherwise(F.col("id"))
-    rows = spark.range(N_ROWS).select(F.when(F.col("id") < 4000, at).otherwise(F.col("id")).alias("at"))
-    values = sorted(value for (value,) in rows_of(rows))
+    rows = spark.range(N_ROWS).withColumn("at", F.when(at < 4000, at).otherwise(F.col("id")))
+    values = sorted(value for _, value in rows_of(rows))
     found = stalls.rolling_range(rows, [], ["at"], "at", 5).select("at", "n_readings", "lowest")
     assert_rows(found, [(v, min(n + 1, 5), values[max(n - 4, 0)]) for n, v in enumerate(values)])
 

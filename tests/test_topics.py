@@ -113,7 +113,7 @@ def test_kafka_is_read_from_the_start_in_bounded_batches(spark):
 
 
 def as_delivered(records):
-    return records.selectExpr("*", "3 AS partition", "4 AS offset", "timestamp_seconds(0) AS timestamp")
+    return records.selectExpr("*", "3 partition", "4 offset", "timestamp_seconds(0) timestamp")
 
 
 def test_keys_and_headers_survive_the_layout_of_kafka_records(spark):
