@@ -7,6 +7,7 @@ over a whole table and reports on every row, with long outputs reduced to checks
 
 from __future__ import annotations
 
+import logging
 import os
 from pathlib import Path
 
@@ -41,21 +42,27 @@ URL_RULES = (
 # Words that label a page as gambling, drug, adult or other spam.
 SPAM_TERMS = ("adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra")
 
+logger = logging.getLogger(__name__)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One table of the folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def export_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write token files to the shared folder, and report on each document that they hold.
+def export_tokens(
+    docs: DataFrame, path: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write token files, and report on each document that they hold.
 
-    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
+    ``path`` defaults to a new place in the shared folder, and the tokenizer's folder to the
+    environment variable ``TOKENIZER_DIR``.
     """
     spark, folder = docs.sparkSession, Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
-    path = scratch_path(spark, "tokens")
+    path = path or scratch_path(spark, "tokens")
     tokenizer = TokenizerSpec.from_file(folder / TOKENIZER_FILE, by_word=True)
     write_tokens(docs, path, tokenizer, END_OF_DOCUMENT)
+    logger.info("The token files are in %s.", path)
     return read_tokens(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
@@ -69,7 +76,6 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
-        "longest_match",
     )
 
 
@@ -106,9 +112,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_search(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
 
 
-def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_tokens(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Where each document lies in the token files, and a checksum of the ids read back."""
-    return export_tokens(read_corpus_table(spark, data_dir))
+    return export_tokens(read_corpus_table(spark, data_dir), path)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,12 +125,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(docs).select("doc_id", "n_words", "n_removed", checksum)
 
 
-def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_shards(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Each document's place in 24 written shards, and the shard it would have among 25."""
     topology = Topology.even(regions=2, racks=3, shards=4)
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
     content = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    return write_shards(docs, scratch_path(spark, "shards"), topology).select(
+    return write_shards(docs, path or scratch_path(spark, "shards"), topology).select(
         "doc_id",
         (F.length(content).cast("long") + 8).alias("size"),
         F.crc32(content).alias("text_crc32"),
