@@ -2,10 +2,14 @@
 
 Each stage takes all that the one before it kept. All but the last return the columns of the
 documents; the last returns one row per document in the token files.
+
+    spark-submit corpus_pipeline.py TABLES TOKENS
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,10 @@ from streamtally.llm.language import LanguageIdentifier
 from streamtally.llm.mixing import cycled_weights, mix_sources
 from streamtally.llm.plans import SOURCE_WEIGHTS, export_tokens, read_corpus_table
 from streamtally.llm.simhash import SimHashRule, drop_near_duplicates
-from streamtally.session import stage
+from streamtally.session import get_session, stage
+
+# The setting that names a new folder for the token files. Unset, they go to the shared folder.
+TOKEN_FOLDER = "spark.streamtally.tokenFolder"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +51,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row's token ids, repeats included, and report what the files hold."""
-    return export_tokens(docs)
+    return export_tokens(docs, spark.conf.get(TOKEN_FOLDER, None))
 
 
 STAGES = [
@@ -62,3 +69,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token files.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("tokens", help="a new folder for the token files")
+    args = parser.parse_args()
+    written = run(get_session(settings={TOKEN_FOLDER: args.tokens}), args.tables)
+    n_docs, n_tokens = written.agg(F.count("*"), F.sum("n_tokens")).first()
+    print(f"Wrote {n_tokens or 0} tokens of {n_docs} documents to {args.tokens}.")
+
+
+if __name__ == "__main__":
+    main()
