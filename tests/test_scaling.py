@@ -102,7 +102,7 @@ def test_stall_detection_filters_in_the_scan_and_shuffles_once(explain):
 
 def test_a_large_k_is_cut_before_the_shuffle_too(explain):
     def job(spark, _):
-        rows = spark.range(9).withColumn("key", F.hash("id"))
+        rows = spark.range(9000).withColumn("key", F.hash("id"))
         return first_places(rows, [F.asc("id")], 1500, ["key"])
 
     assert re.search(r"WindowGroupLimit .* 1500, Partial", explain(job))
