@@ -109,7 +109,8 @@ def _hold(lists: DataFrame, stop: Column, stride: int, k: int) -> DataFrame:
         tick, until = F.get("steps", at)["tick"], F.coalesce(F.get("steps", at + 1)["tick"], stop)
         return F.struct(tick.alias("tick"), until.alias("until"), state.alias("state"))
 
-    spans = lists.select(F.inline(F.transform(_scan(F.col("steps")["state"], k), span)))
+    merged = _scan(F.col("steps")["state"], k)
+    spans = lists.where(F.size("steps") > 0).select(F.inline(F.transform(merged, span)))
     held = F.sequence("tick", F.col("until") - 1, F.lit(stride))
     return spans.where(F.col("tick") < F.col("until")).select(
         F.explode(held).alias("tick"), "state"
