@@ -87,11 +87,13 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HE
         "is_full",
         F.when(is_full, F.col("capture")).alias("capture"),
         F.when(~is_full, F.struct("record_id", "target_uri", "headers")).alias("revisit"),
+        # Lets even a flood of captures with one URL and time be cut into slices.
+        F.monotonically_increasing_id().alias("row_no"),
     )
     timeline = stage(timeline, "captures")
     # At equal times revisits sort first, so they see only strictly earlier responses.
     latest = Running.max(F.when(F.col("url").isNotNull(), F.col("capture")))
-    series = Series.of(timeline, ["url"], ["captured_at", "is_full"])
+    series = Series.of(timeline, ["url"], ["captured_at", "is_full", "row_no"])
     revisits = series.with_running({"latest": latest}).to_frame().where(~is_full)
 
     originals = records.where(is_full).select("capture", "headers", "payload")
