@@ -59,6 +59,21 @@ class SuffixAutomaton:
             np.array(graph.first_text, np.int32),
         )
 
+    def __getstate__(self) -> dict:
+        """Keep differences, split into byte planes, which compress to about a quarter."""
+        planes = {
+            name: np.diff(values, prepend=0).astype("<i4").view(np.uint8).reshape(-1, 4).T.copy()
+            for name, values in vars(self).items()
+            if name != "vocabulary"
+        }
+        return {"words": self.vocabulary.view(pa.large_binary()).to_pylist(), "planes": planes}
+
+    def __setstate__(self, state: dict) -> None:
+        vocabulary = pa.array(state["words"], pa.large_binary()).view(pa.large_string())
+        vars(self)["vocabulary"] = vocabulary
+        for name, planes in state["planes"].items():
+            vars(self)[name] = np.cumsum(planes.T.ravel().view("<i4"), dtype=np.int32)
+
     def match(self, words: Words, min_length: int = 1) -> tuple[np.ndarray, np.ndarray]:
         """Matching statistics: the state and length of the longest match that ends at each word.
 
@@ -78,8 +93,8 @@ class SuffixAutomaton:
         return roots(np.where(self.longest[self.link] >= length, self.link, itself))
 
     def _stream(self, symbols: list[int]) -> tuple[list[int], list[int]]:
-        bounds, labels, targets = self.edge_bounds.data, self.edge_symbols.data, self.edge_targets.data
-        link, longest = self.link.data, self.longest.data
+        bounds, labels = self.edge_bounds.data, self.edge_symbols.data
+        targets, link, longest = self.edge_targets.data, self.link.data, self.longest.data
         states, lengths = [], []
         state = length = 0
         for symbol in symbols:
@@ -117,7 +132,7 @@ class _Graph:
         return state
 
     def _exact_successor(self, state: int, symbol: int) -> int:
-        """The state whose longest stretch is that of ``state`` plus ``symbol``, split off if new."""
+        """The state whose longest stretch is that of ``state`` plus ``symbol``, made if new."""
         target, length = self.edges[state][symbol], self.longest[state] + 1
         if self.longest[target] == length:
             return target

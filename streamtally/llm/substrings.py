@@ -6,20 +6,22 @@ Maximal spans of matches that reach the length threshold, a *window*, are remove
 
 The whole corpus as its own reference would take quadratic work, so hashes first narrow down what
 the automata must see. They remove nothing themselves; only an automaton's match of the actual
-words does.
+words does, so a collision of 64-bit hashes could at worst leave a window in place.
 
 1. Equal windows have the same *anchor*, the lowest hash among their shorter word runs (Schleimer
    et al., "Winnowing", 2003). Windows whose anchor is in no other document are left alone. The
    others form *passages*, and equal passages are handled once.
-2. The reference is those passages that are the first to hold a window that seems to recur.
+2. The reference is those passages that others may repeat. Of two passages with one anchor, that is
+   the earlier. Where more share an anchor, it is the first holder of each window's hash.
 3. A few automata are broadcast to all executors. If there are many, each is sent only to the tasks
-   that stream passages with one of its windows, and none passes through the Spark driver.
+   that stream passages which may repeat it, and none is collected.
 """
 
 from __future__ import annotations
 
 import functools
 import pickle
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,10 +30,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.columns import digest, named
-from streamtally.llm.arrays import hash_pair, ranges, row_of, row_sums, sliding
+from streamtally.llm.arrays import bounds_of, hash_pair, ranges, row_sums, sliding
 from streamtally.llm.automaton import SuffixAutomaton
 from streamtally.llm.frames import broadcast_if_small, pack, unpack, with_bounded_shards
-from streamtally.llm.tasks import flat_map, with_computed
+from streamtally.llm.tasks import flat_map, slices, with_computed
 from streamtally.llm.words import AS_WRITTEN, SPANS, Words
 from streamtally.operators.joins import join_on_keys
 from streamtally.session import parallelism, stage
@@ -56,7 +58,7 @@ class RepeatRule:
     window: int = 50
     shard_words: int = 128 * 1024
     broadcast_shards: int = 4
-    lane_words: int = 256 * 1024
+    lane_words: int = 2 * 1024 * 1024
 
     def __post_init__(self) -> None:
         if self.window < 1:
@@ -131,20 +133,13 @@ def _distinct_passages(occurrences: DataFrame) -> DataFrame:
 
 def _match_reference(passages: DataFrame, rule: RepeatRule) -> DataFrame:
     """The spans of each passage that the reference holds, with the earliest document that does."""
-    holders = (
-        _windows(passages, rule.window, "passage", "owner", "last_holder")
-        .groupBy("hash")
-        .agg(
-            F.min_by("passage", "owner").alias("source"),
-            (F.min("owner") < F.max("last_holder")).alias("recurs"),
-        )
-    )
-    sources = stage(holders.where("recurs").drop("recurs"), "first-holders")
-    chosen = sources.select(F.col("source").alias("passage")).distinct()
-    sizes = stage(passages.select("passage", "n_words").join(chosen, "passage"), "reference")
-    shards = stage(with_bounded_shards(sizes, ["passage"], "n_words", rule.shard_words), "shards")
+    links = stage(_possible_sources(passages, rule.window), "sources")
+    sizes = passages.select("passage", "n_words")
+    reference = stage(sizes.join(links.select(F.col("source").alias("passage")), "passage", "semi"))
+    shards = with_bounded_shards(reference, ["passage"], "n_words", rule.shard_words)
+    shards = stage(shards.drop("n_words"), "shards")
     automata = (
-        passages.join(shards.drop("n_words"), "passage")
+        passages.join(broadcast_if_small(shards, 32), "passage")
         .select("shard", "owner", "text")
         .repartition(parallelism(passages.sparkSession), "shard")
         .groupBy("shard")
@@ -152,35 +147,47 @@ def _match_reference(passages: DataFrame, rule: RepeatRule) -> DataFrame:
     )
     if shards.where(F.col("shard") >= rule.broadcast_shards).isEmpty():
         return _stream_through_all(passages, automata)
+    routes = links.join(shards.withColumnRenamed("passage", "source"), "source").drop("source")
+    routes = stage(routes.join(sizes, "passage").distinct(), "routes")
+    return _stream_routed(passages, automata, routes, rule.lane_words)
 
-    wanted = _windows(passages, rule.window, "passage").join(sources, "hash")
-    placed = shards.select(F.col("passage").alias("source"), "shard")
-    routes = wanted.select("passage", "source").distinct().join(placed, "source")
-    return _stream_routed(passages, automata, routes.drop("source").distinct(), rule.lane_words)
 
+def _possible_sources(passages: DataFrame, window: int) -> DataFrame:
+    """Link each ``passage`` to every ``source`` that may be first to hold one of its windows."""
+    runs = flat_map(
+        passages.select("text", "passage", "owner"),
+        functools.partial(_anchored_windows, window),
+        "anchor long, passage long, owner long, hashes array<long>",
+    )
+    runs = stage(runs, "windows")
+    earliest, recurs = F.min_by("passage", "owner").alias("source"), F.min("owner") < F.max("owner")
+    anchors = runs.groupBy("anchor").agg(
+        F.max_by("passage", "owner").alias("passage"),
+        earliest,
+        recurs.alias("recurs"),
+        (F.count("*") > 2).alias("is_crowded"),
+    )
+    anchors = stage(anchors.where("recurs"), "shared-anchors")
 
-def _windows(passages: DataFrame, window: int, *carried: str) -> DataFrame:
-    """The ``hash`` of every window, with the ``carried`` columns of its passage."""
+    crowded = broadcast_if_small(anchors.where("is_crowded").select("anchor"), 32)
+    windows = runs.join(crowded, "anchor", "semi").withColumn("hash", F.explode("hashes"))
+    holders = windows.groupBy("hash").agg(earliest, recurs.alias("recurs")).where("recurs")
+    repeats = join_on_keys(windows, holders, ["hash"]).where(F.col("passage") != F.col("source"))
 
-    def hash_windows(texts: pa.Array, *columns: pa.Array) -> tuple:
-        words = Words(texts, AS_WRITTEN)
-        starts = words.window_starts(window)
-        rows = row_of(words.bounds, starts)
-        hashes = sliding(words.hashes(), window, hash_pair)[starts]
-        return hashes.view(np.int64), *(values.take(rows) for values in columns)
-
-    schema = ", ".join(f"{name} long" for name in ("hash", *carried))
-    return flat_map(passages.select("text", *carried), hash_windows, schema)
+    pairs = anchors.where(~F.col("is_crowded"))
+    copied = passages.where("owner < last_holder").withColumn("source", F.col("passage"))
+    links = (rows.select("passage", "source") for rows in (repeats, pairs, copied))
+    return functools.reduce(DataFrame.union, links).distinct()
 
 
 def _stream_through_all(passages: DataFrame, automata: DataFrame) -> DataFrame:
-    shards = [pickle.loads(row.automaton) for row in automata.collect()]
+    shards = [_Shard.load(row.automaton) for row in automata.collect()]
     shared = passages.sparkSession.sparkContext.broadcast(shards)
 
     def stream(texts: pa.Array, numbers: pa.Array) -> np.ndarray:
         words = Words(texts, AS_WRITTEN)
         found = [shard.match(words, numbers.to_numpy()) for shard in shared.value]
-        return np.concatenate([np.zeros((4, 0), np.int64), *found], axis=1)
+        return np.hstack([np.zeros((4, 0), np.int64), *found])
 
     return flat_map(passages.select("text", "passage"), stream, _MATCHES)
 
@@ -189,19 +196,18 @@ def _stream_routed(
     passages: DataFrame, automata: DataFrame, routes: DataFrame, lane_words: int
 ) -> DataFrame:
     """Deal the passages routed to a shard into lanes, and copy its automaton to each lane."""
-    routes = stage(routes.join(passages.select("passage", "n_words"), "passage"), "routes")
     lanes = routes.groupBy("shard").agg(F.ceil(F.sum("n_words") / lane_words).alias("lanes"))
     lanes = broadcast_if_small(lanes, 32)
     lane = F.pmod(F.xxhash64("passage"), "lanes").alias("lane")
-    routed = routes.join(lanes, "shard").join(passages, "passage")
+    routed = passages.join(broadcast_if_small(routes, 48), "passage").join(lanes, "shard")
     every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
     copies = automata.join(lanes, "shard").select("shard", every_lane, "automaton")
 
     def stream(rows: pa.Table, copy: pa.Table) -> pa.Table:
-        shard = pickle.loads(copy["automaton"][0].as_buffer())
-        words = Words(rows["text"].combine_chunks(), AS_WRITTEN)
-        found = shard.match(words, rows["passage"].to_numpy())
-        return pa.table(list(found), ["passage", "first", "end", "earliest"])
+        shard = _Shard.load(copy["automaton"][0].as_py())
+        parts = slices([rows[name].combine_chunks() for name in ("text", "passage")])
+        found = [shard.match(Words(texts, AS_WRITTEN), ids.to_numpy()) for texts, ids in parts]
+        return pa.table(list(np.hstack(found)), ["passage", "first", "end", "earliest"])
 
     by_lane = routed.select("shard", lane, "passage", "text").groupBy("shard", "lane")
     return by_lane.cogroup(copies.groupBy("shard", "lane")).applyInArrow(stream, _MATCHES)
@@ -220,7 +226,11 @@ class _Shard:
         rows = rows.sort_by("owner")
         automaton = SuffixAutomaton.of(Words(rows["text"].combine_chunks(), AS_WRITTEN))
         built = pickle.dumps(cls(automaton, rows["owner"].to_numpy(), window))
-        return pa.table({"shard": rows["shard"][:1], "automaton": [built]})
+        return pa.table({"shard": rows["shard"][:1], "automaton": [zlib.compress(built, 1)]})
+
+    @staticmethod
+    def load(built: bytes) -> _Shard:
+        return pickle.loads(zlib.decompress(built))
 
     def match(self, words: Words, passages: np.ndarray) -> np.ndarray:
         """The columns of ``_MATCHES``: runs of matched windows with the same earliest holder."""
@@ -233,7 +243,7 @@ class _Shard:
 
 
 def _runs(words: Words, starts: np.ndarray, values: np.ndarray, window: int) -> tuple:
-    """Merge neighbouring windows of equal value: the value, text, first word and end of each run."""
+    """Merge neighbouring windows of equal value: each run's value, text, first word and end."""
     rows, places = words.locate(starts)
     begins = np.ones(len(starts), bool)
     begins[1:] = (np.diff(places) != 1) | (rows[1:] != rows[:-1]) | (values[1:] != values[:-1])
@@ -242,12 +252,26 @@ def _runs(words: Words, starts: np.ndarray, values: np.ndarray, window: int) ->
     return values[firsts], rows[firsts], places[firsts], places[firsts] + n_windows + window - 1
 
 
-def _anchors(window: int, texts: pa.Array, docs: pa.Array) -> tuple:
-    words, width = Words(texts, AS_WRITTEN), max(1, round(window * ANCHOR_SHARE))
-    lowest = sliding(sliding(words.hashes(), width, hash_pair), window - width + 1, np.minimum)
+def _anchor_runs(words: Words, hashes: np.ndarray, window: int) -> tuple:
+    width = max(1, round(window * ANCHOR_SHARE))
+    lowest = sliding(sliding(hashes, width, hash_pair), window - width + 1, np.minimum)
     starts = words.window_starts(window)
-    anchors, rows, first, end = _runs(words, starts, lowest[starts], window)
-    return anchors.view(np.int64), docs.take(rows), first, end
+    return _runs(words, starts, lowest[starts].view(np.int64), window)
+
+
+def _anchors(window: int, texts: pa.Array, docs: pa.Array) -> tuple:
+    words = Words(texts, AS_WRITTEN)
+    anchors, rows, first, end = _anchor_runs(words, words.hashes(), window)
+    return anchors, docs.take(rows), first, end
+
+
+def _anchored_windows(window: int, texts: pa.Array, passages: pa.Array, owners: pa.Array) -> tuple:
+    words = Words(texts, AS_WRITTEN)
+    hashes = words.hashes()
+    anchors, rows, first, end = _anchor_runs(words, hashes, window)
+    windows = sliding(hashes, window, hash_pair)[words.window_starts(window)].view(np.int64)
+    lists = pa.LargeListArray.from_arrays(bounds_of(end - first - window + 1), windows)
+    return anchors, passages.take(rows), owners.take(rows), lists
 
 
 def _passages(
