@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from streamtally.llm.arrays import bounds_of, ranges, row_sums
@@ -36,7 +37,8 @@ class TokenizerSpec:
         """Read the file. The executors get its content and need no copy of their own."""
         definition = Path(path).read_text(encoding="utf-8")
         if by_word:
-            encode = functools.partial(Tokenizer.from_str(definition).encode, add_special_tokens=False)
+            tokenizer = Tokenizer.from_str(definition)
+            encode = functools.partial(tokenizer.encode, add_special_tokens=False)
             if encode(_PROBE).ids != encode(_PROBE.split(), is_pretokenized=True).ids:
                 raise ValueError(f"{path} does not encode each word by itself.")
         return cls(definition, by_word)
@@ -63,22 +65,49 @@ class _WordEncoder:
         self.tokenizer = tokenizer
         self.words = pa.array([], pa.large_string())
         self.ids, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int32)
+        vocabulary = tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            self.ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, n_known = Words(texts, AS_WRITTEN), len(self.words)
-        coded = pa.concat_arrays([self.words, words.values]).dictionary_encode()
-        new_words = coded.dictionary[n_known:].to_numpy(zero_copy_only=False)
-        learned = map(self._encode_words, itertools.batched(new_words, WORDS_PER_CALL))
-        ids, counts = map(np.concatenate, zip((self.ids, self.counts), *learned, strict=True))
-        bounds, n_kept = bounds_of(counts), min(len(counts), MAX_REMEMBERED_WORDS)
-        self.words, self.counts = coded.dictionary[:n_kept], counts[:n_kept]
-        self.ids = ids[: bounds[n_kept]]
-
-        entries = coded.indices[n_known:].to_numpy()
-        counts = counts[entries]
-        return ids[ranges(bounds[entries], counts)], row_sums(counts, words.bounds)
-
-    def _encode_words(self, words: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+        words = Words(texts, AS_WRITTEN)
+        coded = words.values.dictionary_encode()
+        entries = self._learn(coded.dictionary)[coded.indices.to_numpy()]
+        bounds, counts = bounds_of(self.counts), self.counts[entries]
+        ids = self.ids[ranges(bounds[entries], counts)]
+
+        n_kept = min(len(self.words), MAX_REMEMBERED_WORDS)
+        self.words, self.counts = self.words[:n_kept], self.counts[:n_kept]
+        self.ids = self.ids[: bounds[n_kept]]
+        return ids, row_sums(counts, words.bounds)
+
+    def _learn(self, distinct: pa.Array) -> np.ndarray:
+        """Add the words that are new, and return where each of the ``distinct`` ones is kept."""
+        places = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+
+        is_plain = pc.utf8_is_alpha(distinct).to_numpy(zero_copy_only=False) & self.ends_word.any()
+        for chosen, encode in (is_plain, self._encode_joined), (~is_plain, self._encode_apart):
+            new = np.flatnonzero(chosen & (entries < 0))
+            entries[new], words = len(self.words) + np.arange(len(new)), distinct.take(new)
+            calls = itertools.batched(words.to_numpy(zero_copy_only=False), WORDS_PER_CALL)
+            learned = zip((self.ids, self.counts), *map(encode, calls), strict=True)
+            self.ids, self.counts = map(np.concatenate, learned)
+            self.words = pa.concat_arrays([self.words, words])
+        return entries
+
+    def _encode_joined(self, words: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+        """The fast way for words of letters only: as one text, parted at the marked word ends."""
+        (encoded,) = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoded.ids, np.uint32)
+        ends = np.flatnonzero(self.ends_word[ids])
+        if len(ends) != len(words):
+            return self._encode_apart(words)
+        return ids, np.diff(ends, prepend=-1).astype(np.int32)
+
+    def _encode_apart(self, words: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
         encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(words))
         return np.array(encoded.ids, np.uint32), counts.astype(np.int32)
