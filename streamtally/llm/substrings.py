@@ -26,7 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.columns import digest, named
@@ -102,9 +102,21 @@ def remove_repeats(
 
 
 def _span_lists(spans: DataFrame, *keys: str) -> DataFrame:
-    """One row of ``spans`` per document, ready to be joined to the texts."""
-    gathered = F.collect_set(F.struct("start", "end")).cast(SPANS).alias("spans")
-    lists = stage(spans.groupBy(*keys).agg(gathered), "spans")
+    """One row of ``spans`` per document, overlapping ones merged, to be joined to the texts."""
+    gathered = F.collect_set(F.struct("start", "end"))
+    edges = spans.groupBy(*keys).agg(
+        F.sort_array(gathered["start"]).alias("starts"), F.sort_array(gathered["end"]).alias("ends")
+    )
+
+    def gap_before(at: Column) -> Column:
+        """With starts and ends sorted apart, a gap lies where a start exceeds the end before it."""
+        return F.coalesce(F.get("starts", at) > F.get("ends", at - 1), F.lit(True))
+
+    merged = F.arrays_zip(
+        F.filter("starts", lambda _, at: gap_before(at)),
+        F.filter("ends", lambda _, at: gap_before(at + 1)),
+    )
+    lists = stage(edges.select(*keys, merged.cast(SPANS).alias("spans")), "spans")
     return broadcast_if_small(lists, 32 * (F.size("spans") + 2))
 
 
