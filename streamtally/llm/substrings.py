@@ -51,7 +51,7 @@ class RepeatRule:
     """A span goes if it has ``window`` words or more. The other values shape only the plan.
 
     A shard holds ``shard_words`` plus one passage at most, and up to ``broadcast_shards`` automata
-    go to all executors. Beyond that, a task streams about ``lane_words`` through one automaton at a
+    go to all executors. Beyond that, a task streams up to ``lane_words`` through one automaton at a
     time, however many documents share its passages.
     """
 
@@ -161,7 +161,7 @@ def _match_reference(passages: DataFrame, rule: RepeatRule) -> DataFrame:
         return _stream_through_all(passages, automata)
     routes = links.join(shards.withColumnRenamed("passage", "source"), "source").drop("source")
     routes = stage(routes.join(sizes, "passage").distinct(), "routes")
-    return _stream_routed(passages, automata, routes, rule.lane_words)
+    return _stream_routed(passages, automata, routes, rule)
 
 
 def _possible_sources(passages: DataFrame, window: int) -> DataFrame:
@@ -205,9 +205,11 @@ def _stream_through_all(passages: DataFrame, automata: DataFrame) -> DataFrame:
 
 
 def _stream_routed(
-    passages: DataFrame, automata: DataFrame, routes: DataFrame, lane_words: int
+    passages: DataFrame, automata: DataFrame, routes: DataFrame, rule: RepeatRule
 ) -> DataFrame:
     """Deal the passages routed to a shard into lanes, and copy its automaton to each lane."""
+    per_task = routes.agg(F.sum("n_words")).first()[0] / parallelism(routes.sparkSession)
+    lane_words = min(max(per_task, rule.shard_words), rule.lane_words)
     lanes = routes.groupBy("shard").agg(F.ceil(F.sum("n_words") / lane_words).alias("lanes"))
     lanes = broadcast_if_small(lanes, 32)
     lane = F.pmod(F.xxhash64("passage"), "lanes").alias("lane")
