@@ -30,7 +30,9 @@ def row_of(bounds: np.ndarray, positions: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers from each start on, as many as its length, one range after the other."""
     bounds = bounds_of(lengths)
-    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+    numbers = np.arange(bounds[-1])
+    numbers += np.repeat(starts - bounds[:-1], lengths)
+    return numbers
 
 
 def row_sums(values: np.ndarray, bounds: np.ndarray, dtype: type = np.int64) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.arrays import bounds_of, hash_pair, row_sums, sliding
 from streamtally.llm.frames import broadcast_if_small
-from streamtally.llm.tasks import ship_library, slices
+from streamtally.llm.tasks import prepare_workers, slices
 from streamtally.session import stage
 
 # Below the unigrams, all characters are equally likely. Unicode has about this many letters.
@@ -132,7 +132,7 @@ def surprisals(models: Iterable[CharacterModel], grams: np.ndarray) -> Iterator[
 
 def count_grams(texts: DataFrame, order: int) -> DataFrame:
     """How often (``n``) each ``gram`` occurs in the ``text`` of the rows of each ``lang``."""
-    ship_library(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
 
     def merged(tables: list[pa.Table]) -> pa.Table:
         grouped = pa.concat_tables(tables).group_by(["lang", "gram"], use_threads=False)

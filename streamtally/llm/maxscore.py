@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.columns import named
-from streamtally.llm.tasks import ship_library
+from streamtally.llm.tasks import prepare_workers
 from streamtally.session import parallelism, stage
 
 # A shard is indexed in two parts. The small first one yields the scores that prune the second.
@@ -75,7 +75,7 @@ def top_k_search(
     if k < 1:
         raise ValueError("k must be at least 1.")
     spark = vectors.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     vectors, queries = (_one_per_id(rows, vec_id, terms) for rows in (vectors, queries))
     n_vectors, (fewest, most) = vectors.count(), layout.shard_rows
     n_shards = math.ceil(n_vectors / min(max(n_vectors / parallelism(spark), fewest), most)) or 1

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from streamtally.functions.columns import named
 from streamtally.llm.arrays import bounds_of, ranges, row_sums
 from streamtally.llm.frames import broadcast_if_small, pack, uniform, unpack
-from streamtally.llm.tasks import ship_library, with_computed
+from streamtally.llm.tasks import prepare_workers, with_computed
 from streamtally.llm.vantage import BITS, ShardTree, lowest_reachable
 from streamtally.llm.words import LOWER_CASED, Words
 from streamtally.operators.components import lowest_connected
@@ -98,7 +98,7 @@ def drop_near_duplicates(
 def link_fingerprints(fingerprints: DataFrame, rule: SimHashRule = SimHashRule()) -> DataFrame:
     """Map each linked ``fingerprint`` to the ``root`` of its group. Roots get no row."""
     spark = fingerprints.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     distinct = stage(fingerprints.select("fingerprint").distinct(), "distinct-fingerprints")
     tree = spark.sparkContext.broadcast(_fit_shards(distinct, rule))
 

@@ -24,14 +24,24 @@ from streamtally.sources.locations import Location
 
 # Working arrays take some tens of bytes per byte of text, so Arrow batches are cut to this size.
 SLICE_BYTES = 1024 * 1024
+# A batch is held by the JVM and by Python at once, outside the heap. Spark's default is far larger.
+BATCH_BYTES = 4 * SLICE_BYTES
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "streamtally-library.zip"
 
 # Takes the texts and any further columns of some rows, and returns one array per result column.
 Kernel = Callable[..., Sequence[pa.Array | np.ndarray]]
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this package, and keep Arrow batches small unless the session sets their size."""
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this package importable on the executors, whether or not it is installed there."""
     if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
         return
@@ -51,11 +61,13 @@ def slices(columns: Sequence[pa.Array], max_bytes: int = SLICE_BYTES) -> Iterato
     firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // max_bytes, prepend=-1))
     for first, end in itertools.pairwise([*firsts, len(sizes)]):
         yield [values[first:end] for values in columns]
+    # Workers outlive their tasks, and would otherwise hold on to the most that they ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def with_computed(rows: DataFrame, kernel: Kernel, schema: str, *inputs: Column) -> DataFrame:
     """Add the columns in ``schema``, one value per row. Only the ``inputs`` travel to Python."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     added = StructType.fromDDL(schema)
     run = functools.partial(_run, kernel, to_arrow_schema(added))
 
@@ -70,7 +82,7 @@ def with_computed(rows: DataFrame, kernel: Kernel, schema: str, *inputs: Column)
 
 def flat_map(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """Turn rows, whose first column is a text, into any number of rows of ``schema``."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     run = functools.partial(_run, kernel, to_arrow_schema(StructType.fromDDL(schema)))
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,7 +32,7 @@ from streamtally.functions.columns import named
 from streamtally.llm import simple8b
 from streamtally.llm.arrays import bounds_of
 from streamtally.llm.simple8b import BLOCK_VALUES
-from streamtally.llm.tasks import ship_library, slices
+from streamtally.llm.tasks import BATCH_BYTES, prepare_workers, slices
 from streamtally.llm.tokenizing import TokenizerSpec
 from streamtally.operators.sequences import sort_evenly
 from streamtally.session import parallelism
@@ -40,7 +40,6 @@ from streamtally.sources.locations import Location
 
 MAGIC = int.from_bytes(b"S8BTOK01", "little")
 FILE_TOKENS = 1 << 27
-TEXT_BYTES_AT_ONCE = 6 * 1024 * 1024
 IDS_AT_ONCE = 1 << 20
 
 _MANIFEST = "first_row long, file string, n_docs long, n_tokens long"
@@ -73,7 +72,7 @@ def write_tokens(
     and null ids come last. No rows give no files, and other columns are not read.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     folder = Location(spark, path).make_folder().uri()
     shared = spark.sparkContext.broadcast(tokenizer)
 
@@ -83,7 +82,7 @@ def write_tokens(
         return _Encoded(rows[0].as_py(), pa.concat_arrays([doc_ids]), counts + 1, ended)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at_once = min(TEXT_BYTES_AT_ONCE, file_tokens)
+        at_once = min(BATCH_BYTES, file_tokens)
         parts = (encode(*part) for batch in batches for part in slices(batch.columns, at_once))
         while entry := _write_file(folder, _up_to(parts, file_tokens)):
             yield pa.RecordBatch.from_pylist([entry])
@@ -102,7 +101,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     ``start`` counts the ids of all earlier documents. ``ids`` are little-endian unsigned 32-bit
     integers, the end id included.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     folder = Location(spark, path).uri()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

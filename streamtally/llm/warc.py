@@ -15,9 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.columns import named
-from streamtally.llm.tasks import ship_library
-
-BATCH_BYTES = 8 * 1024 * 1024
+from streamtally.llm.tasks import BATCH_BYTES, prepare_workers
 
 _LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,9})\s*$", re.IGNORECASE | re.MULTILINE)
 _BLANK_LINE = re.compile(rb"\n\r?\n|\Z")
@@ -47,7 +45,7 @@ def parse_archives(archives: DataFrame, content: str = "content") -> DataFrame:
     broken stretch gives a row that names its damage, and reading goes on at the next record. Null
     and empty archives give no rows, repeated ones repeated rows. Other columns are not read.
     """
-    ship_library(archives.sparkSession)
+    prepare_workers(archives.sparkSession)
     frames = archives.select(named(content).cast("binary").alias("content")).mapInArrow(
         _frame_batches, "head binary, http_head binary, payload binary, damage string"
     )
