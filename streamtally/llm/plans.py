@@ -98,11 +98,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page's URL: by a rule, else by how much spam its path template serves."""
-    is_bad = mentions(F.col("html"), SPAM_TERMS).alias("is_bad")
-    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", is_bad)
+    pages = read_corpus_table(spark, data_dir, "pages")
+    labels = pages.select("url", mentions(F.col("html"), SPAM_TERMS).alias("is_bad"))
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
     rules = spark.tvf.inline(listed).toDF("host", "path", "verdict")
-    return judge_urls(pages, rules).drop("url", "is_bad")
+    return judge_urls(pages.select("page_id", "url"), labels, rules).drop("url")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,24 +65,25 @@ def mentions(text: Column, terms: Sequence[str]) -> Column:
 
 def judge_urls(
     pages: DataFrame,
+    labels: DataFrame,
     rules: DataFrame,
     settings: TemplateSettings = TemplateSettings(),
     url: str = "url",
-    is_bad: str = "is_bad",
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``template``, ``purity`` and ``verdict`` to every page.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the
     page's path starts with its own. The longest one decides; of equally long ones, that with the
-    longer host, and then a block. Without a rule the template decides. ``is_bad`` labels a fair
-    sample of the pages, and is null for the rest; without any label no template is rejected.
+    longer host, and then a block. Without a rule the template decides. ``labels`` has the ``url``
+    and ``is_bad`` of a fair sample of pages; without any label no template is rejected.
 
     Null and malformed URLs form one host, the empty one. URLs of any length are matched whole. Rows
     with the same host and path count once, as bad if most of their labels are, and get the same
-    result. Rules with a null are ignored. No pages give no rows.
+    result. Null labels and rules with a null are ignored. No pages give no rows.
     """
-    located = pack(pages, **host_and_path(named(url)), label=named(is_bad).cast("int"))
-    urls = located.groupBy("host", "path").agg(
+    labelled = labels.select("url", F.col("is_bad").cast("int").alias("label"))
+    known = pages.select(named(url).alias("url")).unionByName(labelled, allowMissingColumns=True)
+    urls = known.withColumns(host_and_path(F.col("url"))).groupBy("host", "path").agg(
         F.lit(1).alias("n_urls"),
         (F.count("label") > 0).cast("int").alias("n_labelled"),
         F.when(F.avg("label") > 0.5, 1).otherwise(0).alias("n_bad"),
@@ -95,7 +96,8 @@ def judge_urls(
     template_bytes = key_bytes + F.octet_length(F.concat("shape", "template"))
     rule_bytes = key_bytes + F.octet_length(F.to_json("rules"))
     judged = (
-        located.withColumn("shape", shape)
+        pack(pages, **host_and_path(named(url)))
+        .withColumn("shape", shape)
         .join(broadcast_if_small(templates, template_bytes), ["host", "shape"], "left")
         .join(broadcast_if_small(fitting, rule_bytes), "host", "left")
         .withColumn("best", F.array_max(F.filter("rules", lambda r: F.startswith("path", r.path))))

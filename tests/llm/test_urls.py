@@ -79,7 +79,8 @@ def judged(spark):
         (None, "/", "block"),
     ]
     rows = with_clashing_columns(frame(spark, pages, "url string, is_bad boolean"), "host", "shape")
-    return {row["url"][7:]: row for row in records(judge_urls(rows, frame(spark, rules, RULES)))}
+    found = judge_urls(rows, rows.dropna(subset="is_bad"), frame(spark, rules, RULES))
+    return {row["url"][7:]: row for row in records(found)}
 
 
 def test_unlabelled_pages_follow_the_template_of_their_host(judged):
@@ -102,10 +103,11 @@ def test_rules_overrule_templates_and_a_tie_blocks(judged):
 
 def test_one_bad_page_does_not_condemn_a_deep_path(spark):
     pages = frame(spark, [("http://h/a/b/c/d/e", True)], "url string, is_bad boolean")
-    (row,) = records(judge_urls(pages, frame(spark, [], RULES), TemplateSettings(max_depth=3)))
+    no_rules = frame(spark, [], RULES)
+    (row,) = records(judge_urls(pages, pages, no_rules, TemplateSettings(max_depth=3)))
     assert (row["verdict"], row["purity"]) == ("allow", pytest.approx(2 / 3))
 
 
 def test_no_pages(spark):
     pages = frame(spark, [], "url string, is_bad boolean")
-    assert judge_urls(pages, frame(spark, URL_RULES, RULES)).isEmpty()
+    assert judge_urls(pages, pages, frame(spark, URL_RULES, RULES)).isEmpty()
