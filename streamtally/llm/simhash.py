@@ -89,10 +89,12 @@ def drop_near_duplicates(
     firsts = _members(docs, rule, doc_id, text).groupBy("root").agg(first)
     keepers = firsts.select(F.struct("first.doc_id", "first.text_hash").alias("key"))
     key = F.struct(named(doc_id).alias("doc_id"), F.xxhash64(named(text)).alias("text_hash"))
-    # Each task drops its own repeats before the shuffle, and the join reuses that shuffle.
+    # Each task drops its own repeats before the shuffle, and an inner join reuses that shuffle as
+    # long as both keys have the very same type, down to whether their fields may be null.
+    key = key.cast(keepers.schema["key"].dataType)
     repeat = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.to_json("row"))))
     distinct = pack(docs, key=key).withColumn("repeat", repeat).where(F.col("repeat") == 1)
-    return unpack(distinct.join(keepers, "key", "semi"))
+    return unpack(distinct.join(keepers, "key"))
 
 
 def link_fingerprints(fingerprints: DataFrame, rule: SimHashRule = SimHashRule()) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from streamtally.llm.plans import near_duplicates
+from streamtally.llm.plans import near_duplicates, read_corpus_table
 from streamtally.llm.simhash import (
     SimHashRule,
     drop_near_duplicates,
@@ -109,6 +109,13 @@ def test_one_row_of_each_group_stays(spark):
     assert tuples(kept, "doc_id", "text") == sorted((DOCS[at] for at in set(firsts)), key=repr)
 
 
+def test_dropping_shuffles_the_texts_once(spark, corpus_dir, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    drop_near_duplicates(read_corpus_table(spark, corpus_dir)).explain()
+    down_to_the_texts = capsys.readouterr().out.partition("FileScan")[0]
+    assert down_to_the_texts.count("Exchange") == 1
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(texts_frame(spark, [])).isEmpty()
 
