@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.operators import stalls
+from streamtally.operators.curves import check_cook_readings, resample_by_minute
+from streamtally.operators.messages import accepted, rejected
 from streamtally.operators.readings import temperature_quantiles
 from streamtally.operators.smoothing import smooth
 from streamtally.operators.stalls import DEFAULT_RULE, StallRule
 from streamtally.operators.time_windows import stalls_over_time
 from streamtally.plans.common import readings_in
+from streamtally.session import scratch_path, stage
+from streamtally.sources.files import write_cook_files
 from streamtally.sources.tables import read_table
 
 SWEPT_SIZES = (3, 5, 10, 20)
@@ -75,6 +79,21 @@ def smooth_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     return smooth(readings, _SMOKER, _ARRIVAL, "temperature")
 
 
+def resample_cook_curves(
+    spark: SparkSession, data_dir: str, files: str | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """Each cook as a clean curve of one value a minute, also written as CSV to replay.
+
+    The thermometer ``files`` and the ``quarantine`` of unusable readings go to new folders.
+    """
+    readings = read_table(spark, data_dir, "readings")
+    checked = check_cook_readings(readings)
+    stage(rejected(checked, readings.columns), "unusable-readings", quarantine)
+    curves = stage(resample_by_minute(accepted(checked)), "curves")
+    write_cook_files(curves, files or scratch_path(spark, "cook-files"))
+    return curves
+
+
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each thermometer's estimated low, median and high temperature."""
     return temperature_quantiles(read_table(spark, data_dir, "readings"), "smoker_id")

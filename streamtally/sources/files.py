@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.functions.times import in_utc
+from streamtally.functions.times import in_utc, iso_micros
 from streamtally.operators.file_records import (
     csv_rows,
     json_elements,
@@ -118,6 +118,13 @@ def write_rule_sheet(sheet: DataFrame, path: str) -> None:
     )
 
 
+def write_cook_files(curves: DataFrame, path: str, key: str = "cook_id") -> None:
+    """Export curves to a new folder as thermometer files, one per key, for a producer to replay."""
+    in_time = curves.repartition(key).sortWithinPartitions(key, "minute_at")
+    records = in_time.select(key, iso_micros("minute_at").alias("timestamp"), "temperature")
+    records.write.partitionBy(key).option("maxRecordsPerFile", 0).csv(path, header=True)
+
+
 def _load(source: Location, pattern: str = "*") -> DataFrame:
     if not source.exists():
         raise FileNotFoundError(f"There is no file or folder at {source.path}.")

@@ -1,5 +1,5 @@
 from datetime import timedelta
-from itertools import groupby, product
+from itertools import groupby, pairwise, product
 
 from tests.brute_force import basics as b
 
@@ -72,3 +72,16 @@ def smooth_temperature(db):
         for row in rows:
             average = row.temperature if average is None else (row.temperature + 2 * average) / 3
             yield row.reading_id, smoker, row.temperature, average
+
+
+def resample_cook_curves(db):
+    used = [r for r in b.readings(db) if r.cook_id is not None and 32 <= r.temperature <= 300]
+    for cook, rows in b.grouped(used, lambda row: row.cook_id).items():
+        heat = {row.taken_at: row.temperature for row in reversed(rows)}
+        yield from ((cook, at, heat[at], False) for at in heat if not at.second + at.microsecond)
+        for start, end in pairwise(sorted(heat)):
+            minute = start.replace(second=0, microsecond=0) + timedelta(minutes=1)
+            while minute < end <= start + timedelta(minutes=30):
+                share = (minute - start) / (end - start)
+                yield cook, minute, heat[start] + (heat[end] - heat[start]) * share, True
+                minute += timedelta(minutes=1)
