@@ -39,6 +39,17 @@ def assign_sequence(
     return counted.select(*rows.columns, (F.col(name) + (start - 1)).alias(name))
 
 
+def number_in_stretches(
+    rows: DataFrame, order: Sequence[str], name: str, part: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Number the rows of each key from 0 by a unique ``order``, ready to be written in that order.
+
+    After one shuffle, a key's rows lie in sorted stretches, which the column ``part`` numbers.
+    """
+    counted = Series.of(rows, keys, order).with_running({name: Running.sum(F.lit(1))})
+    return counted.to_frame(part).withColumn(name, F.col(name) - 1)
+
+
 def running_count(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:

@@ -33,6 +33,7 @@ _COMPACT_EVERY = 10
 # By default a stream ignores files that are a week older than the newest that it has seen.
 _ANY_AGE = "365000d"
 _NOTE = "_note.txt"
+_PATH_IN_SEGMENT = re.compile(r"(/[^/]*=\d+)?/[^/]*$")
 _PLACE_IN_WRITE = re.compile(r"(?:=(\d+))?/part-(\d+)-[^/]*[-.]c(\d+)\.[^/]*$")
 
 
@@ -87,9 +88,11 @@ class Segments:
 
     def notes(self) -> list[str]:
         """The notes of the committed segments."""
-        segments = dict.fromkeys(path.rpartition("/")[0] for path in self.files())
-        notes = (Location(self.folder.spark, segment) / _NOTE for segment in segments)
-        return [note.read_text() for note in notes if note.exists()]
+        return self._notes_beside(self.files())
+
+    def last_note(self) -> str:
+        """The note of the newest segment that has files."""
+        return "".join(self._notes_beside(self.files()[-1:]))
 
     def append(
         self, rows: DataFrame, name: str | None = None, part: str | None = None, note: str = ""
@@ -120,6 +123,11 @@ class Segments:
         """The same rows, and those committed later, in order."""
         return stream_files(self.folder, schema, recursiveFileLookup=True)
 
+    def _notes_beside(self, files: Sequence[str]) -> list[str]:
+        segments = dict.fromkeys(_PATH_IN_SEGMENT.sub("", path) for path in files)
+        notes = (Location(self.folder.spark, segment) / _NOTE for segment in segments)
+        return [note.read_text() for note in notes if note.exists()]
+
     def _commit(self, added: list[dict]) -> None:
         listed = self._files + added if self._is_compact() else added
         lines = [_LIST_VERSION, *map(json.dumps, listed)]

@@ -3,13 +3,14 @@
 A message has ``msg_offset``, ``arrived_at`` and a binary ``payload``. It may carry *headers*,
 typed columns such as the id of the thermometer that sent it; readers name the ones they want as
 a schema, like ``"smoker_id bigint"``. Messages are read with their ``text`` decoded, ready for
-the operators in ``streamtally.operators.messages``. Those from Kafka also have ``msg_partition``,
-within which their offset counts.
+the operators in ``streamtally.operators.messages``. Those from Kafka or a partitioned folder also
+have ``msg_partition``, within which their offset counts.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import logging
 import uuid
 from abc import ABC, abstractmethod
@@ -23,6 +24,7 @@ from streamtally.functions.codecs import Codec, decode_utf8, encode_utf8
 from streamtally.functions.columns import ColumnOrName, as_column
 from streamtally.functions.times import in_utc, utc_now
 from streamtally.operators.messages import decode_text
+from streamtally.operators.sequences import number_in_stretches
 from streamtally.sources.locations import Location
 from streamtally.sources.segments import Segments, in_order
 from streamtally.sources.tables import MESSAGE_SCHEMA, read_table, stream_table
@@ -32,6 +34,9 @@ DEFAULT_BROKERS = "localhost:9092"
 DEFAULT_BATCH_MESSAGES_PER_CORE = 1_000_000
 # The Kafka header that tells which producer run sent a message.
 RUN_HEADER = "producer_run"
+DEFAULT_PARTITIONS = 8
+
+_PARTITIONING = "_partitioning.txt"
 
 logger = logging.getLogger(__name__)
 
@@ -126,12 +131,28 @@ class FolderTopic(WritableTopic):
     """
 
     _segments: Segments | None = None
+    _fixed_run: int | None = None
+
+    def folder_id(self) -> str:
+        """The folder's name and a hash of its path, which all runs share."""
+        folder = Location(self.spark, self.name).uri()
+        return f"{folder.rpartition('/')[2]}-{hashlib.sha256(folder.encode()).hexdigest()[:8]}"
 
     def log_id(self) -> str:
-        """The folder's name, a hash of its path, and the current run."""
-        folder, run = self._run().folder.uri().rsplit("/", 1)
-        path_hash = hashlib.sha256(folder.encode()).hexdigest()[:8]
-        return f"{folder.rpartition('/')[2]}-{path_hash}-{run}"
+        """The folder and its current run."""
+        return f"{self.folder_id()}-run-{self.run_no()}"
+
+    def run_no(self) -> int:
+        """The current run, counting from 1."""
+        names = Location(self.spark, self.name).names()
+        runs = (int(name.removeprefix("run-")) for name in names if name.startswith("run-"))
+        return self._fixed_run or max(runs, default=1)
+
+    def at_run(self, run_no: int) -> Topic:
+        """The messages of one run, whichever runs follow it."""
+        topic = FolderTopic(self.spark, self.name, self.serializer, self.deserializer)
+        topic._fixed_run = run_no
+        return topic
 
     def start_afresh(self) -> None:
         """Open a new run, unless the current one is unused and may have a consumer waiting."""
@@ -182,12 +203,12 @@ class FolderTopic(WritableTopic):
 
     def _messages(self, headers: str, streaming: bool) -> DataFrame:
         schema = f"{MESSAGE_SCHEMA}, {headers}" if headers else MESSAGE_SCHEMA
+        if (Location(self.spark, self.name) / _PARTITIONING).exists():
+            schema = f"msg_partition int, {schema}"
         return self._run().stream(schema) if streaming else self._run().read(schema)
 
     def _run(self, ahead: int = 0) -> Segments:
-        folder = Location(self.spark, self.name)
-        runs = [int(name[4:]) for name in folder.names() if name.startswith("run-")]
-        run = folder / f"run-{max(runs, default=1) + ahead}"
+        run = Location(self.spark, self.name) / f"run-{self.run_no() + ahead}"
         if self._segments is None or self._segments.folder.path != run.path:
             self._segments = Segments(run)
         return self._segments
@@ -201,6 +222,68 @@ class FolderTopic(WritableTopic):
         return 0
 
 
+class PartitionedTopic(FolderTopic):
+    """A topic folder that spreads its messages over partitions by a hash of the column ``key``.
+
+    All messages of a key, null too, share a partition. Offsets count from 0 without gaps within
+    each, and nothing is ordered between them. A plain ``FolderTopic`` can read the folder.
+    """
+
+    def __init__(
+        self, spark: SparkSession, name: str, key: str, partitions: int = DEFAULT_PARTITIONS
+    ) -> None:
+        super().__init__(spark, name)
+        if partitions < 1:
+            raise ValueError(f"A topic needs at least one partition, not {partitions}.")
+        self.key, self.partitions = key, partitions
+        folder, wanted = Location(spark, self.name), f"{partitions} partitions by {key}"
+        if not (folder / _PARTITIONING).exists():
+            if self._run().files():
+                raise ValueError(f"The topic {self.name} holds messages without a partition.")
+            folder.add_text(_PARTITIONING, wanted)
+        if (found := (folder / _PARTITIONING).read_text()) != wanted:
+            raise ValueError(f"The topic {self.name} has {found}, not {wanted}.")
+
+    def send(
+        self,
+        records: DataFrame,
+        text: ColumnOrName,
+        headers: Sequence[ColumnOrName] = (),
+        order: Sequence[str] = (),
+        segment: str | None = None,
+    ) -> None:
+        """Append the messages to their partitions in ``order``, which is required here."""
+        if not order:
+            raise ValueError("Numbering the messages of a partition needs an order.")
+        partition = F.pmod(F.xxhash64(self.key), F.lit(self.partitions)).cast("int")
+        placed = records.withColumn("_partition", partition)
+        # Each segment is committed together with the offsets at which the next one starts.
+        starts = json.loads(self._run().last_note() or "null") or [0] * self.partitions
+        sizes = dict(placed.groupBy("_partition").count().collect())
+        ends = [start + sizes.get(number, 0) for number, start in enumerate(starts)]
+        messages = number_in_stretches(placed, order, "_place", "_part", ["_partition"]).select(
+            F.col("_partition").alias("msg_partition"),
+            (F.col("_place") + F.lit(starts)[F.col("_partition")]).alias("msg_offset"),
+            utc_now().alias("arrived_at"),
+            self.serializer(as_column(text)).alias("payload"),
+            *headers,
+            (F.col("_part").cast("long") * self.partitions + F.col("_partition")).alias("part"),
+        )
+        stretches = messages.sortWithinPartitions("part", "msg_offset")
+        self._run().append(stretches, segment, "part", json.dumps(ends))
+
+    def send_numbered(
+        self,
+        records: DataFrame,
+        text: ColumnOrName,
+        position: str,
+        part: str,
+        segment: str | None = None,
+    ) -> None:
+        """Number the records anew within their partitions, in the order of ``position``."""
+        self.send(records, text, order=[position], segment=segment)
+
+
 class RecordedTopic(Topic):
     """A topic whose messages were recorded in a stored table.
 
@@ -222,7 +305,7 @@ class RecordedTopic(Topic):
         self.sorted_copy = sorted_copy
 
     def _messages(self, headers: str, streaming: bool) -> DataFrame:
-        columns = [*MESSAGE_COLUMNS, *_parse_headers(headers).names]
+        columns = [*MESSAGE_COLUMNS, *parse_headers(headers).names]
         table = self.spark, self.data_dir, self.name
         if streaming:
             return stream_table(*table, columns, self.order, self.sorted_copy)
@@ -330,7 +413,7 @@ class KafkaTopic(WritableTopic):
             F.col("value").alias("payload"),
             *(
                 decode_utf8(header(wanted.name)).try_cast(wanted.dataType).alias(wanted.name)
-                for wanted in _parse_headers(headers)
+                for wanted in parse_headers(headers)
             ),
         )
 
@@ -340,5 +423,6 @@ class KafkaTopic(WritableTopic):
         return self.from_records(records, headers)
 
 
-def _parse_headers(headers: str) -> StructType:
+def parse_headers(headers: str) -> StructType:
+    """The schema that a list of headers spells out; it may be empty."""
     return StructType.fromDDL(headers) if headers else StructType()

@@ -1,19 +1,27 @@
-"""Consumers that pass messages on: to an archive, or to a topic in another format."""
+"""Consumers that pass messages on: to an archive, or to another topic."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.operators.attempts import ATTEMPT_FIELDS, attempt_as_json, typed_csv_attempts
-from streamtally.sources.topics import MESSAGE_COLUMNS, Topic, WritableTopic, partition_columns
-from streamtally.streaming.jobs import ConsumerGroup, StreamJob
+from streamtally.sources.topics import (
+    MESSAGE_COLUMNS,
+    Topic,
+    WritableTopic,
+    parse_headers,
+    partition_columns,
+)
+from streamtally.streaming.jobs import ConsumerGroup, StreamJob, with_cached_batch
 
-# The header that tells where a bridged message came from.
+# The header that tells where a forwarded message came from.
 BRIDGE_HEADERS = "source_offset bigint"
 
 
-def archive_topic(topic: Topic, group: ConsumerGroup) -> StreamJob:
+def archive_topic(topic: Topic, group: ConsumerGroup, headers: str = "") -> StreamJob:
     """Copy every message, damaged or not, to the table ``archive`` exactly once.
 
     ``start_no`` tells which of the group's starts stored a row, counting from 1.
@@ -22,11 +30,25 @@ def archive_topic(topic: Topic, group: ConsumerGroup) -> StreamJob:
     starts = job.home / "starts"
     start_no = len(starts.names()) + 1
     (starts / str(start_no)).make_folder()
-    messages = topic.stream().withColumn("start_no", F.lit(start_no))
-    stored = messages.select(*partition_columns(messages), *MESSAGE_COLUMNS, "start_no")
+    stored = _raw_stream(topic, headers).withColumn("start_no", F.lit(start_no))
     return job.store("archive", stored).start()
 
 
+def relay_messages(
+    source: Topic, target: WritableTopic, group: ConsumerGroup, headers: str = ""
+) -> StreamJob:
+    """Forward every message, damaged or not, byte for byte and in order, with its ``headers``."""
+    job = group.open(source.spark, "relay", source, target)
+    sender, messages = f"{group.name}-{source.log_id()}", _raw_stream(source, headers)
+    origin = [*partition_columns(messages), "msg_offset"]
+    sent = [*parse_headers(headers).names, *_origin_headers(origin)]
+
+    def forward(batch: DataFrame, batch_id: int) -> None:
+        target.send(batch, F.col("payload").cast("string"), sent, origin, f"{sender}-{batch_id}")
+
+    return job.on_batch(messages, with_cached_batch(forward)).start()
+
+
 def bridge_csv_to_json(source: Topic, target: WritableTopic, group: ConsumerGroup) -> StreamJob:
     """Forward CSV attempts, in order, as JSON with a boolean verdict and a numeric id.
 
@@ -37,9 +59,18 @@ def bridge_csv_to_json(source: Topic, target: WritableTopic, group: ConsumerGrou
     sender = f"{group.name}-{source.log_id()}"
     messages = typed_csv_attempts(source.stream())
     origin = [*partition_columns(messages), "msg_offset"]
-    headers = [F.col(name).alias(name.replace("msg", "source")) for name in origin]
+    headers = _origin_headers(origin)
 
     def forward(batch: DataFrame, batch_id: int) -> None:
         target.send(batch, attempt_as_json(), headers, origin, f"{sender}-{batch_id}")
 
     return job.on_accepted(messages, forward, [*origin, *ATTEMPT_FIELDS]).start()
+
+
+def _raw_stream(topic: Topic, headers: str) -> DataFrame:
+    messages, kept = topic.stream(headers), parse_headers(headers).names
+    return messages.select(*partition_columns(messages), *MESSAGE_COLUMNS, *kept)
+
+
+def _origin_headers(origin: Sequence[str]) -> list[Column]:
+    return [F.col(name).alias(name.replace("msg", "source")) for name in origin]
