@@ -141,6 +141,13 @@ class JsonField:
         # Strings and overflowed numbers are written in quotes, which the cast refuses.
         return F.to_json(self.value).try_cast("double")
 
+    def numeral(self, number: Column) -> Column:
+        """A text for the field's ``number`` that is an integer only if it was written as one."""
+        # A variant drops the sign of zero, and tells integers apart only within 64 bits.
+        needs_rereading = (number == 0) | (F.abs(number) >= 2.0**63)
+        parsed = F.coalesce(self.integer().cast("string"), number.cast("string"))
+        return F.when(needs_rereading, self._as_written()).otherwise(parsed)
+
     def truthy(self) -> Column:
         """False if the value is absent, null, false, zero or empty. Even ``"false"`` is true."""
         return F.coalesce(~F.to_json(self.value).isin(*_FALSY), F.lit(False))

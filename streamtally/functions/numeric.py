@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from streamtally.functions.columns import ColumnOrName, as_column, let
 
 _DECIMAL = r"\A *+([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?) *+\z"
+_DOUBLE_WRITER = "com.fasterxml.jackson.core.io.NumberOutput"
 
 
 def floor_div(dividend: ColumnOrName, divisor: Column | int) -> Column:
@@ -47,6 +48,35 @@ def is_finite(number: ColumnOrName) -> Column:
     return (number > -math.inf) & (number < math.inf)
 
 
+def shortest_text(number: ColumnOrName) -> Column:
+    """A finite double in the fewest digits that read back as it: ``150.0``, ``0.1``, ``1e-05``.
+
+    Only magnitudes below 0.0001 and from 1e+16 get an exponent.
+    """
+    value = as_column(number)
+    # Before Java 19, a cast gives needless or inexact digits. Spark's JSON library does not.
+    digits = F.reflect(F.lit(_DOUBLE_WRITER), F.lit("toString"), value, F.lit(True))
+    padded = digits.cast("decimal(38,21)").cast("string")
+    mantissa, exponent = (F.substring_index(digits, "E", side) for side in (1, -1))
+    one_digit = F.format_string("%.0e", value)
+    return (
+        F.when(value.isNull() | (value == 0), value.cast("string"))
+        .when(F.abs(value).between(1e-4, 1e16 - 2), F.regexp_replace(padded, r"(?<!\.)0+\z", ""))
+        .when(one_digit.cast("double") == value, one_digit)
+        .otherwise(F.format_string("%se%+03d", mantissa, exponent.cast("int")))
+    )
+
+
+def number_text(numeral: ColumnOrName) -> Column:
+    """The text of a JSON number in its plainest form. Integers of any length stay integers."""
+    numeral = as_column(numeral)
+    return (
+        F.when(numeral == "-0", "0")
+        .when(numeral.rlike(r"\A-?\d+\z"), numeral)
+        .otherwise(shortest_text(numeral.cast("double")))
+    )
+
+
 def parse_decimal(text: ColumnOrName) -> Column:
     """A finite decimal number as a double, else null.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from streamtally.functions.columns import ColumnOrName, as_column
-from streamtally.functions.numeric import safe_percent
+from streamtally.functions.numeric import number_text, safe_percent
 from streamtally.functions.text import pad_right
 
 # The layouts of the lines, the widths of their padded parts and the bar's glyph.
@@ -52,6 +52,6 @@ def standing_line(label: ColumnOrName, attempts: ColumnOrName, successes: Column
     return F.format_string(STANDING_LINE, label, successes, attempts, rate)
 
 
-def stall_line(time: ColumnOrName, temperature: ColumnOrName, window_size: ColumnOrName) -> Column:
-    """A stall alert as a sentence."""
-    return F.format_string(STALL_LINE, time, temperature, window_size)
+def stall_line(time: ColumnOrName, numeral: ColumnOrName, window_size: ColumnOrName) -> Column:
+    """A stall alert as a sentence. ``numeral`` is the temperature as the text of a JSON number."""
+    return F.format_string(STALL_LINE, time, number_text(numeral), window_size)

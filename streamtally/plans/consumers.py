@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.functions.report_text import stall_line
 from streamtally.operators.attempts import CSV, JSON, stored_outcomes, typed_json_attempts
 from streamtally.operators.readings import usable_readings
 from streamtally.operators.snapshots import REPORT_INTERVAL_SECONDS
@@ -16,7 +15,7 @@ from streamtally.streaming import counts, leaderboards, stalls
 from streamtally.streaming.producers import Producer
 from streamtally.streaming.relays import BRIDGE_HEADERS, archive_topic, bridge_csv_to_json
 from streamtally.streaming.reports import ReportSink
-from streamtally.streaming.sessions import track_sessions
+from streamtally.streaming.sessions import close_sessions, track_sessions
 
 _READING_COLUMNS = ["reading_id", "smoker_id", "taken_at", "temperature"]
 
@@ -135,14 +134,12 @@ def stream_dedup_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consume_stall_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert whenever a thermometer's last five messages lie within 0.2 degrees."""
-    topic = RecordedTopic(spark, data_dir, "reading_topic", sorted_copy=scratch_copy(spark))
-    return stalls.alert_on_stalls(topic, scratch_group(spark)).wait().read("alerts")
+    return _stall_alerts(spark, data_dir).drop("numeral", "line")
 
 
 def stall_alert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stall alert of the thermometer topic as a sentence, ready to be sent to the cook."""
-    line = stall_line("reading_ts", "temperature", "window_size").alias("line")
-    return consume_stall_alerts(spark, data_dir).select("msg_offset", "smoker_id", line)
+    return _stall_alerts(spark, data_dir).select("msg_offset", "smoker_id", "line")
 
 
 def stream_detect_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,6 +172,17 @@ def stream_cook_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return track_sessions(topic, scratch_group(spark)).wait().read("sessions")
 
 
+def stream_close_cook_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thermometer sessions that are over for good if no message is over 10 minutes late."""
+    topic = RecordedTopic(spark, data_dir, "reading_topic", sorted_copy=scratch_copy(spark))
+    return close_sessions(topic, scratch_group(spark)).wait().read("sessions")
+
+
+def _stall_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    topic = RecordedTopic(spark, data_dir, "reading_topic", sorted_copy=scratch_copy(spark))
+    return stalls.alert_on_stalls(topic, scratch_group(spark)).wait().read("alerts")
+
+
 def _readings_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = stream_table(
         spark, data_dir, "readings", _READING_COLUMNS, ["reading_id"], scratch_copy(spark)

@@ -56,10 +56,13 @@ CONSUME_STALL_ALERTS = f"""
 SELECT msg_offset, smoker_id, reading_ts, temperature, 5 AS window_size
 FROM {flagged(_ACCEPTED_READINGS, order="msg_offset")} WHERE stalled"""
 
+_NUMERAL = sql.field_text("temperature")
+
 STALL_ALERT_LINES = f"""
 SELECT msg_offset, smoker_id, 'STALL DETECTED at ' || reading_ts || ': Temp stable at '
-    || temperature || '°F over last 5 readings.' AS line
-FROM ({CONSUME_STALL_ALERTS})"""
+    || if(regexp_full_match({_NUMERAL}, '-?[0-9]+'), {_NUMERAL}, temperature::VARCHAR)
+    || '°F over last 5 readings.' AS line
+FROM {flagged(_ACCEPTED_READINGS, order="msg_offset")} WHERE stalled"""
 
 STREAM_DETECT_STALLS = DETECT_STALLS
 
@@ -76,12 +79,22 @@ SELECT smoker_id, reading_id, taken_at, temperature, nth AS n_readings, stalled
 FROM {flagged(READINGS, order="taken_at, reading_id")}
 QUALIFY nth = count(*) OVER (PARTITION BY smoker_id)"""
 
-STREAM_COOK_SESSIONS = """
+_SESSIONS = """
 WITH marked AS (
     SELECT *, arrived_at - lag(arrived_at) OVER in_time > INTERVAL 30 MINUTES AS follows_silence
-    FROM reading_topic WINDOW in_time AS (PARTITION BY smoker_id ORDER BY arrived_at)),
+    FROM {messages} WINDOW in_time AS (PARTITION BY smoker_id ORDER BY arrived_at)),
 numbered AS (
     SELECT *, count(*) FILTER (follows_silence) OVER in_time AS session_no
     FROM marked WINDOW in_time AS (PARTITION BY smoker_id ORDER BY arrived_at))
 SELECT smoker_id, min(arrived_at) AS started_at, max(arrived_at) AS ended_at, count(*) AS messages
 FROM numbered GROUP BY smoker_id, session_no"""
+
+STREAM_COOK_SESSIONS = _SESSIONS.format(messages="reading_topic")
+
+_TIMELY = """(
+    SELECT * FROM reading_topic
+    QUALIFY arrived_at >= max(arrived_at) OVER (ORDER BY msg_offset) - INTERVAL 10 MINUTES)"""
+
+STREAM_CLOSE_COOK_SESSIONS = f"""
+SELECT * FROM ({_SESSIONS.format(messages=_TIMELY)})
+WHERE ended_at + INTERVAL 40 MINUTES < (SELECT max(arrived_at) FROM reading_topic)"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -92,6 +92,25 @@ class AppendTable(OutputTable):
             raise ValueError(f"The {what} has the columns {dict(rows.dtypes)}, not {expected}.")
 
 
+class TextLog(OutputTable):
+    """Lines for people to read: UTF-8 text files, with one folder per batch."""
+
+    def __init__(self, folder: Location) -> None:
+        super().__init__(folder, "line string")
+
+    def read(self) -> DataFrame:
+        """All lines of all batches."""
+        lines = self.folder.spark.read.text(self.folder.path, lineSep="\n")
+        return lines.select(F.col("value").alias("line"))
+
+    def append(self, lines: DataFrame, batch: object) -> None:
+        """Add a column of text as the given batch, unless that is stored already."""
+        target, draft = self.folder / f"batch_id={batch}", self.folder.draft()
+        if not target.exists():
+            lines.write.text(draft.path)
+            draft.move_to(target)
+
+
 class _Version(NamedTuple):
     """The rows that changed from version ``since`` up to ``number``; since 0, the whole table."""
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from streamtally.operators.messages import accepted, rejected, without_raw_forms
 from streamtally.session import default_settings, is_local
 from streamtally.sources.locations import Location
-from streamtally.sources.outputs import AppendTable, KeyedTable, OutputTable
+from streamtally.sources.outputs import AppendTable, KeyedTable, OutputTable, TextLog
 from streamtally.sources.topics import MESSAGE_COLUMNS, Topic, partition_columns
 
 # State grows with the number of keys, so it is kept on disk rather than on the heap. Sessions
@@ -121,6 +121,11 @@ class StreamJob:
         self.tables[name] = table = AppendTable(self.home / name, schema)
         return table
 
+    def text_log(self, name: str) -> TextLog:
+        """Declare an output of readable lines that grows by one batch at a time."""
+        self.tables[name] = log = TextLog(self.home / name)
+        return log
+
     def keyed_table(
         self, name: str, schema: StructType | str, keys: Sequence[str], lookup: Sequence[str] = ()
     ) -> KeyedTable:

@@ -1,15 +1,17 @@
-"""The consumer that splits each sender's messages into sessions at its silences."""
+"""Consumers that split each sender's messages into sessions at its silences."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.times import SECOND, as_instant, micros_between
-from streamtally.sources.topics import Topic
-from streamtally.streaming.jobs import ConsumerGroup, StreamJob, cached
+from streamtally.operators.series import Running, Series
+from streamtally.sources.topics import MESSAGE_COLUMNS, Topic, partition_columns
+from streamtally.streaming.jobs import ConsumerGroup, StreamJob, cached, with_cached_batch
 
 SESSION_GAP = "30 minutes"
+MAX_LATENESS = "10 minutes"
 
 
 def track_sessions(
@@ -25,46 +27,109 @@ def track_sessions(
     Any message is a sign of life. By default no session is ever closed, because a late message may
     still join two of them; a batch rewrites just the sessions that it touches, open ones included.
 
-    A job that runs without end should promise a ``max_lateness`` such as ``"2 days"``. A session
-    is then appended and forgotten once nothing that late can touch it; later messages are ignored.
+    A job that runs without end should promise a ``max_lateness``; see ``close_sessions``.
     """
-    job = group.open(topic.spark, "sessions", topic)
-    messages = topic.stream(headers).withColumn("instant", as_instant("arrived_at"))
-    extent = (
-        F.min("arrived_at").alias("started_at"),
-        F.max("arrived_at").alias("ended_at"),
-        F.count("*").alias("messages"),
-    )
     if max_lateness:
-        timely = messages.withWatermark("instant", max_lateness)
-        closed = timely.groupBy(key, F.session_window("instant", gap)).agg(*extent)
-        return job.store("sessions", closed.drop("session_window")).start()
-
-    schema = messages.groupBy(key).agg(*extent).schema
+        return close_sessions(topic, group, gap, max_lateness, key, headers)
+    job = group.open(topic.spark, "sessions", topic)
+    messages = topic.stream(headers).select(key, "arrived_at")
+    schema = _pieces(messages, key, gap).schema
     table = job.keyed_table("sessions", schema, [key, "started_at"], lookup=[key])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        # No silence fits into one gap's length, so each such stretch shrinks to a row on the spot.
-        pieces = batch.groupBy(key, F.window("instant", gap)).agg(*extent).drop("window")
-        with cached(pieces):
+        with cached(_pieces(batch, key, gap)) as pieces:
             changes = _merge_sessions(table.read(matching=pieces), pieces, key, gap)
             table.upsert(changes, batch_id, removes=F.col("is_absorbed"))
 
-    return job.on_batch(messages.select(key, "arrived_at", "instant"), update).start()
+    return job.on_batch(messages, update).start()
 
 
-def _merge_sessions(stored: DataFrame, pieces: DataFrame, key: str, gap: str) -> DataFrame:
-    """The sessions that hold one of the new ``pieces``, and the stored ones that they absorb."""
-    both = stored.withColumn("old_start", F.col("started_at")).unionByName(pieces, True)
+def close_sessions(
+    topic: Topic,
+    group: ConsumerGroup,
+    gap: str = SESSION_GAP,
+    max_lateness: str = MAX_LATENESS,
+    key: str = "smoker_id",
+    headers: str = "smoker_id bigint",
+) -> StreamJob:
+    """Append each session to ``sessions`` once, when the watermark is over ``gap`` past its end.
+
+    The watermark is the latest arrival so far, of any key, minus ``max_lateness``. A message from
+    before it goes to ``quarantine`` as ``late``. The job's only state is the watermark and the
+    table ``open``; the end of the input closes nothing.
+
+    Spark's own watermark moves only between batches and drops rows without a record. This one
+    moves with every offset, so on a topic of one partition the batches do not affect the result.
+    """
+    job = group.open(topic.spark, "closed_sessions", topic)
+    messages = topic.stream(headers)
+    partition = partition_columns(messages)
+    messages = messages.select(*partition, *MESSAGE_COLUMNS, key)
+    identity, reason = [*partition, "msg_offset"], F.lit("late").alias("reason")
+    schema = _pieces(messages, key, gap).schema
+    closed = job.append_table("sessions", schema)
+    still_open = job.keyed_table("open", schema, [key, "started_at"])
+    quarantine = job.append_table("quarantine", messages.select("*", reason).schema)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        # The state is written last, so a batch that got that far has nothing left to do.
+        if still_open.version() >= batch_id:
+            return
+        latest_before = _time(still_open.note())
+        latest = batch.agg(F.greatest(F.max("arrived_at"), latest_before).cast("string")).first()[0]
+        arrivals = Series.of(batch.drop("payload"), partition, ["msg_offset"])
+        reached = arrivals.with_running({"latest": Running.max("arrived_at")}).to_frame()
+        is_late = F.col("arrived_at") < F.greatest("latest", latest_before) - _length(max_lateness)
+        is_closed = F.col("ended_at") + _length(gap) < _time(latest) - _length(max_lateness)
+        with cached(reached):
+            late = batch.join(reached.where(is_late), identity, "semi")
+            quarantine.append(late.select("*", reason), batch_id)
+            pieces = still_open.read().unionByName(_pieces(reached.where(~is_late), key, gap))
+            with cached(_join_pieces(pieces, key, gap)) as sessions:
+                closed.append(sessions.where(is_closed), batch_id)
+                still_open.replace(sessions.where(~is_closed), batch_id, note=latest or "")
+
+    return job.on_batch(messages, with_cached_batch(update)).start()
+
+
+def _time(text: str | None) -> Column:
+    return F.lit(text or None).cast("timestamp_ntz")
+
+
+def _length(text: str) -> Column:
+    return F.lit(text).cast("interval")
+
+
+def _pieces(messages: DataFrame, key: str, gap: str) -> DataFrame:
+    """Parts of sessions. No silence fits into one gap's length, so each such stretch is one row."""
+    stretches = messages.groupBy(key, F.window(as_instant("arrived_at"), gap))
+    return stretches.agg(
+        F.min("arrived_at").alias("started_at"),
+        F.max("arrived_at").alias("ended_at"),
+        F.count("*").alias("messages"),
+    ).drop("window")
+
+
+def _join_pieces(pieces: DataFrame, key: str, gap: str, *aggregates: Column) -> DataFrame:
+    """The sessions that the ``pieces`` form."""
     length = micros_between("started_at", "ended_at").cast("decimal(20)") / SECOND
-    reach = F.make_interval(secs=length) + F.lit(gap).cast("interval")
-    merged = both.groupBy(key, F.session_window(as_instant("started_at"), reach)).agg(
-        F.min("started_at").alias("start"),
+    reach = F.make_interval(secs=length) + _length(gap)
+    sessions = pieces.groupBy(key, F.session_window(as_instant("started_at"), reach))
+    return sessions.agg(
+        F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
         F.sum("messages").alias("messages"),
-        F.collect_list("old_start").alias("old_starts"),
-        F.bool_or(F.isnull("old_start")).alias("is_touched"),
-    )
+        *aggregates,
+    ).drop("session_window")
+
+
+def _merge_sessions(stored: DataFrame, pieces: DataFrame, key: str, gap: str) -> DataFrame:
+    """The sessions that hold one of the new ``pieces``, and the stored ones that they absorb."""
+    both = stored.withColumn("old_start", F.col("started_at")).unionByName(pieces, True)
+    old_starts = F.collect_list("old_start").alias("old_starts")
+    is_touched = F.bool_or(F.isnull("old_start")).alias("is_touched")
+    merged = _join_pieces(both, key, gap, old_starts, is_touched)
+    merged = merged.withColumnRenamed("started_at", "start")
     starts = F.explode(F.array_union(F.array("start"), "old_starts"))
     changes = merged.where("is_touched").withColumn("started_at", starts)
     return changes.withColumn("is_absorbed", F.col("started_at") != F.col("start"))

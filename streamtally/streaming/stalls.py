@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamtally.functions.report_text import stall_line
 from streamtally.operators.joins import join_on_keys
+from streamtally.operators.messages import field
 from streamtally.operators.ranking import first_places
 from streamtally.operators.readings import parse_readings
 from streamtally.operators.series import Running, Series
@@ -47,20 +48,25 @@ def alert_on_stalls(
     """Append to ``alerts`` each JSON reading that ends ``size`` readings within ``threshold``.
 
     Every value of the header ``key``, null too, is one series in offset order. Alerts keep the
-    ``headers``, and are logged as text. Messages that are no usable reading go to ``quarantine``
-    and enter no window.
+    ``headers``. Each has a readable ``line``, which is logged and written with its key to the text
+    files in ``lines``. Unusable messages go to ``quarantine`` and enter no window.
     """
     rule = StallRule(size, threshold)
     job = group.open(topic.spark, "stall_alerts", topic)
     kept = StructType.fromDDL(headers).names
-    messages = parse_readings(topic.stream(headers))
-    columns = [*partition_columns(messages), "msg_offset", *kept, "reading_ts", "temperature"]
-    raise_alerts = _alert_writer(job, messages.select(*columns), key, "msg_offset", rule)
-    line = stall_line("reading_ts", "temperature", "window_size")
+    numeral = field("temperature").numeral(F.col("temperature"))
+    messages = parse_readings(topic.stream(headers)).withColumn("numeral", numeral)
+    identity = [*partition_columns(messages), "msg_offset"]
+    columns = [*identity, *kept, "reading_ts", "temperature", "numeral"]
+    line = stall_line("reading_ts", "numeral", "window_size")
+    raise_alerts = _alert_writer(job, messages.select(*columns), key, "msg_offset", rule, line=line)
+    lines, notice = job.text_log("lines"), F.format_string("[%s %s] %s", F.lit(key), key, "line")
 
     def watch(readings: DataFrame, batch_id: int) -> None:
         raise_alerts(readings, batch_id)
-        announce(lambda: job.tables["alerts"].read_batch(batch_id), line, ["msg_offset"])
+        raised = job.tables["alerts"].read_batch(batch_id)
+        lines.append(raised.select(notice), batch_id)
+        announce(lambda: raised, notice, identity)
 
     return job.on_accepted(messages, watch, columns, kept).start()
 
@@ -79,13 +85,14 @@ def alert_on_rows(
 
 
 def _alert_writer(
-    job: StreamJob, readings: DataFrame, key: str, row_id: str, rule: StallRule
+    job: StreamJob, readings: DataFrame, key: str, row_id: str, rule: StallRule, **added: Column
 ) -> BatchHandler:
-    alerts = job.append_table("alerts", readings.withColumn("window_size", F.lit(0)).schema)
+    shape = readings.withColumn("window_size", F.lit(0)).withColumns(added)
+    alerts = job.append_table("alerts", shape.schema)
 
     def raise_alerts(rows: DataFrame, batch_id: int) -> None:
         stalls = detect_stalls(rows, [key], [_BATCH, row_id], rule)
-        alerts.append(_from_batch(stalls, batch_id), batch_id)
+        alerts.append(_from_batch(stalls, batch_id).withColumns(added), batch_id)
 
     return _carry_over(job, readings, key, row_id, rule.size, raise_alerts)
 

@@ -1,6 +1,6 @@
 import re
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from tests.brute_force import basics as b
 from tests.brute_force import delivery, leaderboards, messages, posts, producers, readings
@@ -72,7 +72,7 @@ def consume_stall_alerts(db):
 
 def stall_alert_lines(db):
     for offset, smoker, time, value, size in consume_stall_alerts(db):
-        state = f"Temp stable at {float(value)}°F over last {size} readings."
+        state = f"Temp stable at {value!r}°F over last {size} readings."
         yield offset, smoker, f"STALL DETECTED at {time}: {state}"
 
 
@@ -93,7 +93,20 @@ def stream_smoker_status(db):
 
 
 def stream_cook_sessions(db):
-    for smoker, rows in b.grouped(db.reading_topic, lambda row: row.smoker_id).items():
+    return _sessions(db.reading_topic)
+
+
+def stream_close_cook_sessions(db):
+    timely, watermark = [], datetime.min
+    for message in db.reading_topic:
+        if message.arrived_at >= watermark:
+            timely.append(message)
+        watermark = max(watermark, message.arrived_at - timedelta(minutes=10))
+    return [row for row in _sessions(timely) if watermark - row[2] > timedelta(minutes=30)]
+
+
+def _sessions(topic):
+    for smoker, rows in b.grouped(topic, lambda row: row.smoker_id).items():
         sessions = []
         for time in sorted(row.arrived_at for row in rows):
             if not sessions or time - sessions[-1][-1] > timedelta(minutes=30):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from streamtally.operators.attempts import CSV, JSON
 from streamtally.plans import common, consumers
 from streamtally.plans import end_to_end as end_to_end_plans
-from streamtally.sources.outputs import KeyedTable
+from streamtally.sources.outputs import KeyedTable, TextLog
 from streamtally.sources.segments import MAX_BATCH_BYTES, Segments
 from streamtally.sources.tables import SCHEMAS
 from streamtally.sources.topics import FolderTopic, RecordedTopic
@@ -27,7 +27,7 @@ from streamtally.streaming.leaderboards import (
 )
 from streamtally.streaming.relays import bridge_csv_to_json
 from streamtally.streaming.reports import ReportSink
-from streamtally.streaming.sessions import track_sessions
+from streamtally.streaming.sessions import close_sessions, track_sessions
 from streamtally.streaming.stalls import alert_on_stalls
 from tests import datasets
 from tests.brute_force import basics
@@ -62,6 +62,7 @@ def send_json(topic, *documents):
         ("consume_csv_leaderboard", KeyedTable, "replace"),
         ("consume_json_leaderboard", KeyedTable, "replace"),
         ("consume_stall_alerts", KeyedTable, "upsert"),
+        ("stream_close_cook_sessions", KeyedTable, "replace"),
         ("stream_combined_leaderboard", KeyedTable, "replace"),
         ("stream_cook_sessions", KeyedTable, "upsert"),
         ("stream_dedup_leaderboard", KeyedTable, "replace"),
@@ -164,10 +165,23 @@ def test_alerts_and_changed_counts_are_logged(topic, group, caplog):
     with caplog.at_level(logging.INFO, "streamtally"):
         alert_on_stalls(topic, group, size=1).wait()
         count_messages(topic, group).wait()
-    assert "STALL DETECTED at noon: Temp stable at 150.0°F over last 1 readings." in caplog.messages
+    alert = "[smoker_id null] STALL DETECTED at noon: Temp stable at 150°F over last 1 readings."
+    assert alert in caplog.messages
     assert "Messages with author Ann: 1" in caplog.messages
 
 
+def test_every_alert_is_written_as_text_once_with_its_number_in_plain_form(topic, group, fail_once):
+    numerals = ["150", "150.0", "1.5020e2", "15e1", "-0", "-0.0", "0.00001", "1e16", "1" * 45]
+    texts = [f'{{"timestamp": [1, "é"], "temperature": {numeral}}}' for numeral in numerals]
+    topic.send(frame(topic.spark, zip(texts), "text string"), "text")
+    fail_once(TextLog, "append", afterwards=True)
+    job = run_with_restarts(lambda: alert_on_stalls(topic, group, size=1), restarts=1, pause=0)
+    line = 'STALL DETECTED at [1,"é"]: Temp stable at {}°F over last 1 readings.'
+    lines = [line.format(json.loads(numeral)) for numeral in numerals]
+    assert_rows(job.read("alerts").select("line"), zip(lines))
+    assert_rows(job.read("lines"), [(f"[smoker_id null] {line}",) for line in lines])
+
+
 def test_a_window_survives_a_stop_and_skips_rejected_messages(topic, group):
     steady = [{"timestamp": str(at), "temperature": 0} for at in range(4)]
     send_json(topic, *steady[:2], {"timestamp": "no number", "temperature": "0"})
@@ -199,6 +213,18 @@ def test_a_late_message_joins_sessions_unless_they_are_closed(topic, group, max_
     assert_rows(job.read("sessions"), rows)
 
 
+def test_sessions_close_and_messages_are_late_only_beyond_the_limits(topic, group):
+    arrive_at(topic, 0, 30, 70, 59)
+    job = close_sessions(topic, group).wait()
+    assert job.read("sessions").isEmpty()
+    arrive_at(topic, 58, 60, 111)
+    job = close_sessions(topic, group).wait()
+    assert_rows(job.read("sessions"), [(None, at_minute(0), at_minute(70), 4)])
+    assert_rows(job.read("open"), [(None, at_minute(111), at_minute(111), 1)])
+    late = [(at_minute(minute), "late") for minute in (59, 58)]
+    assert_rows(job.read("quarantine").select("arrived_at", "reason"), late)
+
+
 @pytest.mark.parametrize(("max_lateness", "counted"), [(None, 2), ("1 hour", 1)])
 def test_a_late_attempt_corrects_its_window_unless_closed(topic, group, max_lateness, counted):
     outcomes = topic.stream().selectExpr("arrived_at AS ts", "'Fox' AS label", "true AS is_valid")

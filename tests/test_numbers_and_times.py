@@ -1,3 +1,4 @@
+import random
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -61,3 +62,10 @@ def test_time_arithmetic_does_not_depend_on_the_session_zone(spark):
     assert on_moments(lambda time: times.from_micros(times.to_micros(time))) == MOMENTS
     hours = [moment.replace(minute=0, second=0, microsecond=0) for moment in MOMENTS]
     assert on_moments(lambda time: times.floor_time(time, times.HOUR)) == hours
+
+
+def test_doubles_are_written_in_their_shortest_digits(spark):
+    draw = random.Random(0)
+    values = [0.0, -0.0, 100.0, 150.2, 1e-4, 9.9e-5, 1e16 - 2, 1e16, 2e23, 1e23, 5e-324, 1.7e308]
+    values += [draw.uniform(-1, 1) * 10.0 ** draw.randrange(-30, 30) for _ in range(3000)]
+    assert evaluate(spark, numeric.shortest_text, values, "double") == list(map(repr, values))
