@@ -155,17 +155,23 @@ def csv_outcomes(messages: DataFrame) -> DataFrame:
     return _with_csv_outcome(reject_blank(messages))
 
 
+def sent_records(logs: DataFrame) -> DataFrame:
+    """The log records of sent CSV attempts, with the ``label`` and ``is_valid`` of their line."""
+    sent = logs.where(F.col("message").startswith(SENT_PREFIX)).select(
+        F.struct(*logs.columns).alias("record"),
+        F.substr("message", F.lit(len(SENT_PREFIX) + 1)).alias("text"),
+    )
+    return _with_csv_outcome(sent).select("record.*", "label", "is_valid")
+
+
 def logged_outcomes(logs: DataFrame) -> DataFrame:
     """The ``label`` and ``is_valid`` of each attempt that a CSV producer logged as sent.
 
     A log record that was shipped more than once counts once.
     """
-    sent = logs.where(F.col("message").startswith(SENT_PREFIX)).withColumn(
-        "text", F.substr("message", F.lit(len(SENT_PREFIX) + 1))
-    )
     return (
-        _with_csv_outcome(sent)
-        .select("process_id", "logged_at", digest("text"), "label", "is_valid")
+        sent_records(logs.select("process_id", "logged_at", "message"))
+        .withColumn("message", digest("message"))
         .distinct()
         .select("label", "is_valid")
     )

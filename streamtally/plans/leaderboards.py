@@ -95,9 +95,13 @@ def leaderboard_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.leaderboard_snapshots(outcomes_in(spark, data_dir), "label", "arrived_at")
 
 
-def leaderboard_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leaderboard rebuilt from the producers' logs, for when the topic is gone."""
-    outcomes = logged_outcomes(read_table(spark, data_dir, "process_logs"))
+def leaderboard_from_logs(spark: SparkSession, data_dir: str, log: str | None = None) -> DataFrame:
+    """The leaderboard rebuilt from the producers' logs, for when the topic is gone.
+
+    ``log`` names a table to read instead of the stored logs: a producer's own, or loaded log files.
+    """
+    records = spark.read.parquet(log) if log else read_table(spark, data_dir, "process_logs")
+    outcomes = logged_outcomes(records)
     return with_success_rate(rank_all(tally(outcomes, ["label"]), "label"))
 
 
