@@ -1,4 +1,4 @@
-"""From stored source files and choices, through a topic, to the consumer's result."""
+"""From stored source files, choices and recordings, through a topic, to the consumer's result."""
 
 from __future__ import annotations
 
@@ -7,14 +7,26 @@ from pyspark.sql import functions as F
 
 from streamtally.operators.attempts import CSV, JSON, WireFormat
 from streamtally.operators.leaderboard import rank_stored, with_success_rate
-from streamtally.plans.common import cook_files_in, post_files_in
-from streamtally.session import scratch_path
+from streamtally.plans.common import (
+    cook_files_in,
+    post_files_in,
+    scratch_copy,
+    scratch_group,
+    scratch_topic,
+)
+from streamtally.session import scratch_path, stage
 from streamtally.sources.tables import read_table
+from streamtally.sources.topics import RecordedTopic
+from streamtally.streaming.counts import count_across_runs
 from streamtally.streaming.end_to_end import (
+    PARTITIONED_HEADERS,
     choices_to_leaderboard,
     cooks_to_stall_alerts,
+    partitioned_stall_alerts,
     posts_to_author_counts,
 )
+from streamtally.streaming.producers import publish_recording
+from streamtally.streaming.relays import archive_topic
 from streamtally.streaming.reports import ReportSink
 
 PASSES = 2
@@ -45,6 +57,41 @@ def choices_to_csv_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ranking(sink).join(bars, "place", "left")
 
 
+def follow_producer_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per author and day, counted by one consumer whose producer restarts every day."""
+    recording = read_table(spark, data_dir, "post_topic")
+    dated = recording.withColumn("run_day", F.col("arrived_at").cast("date"))
+    by_day = stage(dated, "days", partition_by="run_day")
+    days = sorted(row.run_day for row in by_day.select("run_day").distinct().collect())
+    topic = scratch_topic(spark)
+    consumer = count_across_runs(topic, scratch_group(spark, follow=True))
+    try:
+        for day in days:
+            publish_recording(by_day.where(F.col("run_day") == day), topic)
+            consumer.catch_up()
+    finally:
+        consumer.stop()
+    run_day = F.element_at(F.lit(days).cast("array<date>"), F.col("run_no")).alias("run_day")
+    return consumer.read("counts").select(run_day, "*").drop("run_no")
+
+
+def stream_partitioned_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every thermometer message as consumed from eight partitions, and whether it alerts there."""
+    source = RecordedTopic(spark, data_dir, "reading_topic", sorted_copy=scratch_copy(spark))
+    target, group = scratch_topic(spark), scratch_group(spark)
+    alerts = partitioned_stall_alerts(source, target.name, group).wait().read("alerts")
+    consumed = archive_topic(target, group, PARTITIONED_HEADERS).wait().read("archive")
+    identity = ["msg_partition", "msg_offset"]
+    return consumed.join(alerts.select(*identity, "window_size"), identity, "left").select(
+        F.col("source_offset").alias("msg_offset"),
+        "smoker_id",
+        "payload",
+        F.col("msg_partition").alias("partition_no"),
+        F.col("msg_offset").alias("partition_offset"),
+        F.col("window_size").isNotNull().alias("stalled"),
+    )
+
+
 def _play_choices(spark: SparkSession, data_dir: str, wire: WireFormat) -> ReportSink:
     choices = read_table(spark, data_dir, "attempt_choices")
     sheet = read_table(spark, data_dir, "evolution_rules")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.operators.counts import count_by_key, with_counting_key
-from streamtally.sources.topics import Topic
+from streamtally.sources.topics import FolderTopic, Topic
 from streamtally.streaming.jobs import ConsumerGroup, StreamJob, announce
+from streamtally.streaming.runs import RunFollower
 
 
 def count_messages(
@@ -31,6 +32,47 @@ def count_messages(
     return job.on_accepted(messages, add, [key]).start()
 
 
+def count_across_runs(
+    topic: FolderTopic, group: ConsumerGroup, key: str = "author", default: str = "unknown"
+) -> RunFollower:
+    """``count_messages``, but keeping the counts when a producer starts the topic afresh.
+
+    ``counts`` has a row per ``run_no`` and key counted in it: its ``messages`` and ``last_offset``
+    in that run, and ``messages_so_far``, which includes earlier runs. Changed counts are logged.
+    Each run has a ``quarantine`` of its own.
+    """
+    follower = RunFollower(topic, group, f"{key}_counts_by_run")
+    totals = "messages bigint, last_offset bigint, messages_so_far bigint"
+    schema = f"run_no int, `{key}` string, {totals}"
+    table = follower.keyed_table("counts", schema, ["run_no", key], lookup=[key])
+    line = F.format_string(f"Messages with {key} %s: %d", key, "messages_so_far")
+
+    def read_run(job: StreamJob, run: Topic, run_no: int) -> StreamJob:
+        in_run = F.col("run_no") == run_no
+
+        def add(batch: DataFrame, batch_id: int) -> None:
+            # Batch numbers start over in each run, so the table notes which batch it took last.
+            progress = f"run {run_no}, batch {batch_id}"
+            if table.note() == progress:
+                return
+            known = table.read(matching=batch).drop("messages_so_far")
+            both = known.union(batch.select(F.lit(run_no), key, F.lit(1), "msg_offset"))
+            changed = both.groupBy(key).agg(
+                F.lit(run_no).alias("run_no"),
+                F.sum(F.when(in_run, F.col("messages"))).alias("messages"),
+                F.max(F.when(in_run, F.col("last_offset"))).alias("last_offset"),
+                F.sum("messages").alias("messages_so_far"),
+            )
+            table.upsert(changed, table.version() + 1, progress)
+            order = [F.desc("messages_so_far"), key]
+            announce(lambda: table.read(matching=batch).where(in_run), line, order)
+
+        messages = with_counting_key(run.stream(), key, default)
+        return job.on_accepted(messages, add, [key, "msg_offset"])
+
+    return follower.start_with(read_run)
+
+
 def count_rows(rows: DataFrame, group: ConsumerGroup, key: str) -> StreamJob:
     """Keep ``counts`` per value of the column ``key`` over any stream of rows."""
     job, counts = group.open(rows.sparkSession, f"rows_per_{key}"), count_by_key(rows, key)

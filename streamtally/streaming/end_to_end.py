@@ -1,8 +1,8 @@
 """Producer and consumer in one call, joined by a topic.
 
-Each job keeps its topic, quarantine, progress and output tables in ``folder``. Calling it again
-with the same folder resumes: nothing is sent twice and nothing is counted twice. Use a new folder
-for new input.
+A job that takes a ``folder`` keeps its topic, quarantine, progress and output tables there. Calling
+it again with the same folder resumes: nothing is sent twice and nothing is counted twice. Use a new
+folder for new input.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from streamtally.operators.attempts import WireFormat
 from streamtally.operators.stalls import DEFAULT_RULE, StallRule
 from streamtally.sources.files import FileSource
-from streamtally.sources.topics import FolderTopic
+from streamtally.sources.topics import DEFAULT_PARTITIONS, FolderTopic, PartitionedTopic, Topic
 from streamtally.streaming.counts import count_messages
 from streamtally.streaming.jobs import ConsumerGroup, StreamJob
 from streamtally.streaming.leaderboards import report_leaderboard
@@ -22,8 +22,12 @@ from streamtally.streaming.producers import (
     publish_posts,
     publish_readings,
 )
+from streamtally.streaming.relays import BRIDGE_HEADERS, relay_messages
 from streamtally.streaming.stalls import alert_on_stalls
 
+# The headers of thermometer messages that were spread over partitions.
+PARTITIONED_HEADERS = f"smoker_id bigint, {BRIDGE_HEADERS}"
+
 
 def posts_to_author_counts(
     spark: SparkSession, source: FileSource, folder: str, passes: int = 1
@@ -57,5 +61,31 @@ def choices_to_leaderboard(
     return report_leaderboard(topic, group, wire).wait()
 
 
+def partitioned_stall_alerts(
+    source: Topic,
+    target: str,
+    group: ConsumerGroup,
+    partitions: int = DEFAULT_PARTITIONS,
+    rule: StallRule = DEFAULT_RULE,
+) -> StreamJob:
+    """Spread thermometer messages over the partitions of the folder ``target``, and watch those.
+
+    A thermometer stays in one partition, so the ``alerts`` are those of the source. They and the
+    ``quarantine`` name each message's partition, its offset there and its ``source_offset``. When
+    following, the job that is returned runs and stops the relay too.
+    """
+    topic = PartitionedTopic(source.spark, target, "smoker_id", partitions)
+    relay = relay_messages(source, topic, group, "smoker_id bigint")
+    try:
+        if not group.follow:
+            relay.wait()
+        job = alert_on_stalls(topic, group, rule.size, rule.threshold, headers=PARTITIONED_HEADERS)
+    except Exception:
+        relay.stop()
+        raise
+    job.queries.extend(relay.queries)
+    return job
+
+
 def _connect(spark: SparkSession, folder: str) -> tuple[FolderTopic, ConsumerGroup]:
     return FolderTopic(spark, f"{folder}/topic"), ConsumerGroup("consumer", folder)

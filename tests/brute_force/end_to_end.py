@@ -1,7 +1,9 @@
 from collections import Counter
 from datetime import timedelta
+from types import SimpleNamespace
 
 from tests.brute_force import basics as b
+from tests.brute_force import messages
 
 
 def post_files_to_author_counts(db):
@@ -33,3 +35,13 @@ def choices_to_json_leaderboard(db):
 def choices_to_csv_leaderboard(db):
     places = _ranking(db, null_as="")
     return [(*row, b.bar_len(row[3], places[0][3]) if row[0] <= 5 else None) for row in places]
+
+
+def follow_producer_restarts(db):
+    so_far = Counter()
+    for day, recorded in sorted(b.grouped(db.post_topic, lambda m: m.arrived_at.date()).items()):
+        run = [message._replace(msg_offset=at) for at, message in enumerate(recorded)]
+        counted = messages.post_authors(SimpleNamespace(post_topic=run))
+        for author, rows in b.grouped(counted, lambda row: row[1]).items():
+            so_far[author] += len(rows)
+            yield day, author, len(rows), rows[-1][0], so_far[author]
