@@ -19,10 +19,12 @@ from streamtally.operators.stalls import DEFAULT_RULE, StallRule
 from streamtally.plans.catalog import all_plans
 from streamtally.session import get_session
 from streamtally.sources.locations import Location
+from streamtally.sources.logs import load_logs
 from streamtally.sources.outputs import read_output
-from streamtally.sources.topics import FolderTopic, KafkaTopic, WritableTopic
+from streamtally.sources.topics import DEFAULT_PARTITIONS, FolderTopic, KafkaTopic, WritableTopic
 from streamtally.streaming import counts, end_to_end, leaderboards, producers, relays, stalls
 from streamtally.streaming.jobs import ConsumerGroup, StreamJob, run_with_restarts
+from streamtally.streaming.sessions import MAX_LATENESS, SESSION_GAP, close_sessions
 
 WIRE_FORMATS = {wire.name: wire for wire in (JSON, CSV)}
 
@@ -45,6 +47,9 @@ _OPTIONS = {
     "restarts": {"type": int, "default": 3, "help": "how often to resume after a failure"},
     "window-size": {"type": int, "default": DEFAULT_RULE.size, "help": "readings per window"},
     "threshold": {"type": float, "default": DEFAULT_RULE.threshold, "help": "a stall's range"},
+    "partitions": {"type": int, "default": DEFAULT_PARTITIONS, "help": "partitions of the target"},
+    "silence": {"default": SESSION_GAP, "help": "the longest pause within a session"},
+    "lateness": {"default": MAX_LATENESS, "help": "how late a message may be, such as '1 hour'"},
     "interval": {"type": float, "default": REPORT_INTERVAL_SECONDS, "help": "seconds per report"},
     "top": {"type": int, "default": DEFAULT_PLACES, "help": "places per report"},
     "bar-width": {"type": int, "default": BAR_WIDTH, "help": "length of the leader's bar"},
@@ -82,12 +87,31 @@ def count_authors(spark: SparkSession, args: Arguments) -> StreamJob:
     return counts.count_messages(_topic(spark, args), _group(args))
 
 
+def count_authors_across_runs(spark: SparkSession, args: Arguments) -> StreamJob:
+    """Keep counting per author when the producer restarts and recreates the topic folder."""
+    return counts.count_across_runs(FolderTopic(spark, args.topic), _group(args))
+
+
 def stall_alerts(spark: SparkSession, args: Arguments) -> StreamJob:
     """Alert when a thermometer's readings stop moving."""
     topic = _topic(spark, args, key="smoker_id")
     return stalls.alert_on_stalls(topic, _group(args), args.window_size, args.threshold)
 
 
+def partitioned_alerts(spark: SparkSession, args: Arguments) -> StreamJob:
+    """Spread readings over the partitions of a topic folder, and raise stall alerts there."""
+    source, rule = _topic(spark, args, key="smoker_id"), StallRule(args.window_size, args.threshold)
+    return end_to_end.partitioned_stall_alerts(
+        source, args.target, _group(args), args.partitions, rule
+    )
+
+
+def cook_sessions(spark: SparkSession, args: Arguments) -> StreamJob:
+    """Store each thermometer's sessions as they end."""
+    topic = _topic(spark, args, key="smoker_id")
+    return close_sessions(topic, _group(args), args.silence, args.lateness)
+
+
 def leaderboard(spark: SparkSession, args: Arguments) -> StreamJob:
     """Report totals, best, worst and the top evolutions."""
     topic, wire = _topic(spark, args), WIRE_FORMATS[args.format]
@@ -131,7 +155,10 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     publish_readings: _FILE_PRODUCER,
     publish_attempts: ("choices", "rules", "format", "topic", "brokers", "pace", "log"),
     count_authors: _CONSUMER,
+    count_authors_across_runs: ("topic", "output", "group", "follow", "restarts"),
     stall_alerts: (*_CONSUMER, "window-size", "threshold"),
+    partitioned_alerts: (*_CONSUMER, "target", "partitions", "window-size", "threshold"),
+    cook_sessions: (*_CONSUMER, "silence", "lateness"),
     leaderboard: (*_CONSUMER, "format", "interval", "top", "bar-width"),
     archive: _CONSUMER,
     csv_to_json: (*_CONSUMER, "target"),
@@ -162,6 +189,12 @@ def _parser() -> argparse.ArgumentParser:
         for option in options:
             subparser.add_argument(f"--{option}", **_OPTIONS[option])
 
+    logs = commands.add_parser("load-logs", help="Load a folder of text logs into a table.")
+    logs.add_argument("--source", required=True, help="a folder of <program>_<process id>.log")
+    logs.add_argument("--output", required=True, help="a new folder for the records")
+    logs.add_argument("--quarantine", required=True, help="a new folder for what gives no record")
+    logs.set_defaults(action=_load_logs)
+
     show = commands.add_parser("show", help="Show the current rows of a job's output table.")
     show.add_argument("table", help="the table's folder, as the job printed it")
     show.add_argument("--rows", type=int, default=20, help="how many rows to show")
@@ -207,6 +240,11 @@ def _run_job(args: Arguments) -> None:
         signal.signal(signal.SIGINT, on_interrupt)
 
 
+def _load_logs(args: Arguments) -> None:
+    records, left_out = load_logs(_session(), args.source, args.output, args.quarantine)
+    print(f"records: {records.count()}\nfiles and lines left out: {left_out.count()}")
+
+
 def _show_table(args: Arguments) -> None:
     read_output(Location(_session(), args.table)).show(args.rows, truncate=60)
 
