@@ -32,9 +32,9 @@ def load_logs(
     continues the record before it in the same file. Records have ``program``, ``process_id``,
     ``record_no`` from 1, ``logged_at``, ``log_level`` and the untrimmed ``message``.
 
-    The report has ``file_path``, ``line`` and ``reason``: ``before_first_record`` for each line that
-    continues nothing, and ``other_name`` or ``no_record`` for each file that gives no record, which
-    includes those with names that Spark treats as hidden. Both tables are returned.
+    The report has ``file_path``, ``line`` and ``reason``: ``before_first_record`` for each line
+    that continues nothing, and ``other_name`` or ``no_record`` for each file that gives no record,
+    which includes those with names that Spark treats as hidden. Both tables are returned.
     """
     source = Location(spark, folder)
     if not source.is_folder():
