@@ -30,6 +30,27 @@ def test_readings_travel_from_a_file_to_alerts(spark, run, tmp_path):
     assert [row.temperature for row in spark.read.parquet(folders["alerts"]).collect()] == [2.5]
 
 
+def test_readings_travel_over_partitions_to_alerts_and_sessions(spark, run, tmp_path):
+    (tmp_path / "cook.csv").write_text("temperature\n1\n2\n2\n")
+    topic, target, output = tmp_path / "topic", tmp_path / "partitioned", tmp_path / "out"
+    run("publish-readings", source=tmp_path / "cook.csv", topic=topic, quarantine=tmp_path / "q")
+    folders = run("partitioned-alerts", topic=topic, target=target, output=output, window_size=2)
+    (alert,) = spark.read.parquet(folders["alerts"]).collect()
+    assert (alert.msg_offset, alert.msg_partition in range(8)) == (2, True)
+    folders = run("cook-sessions", topic=target, output=output, silence="1 hour")
+    assert [row.messages for row in spark.read.parquet(folders["open"]).collect()] == [3]
+
+
+def test_counts_outlive_a_producer_run(run, tmp_path, capsys):
+    source, topic = tmp_path / "posts.json", tmp_path / "topic"
+    source.write_text('[{"author": "Ann"}]')
+    for _ in range(2):
+        run("publish-posts", source=source, topic=topic, quarantine=tmp_path / "q")
+        folders = run("count-authors-across-runs", topic=topic, output=tmp_path / "out")
+    main(["show", folders["counts"]])
+    assert "|2|Ann|1|0|2|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_posts_travel_from_a_file_to_counts(run, tmp_path, capsys):
     source = tmp_path / "posts.json"
     source.write_text('[{"author": "Ann"}]')
