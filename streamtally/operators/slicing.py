@@ -12,9 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from streamtally.functions.columns import ColumnOrName
+from streamtally.functions.text import or_empty
 from streamtally.session import parallelism
 
 MAX_UNCUT_ROWS = "spark.streamtally.maxUncutRows"
@@ -26,6 +27,8 @@ LONG_SHARE_OF_TASK = 0.25
 SAMPLES_PER_SLICE = 16
 # Bounds the sample, and with it the cuts and every table that has one row per slice.
 MAX_SAMPLE_ROWS = 400_000
+# One task sorts the sample, so it takes fewer rows if their positions hold long texts.
+MAX_SAMPLE_BYTES = 128 * 1024 * 1024
 
 SLICE = "_slice"
 IS_CUT = "_is_cut"
@@ -82,11 +85,12 @@ def find_cuts(
     with them all rows in between, so there are always enough.
     """
     spark, positions = rows.sparkSession, rows.select(*keys, *order)
-    n_rows = positions.count()
+    n_rows, n_bytes = positions.agg(F.count("*"), F.sum(_variable_bytes(positions))).first()
+    max_sampled = min(n_rows, MAX_SAMPLE_ROWS, MAX_SAMPLE_BYTES * n_rows // (n_bytes or 1))
     max_uncut = max(1, int(spark.conf.get(MAX_UNCUT_ROWS, str(DEFAULT_MAX_UNCUT_ROWS))))
     n_tasks = min(parallelism(spark), math.ceil(n_rows / max_uncut))
     stride = SAMPLES_PER_SLICE + 4 * lookback
-    n_slices = min(SLICES_PER_TASK * n_tasks, min(n_rows, MAX_SAMPLE_ROWS) // stride)
+    n_slices = min(SLICES_PER_TASK * n_tasks, max_sampled // stride)
     if n_rows <= max_uncut or n_slices < 2:
         return None
 
@@ -122,5 +126,12 @@ def find_cuts(
     return Cuts(keys, positions.schema, **found.asDict()) if found.last else None
 
 
+def _variable_bytes(rows: DataFrame) -> Column:
+    """About how many bytes a row holds in the columns that have no fixed width."""
+    variable = StringType | BinaryType | ArrayType | StructType
+    names = [field.name for field in rows.schema if isinstance(field.dataType, variable)]
+    return sum((F.octet_length(or_empty(F.col(name).cast("string"))) for name in names), F.lit(0))
+
+
 def _key_hash(keys: Sequence[ColumnOrName]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)

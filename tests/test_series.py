@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from streamtally.operators import sequences, stalls
+from streamtally.operators import sequences, slicing, stalls
 from streamtally.operators.series import Running, Series
 from streamtally.operators.slicing import MAX_UNCUT_ROWS
 from streamtally.operators.smoothing import smooth
@@ -35,6 +35,16 @@ def test_no_slice_holds_more_than_a_small_share(skewed, keys):
     assert largest < N_ROWS / 12
 
 
+def test_long_texts_in_the_order_shrink_the_sample_but_not_the_result(spark, monkeypatch):
+    text_bytes, n_slices = 500, 8
+    budget = n_slices * slicing.SAMPLES_PER_SLICE * text_bytes
+    monkeypatch.setattr(slicing, "MAX_SAMPLE_BYTES", budget)
+    rows = spark.range(N_ROWS).withColumn("label", F.lpad("id", text_bytes, "0"))
+    assert n_slices / 2 <= len(slicing.find_cuts(rows, [], ["label"], 0).last) <= 2 * n_slices
+    numbered = sequences.assign_sequence(rows, ["label"], "place")
+    assert_rows(numbered.select("id", "place"), [(n, n) for n in range(N_ROWS)])
+
+
 def test_short_series_are_left_whole(spark):
     rows = spark.range(N_ROWS).withColumn("key", F.col("id") % 500)
     assert not Series.of(rows, ["key"], ["id"]).is_cut
