@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,11 @@ from streamtally.functions.numeric import floor_div
 from streamtally.operators.series import Running, Series
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+# A Bloom filter is broadcast as one row per 64-bit word. A key sets some bits of a single word.
+FILTER_WORDS = MAX_BROADCAST_BYTES // 32
+FILTER_BITS_PER_KEY = 3
+# With more keys than this, about half of all others would pass the filter too.
+MAX_FILTER_KEYS = 32 * FILTER_WORDS
 
 
 def names_except(names: Iterable[str], taken: Iterable[str]) -> list[str]:
@@ -47,6 +53,43 @@ def broadcast_if_small(stored: DataFrame, row_bytes: Column | int) -> DataFrame:
     return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
 
 
+def join_sparse(
+    rows: DataFrame, stored: DataFrame, keys: list[str], row_bytes: Column | int, keep_all: bool
+) -> DataFrame:
+    """Join wide ``rows`` to a stored table that has few of their ``keys``, of the same types.
+
+    This is an inner join or, with ``keep_all``, a left one. A small table is broadcast. Otherwise a
+    Bloom filter of its keys is, and only the rows that pass are shuffled. A table that would fill
+    the filter gets a plain join. The result is the same in all three cases.
+    """
+    how = "left" if keep_all else "inner"
+    n_keys, size = stored.agg(F.count("*"), F.sum(F.lit(row_bytes))).first()
+    if (size or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(stored), keys, how)
+    if n_keys > MAX_FILTER_KEYS:
+        return rows.join(stored, keys, how)
+    passing, absent = split_by_filter(rows, stored, keys)
+    joined = passing.join(stored, keys, how)
+    return joined.unionByName(absent, allowMissingColumns=True) if keep_all else joined
+
+
+def split_by_filter(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys ``stored`` may hold, and those that it surely lacks. No row moves."""
+
+    def draw(salt: int, choices: int) -> Column:
+        return F.pmod(F.xxhash64(*keys, F.lit(salt)), F.lit(choices)).cast("int")
+
+    one, word = F.lit(1).cast("long"), draw(-1, FILTER_WORDS)
+    bits = (F.call_function("shiftleft", one, draw(n, 64)) for n in range(FILTER_BITS_PER_KEY))
+    mask = functools.reduce(Column.bitwiseOR, bits)
+    words = stored.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    tested = pack(rows, word=word, mask=mask).join(F.broadcast(words), "word", "left")
+    passes = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
+    return tested.where(passes).select("row.*"), tested.where(~passes).select("row.*")
+
+
 def with_bounded_shards(rows: DataFrame, order: Sequence[str], size: str, limit: int) -> DataFrame:
     """Add ``shard``. Without its last row, the sizes in a shard sum to less than ``limit``."""
     filled = Series.of(rows, [], order).with_running({"shard": Running.sum(size)}).to_frame()

@@ -32,7 +32,13 @@ from pyspark.sql import functions as F
 from streamtally.functions.columns import digest, named
 from streamtally.llm.arrays import bounds_of, hash_pair, ranges, row_sums, sliding
 from streamtally.llm.automaton import SuffixAutomaton
-from streamtally.llm.frames import broadcast_if_small, pack, unpack, with_bounded_shards
+from streamtally.llm.frames import (
+    broadcast_if_small,
+    join_sparse,
+    pack,
+    unpack,
+    with_bounded_shards,
+)
 from streamtally.llm.tasks import flat_map, slices, with_computed
 from streamtally.llm.words import AS_WRITTEN, SPANS, Words
 from streamtally.operators.joins import join_on_keys
@@ -92,7 +98,7 @@ def remove_repeats(
         .withColumns({"start": start + F.col("first"), "end": start + F.col("end")})
     )
     cut = with_computed(
-        packed.join(_span_lists(spans, "doc", "version"), ["doc", "version"], "left"),
+        _with_spans(packed, spans, ["doc", "version"], keep_all=True),
         _cut_spans,
         f"n_words long, n_removed long, removed_spans {SPANS}, kept_text string",
         body,
@@ -101,8 +107,8 @@ def remove_repeats(
     return unpack(cut, "n_words", "n_removed", "removed_spans", "kept_text")
 
 
-def _span_lists(spans: DataFrame, *keys: str) -> DataFrame:
-    """One row of ``spans`` per document, overlapping ones merged, to be joined to the texts."""
+def _with_spans(texts: DataFrame, spans: DataFrame, keys: list[str], keep_all: bool) -> DataFrame:
+    """Give each text its ``spans``, overlapping ones merged. ``keep_all`` keeps those with none."""
     gathered = F.collect_set(F.struct("start", "end"))
     edges = spans.groupBy(*keys).agg(
         F.sort_array(gathered["start"]).alias("starts"), F.sort_array(gathered["end"]).alias("ends")
@@ -117,7 +123,7 @@ def _span_lists(spans: DataFrame, *keys: str) -> DataFrame:
         F.filter("ends", lambda _, at: gap_before(at + 1)),
     )
     lists = stage(edges.select(*keys, merged.cast(SPANS).alias("spans")), "spans")
-    return broadcast_if_small(lists, 32 * (F.size("spans") + 2))
+    return join_sparse(texts, lists, keys, 32 * (F.size("spans") + 2), keep_all)
 
 
 def _shared_passages(texts: DataFrame, window: int) -> DataFrame:
@@ -127,8 +133,9 @@ def _shared_passages(texts: DataFrame, window: int) -> DataFrame:
     anchors = stage(anchors, "anchors")
     shared = anchors.groupBy("anchor").agg((F.min("doc") < F.max("doc")).alias("shared"))
     suspects = join_on_keys(anchors, shared.where("shared"), ["anchor"], "semi")
+    marked = _with_spans(texts, suspects, ["doc"], keep_all=False)
     passages = flat_map(
-        texts.join(_span_lists(suspects, "doc"), "doc").select("text", "spans", "doc", "version"),
+        marked.select("text", "spans", "doc", "version"),
         functools.partial(_passages, window),
         "text string, n_words int, doc long, version long, start int",
     )
