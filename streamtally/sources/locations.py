@@ -48,12 +48,16 @@ class Location:
 
     def all_files(self) -> list[str]:
         """The sorted full names of this file or of all files below this folder, hidden ones too."""
-        listing = self._files.listFiles(self._hadoop_path, True)
-        found = self._hadoop("util.functional.RemoteIterators").toList(listing).toArray()
-        gateway = self.spark.sparkContext._gateway
-        entries = gateway.new_array(self._hadoop("fs.FileStatus"), len(found))
-        self.spark._jvm.System.arraycopy(found, 0, entries, 0, len(found))
-        return sorted(self._paths_of(entries))
+        # Hadoop's recursive listFiles also fetches permissions, which on a mounted disk can start
+        # a process for every file.
+        files, folders, is_folder = [], [self._hadoop_path], self._folder_test()
+        while folders:
+            entries = self._files.listStatus(folders.pop())
+            subfolders = self._sequence(entries).filter(is_folder)
+            below = [subfolders.apply(at).getPath() for at in range(subfolders.size())]
+            files += set(self._paths_of(entries)) - {path.toString() for path in below}
+            folders += below
+        return sorted(files)
 
     def make_folder(self) -> Location:
         """Create this folder and its parents, if they are missing."""
@@ -98,9 +102,19 @@ class Location:
     def _hadoop(self, name: str):
         return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
 
+    def _sequence(self, array):
+        sequences = getattr(self.spark._jvm, "scala.collection.immutable.ArraySeq")
+        return sequences.unsafeWrapArray(array)
+
+    def _folder_test(self):
+        """``FileStatus.isDirectory`` as a function, so that the JVM sifts a listing in one call."""
+        jvm = self.spark._jvm
+        invoke, function = jvm.java.lang.invoke, jvm.scala.Function1._java_lang_class
+        method = self._hadoop("fs.FileStatus")._java_lang_class.getMethod("isDirectory", None)
+        handle = invoke.MethodHandles.publicLookup().unreflect(method)
+        return invoke.MethodHandleProxies.asInterfaceInstance(function, handle)
+
     def _paths_of(self, entries) -> list[str]:
         """Fetch a whole listing from the JVM at once."""
-        paths = self._hadoop("fs.FileUtil").stat2Paths(entries)
-        sequences = getattr(self.spark._jvm, "scala.collection.immutable.ArraySeq")
-        joined = sequences.unsafeWrapArray(paths).mkString("\0")
+        joined = self._sequence(self._hadoop("fs.FileUtil").stat2Paths(entries)).mkString("\0")
         return joined.split("\0") if joined else []

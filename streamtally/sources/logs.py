@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators.series import Running, Series
-from streamtally.session import stage
+from streamtally.session import default_settings, stage
 from streamtally.sources.locations import Location
 
 _FILE_NAME = r"/([^/]+)_(-?\d+)\.(?i:log)\z"
 _HEAD = r"\A((?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d) \| ([A-Z]++) \| "
 _LINE_ORDER = ("split_start", "line_id")
+# Most logs are a few KiB. Spark would count each as 4 MiB, and give a task only a handful.
+_PACK_SMALL_FILES = {"spark.sql.files.openCostInBytes": "32k"}
 
 
 def load_logs(
@@ -40,7 +42,8 @@ def load_logs(
     if not source.is_folder():
         raise FileNotFoundError(f"There is no folder of logs at {folder}.")
     # Stored, the lines keep their ids however often a task is repeated.
-    lines = stage(_read_lines(source), "log-lines")
+    with default_settings(spark, _PACK_SMALL_FILES):
+        lines = stage(_read_lines(source), "log-lines")
     starts = {"record_no": Running.sum(F.col("logged_at").isNotNull().cast("long"))}
     numbered = Series.of(lines, ["file_path"], _LINE_ORDER).with_running(starts).to_frame()
     records = stage(_records(numbered.where(F.col("record_no") > 0)), "log-records", table)

@@ -1,11 +1,14 @@
 """Loading text logs. All log lines here are made up."""
 
+import time
 from datetime import datetime
 
 import pytest
 
 from streamtally.cli import main
 from streamtally.plans.leaderboards import leaderboard_from_logs
+from streamtally.session import stage
+from streamtally.sources.locations import Location
 from streamtally.sources.logs import load_logs
 from tests.comparing import assert_rows, rows_of
 
@@ -54,6 +57,34 @@ def test_all_that_gives_no_record_is_reported(spark, folder):
     }
 
 
+def test_thousands_of_files_are_listed_at_once(spark, folder):
+    names = [*(f"a_{number}.log" for number in range(5000)), "_old/.b_1.log", "c_2.log/d/e_3.log"]
+    for name in names:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).touch()
+    (folder / "empty_4.log").mkdir()
+    source, started = Location(spark, str(folder)), time.monotonic()
+    listed = source.all_files()
+    assert time.monotonic() - started < 5
+    assert listed == sorted(f"file:{folder}/{name}" for name in names)
+
+
+def test_small_logs_share_their_tasks(spark, folder, configure, monkeypatch):
+    configure("spark.sql.files.maxPartitionBytes", "8m")
+    configure("spark.sql.files.minPartitionNum", 1)
+    for number in range(100):
+        (folder / f"a_{number}.log").write_text(as_log(f"from {number}"))
+    staged = {}
+
+    def keep(rows, purpose, *rest):
+        return staged.setdefault(purpose, stage(rows, purpose, *rest))
+
+    monkeypatch.setattr("streamtally.sources.logs.stage", keep)
+    records, _ = load_logs(spark, str(folder))
+    assert_rows(records.select("process_id", "message"), [(n, f"from {n}") for n in range(100)])
+    assert len(staged["log-lines"].inputFiles()) == 1
+
+
 def test_an_empty_folder_gives_nothing_and_a_missing_one_is_an_error(spark, folder):
     assert all(table.isEmpty() for table in load_logs(spark, str(folder)))
     with pytest.raises(FileNotFoundError):
